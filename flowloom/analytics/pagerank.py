@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.operators.endpoints import endpoints
-from flowloom.operators.joins import lookup
-from flowloom.runtime.limits import max_broadcast_bytes, max_group_rows, shuffle_partitions
+from flowloom.operators.joins import can_broadcast, lookup
+from flowloom.runtime.limits import max_group_rows, shuffle_partitions
 from flowloom.runtime.staging import materialize, materialize_with, size_of
 
 DAMPING = 0.85
@@ -58,8 +58,7 @@ def _next_ranks(ranks: DataFrame, links: DataFrame, damping: float, for_everyone
     senders = ranks.where("n_shards > 0").selectExpr(
         "ip AS src_ip", "explode(sequence(0L, n_shards - 1)) AS shard", "pagerank"
     )
-    is_small = size_of(ranks).bytes_of(ranks.columns) <= max_broadcast_bytes(ranks.sparkSession)
-    received = links.join(senders.hint("broadcast" if is_small else "shuffle_hash"), ["src_ip", "shard"])
+    received = links.join(senders.hint("broadcast" if can_broadcast(ranks) else "shuffle_hash"), ["src_ip", "shard"])
     shares = received.selectExpr("dst_ip AS ip", "0L AS n_shards", "share * pagerank AS received")
     return (
         shares.union(ranks.selectExpr("ip", "n_shards", "0D"))

@@ -17,12 +17,12 @@ _COMMA_AND_FIELD = r',((?:[^",]++|"[^"]*+"?)*+)'
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes. Lines without a quote take a plain split."""
+    """The unquoted fields of a line. Lines without a quote take a plain split."""
     around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
-    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(around_quotes, _unquote)).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
+def _unquote(field: Column) -> Column:
     """A field without its enclosing quotes, and with the doubled quotes inside them halved."""
     is_enclosed = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
     inside = field.substr(F.lit(2), F.length(field) - 2)
@@ -37,7 +37,7 @@ def if_present(text: Column) -> Column:
 def header_names(header: Column, renames: Mapping[str, str]) -> Column:
     """The stripped and renamed column names of a header line."""
     renamed = F.create_map(*(F.lit(name) for pair in renames.items() for name in pair))
-    names = F.transform(split_fields(header), lambda field: stripped(unquote(field)))
+    names = F.transform(split_fields(header), stripped)
     return F.transform(names, lambda name: F.coalesce(F.try_element_at(renamed, name), name))
 
 

@@ -72,12 +72,16 @@ def tidy_endpoints(frame: DataFrame) -> DataFrame:
     )
 
 
+def tidy_flows(screened: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Give screened rows their clean values and a ``window_start``, which is null for a dropped row."""
+    window = F.when(F.isnull("reason"), floor_time(F.col("ts"), rules.window_seconds))
+    placed = screened.withColumns({"label": F.col("clean_label"), "window_start": window})
+    return tidy_endpoints(placed).drop("clean_label", "reason", "time_text")
+
+
 def usable_flows(screened: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The rows that passed `screen_flows`, tidied and with their ``window_start``."""
-    kept = screened.where("reason IS NULL").withColumns(
-        {"label": F.col("clean_label"), "window_start": floor_time(F.col("ts"), rules.window_seconds)}
-    )
-    return tidy_endpoints(kept).drop("clean_label", "reason", "time_text")
+    """The rows that passed `screen_flows`, tidied."""
+    return tidy_flows(screened.where("reason IS NULL"), rules)
 
 
 def clean_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -95,17 +99,19 @@ class CleanFlows:
 
     All summaries derive from one pass that counts rows by window and label. Their size follows the
     length of the capture, not the number of flows. Each is computed when first used. With ``stage`` the
-    screened rows are stored, which pays when ``raw`` is parsed from text and read more than once.
+    cleaned rows are stored, so that a job with several passes parses its input only once.
     """
 
     def __init__(self, raw: DataFrame, rules: CleaningRules, *, stage: bool = False):
         self.rules = rules
-        screened = screen_flows(raw, rules)
-        self._screened = materialize(screened) if stage else screened
+        self._stage = stage
+        self._screened = screen_flows(raw, rules)
 
     @cached_property
     def rows(self) -> DataFrame:
         """The usable flows."""
+        if self._stage:
+            return self._class_members.where("window_start IS NOT NULL")
         return usable_flows(self._screened, self.rules)
 
     @cached_property
@@ -142,14 +148,17 @@ class CleanFlows:
         return attach_label_ids(self.label_counts, self.classes)
 
     @cached_property
-    def _tally(self) -> DataFrame:
-        """Rows per window and label; dropped rows that still name a class count under a null window."""
-        naming = self._screened.where("reason IS DISTINCT FROM 'label'")
+    def _class_members(self) -> DataFrame:
+        """The usable flows and, without a window, the dropped rows whose label still counts as a class."""
+        members = self._screened.where("reason IS DISTINCT FROM 'label'")
         if not self.rules.untimed_rows_name_classes:
-            naming = naming.where("time_text IS NOT NULL")
-        window = F.when(F.isnull("reason"), floor_time(F.col("ts"), self.rules.window_seconds))
-        grouped = naming.groupBy(window.alias("window_start"), F.col("clean_label").alias("label"))
-        return materialize(grouped.agg(F.count("*").alias("n_flows")))
+            members = members.where("time_text IS NOT NULL")
+        tidied = tidy_flows(members, self.rules)
+        return materialize(tidied) if self._stage else tidied
+
+    @cached_property
+    def _tally(self) -> DataFrame:
+        return materialize(self._class_members.groupBy("window_start", "label").agg(F.count("*").alias("n_flows")))
 
     def _numbered(self, summary: DataFrame, name: str, order: str) -> DataFrame:
         return materialize(number_rows(summary, name, [order], largest_group=size_of(self._tally).rows))

@@ -62,17 +62,15 @@ class FlowTable:
 
     ``rows`` has ``src_ip``, ``dst_ip``, ``src_port``, ``time_text``, ``label``, ``packets`` and
     ``measures``, besides the columns that identify a flow. The measures are one array, in the order of
-    ``measure_names``, because an export's column names need not be usable as Spark's. ``from_text``
-    tells that every pass over ``rows`` parses text again.
+    ``measure_names``, because an export's column names need not be usable as Spark's.
     """
 
     rows: DataFrame
     measure_names: tuple[str, ...]
     packet_column: str | None
-    from_text: bool = False
 
     @classmethod
-    def from_columns(cls, frame: DataFrame, *, from_text: bool = False) -> FlowTable:
+    def from_columns(cls, frame: DataFrame) -> FlowTable:
         """Take every numeric column without another role as a measure. Absent ports and packets are 0."""
         present = frame.columns
         require_columns(present, REQUIRED_FLOW_COLUMNS, "the columns")
@@ -83,7 +81,7 @@ class FlowTable:
         rows = frame.select(*roles, packets.alias("packets"), pack_columns(names).alias("measures"))
         if "src_port" not in present:
             rows = rows.withColumn("src_port", F.lit(0).cast("long"))
-        return cls(rows, tuple(names), packet_column, from_text)
+        return cls(rows, tuple(names), packet_column)
 
     def with_measures(self, names: Sequence[str]) -> FlowTable:
         """The same flows with exactly the measures ``names``; one that the flows lack is an error."""

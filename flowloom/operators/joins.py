@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def lookup(
     columns = {**keys, **_as_mapping(take)}
     table = materialize(table)
     side = table.selectExpr(*(f"{quoted(theirs)} AS {quoted(ours)}" for ours, theirs in columns.items()))
-    if size_of(table).bytes_of(columns.values()) <= max_broadcast_bytes(rows.sparkSession):
+    if can_broadcast(table, columns.values()):
         return rows.join(F.broadcast(side), list(keys), how)
     if usage:
         hot = _hot_keys(table.select(_key_hash(keys.values()).alias("key"), F.col(usage).alias("n")))
@@ -43,11 +43,16 @@ def lookup(
     return _salted_join(rows, side, list(keys), hot, how) if hot else rows.join(side, list(keys), how)
 
 
+def can_broadcast(table: DataFrame, columns: Iterable[str] | None = None) -> bool:
+    """Whether the measured size of some ``columns`` of a table, by default all, is within the limit."""
+    return size_of(table).bytes_of(columns or table.columns) <= max_broadcast_bytes(table.sparkSession)
+
+
 def _as_mapping(names: Names) -> dict[str, str]:
     return dict(names) if isinstance(names, Mapping) else {name: name for name in names}
 
 
-def _key_hash(keys) -> Column:
+def _key_hash(keys: Iterable[str]) -> Column:
     return F.xxhash64(*map(quoted, keys))
 
 

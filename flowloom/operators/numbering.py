@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowloom.operators.joins import lookup
+from flowloom.operators.joins import can_broadcast, lookup
 from flowloom.runtime.limits import max_group_rows
 from flowloom.runtime.staging import materialize, size_of
 
@@ -36,7 +36,7 @@ def number_rows(
     if largest_group > max_group_rows(frame.sparkSession):
         ranged = frame.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
         sliced = ranged.withColumn("_slice", F.spark_partition_id())
-        return number_slices(sliced, name, ["_slice"], by, start=start).drop("_slice")
+        return number_slices(sliced, name, ["_slice"], by, start=start, keep_sorted=keep_sorted).drop("_slice")
     if not by:
         in_order = frame.coalesce(1).sortWithinPartitions(*order)
         return in_order.withColumn(name, F.monotonically_increasing_id() + start)
@@ -47,7 +47,13 @@ def number_rows(
 
 
 def number_slices(
-    frame: DataFrame, name: str, slices: Sequence[str], by: Sequence[str] = (), *, start: int = 0
+    frame: DataFrame,
+    name: str,
+    slices: Sequence[str],
+    by: Sequence[str] = (),
+    *,
+    start: int = 0,
+    keep_sorted: bool = False,
 ) -> DataFrame:
     """Number rows that already lie in order, without moving them.
 
@@ -57,9 +63,10 @@ def number_slices(
     stored = materialize(frame.withColumn("_serial", F.monotonically_increasing_id()))
     runs = stored.groupBy(*by, *slices).agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
     rows_before = F.sum("_rows").over(Window.partitionBy(*by).orderBy(*slices)) - F.col("_rows")
-    shifts = runs.withColumn("_shift", rows_before - F.col("_first") + start)
+    shifts = materialize(runs.withColumn("_shift", rows_before - F.col("_first") + start))
     shifted = lookup(stored, shifts, [*by, *slices], ["_shift"], usage="_rows")
-    return shifted.withColumn(name, F.col("_serial") + F.col("_shift")).drop("_serial", "_shift")
+    numbered = shifted.withColumn(name, F.expr("_serial + _shift")).drop("_serial", "_shift")
+    return numbered.orderBy(*by, name) if keep_sorted and not can_broadcast(shifts) else numbered
 
 
 def running_sum(frame: DataFrame, name: str, value: str, position: str, by: Sequence[str]) -> DataFrame:

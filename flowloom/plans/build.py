@@ -107,7 +107,7 @@ def build_file_split_dataset(
     """Build a two-class dataset from a folder of daily session exports, split by file."""
 
     def recipe() -> Recipe:
-        return SessionRecipe(*read_session_folder(spark, source, csv, file_rules), stage=True, **settings)
+        return SessionRecipe(*read_session_folder(spark, source, csv, file_rules), **settings)
 
     tag = _build_tag(spark, "file-split", source, {"csv": csv, "file_rules": file_rules, **settings})
     return build_dataset(spark, recipe, output, tag, resume=resume, only=only)
@@ -141,7 +141,7 @@ def build_dataset(
     if missing <= wanted:
         dataset.verify()
         builds.finish(build)
-        _log_report(dataset)
+        dataset.log_report()
     return dataset
 
 
@@ -185,11 +185,3 @@ def _build_to_resume(builds: Versions, tag: str) -> Version | None:
     if started and started[-1].tag != tag:
         raise InputError(f"The build in {started[-1].path} had other input or settings and cannot be resumed")
     return started[-1] if started else None
-
-
-def _log_report(dataset: Dataset) -> None:
-    if not log.isEnabledFor(logging.INFO):
-        return
-    log.info("The build in %s is complete", dataset.folder)
-    for row in dataset.table("report").orderBy("stage", "split", "label_id").toLocalIterator():
-        log.info("%(stage)s %(split)s, %(n_snapshots)d snapshots: %(n_edges)d edges of %(label)s", row.asDict())

@@ -31,14 +31,17 @@ from flowloom.runtime.staging import materialize, size_of
 
 
 class FlowRecipe(Recipe):
-    """A recipe that gives whole windows to splits and numbers the classes it finds."""
+    """A recipe that gives whole windows to splits and numbers the classes it finds.
+
+    With ``stage`` the cleaned flows are stored. Turn it off when only splits or reports are wanted.
+    """
 
     clamps_infinities = False
 
-    def __init__(self, table: FlowTable, cleaning: CleaningRules):
+    def __init__(self, table: FlowTable, cleaning: CleaningRules, *, stage: bool):
         super().__init__(table.rows.sparkSession)
         self.table = table
-        self.clean = CleanFlows(table.rows, cleaning, stage=table.from_text)
+        self.clean = CleanFlows(table.rows, cleaning, stage=stage)
 
     @cached_property
     def flows(self) -> DataFrame:
@@ -84,8 +87,8 @@ class FlowRecipe(Recipe):
 class ChronologicalRecipe(FlowRecipe):
     """Split the windows in time order, so that nothing later leaks into train."""
 
-    def __init__(self, table: FlowTable, cleaning: CleaningRules = EXPORT_RULES, cuts: tuple[float, float] = CUTS):
-        super().__init__(table, cleaning)
+    def __init__(self, table: FlowTable, cleaning: CleaningRules = EXPORT_RULES, cuts: tuple[float, float] = CUTS, *, stage: bool = True):
+        super().__init__(table, cleaning, stage=stage)
         self.cuts = cuts
 
     def split_windows(self) -> DataFrame:
@@ -99,7 +102,7 @@ class StratifiedRecipe(FlowRecipe):
     identity = ("file_name", "record_no")
 
     def __init__(self, table: FlowTable, cleaning: CleaningRules = CAPTURE_RULES, seed: int = stratified.SEED):
-        super().__init__(table, cleaning)
+        super().__init__(table, cleaning, stage=True)
         self.seed = seed
 
     def split_windows(self) -> DataFrame:
@@ -124,7 +127,7 @@ class CoverageRecipe(FlowRecipe):
         block_rules: blocks.BlockRules = blocks.BlockRules(),
         coverage_rules: coverage.CoverageRules = coverage.CoverageRules(),
     ):
-        super().__init__(table, cleaning)
+        super().__init__(table, cleaning, stage=False)
         self.block_rules = block_rules
         self.coverage_rules = coverage_rules
 

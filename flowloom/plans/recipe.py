@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from flowloom.names import SNAPSHOT
 from flowloom.operators.graph import NODE_IDENTITY, GraphLayout, build_edges, build_nodes
 from flowloom.operators.numbering import number_rows
 from flowloom.plans.state import FlowState, SessionState
-from flowloom.runtime.staging import materialize, measured
+from flowloom.runtime.staging import materialize_with
 
 
 def number_snapshots(windows: DataFrame, most_windows: int | None = None) -> DataFrame:
@@ -21,6 +22,17 @@ def number_snapshots(windows: DataFrame, most_windows: int | None = None) -> Dat
     return number_rows(windows, "snapshot_idx", ["window_start"], ["split"], largest_group=most_windows)
 
 
+class _Splits(NamedTuple):
+    snapshots: DataFrame
+    busiest: int
+    n_flows: int
+
+    @classmethod
+    def store(cls, snapshots: DataFrame) -> _Splits:
+        stored, totals = materialize_with(snapshots, busiest=F.max("n_flows"), n_flows=F.sum("n_flows"))
+        return cls(stored, totals["busiest"] or 0, totals["n_flows"] or 0)
+
+
 class Recipe(ABC):
     """One way from raw rows to a dataset. Every step is computed when first used, and only once."""
 
@@ -53,9 +65,10 @@ class Recipe(ABC):
     def report(self) -> DataFrame:
         """The `label_report` of each ``stage`` of splitting; the last is ``final``."""
 
-    @cached_property
+    @property
     def snapshots(self) -> DataFrame:
-        return materialize(self.split_windows())
+        """The stored result of `split_windows`."""
+        return self._splits.snapshots
 
     @cached_property
     def state(self) -> FlowState | SessionState:
@@ -63,7 +76,7 @@ class Recipe(ABC):
 
     def reuse_snapshots(self, snapshots: DataFrame) -> None:
         """Take the splits that an earlier run decided."""
-        self.snapshots = measured(snapshots)
+        self._splits = _Splits.store(snapshots)
 
     def reuse_state(self, state: FlowState | SessionState) -> None:
         """Take the state that an earlier run learned."""
@@ -72,14 +85,14 @@ class Recipe(ABC):
     @property
     def busiest(self) -> int:
         """The most flows in one snapshot."""
-        return self._flow_counts[0]
+        return self._splits.busiest
 
     def flat(self) -> DataFrame:
         """Features and label of each flow, sorted, with its ``position`` from 0 in its split."""
         order = self.layout.edge_order
         columns = _distinct(*self.identity, *SNAPSHOT, *order, "label_id", "features")
         rows = self.featured_flows().select(*columns)
-        return number_rows(rows, "position", order, ["split"], largest_group=self._flow_counts[1], keep_sorted=True)
+        return number_rows(rows, "position", order, ["split"], largest_group=self._splits.n_flows, keep_sorted=True)
 
     def nodes(self, *, keep_sorted: bool = False) -> DataFrame:
         """See `build_nodes`."""
@@ -93,9 +106,8 @@ class Recipe(ABC):
         return build_edges(inputs, nodes, self.layout, take, busiest=self.busiest, keep_sorted=keep_sorted)
 
     @cached_property
-    def _flow_counts(self) -> tuple[int, int]:
-        most, total = self.snapshots.agg(F.max("n_flows"), F.sum("n_flows")).first()
-        return most or 0, total or 0
+    def _splits(self) -> _Splits:
+        return _Splits.store(self.split_windows())
 
 
 def _distinct(*names: str) -> list[str]:

@@ -31,7 +31,7 @@ class SessionRecipe(Recipe):
         columns: The raw columns to use; by default all that describe a session.
         refit: Learn the features from the final train split. By default they are learned from the train
             files, so sessions that then move into val have shaped them.
-        stage: Store the cleaned sessions, which pays when ``raw`` is parsed from text.
+        stage: Store the cleaned sessions. Turn it off for a job that reads them only once or twice.
     """
 
     layout = GraphLayout(edge_order=("file_rank", "row_id"), node_order=("ip",))
@@ -44,13 +44,13 @@ class SessionRecipe(Recipe):
         *,
         columns: Sequence[str] | None = None,
         refit: bool = False,
-        stage: bool = False,
+        stage: bool = True,
     ):
         super().__init__(raw.sparkSession)
         self.fallback = fallback
         self.refit = refit
         self.columns = columns or value_columns(raw)
-        sessions = clean_sessions(raw, files)
+        sessions = clean_sessions(raw, files).drop(*(name for name in value_columns(raw) if name not in self.columns))
         self.sessions = materialize(sessions) if stage else sessions
 
     @cached_property
@@ -77,12 +77,12 @@ class SessionRecipe(Recipe):
 
     @cached_property
     def flows(self) -> DataFrame:
-        return lookup(self.resplit, self.snapshots, SNAPSHOT, ["snapshot_idx"], usage="n_flows")
+        return lookup(resplit_at(self._encoded, self.cut.boundary), self.snapshots, SNAPSHOT, ["snapshot_idx"], usage="n_flows")
 
     @cached_property
     def train(self) -> DataFrame:
         """The sessions from which features are learned."""
-        return (self.resplit if self.refit else self.sessions).where(F.col("split") == TRAIN)
+        return self._train_part(self.sessions)
 
     @cached_property
     def presence(self) -> Presence:
@@ -93,11 +93,15 @@ class SessionRecipe(Recipe):
         return SessionEncoder.fit(self.train, self.presence.kept)
 
     def fit(self) -> SessionState:
-        scaler = Scaler.fit(self.encoder.with_measures(self.train), self.encoder.feature_names)
+        scaler = Scaler.fit(self._train_part(self._encoded), self.encoder.feature_names)
         return SessionState(self.encoder, scaler)
 
+    def reuse_state(self, state: SessionState) -> None:
+        super().reuse_state(state)
+        self.encoder = state.encoder
+
     def featured_flows(self) -> DataFrame:
-        return self.state.features(self.resplit)
+        return self.state.features(resplit_at(self._encoded, self.cut.boundary))
 
     def report(self) -> DataFrame:
         classes = session_classes(self.spark)
@@ -106,3 +110,11 @@ class SessionRecipe(Recipe):
             for stage, counts in (("initial", self.initial_counts), ("final", self.final_counts))
         )
         return initial.union(final)
+
+    @cached_property
+    def _encoded(self) -> DataFrame:
+        """The sessions with their texts as numbers, stored so that each vocabulary is joined only once."""
+        return materialize(self.encoder.with_measures(self.sessions))
+
+    def _train_part(self, sessions: DataFrame) -> DataFrame:
+        return (resplit_at(sessions, self.cut.boundary) if self.refit else sessions).where(F.col("split") == TRAIN)

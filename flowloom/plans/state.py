@@ -53,8 +53,8 @@ class SessionState:
         return session_endpoints(sessions, self.encoder.kept)
 
     def features(self, sessions: DataFrame) -> DataFrame:
-        """Add the encoded and scaled ``features``."""
-        return self.scaler.transform(self.encoder.with_measures(sessions))
+        """Add the scaled ``features`` to cleaned sessions, encoding them first unless they have ``measures``."""
+        return self.scaler.transform(sessions if "measures" in sessions.columns else self.encoder.with_measures(sessions))
 
     def edge_inputs(self, sessions: DataFrame) -> DataFrame:
         """Add ``features`` and ``edge_attr``, which also holds the raw packet totals."""

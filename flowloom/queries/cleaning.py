@@ -37,7 +37,7 @@ def read_capture_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable rows of ``net_flows`` with their times, 20-second windows and class numbers."""
-    return inputs.flow_recipe(spark, data_dir).clean.labelled.select(*_FLOW_COLUMNS)
+    return inputs.flow_recipe(spark, data_dir, measures=()).clean.labelled.select(*_FLOW_COLUMNS)
 
 
 def clean_tunnel_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def clean_capture_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable sessions of the train, val and test files, with durations and two-class labels."""
-    return tidy_endpoints(inputs.session_recipe(spark, data_dir).sessions).select(
+    return tidy_endpoints(inputs.session_recipe(spark, data_dir, stage=False).sessions).select(
         "row_id", "file_rank", "split", "window_start", "duration_minutes", "src_ip", "dst_ip", "src_port", "label_id"
     )
 
@@ -62,7 +62,7 @@ def label_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and list the classes of each flow source, also those that cleaning leaves without flows."""
     folder = scratch_folder(spark, "classes")
     sources = {
-        "net_flows": lambda: inputs.flow_recipe(spark, data_dir).classes,
+        "net_flows": lambda: inputs.flow_recipe(spark, data_dir, stage=False).classes,
         "tunnel_flows": lambda: inputs.tunnel_recipe(spark, data_dir).classes,
         "capture_lines": lambda: inputs.capture_flows(spark, data_dir).classes,
     }

@@ -13,7 +13,7 @@ from flowloom.queries import inputs
 from flowloom.runtime.concurrency import run_together
 from flowloom.runtime.staging import materialize, scratch_folder
 from flowloom.sinks.dataset import Dataset
-from flowloom.sinks.packed import PACKED_ORDER, pack_snapshots, whole_snapshots
+from flowloom.sinks.packed import whole_snapshots
 from flowloom.sources.layout import lay_out_captures, lay_out_export, lay_out_sessions
 from flowloom.sources.tables import load_table
 
@@ -76,7 +76,7 @@ def export_packed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     recipe = inputs.flow_recipe(spark, data_dir)
     nodes = materialize(recipe.nodes())
     export = Dataset(spark, scratch_folder(spark, "packed"))
-    export.write("packed", pack_snapshots(nodes, recipe.edges(nodes), recipe.snapshots), PACKED_ORDER)
+    export.write_packed(nodes, recipe.edges(nodes), recipe.snapshots)
     return whole_snapshots(export.table("packed"))
 
 
@@ -84,9 +84,9 @@ def dataset_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges per split and class of the chronological, coverage and session datasets."""
     chronological, coverage, sessions = run_together(
         spark,
-        lambda: inputs.flow_recipe(spark, data_dir).report(),
+        lambda: inputs.flow_recipe(spark, data_dir, stage=False).report(),
         lambda: inputs.tunnel_recipe(spark, data_dir).report(),
-        lambda: inputs.session_recipe(spark, data_dir).report(),
+        lambda: inputs.session_recipe(spark, data_dir, stage=False).report(),
     )
     reports = stack({"chronological": chronological, "coverage": coverage, "file_split": sessions}, "dataset")
     return reports.withColumn("dataset", F.expr("concat_ws('_', dataset, nullif(stage, 'final'))")).drop("stage")
@@ -101,7 +101,7 @@ def apply_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def extend_subnet_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the subnets of ``flow_feed`` to the saved vocabulary of ``net_flows``; no old id changes."""
     store = SubnetStore(spark, scratch_folder(spark, "subnets"))
-    store.save(inputs.flow_recipe(spark, data_dir).subnets)
+    store.save(inputs.flow_recipe(spark, data_dir, measures=()).subnets)
     last_old_id = store.extend(inputs.feed(spark, data_dir))
     return store.load().select("subnet_key", "subnet_id", (F.col("subnet_id") > last_old_id).alias("is_new"))
 

@@ -35,7 +35,7 @@ def fit_clamped_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prune_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well train fills each session column, and whether that is enough to keep it."""
-    return inputs.session_recipe(spark, data_dir).presence.table(spark)
+    return inputs.session_recipe(spark, data_dir, stage=False).presence.table(spark)
 
 
 def one_hot_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def refit_after_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def subnet_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and save the subnets in the train split of ``net_flows``, by first appearance."""
     store = SubnetStore(spark, scratch_folder(spark, "subnets"))
-    store.save(inputs.flow_recipe(spark, data_dir).subnets)
+    store.save(inputs.flow_recipe(spark, data_dir, measures=()).subnets)
     return store.load()
 
 

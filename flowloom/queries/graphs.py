@@ -12,12 +12,13 @@ from flowloom.operators.splits.stratified import majority_class
 from flowloom.plans.state import scale_packets, session_endpoints
 from flowloom.queries import inputs
 
+_PACKETS = ("total_fwd_packets",)
 _ACTIVITY = ("in_degree", "out_degree", "priv_ratio", "pkt_sum")
 
 
 def snapshot_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active hosts of every window of ``net_flows``, with their ids, degrees, port use and packets."""
-    nodes = inputs.flow_recipe(spark, data_dir).nodes()
+    nodes = inputs.flow_recipe(spark, data_dir, measures=_PACKETS).nodes()
     return nodes.select("window_start", "ip", "split", "node_idx", "node_id", "subnet_id", *_ACTIVITY)
 
 
@@ -32,7 +33,7 @@ def snapshot_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_snapshot_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hosts of every minute and final split of the sessions, numbered by address, with raw packet sums."""
-    recipe = inputs.session_recipe(spark, data_dir)
+    recipe = inputs.session_recipe(spark, data_dir, columns=("src_ip", "dst_ip", "src_port", "src_packets"))
     nodes = build_nodes(session_endpoints(recipe.resplit, recipe.presence.kept), recipe.layout, busiest=recipe.busiest)
     return nodes.select("split", "window_start", "ip", "node_idx", "node_id", *_ACTIVITY)
 
@@ -44,7 +45,7 @@ def hub_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and shape of every snapshot of ``net_flows``, to spot graphs too crowded or too thin."""
-    recipe = inputs.flow_recipe(spark, data_dir)
+    recipe = inputs.flow_recipe(spark, data_dir, measures=())
     sizes = ("n_nodes", "n_edges", "n_pairs", "n_self_loops", "n_classes")
     profile = recipe.in_snapshots(shapes.snapshot_profile(recipe.clean))
     return profile.select("window_start", "split", *sizes, "max_degree", "top_ip", "n_hubs")
@@ -52,35 +53,35 @@ def snapshot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every appearance of a host in ``net_flows``, linked to its previous one in the same split."""
-    recipe = inputs.flow_recipe(spark, data_dir)
+    recipe = inputs.flow_recipe(spark, data_dir, measures=())
     return shapes.host_timeline(build_nodes(recipe.flows, recipe.layout, busiest=recipe.busiest))
 
 
 def subnet_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic between the subnets of ``net_flows`` in each split; id 0 is all that train never saw."""
-    recipe = inputs.flow_recipe(spark, data_dir)
+    recipe = inputs.flow_recipe(spark, data_dir, measures=())
     return shapes.subnet_traffic(recipe.flows, recipe.subnets)
 
 
 def snapshot_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected groups of hosts in every window of ``net_flows``."""
-    members = components.snapshot_components(inputs.flow_recipe(spark, data_dir).clean.rows)
+    members = components.snapshot_components(inputs.flow_recipe(spark, data_dir, stage=False).clean.rows)
     return members.select("window_start", "ip", "component_ip", "component_size")
 
 
 def host_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PageRank of each host in the whole train graph of ``net_flows``, after 20 iterations."""
-    return pagerank.host_pagerank(inputs.flow_recipe(spark, data_dir).train)
+    return pagerank.host_pagerank(inputs.flow_recipe(spark, data_dir, measures=()).train)
 
 
 def propagate_node_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The node features of ``net_flows``, averaged twice over each node's neighbourhood in its snapshot."""
-    recipe = inputs.flow_recipe(spark, data_dir)
+    recipe = inputs.flow_recipe(spark, data_dir, measures=_PACKETS)
     flows = scale_packets(recipe.clean.rows, recipe.scaler, recipe.table.packet_column)
     return propagation.propagate_node_features(flows, host_activity(flows, ["window_start"]))
 
 
 def attack_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hosts of ``net_flows`` that an attack could have reached in up to four ever later flows."""
-    clean = inputs.flow_recipe(spark, data_dir).clean
+    clean = inputs.flow_recipe(spark, data_dir, measures=()).clean
     return propagation.attack_reach(clean.rows, F.col("label") != F.lit(majority_class(clean.classes).label))

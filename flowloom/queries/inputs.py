@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowloom.operators.cleaning import CAPTURE_RULES, CleanFlows
@@ -17,12 +19,18 @@ from flowloom.sources.captures import Captures
 from flowloom.sources.tables import load_table
 
 
-def flow_recipe(spark: SparkSession, data_dir: str, **settings) -> ChronologicalRecipe:
-    return ChronologicalRecipe(FlowTable.from_columns(load_table(spark, data_dir, "net_flows")), **settings)
+def flow_table(spark: SparkSession, data_dir: str, name: str = "net_flows") -> FlowTable:
+    return FlowTable.from_columns(load_table(spark, data_dir, name))
+
+
+def flow_recipe(spark: SparkSession, data_dir: str, *, measures: Sequence[str] | None = None, **settings) -> ChronologicalRecipe:
+    """The recipe of ``net_flows``. A job that names the ``measures`` it needs reads and stores no others."""
+    table = flow_table(spark, data_dir)
+    return ChronologicalRecipe(table if measures is None else table.with_measures(measures), **settings)
 
 
 def tunnel_recipe(spark: SparkSession, data_dir: str, **settings) -> CoverageRecipe:
-    return CoverageRecipe(FlowTable.from_columns(load_table(spark, data_dir, "tunnel_flows")), **settings)
+    return CoverageRecipe(flow_table(spark, data_dir, "tunnel_flows"), **settings)
 
 
 def session_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -26,10 +26,10 @@ def host_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table that maps node ids back to addresses across all four sources, and shows collisions."""
     datasets = run_together(
         spark,
-        lambda: inputs.flow_recipe(spark, data_dir).clean.rows,
+        lambda: inputs.flow_recipe(spark, data_dir, stage=False).clean.rows,
         lambda: inputs.tunnel_recipe(spark, data_dir).clean.rows,
         lambda: inputs.capture_flows(spark, data_dir).rows,
-        lambda: tidy_endpoints(inputs.session_recipe(spark, data_dir).sessions),
+        lambda: tidy_endpoints(inputs.session_recipe(spark, data_dir, stage=False).sessions),
     )
     stored = Dataset(spark, scratch_folder(spark, "directory"))
     stored.write("hosts", input_reports.host_directory(datasets))
@@ -38,20 +38,20 @@ def host_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and infinite values and the finite range of each raw measure of both flow exports."""
-    recipes = {"net_flows": inputs.flow_recipe(spark, data_dir), "tunnel_flows": inputs.tunnel_recipe(spark, data_dir)}
-    return stack({name: input_reports.measure_profile(recipe.table) for name, recipe in recipes.items()}, "source_table")
+    tables = {name: inputs.flow_table(spark, data_dir, name) for name in ("net_flows", "tunnel_flows")}
+    return stack({name: input_reports.measure_profile(table) for name, table in tables.items()}, "source_table")
 
 
 def split_causality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each way of splitting, the held-out windows that precede, or are shared with, an earlier split."""
 
     def session_snapshots() -> dict[str, DataFrame]:
-        recipe = inputs.session_recipe(spark, data_dir)
+        recipe = inputs.session_recipe(spark, data_dir, stage=False)
         return {"file_split_initial": recipe.initial_counts, "file_split": recipe.final_counts}
 
     chronological, coverage, sessions = run_together(
         spark,
-        lambda: inputs.flow_recipe(spark, data_dir).split_windows(),
+        lambda: inputs.flow_recipe(spark, data_dir, stage=False).split_windows(),
         lambda: inputs.tunnel_recipe(spark, data_dir).split_windows(),
         session_snapshots,
     )
@@ -72,7 +72,7 @@ def compare_split_methods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_in_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hosts, subnets, host pairs and classes in val and test of ``net_flows`` that train never saw."""
-    return split_audits.unseen_in_train(inputs.flow_recipe(spark, data_dir))
+    return split_audits.unseen_in_train(inputs.flow_recipe(spark, data_dir, measures=()))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attack_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attack's unbroken runs of windows in ``net_flows``, and which of them a split boundary cuts."""
-    return split_audits.attack_episodes(inputs.flow_recipe(spark, data_dir)).select(
+    return split_audits.attack_episodes(inputs.flow_recipe(spark, data_dir, measures=())).select(
         "label", "first_window", "last_window", "n_windows", "n_flows", "n_sources", "n_targets", "crosses_split"
     )
 
@@ -91,12 +91,12 @@ def attack_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_width_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graphs and splits that windows of 10, 20, 60 and 300 seconds would give for ``net_flows``."""
     finest = replace(EXPORT_RULES, window_seconds=math.gcd(*SWEPT_WIDTHS))
-    return shapes.window_width_sweep(inputs.flow_recipe(spark, data_dir, cleaning=finest).clean, SWEPT_WIDTHS)
+    return shapes.window_width_sweep(inputs.flow_recipe(spark, data_dir, measures=(), cleaning=finest).clean, SWEPT_WIDTHS)
 
 
 def approx_host_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct hosts and ports each source of ``net_flows`` contacts, per split and overall."""
-    return sketches.host_fanout(inputs.flow_recipe(spark, data_dir).flows)
+    return sketches.host_fanout(inputs.flow_recipe(spark, data_dir, measures=()).flows)
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +107,9 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how large each session vocabulary would be, per split and overall."""
-    return sketches.vocabulary_sizes(inputs.session_recipe(spark, data_dir).sessions, (*CODED_COLUMNS, *FLAG_COLUMNS))
+    return sketches.vocabulary_sizes(inputs.session_recipe(spark, data_dir, stage=False).sessions, (*CODED_COLUMNS, *FLAG_COLUMNS))
 
 
 def approx_heavy_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hosts that send or receive at least 0.5% of ``net_flows`` and so skew the graphs."""
-    return sketches.heavy_hosts(inputs.flow_recipe(spark, data_dir).clean.rows)
+    return sketches.heavy_hosts(inputs.flow_recipe(spark, data_dir, stage=False).clean.rows)

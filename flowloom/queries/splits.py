@@ -12,7 +12,7 @@ from flowloom.queries import inputs
 
 def split_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occupied windows of ``net_flows``, split 80/10/10 in time order."""
-    windows = inputs.flow_recipe(spark, data_dir).split_windows()
+    windows = inputs.flow_recipe(spark, data_dir, stage=False).split_windows()
     return windows.select("window_start", "window_rank", "split", "snapshot_idx", "n_flows")
 
 
@@ -67,11 +67,11 @@ def split_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train and val snapshots of the sessions, and where val starts if it has too few attacks."""
-    positions = inputs.session_recipe(spark, data_dir).cut.positions
+    positions = inputs.session_recipe(spark, data_dir, stage=False).cut.positions
     return positions.select("position", "split", "window_start", "n_attacks", "suffix_attacks", "is_candidate", "is_cut")
 
 
 def resplit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's split before and after the start of val has moved."""
-    sessions = inputs.session_recipe(spark, data_dir).resplit
+    sessions = inputs.session_recipe(spark, data_dir, stage=False).resplit
     return sessions.select("row_id", "window_start", "label_id", "initial_split", "split")

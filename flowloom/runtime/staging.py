@@ -23,10 +23,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from flowloom.errors import InputError, StorageError
 from flowloom.functions.text import quoted
+from flowloom.runtime.limits import max_group_rows
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 FIELD_BYTES = 8
 
+# Spark would give a table this small to one task after any shuffle. Saying so up front spares the shuffles.
+TINY_BYTES = 512 * 1024
+
 
 @dataclass(frozen=True)
 class Size:
@@ -74,8 +78,10 @@ def materialize_with(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dic
     stored = watched.checkpoint()
     # An `Observation` would wait on the listener bus, which drops events when it is overloaded.
     observed = json.loads(watched._jdf.queryExecution().observedMetrics().apply("totals").json())
-    with_size(stored, _size_from(observed))
-    return stored, {name: observed[name] for name in totals}
+    size = _size_from(observed)
+    if size.rows <= max_group_rows(frame.sparkSession) and size.bytes_of(frame.columns) <= TINY_BYTES:
+        stored = stored.coalesce(1)
+    return with_size(stored, size), {name: observed[name] for name in totals}
 
 
 def measured(frame: DataFrame) -> DataFrame:

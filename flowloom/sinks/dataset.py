@@ -16,6 +16,7 @@ An output gets a second version only when an attempt to write it broke off.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,12 @@ from flowloom.plans.state import FlowState, SessionState
 from flowloom.runtime.concurrency import run_together
 from flowloom.runtime.files import literal_path
 from flowloom.runtime.staging import local_table, measured
+from flowloom.sinks.packed import pack_snapshots
 from flowloom.sinks.state import load_state
 from flowloom.sinks.versions import Versions
 
+log = logging.getLogger(__name__)
+
 
 def write_by_split(frame: DataFrame, path: str, order: Sequence[str]) -> None:
     """Write one folder per split. If ``frame`` is range-partitioned, files in name order are in ``order``."""
@@ -89,6 +93,17 @@ class Dataset:
                 lambda: write_by_split(flat, f"{folder}/rows", ["position"]),
             )
 
+    def write_packed(self, nodes: DataFrame, edges: DataFrame, snapshots: DataFrame) -> None:
+        """Write the optional output ``packed``; see `pack_snapshots`."""
+        self.write("packed", pack_snapshots(nodes, edges, snapshots), ["window_start", "part"])
+
+    def log_report(self) -> None:
+        if not log.isEnabledFor(logging.INFO):
+            return
+        log.info("The dataset in %s has these edges:", self.folder)
+        for row in self.table("report").orderBy(F.desc("stage"), "split", "label_id").toLocalIterator():
+            log.info("%(stage)s %(split)s, %(n_snapshots)d snapshots: %(n_edges)d of %(label)s", row.asDict())
+
     def verify(self) -> None:
         """Raise unless the written flat rows match the edges and every end of an edge is a node."""
         flat, nodes, edges = (self.table(name) for name in ("flat", "nodes", "edges"))

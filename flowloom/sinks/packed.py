@@ -14,8 +14,6 @@ from flowloom.operators.joins import lookup
 from flowloom.runtime.limits import max_group_rows
 from flowloom.runtime.staging import materialize
 
-PACKED_ORDER = ("window_start", "part")
-
 _KEYS = (*SNAPSHOT, "snapshot_idx")
 
 

@@ -16,14 +16,14 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from flowloom.errors import InputError
-from flowloom.functions.csv_fields import header_names, if_present, split_fields, suffix_repeats, unquote
+from flowloom.functions.csv_fields import header_names, if_present, split_fields, suffix_repeats
 from flowloom.functions.numbers import coerce_numeric, is_number_text, read_number
 from flowloom.functions.text import text_array
 from flowloom.operators.columns import PACKET_COLUMNS, FlowTable, resolve_column
 from flowloom.operators.joins import lookup
 from flowloom.operators.numbering import number_rows
 from flowloom.runtime.concurrency import run_together
-from flowloom.runtime.files import FileSystem, literal_path
+from flowloom.runtime.files import Entry, FileSystem, literal_path
 from flowloom.runtime.staging import collect_small, local_table, materialize
 
 ENCODING = "ISO-8859-1"
@@ -64,6 +64,16 @@ _COLUMN_SCHEMA = (
 )
 
 
+def list_exports(spark: SparkSession, folder: str) -> list[Entry]:
+    """The ``*.csv`` entries of a folder. One that Spark would pass over in silence is an error."""
+    listing = FileSystem(spark, folder).entries(folder)
+    exports = [entry for entry in listing if entry.name.endswith(CSV_SUFFIX) and not entry.name.startswith(".")]
+    hidden = [entry.name for entry in exports if entry.name.startswith("_") and not entry.is_folder]
+    if hidden:
+        raise InputError(f"Spark cannot read files whose names start with '_': {', '.join(hidden)}")
+    return exports
+
+
 def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
     """The non-empty lines of some files, as a table or a stream: ``file_id``, ``block`` and ``line``."""
     text = _decoded("value")
@@ -99,13 +109,9 @@ class Captures:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Captures:
         """The ``*.csv`` files of a folder. A large one may itself be a folder of parts with headers."""
-        listing = FileSystem(spark, folder).entries(folder)
-        exports = [entry for entry in listing if entry.name.endswith(CSV_SUFFIX) and entry.name[0] != "."]
+        exports = list_exports(spark, folder)
         if not exports:
             raise InputError(f"There is no CSV file in {folder}")
-        hidden = [entry.name for entry in exports if entry.name[0] == "_" and not entry.is_folder]
-        if hidden:
-            raise InputError(f"Spark cannot read files whose names start with '_': {', '.join(hidden)}")
         return cls.from_scan(scan_lines(spark.read, [literal_path(entry.path) for entry in exports]), folder)
 
     @classmethod
@@ -204,7 +210,7 @@ class Captures:
             "measures": F.transform(F.transform(feature_places, _field_at), read_number),
         }
         rows = fields.withColumns(values).drop("fields", "places")
-        return FlowTable(rows, tuple(features), packet_column, from_text=True)
+        return FlowTable(rows, tuple(features), packet_column)
 
     @property
     def _admitted(self) -> DataFrame:
@@ -222,10 +228,9 @@ class Captures:
     def _profile_values(self) -> dict[str, tuple[int, bool]]:
         """For each column that has values, how many there are and whether all are numbers."""
         records = _records(self._split_lines(self.files, ["column_names"]))
-        fields = records.select("column_names", F.posexplode("fields").alias("place", "field"))
-        values = fields.select(F.get("column_names", "place").alias("name"), unquote(F.col("field")).alias("text"))
-        value = if_present(F.col("text"))
-        profiles = values.groupBy("name").agg(F.count(value), F.count_if(~is_number_text(value)))
+        values = records.select("column_names", F.posexplode("fields").alias("place", "text"))
+        present = values.where(if_present(F.col("text")).isNotNull())
+        profiles = present.groupBy(F.get("column_names", "place")).agg(F.count("*"), F.count_if(~is_number_text(F.col("text"))))
         found = collect_small(profiles, MAX_COLUMNS, "column names")
         return {name: (n_present, n_words == 0) for name, n_present, n_words in found}
 
@@ -245,7 +250,7 @@ def _records(lines: DataFrame) -> DataFrame:
 
 
 def _field_at(place: Column) -> Column:
-    return if_present(unquote(F.get("fields", place)))
+    return if_present(F.get("fields", place))
 
 
 def _role_values() -> dict[str, Column]:

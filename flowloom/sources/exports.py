@@ -99,7 +99,7 @@ SESSION_CSV = CsvFormat(multiline=True)
 
 def read_flow_export(spark: SparkSession, path: str, csv: CsvFormat = CsvFormat()) -> FlowTable:
     """Read one flow export. Unless it has a ``row_id``, its rows are numbered in file order."""
-    return FlowTable.from_columns(_finish(_scan(spark, path, FLOW_HEADERS, csv), csv), from_text=True)
+    return FlowTable.from_columns(_finish(_scan(spark, path, FLOW_HEADERS, csv), csv))
 
 
 def read_session_folder(

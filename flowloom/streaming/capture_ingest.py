@@ -9,7 +9,7 @@ from flowloom.operators.cleaning import CAPTURE_RULES, CleaningRules, clean_rows
 from flowloom.runtime.files import literal_path
 from flowloom.sinks.growing import read_versions
 from flowloom.sinks.versions import Versions
-from flowloom.sources.captures import Captures, scan_lines
+from flowloom.sources.captures import CSV_SUFFIX, Captures, list_exports, scan_lines
 from flowloom.streaming.job import StreamJob, file_stream
 
 
@@ -28,7 +28,7 @@ class CaptureIngest(StreamJob):
 
     def source(self, files_per_batch: int | None = None) -> DataFrame:
         """The lines of newly landed files."""
-        return scan_lines(file_stream(self.spark, files_per_batch), literal_path(self.folder))
+        return scan_lines(file_stream(self.spark, files_per_batch), f"{literal_path(self.folder)}/*{CSV_SUFFIX}")
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return source.writeStream.foreachBatch(self._append)
@@ -40,6 +40,7 @@ class CaptureIngest(StreamJob):
         tag = f"batch{batch_id}"
         if self._versions.has(tag):
             return
+        list_exports(self.spark, self.folder)
         flows = clean_rows(Captures.from_scan(lines, self.folder).records(), self.cleaning)
         with self._versions.writing(tag) as folder:
             flows.drop("row_id", "record_no").write.parquet(f"{folder}/rows")

@@ -64,7 +64,7 @@ def _write_deliveries(feed: DataFrame, number: Column) -> tuple[str, Sequence[En
     """Write one scratch folder for each delivery ``number``; an empty feed is one empty delivery."""
     root = scratch_folder(feed.sparkSession, "feed")
     storage = FileSystem(feed.sparkSession, root)
-    feed.withColumn("delivery", number).hint("rebalance", "delivery").write.partitionBy("delivery").parquet(f"{root}/sent")
+    feed.withColumn("delivery", number).write.partitionBy("delivery").parquet(f"{root}/sent")
     if not storage.matching(f"{root}/sent", "delivery=*"):
         feed.write.parquet(f"{root}/sent/delivery=0")
     return root, sorted(storage.matching(f"{root}/sent", "delivery=*"), key=lambda entry: int(entry.name.split("=")[1]))

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowloom.runtime.limits import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
+from flowloom.runtime.staging import local_table
 
 # Under these settings small test data takes the plans that are meant for huge, skewed data.
 CROWDED = {GROUP_ROWS_SETTING: "7", BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -39,6 +42,28 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def minute(number: int) -> datetime:
+    """The start of a numbered one-minute window."""
+    return datetime(2024, 1, 1) + timedelta(minutes=number)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Sequence, kind: str = "string") -> list:
+    """What a column function gives for each of ``values``."""
+    table = local_table(spark, enumerate(values), f"place int, value {kind}")
+    return column_of(table.withColumn("value", function(F.col("value"))), "value", by="place")
+
+
+def column_of(frame: DataFrame, name: str, by: str | Sequence[str]) -> list:
+    """The values of one column in the order of ``by``."""
+    keys = [by] if isinstance(by, str) else list(by)
+    return [row[name] for row in sorted(frame.collect(), key=lambda row: [row[key] for key in keys])]
+
+
+def file_listing(folder: Path) -> dict[Path, int]:
+    """Every file below ``folder`` with the time it was last changed."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
