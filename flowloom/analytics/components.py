@@ -48,7 +48,7 @@ def _roots(links: DataFrame, step: int) -> DataFrame:
 
 def _roots_by_contraction(links: DataFrame, step: int) -> DataFrame:
     """Merge each host into its leader, the lowest in a random order among itself and its neighbours."""
-    own, other = (F.struct(F.xxhash64(name, F.lit(step)).alias("lot"), F.col(name).alias("ip")) for name in ("ip", "peer"))
+    own, other = (F.expr(f"struct(xxhash64({end}, {step}) AS lot, {end} AS ip)") for end in ("ip", "peer"))
     leaders = materialize(
         endpoints(links, "window_start")
         .groupBy("window_start", "ip")

@@ -16,9 +16,8 @@ from flowloom.operators.columns import FlowTable
 from flowloom.operators.endpoints import endpoints
 from flowloom.operators.sessions import screen_sessions
 from flowloom.runtime.concurrency import run_together
-from flowloom.runtime.files import literal_path
+from flowloom.runtime.files import read_parquet, write_json
 from flowloom.runtime.staging import local_table
-from flowloom.sinks.state import write_json
 from flowloom.sinks.versions import Versions
 from flowloom.sources.captures import ADMITTED, ENCODING, Captures
 
@@ -77,7 +76,7 @@ def write_quarantine(spark: SparkSession, dropped: Mapping[str, DataFrame], root
 
     def store(folder: str, source: str, rows: DataFrame) -> DataFrame:
         rows.write.parquet(f"{folder}/{source}")
-        stored = spark.read.schema(rows.schema).parquet(literal_path(f"{folder}/{source}"))
+        stored = read_parquet(spark, f"{folder}/{source}", schema=rows.schema)
         return stored.select(F.lit(source).alias("source_table"), F.col("row_id").alias("input_id"), "reason")
 
     with Versions(spark, root).writing() as folder:

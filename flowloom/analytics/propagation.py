@@ -20,7 +20,8 @@ def propagate_node_features(flows: DataFrame, nodes: DataFrame, steps: int = AVE
     """Replace each node's features, ``steps`` times, by their mean over itself and its distinct neighbours."""
     features = node_features()
     neighbours = materialize(endpoints(flows, "window_start").where("ip != peer").drop("sent").distinct())
-    values = nodes.withColumns({**features, "n_readers": total_degree()}).select("window_start", "ip", "n_readers", *features)
+    starts = {**features, "n_readers": total_degree()}
+    values = nodes.withColumns(starts).select("window_start", "ip", *starts)
     for _ in range(steps):
         values = materialize(values)
         keys = {"window_start": "window_start", "peer": "ip"}

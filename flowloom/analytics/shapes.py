@@ -18,7 +18,7 @@ from flowloom.operators.endpoints import HUB_DEGREE, endpoints, is_hub, total_de
 from flowloom.operators.joins import lookup
 from flowloom.operators.numbering import number_rows
 from flowloom.operators.splits.chronological import split_by_rank
-from flowloom.operators.subnets import attach_subnets
+from flowloom.operators.subnets import attach_end_subnets
 from flowloom.runtime.staging import materialize
 
 
@@ -81,8 +81,7 @@ def host_timeline(nodes: DataFrame) -> DataFrame:
 
 def subnet_traffic(flows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per split and ordered pair of subnet ids: its flows, host pairs, windows and most frequent label."""
-    for end in ("src", "dst"):
-        flows = attach_subnets(flows, vocabulary, f"{end}_ip", f"{end}_subnet_id")
+    flows = attach_end_subnets(flows, vocabulary)
     keys = ["split", "src_subnet_id", "dst_subnet_id"]
     details = (["src_ip", "dst_ip"], ["window_start"], ["label"])
     grouped = flows.groupingSets([keys + detail for detail in details], *keys, *sum(details, []))

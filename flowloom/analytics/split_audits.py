@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions.addresses import subnet_key
-from flowloom.functions.numbers import exact_deviation
 from flowloom.functions.text import name_at
 from flowloom.functions.times import epoch_seconds
 from flowloom.names import SPLITS, TEST, TRAIN, VAL
 from flowloom.operators.endpoints import endpoints
 from flowloom.operators.joins import lookup
 from flowloom.operators.numbering import number_rows
-from flowloom.operators.reports import for_every_split, stack
+from flowloom.operators.reports import feature_moments, for_every_split, stack
 from flowloom.operators.scaling import Scaler
 from flowloom.operators.splits.blocks import blocks_table
 from flowloom.operators.splits.chronological import split_by_rank
@@ -29,7 +28,8 @@ def causality_audit(snapshots: Mapping[str, DataFrame]) -> DataFrame:
 
     ``snapshots`` holds ``split``, ``window_start`` and ``n_flows`` for each dataset.
     """
-    rows = stack({name: frame.select("split", "window_start", "n_flows") for name, frame in snapshots.items()}, "dataset")
+    sizes = {name: frame.select("split", "window_start", "n_flows") for name, frame in snapshots.items()}
+    rows = stack(sizes, "dataset")
     step = F.array_position(F.lit(list(SPLITS)), F.col("split")).alias("step")
     windows = materialize(rows.groupBy("dataset", "split", step, "window_start").agg(F.sum("n_flows").alias("n_flows")))
     ends = windows.groupBy("dataset").agg(
@@ -83,7 +83,10 @@ def compare_split_methods(recipe: CoverageRecipe) -> DataFrame:
     supply = (
         for_every_split(placed)
         .groupBy("method", "block_id", "split", "label")
-        .agg(F.expr("sum(IF(split = given_to, n_flows, 0)) AS n_flows"), F.expr("count_if(split = given_to) AS n_windows"))
+        .agg(
+            F.expr("sum(IF(split = given_to, n_flows, 0)) AS n_flows"),
+            F.expr("count_if(split = given_to) AS n_windows"),
+        )
     )
     rules = recipe.coverage_rules
     quota = F.when(F.col("split") == TRAIN, rules.quota(TRAIN)).otherwise(rules.quota(VAL))
@@ -93,7 +96,8 @@ def compare_split_methods(recipe: CoverageRecipe) -> DataFrame:
 def attack_episodes(recipe: ChronologicalRecipe) -> DataFrame:
     """Each unbroken run of occupied windows that hold an attack class, and whether a split boundary cuts it."""
     is_attack = F.col("label") != F.lit(majority_class(recipe.classes).label)
-    held = lookup(recipe.clean.label_counts.where(is_attack), recipe.snapshots, ["window_start"], ["window_rank", "split"])
+    counts = recipe.clean.label_counts.where(is_attack)
+    held = lookup(counts, recipe.snapshots, ["window_start"], ["window_rank", "split"])
     # Along a run, a window's rank and its number among the class's windows rise together.
     numbered = number_rows(held, "nth", ["window_rank"], ["label"])
     runs = materialize(numbered.withColumn("episode", F.expr("window_rank - nth")))
@@ -156,11 +160,6 @@ def unseen_in_train(recipe: FlowRecipe) -> DataFrame:
     )
 
 
-def feature_moments() -> list[Column]:
-    """Aggregates over the scaled ``value`` of a feature. In train they are 0 and 1, unless it is constant."""
-    return [F.count("*").alias("n_flows"), F.avg("value").alias("mean"), exact_deviation("value").alias("deviation")]
-
-
 def feature_drift(flows: DataFrame, scaler: Scaler) -> DataFrame:
     """Per held-out split and feature: the moments of its scaled values, and how many leave the train range."""
     scaled = scaler.transform(flows.where(F.col("split") != TRAIN))

@@ -14,7 +14,8 @@ _CLOCK = r"\d\d?:\d\d(?::\d\d)?"
 _HALF_DAY_CLOCK = r"(?:0?[1-9]|1[0-2]):\d\d:\d\d"
 _ISO_TIME = r"((?!0000)\d{4})-(\d\d)-(\d\d) (\d\d:\d\d:\d\d)"
 
-HALF_DAY_SECONDS = 12 * 3600
+HOUR_SECONDS = 3600
+HALF_DAY_SECONDS = 12 * HOUR_SECONDS
 EPOCH = datetime(1970, 1, 1)
 
 

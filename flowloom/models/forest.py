@@ -61,14 +61,17 @@ class Classifier:
         )
         return cls(forest, state=state, **read_json(spark, f"{folder}/model.json"))
 
-    def save(self, spark: SparkSession, root: str, predictions: DataFrame | None = None) -> None:
+    def save(self, root: str, predictions: DataFrame) -> None:
         """Save the model and its state as the newest version below ``root``, with the metrics of ``predictions``."""
+        spark = predictions.sparkSession
         with Versions(spark, root).writing() as folder:
             write_json(spark, f"{folder}/model.json", {"inputs": self.inputs, "threshold": self.threshold})
-            steps = [lambda: self.forest.save(f"{folder}/forest"), lambda: save_state(spark, self.state, f"{folder}/state")]
-            if predictions is not None:
-                steps.append(lambda: report_metrics(predictions, folder))
-            run_together(spark, *steps)
+            run_together(
+                spark,
+                lambda: self.forest.save(f"{folder}/forest"),
+                lambda: save_state(spark, self.state, f"{folder}/state"),
+                lambda: report_metrics(predictions, folder),
+            )
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_id``, its probability ``confidence`` and that of class 1, ``score``; also to a stream."""
@@ -113,7 +116,7 @@ def _train_and_judge(
         model = replace(model, threshold=best_threshold(model.predict(rows.where(F.col("split") == VAL))))
         held_out = held_out.withColumn("threshold", F.lit(model.threshold))
     predictions = materialize(model.predict(held_out).drop(*inputs))
-    model.save(rows.sparkSession, root, predictions)
+    model.save(root, predictions)
     return predictions
 
 

@@ -56,9 +56,9 @@ class FlowSequenceNet:
 
 def flow_sequences(flat: DataFrame, n_features: int, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Cut each split's flat rows into runs of ``length``. The last is padded with the label -1."""
-    runs = flat.groupBy("split", F.floor(F.col("position") / length)).agg(
-        F.expr("sort_array(collect_list(struct(position, row_id, label_id, CAST(features AS ARRAY<FLOAT>) AS x))) AS run")
-    )
+    flow = F.struct("position", "row_id", "label_id", F.col("features").cast("array<float>").alias("x"))
+    in_order = F.sort_array(F.collect_list(flow)).alias("run")
+    runs = flat.groupBy("split", F.floor(F.col("position") / length)).agg(in_order)
     padding = f"({length} - size(run))"
     return runs.selectExpr(
         "split",

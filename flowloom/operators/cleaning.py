@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -33,7 +34,7 @@ class CleaningRules:
 
     window_seconds: int
     keep_unlabelled: bool = False
-    junk_labels: tuple[str, ...] = ("nan", "none")
+    junk_labels: Sequence[str] = ("nan", "none")
     untimed_rows_name_classes: bool = False
     require_addresses: bool = False
 

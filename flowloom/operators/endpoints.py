@@ -34,11 +34,6 @@ def is_hub(threshold: int = HUB_DEGREE) -> Column:
     return total_degree() > threshold
 
 
-def node_degrees(flows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Both degrees per ``by`` group and ``ip``."""
-    return endpoints(flows, *by).groupBy(*by, "ip").agg(*degrees())
-
-
 def host_activity(flows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Both degrees, ``priv_ratio`` and ``pkt_sum`` per ``by`` group and ``ip``, for a table or a stream.
 

@@ -102,6 +102,15 @@ def build_edges(
     )
 
 
+def build_graph(flows: DataFrame, layout: GraphLayout, subnets: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The nodes and the edges of ``flows``; each edge carries the `node_details` of both its ends."""
+    flows = materialize(flows)
+    busiest = busiest_snapshot(flows, layout)
+    nodes = materialize(build_nodes(flows, layout, subnets, busiest=busiest))
+    take = NODE_IDENTITY | node_details(nodes)
+    return nodes, build_edges(flows.drop("src_port", "packets"), nodes, layout, take, busiest=busiest)
+
+
 def node_details(nodes: DataFrame) -> dict[str, str]:
     """The node columns that a model needs beside an edge: the features and, if there is one, the subnet."""
     return {name: name for name in ("subnet_id", "x") if name in nodes.columns}

@@ -16,7 +16,7 @@ SESSION_WINDOW_SECONDS = 60
 SESSION_CLASSES = ("Normal", "Attack")
 NORMAL_LABEL = "normal"
 
-REQUIRED_SESSION_COLUMNS = ("row_id", "file_id", "src_ip", "dst_ip", "start_text", "stop_text", "label")
+REQUIRED_SESSION_COLUMNS = ("row_id", "src_ip", "dst_ip", "start_text", "stop_text", "label")
 
 # Raw columns that say where a record came from, or that cleaning uses up.
 BOOKKEEPING_COLUMNS = ("row_id", "file_id", "created_text", "start_text", "stop_text", "label")
@@ -37,28 +37,31 @@ def value_columns(raw: DataFrame) -> list[str]:
     return [name for name in raw.columns if name not in BOOKKEEPING_COLUMNS]
 
 
-def screen_sessions(raw: DataFrame, files: DataFrame) -> DataFrame:
-    """Add the file's rank and split, both times and ``reason``, which is null for a usable row."""
+def screen_sessions(raw: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Add both times and ``reason``, which is null for a usable row.
+
+    Given the `split_by_file` of their ``files``, rows also get its ``file_rank`` and ``split``, and only
+    those of train, val and test files are usable.
+    """
     require_columns(raw.columns, REQUIRED_SESSION_COLUMNS, "the columns")
-    timed = computed_once(
-        lookup(raw, files, ["file_id"], ["file_rank", "split"]),
-        start=month_first_time(F.col("start_text")),
-        stop=month_first_time(F.col("stop_text")),
-    )
-    unused_file = F.isnull("split") | ~F.col("split").isin(*SPLITS)
+    unused_file = F.lit(False)
+    if files is not None:
+        raw = lookup(raw, files, ["file_id"], ["file_rank", "split"])
+        unused_file = F.isnull("split") | ~F.col("split").isin(*SPLITS)
+    timed = computed_once(raw, start=month_first_time(F.col("start_text")), stop=month_first_time(F.col("stop_text")))
     bad_time = F.isnull("start") | F.isnull("stop")
     return timed.withColumn("reason", F.when(unused_file, "file").when(bad_time, "time"))
 
 
-def clean_sessions(raw: DataFrame, files: DataFrame, window_seconds: int = SESSION_WINDOW_SECONDS) -> DataFrame:
-    """The usable sessions with ``split``, ``window_start``, ``duration_minutes`` and ``label_id``.
+def clean_sessions(raw: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """The sessions that pass `screen_sessions`, with ``window_start``, ``duration_minutes`` and ``label_id``.
 
     A session belongs to the window in which it starts. Its value columns are left raw, because how
     often they are missing decides whether they are used.
     """
     start, stop = F.col("start"), F.col("stop")
     derived = {
-        "window_start": floor_time(start, window_seconds),
+        "window_start": floor_time(start, SESSION_WINDOW_SECONDS),
         "duration_minutes": seconds_between(start, stop) / 60,
         "label_id": binary_label("label"),
     }

@@ -65,9 +65,7 @@ def validation_cut(class_counts: DataFrame, rules: FallbackRules = FallbackRules
     scored = scored.withColumn("is_candidate", position.between(2, start) & ((start - position) % step == 0))
     enough = F.least("suffix_attacks", F.lit(rules.min_attacks))
     cut = scored.where(F.col("is_candidate") | (position == start)).orderBy(enough.desc(), position.desc()).first()
-    log.warning(
-        "Val has only %d of the %d attacks it needs; it now starts at %s", val_attacks, rules.min_attacks, cut.window_start
-    )
+    log.warning("Val has only %d attacks; it now starts at %s", val_attacks, cut.window_start)
     return ValidationCut(scored.withColumn("is_cut", position == cut.position), cut.window_start)
 
 

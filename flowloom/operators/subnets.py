@@ -42,6 +42,13 @@ def attach_subnets(
     return found.withColumn(name, F.coalesce(name, F.lit(UNKNOWN_SUBNET))).drop("subnet_key")
 
 
+def attach_end_subnets(flows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add ``src_subnet_id`` and ``dst_subnet_id``."""
+    for end in ("src", "dst"):
+        flows = attach_subnets(flows, vocabulary, f"{end}_ip", f"{end}_subnet_id")
+    return flows
+
+
 def _first_appearances(flows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Reduce to hosts before subnets, so that each distinct address is parsed once."""
     appearance = F.struct((~F.col("sent")).alias("as_destination"), *order)

@@ -1,32 +1,19 @@
-"""Transforming new flows with a saved state. Nothing is fitted, and there are no splits."""
+"""Building graphs from new rows with a saved state. Nothing is fitted, and there are no splits."""
 
 from __future__ import annotations
 
-from dataclasses import replace
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from flowloom.errors import InputError
-from flowloom.functions.addresses import node_id
 from flowloom.names import WINDOW
 from flowloom.operators.cleaning import EXPORT_RULES, clean_rows
 from flowloom.operators.columns import FlowTable, require_columns
-from flowloom.operators.graph import NODE_IDENTITY, GraphLayout, build_edges, build_nodes, busiest_snapshot, node_details
-from flowloom.operators.subnets import attach_subnets, new_subnets
-from flowloom.plans.state import FlowState
-from flowloom.runtime.staging import materialize, measured, size_of
-from flowloom.sinks.state import SUBNET_SCHEMA, load_state, read_table
-from flowloom.sinks.versions import Versions
+from flowloom.operators.graph import GraphLayout, build_graph
+from flowloom.operators.sessions import clean_sessions
+from flowloom.plans.state import FlowState, SessionState
 
 FEED_ORDER = ("ts", "record_id")
 
-
-def load_flow_state(spark: SparkSession, root: str) -> FlowState:
-    """Load a saved state, which must be that of a flow dataset."""
-    state = load_state(spark, root)
-    if not isinstance(state, FlowState):
-        raise InputError(f"The state in {root} was learned from sessions, not flows")
-    return state
+_GRAPH_INPUTS = ("window_start", "src_ip", "dst_ip", "src_port", "packets", "label_id", "edge_attr")
 
 
 def feed_layout(state: FlowState | None = None) -> GraphLayout:
@@ -41,71 +28,31 @@ def clean_feed(feed: DataFrame, state: FlowState | None = None) -> DataFrame:
     """
     require_columns(feed.columns, ["record_id"], "the column")
     table = FlowTable.from_columns(feed)
-    if state is not None:
-        table = table.with_measures(state.scaler.names)
-    return clean_rows(table.rows, state.cleaning if state else EXPORT_RULES)
-
-
-def once_per_record(flows: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of each ``record_id``. Rows that share one are copies, so any of them will do."""
-    rows = flows.select("record_id", *columns)
-    # A stream then keeps only the id as state; in a table, grouping by everything avoids a sort.
-    return rows.dropDuplicates(["record_id"]) if rows.isStreaming else rows.distinct()
-
-
-def feature_rows(feed: DataFrame, state: FlowState) -> DataFrame:
-    """Each record of a table or a stream once, with its ``label_id`` and scaled ``features``."""
-    flows = once_per_record(clean_feed(feed, state), "window_start", "label", "src_ip", "dst_ip", "measures")
-    return state.edge_inputs(flows).drop("edge_attr")
-
-
-def identify_ends(flows: DataFrame, state: FlowState) -> DataFrame:
-    """Add the node id and the saved subnet id of both addresses."""
-    for end in ("src", "dst"):
-        flows = attach_subnets(flows, state.subnets, f"{end}_ip", f"{end}_subnet_id")
-    return flows.withColumns({"src_id": node_id("src_ip"), "dst_id": node_id("dst_ip")})
+    if state is None:
+        return clean_rows(table.rows, EXPORT_RULES)
+    return clean_rows(table.with_measures(state.scaler.names).rows, state.cleaning)
 
 
 def graph_flows(feed: DataFrame, state: FlowState) -> DataFrame:
-    """Each record once, with all that its edge and its two nodes are built from."""
+    """Each record once, with all that its edge and its two nodes are built from.
+
+    Rows that share a ``record_id`` are copies. So they can be dropped by hashing whole rows, which
+    combines them before the shuffle and needs no sort.
+    """
     scaled = state.edge_inputs(state.node_inputs(clean_feed(feed, state)))
-    return once_per_record(scaled, "window_start", "ts", "src_ip", "dst_ip", "src_port", "packets", "label_id", "edge_attr")
+    return scaled.select(*FEED_ORDER, *_GRAPH_INPUTS).distinct()
 
 
 def apply_state(feed: DataFrame, state: FlowState) -> tuple[DataFrame, DataFrame]:
-    """The nodes and the edges of new flows; each edge carries the features of its two nodes.
+    """The `build_graph` of new flows.
 
     A class that the state does not know has a null ``label_id``, and an unknown subnet has the id 0.
     """
-    layout = feed_layout(state)
-    flows = materialize(graph_flows(feed, state))
-    busiest = busiest_snapshot(flows, layout)
-    nodes = materialize(build_nodes(flows, layout, state.subnets, busiest=busiest))
-    take = NODE_IDENTITY | node_details(nodes)
-    return nodes, build_edges(flows.drop("src_port", "packets"), nodes, layout, take, busiest=busiest)
-
-
-class SubnetStore:
-    """A saved subnet vocabulary that can grow without changing any id a trained model relies on."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self._versions = Versions(spark, root)
-
-    def save(self, vocabulary: DataFrame) -> None:
-        with self._versions.writing() as folder:
-            vocabulary.write.parquet(f"{folder}/rows")
-
-    def load(self) -> DataFrame:
-        return read_table(self.spark, f"{self._versions.current().path}/rows", SUBNET_SCHEMA)
-
-    def extend(self, feed: DataFrame) -> int:
-        """Add the subnets of ``feed`` that are not stored yet; return the highest id before that.
-
-        A copy of a record changes no first appearance, so the feed needs no deduplication.
-        """
-        stored = measured(self.load())
-        added = new_subnets(stored, clean_feed(feed), FEED_ORDER)
-        if size_of(added).rows:
-            self.save(stored.union(added))
-        return size_of(stored).rows
+    return build_graph(graph_flows(feed, state), feed_layout(state), state.subnets)
+
+
+def apply_session_state(raw: DataFrame, state: SessionState) -> tuple[DataFrame, DataFrame]:
+    """The `build_graph` of new sessions. A text that the state does not know has the code 0."""
+    require_columns(raw.columns, state.encoder.kept, "the saved columns")
+    sessions = state.edge_inputs(clean_sessions(raw)).select("row_id", *_GRAPH_INPUTS)
+    return build_graph(sessions, GraphLayout(WINDOW, edge_order=("row_id",), node_order=("ip",)))

@@ -87,7 +87,14 @@ class FlowRecipe(Recipe):
 class ChronologicalRecipe(FlowRecipe):
     """Split the windows in time order, so that nothing later leaks into train."""
 
-    def __init__(self, table: FlowTable, cleaning: CleaningRules = EXPORT_RULES, cuts: tuple[float, float] = CUTS, *, stage: bool = True):
+    def __init__(
+        self,
+        table: FlowTable,
+        cleaning: CleaningRules = EXPORT_RULES,
+        cuts: tuple[float, float] = CUTS,
+        *,
+        stage: bool = True,
+    ):
         super().__init__(table, cleaning, stage=stage)
         self.cuts = cuts
 

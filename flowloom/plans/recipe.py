@@ -99,7 +99,9 @@ class Recipe(ABC):
         inputs = self.state.node_inputs(self.flows)
         return build_nodes(inputs, self.layout, self.state.subnets, busiest=self.busiest, keep_sorted=keep_sorted)
 
-    def edges(self, nodes: DataFrame, take: Mapping[str, str] = NODE_IDENTITY, *, keep_sorted: bool = False) -> DataFrame:
+    def edges(
+        self, nodes: DataFrame, take: Mapping[str, str] = NODE_IDENTITY, *, keep_sorted: bool = False
+    ) -> DataFrame:
         """See `build_edges`."""
         keys = _distinct(*self.identity, *SNAPSHOT, "snapshot_idx", *self.layout.edge_order)
         inputs = self.state.edge_inputs(self.flows).select(*keys, "src_ip", "dst_ip", "label_id", "edge_attr")

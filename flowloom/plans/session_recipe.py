@@ -77,7 +77,8 @@ class SessionRecipe(Recipe):
 
     @cached_property
     def flows(self) -> DataFrame:
-        return lookup(resplit_at(self._encoded, self.cut.boundary), self.snapshots, SNAPSHOT, ["snapshot_idx"], usage="n_flows")
+        sessions = resplit_at(self._encoded, self.cut.boundary)
+        return lookup(sessions, self.snapshots, SNAPSHOT, ["snapshot_idx"], usage="n_flows")
 
     @cached_property
     def train(self) -> DataFrame:

@@ -28,10 +28,13 @@ class FlowState:
     def node_inputs(self, flows: DataFrame) -> DataFrame:
         return scale_packets(flows, self.scaler, self.packet_column)
 
+    def features(self, flows: DataFrame) -> DataFrame:
+        """Add ``label_id`` to cleaned flows, and replace their measures by the scaled ``features``."""
+        return self.scaler.transform(attach_label_ids(flows, self.classes))
+
     def edge_inputs(self, flows: DataFrame) -> DataFrame:
-        """Add ``label_id``, ``features`` and ``edge_attr``, which are the features in single precision."""
-        scaled = self.scaler.transform(attach_label_ids(flows, self.classes))
-        return scaled.withColumn("edge_attr", F.col("features").cast("array<float>"))
+        """`features`, and the same in single precision as ``edge_attr``."""
+        return self.features(flows).withColumn("edge_attr", F.col("features").cast("array<float>"))
 
 
 def scale_packets(flows: DataFrame, scaler: Scaler, packet_column: str | None) -> DataFrame:
@@ -54,7 +57,9 @@ class SessionState:
 
     def features(self, sessions: DataFrame) -> DataFrame:
         """Add the scaled ``features`` to cleaned sessions, encoding them first unless they have ``measures``."""
-        return self.scaler.transform(sessions if "measures" in sessions.columns else self.encoder.with_measures(sessions))
+        if "measures" not in sessions.columns:
+            sessions = self.encoder.with_measures(sessions)
+        return self.scaler.transform(sessions)
 
     def edge_inputs(self, sessions: DataFrame) -> DataFrame:
         """Add ``features`` and ``edge_attr``, which also holds the raw packet totals."""

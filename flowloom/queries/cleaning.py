@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowloom.analytics.inputs import dropped_flows, dropped_lines, dropped_sessions, write_quarantine
 from flowloom.operators.cleaning import CAPTURE_RULES, EXPORT_RULES, TUNNEL_RULES, CleanFlows, tidy_endpoints
@@ -12,13 +14,22 @@ from flowloom.operators.reports import stack
 from flowloom.queries import inputs
 from flowloom.runtime.concurrency import run_together
 from flowloom.runtime.staging import scratch_folder
+from flowloom.sources import exports
 from flowloom.sources.captures import Captures
-from flowloom.sources.layout import lay_out_captures
+from flowloom.sources.layout import lay_out_captures, lay_out_export
 from flowloom.sources.tables import load_table
 
+_RAW_COLUMNS = ("src_ip", "dst_ip", "src_port", "time_text", "label", "packets")
 _FLOW_COLUMNS = ("row_id", "ts", "window_start", "src_ip", "dst_ip", "src_port", "label", "label_id")
 
 
+def read_flow_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A CSV export of ``net_flows`` read without a schema, its measures found by their values."""
+    export, csv = lay_out_export(load_table(spark, data_dir, "net_flows"))
+    rows = exports.read_flow_export(spark, export, replace(csv, schema=None)).rows
+    return rows.select("row_id", *_RAW_COLUMNS, F.col("measures").alias("features"))
+
+
 def admit_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file of the capture folder can be read, with its normalised column names."""
     return inputs.captures(spark, data_dir).admission().select("file_name", "status", "column_names", "n_records")
@@ -31,8 +42,9 @@ def infer_capture_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_capture_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the capture folder, read from files, as one typed table."""
-    rows = _capture_folder(spark, data_dir).flow_table().rows.withColumnRenamed("measures", "features")
-    return rows.select("file_name", "record_no", "src_ip", "dst_ip", "src_port", "time_text", "label", "packets", "features")
+    folder = lay_out_captures(*inputs.capture_tables(spark, data_dir))
+    rows = Captures.from_folder(spark, folder).flow_table().rows
+    return rows.select("file_name", "record_no", *_RAW_COLUMNS, F.col("measures").alias("features"))
 
 
 def clean_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +96,3 @@ def quarantine_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "net_sessions": dropped_sessions(*inputs.session_tables(spark, data_dir)),
     }
     return write_quarantine(spark, dropped, scratch_folder(spark, "quarantine"))
-
-
-def _capture_folder(spark: SparkSession, data_dir: str) -> Captures:
-    return Captures.from_folder(spark, lay_out_captures(*inputs.capture_tables(spark, data_dir)))

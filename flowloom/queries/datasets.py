@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowloom.operators.joins import lookup
 from flowloom.operators.reports import stack
+from flowloom.operators.splits.by_file import UNUSED
 from flowloom.plans import build
-from flowloom.plans.apply import SubnetStore, apply_state
+from flowloom.plans.apply import FEED_ORDER, apply_session_state, apply_state, clean_feed
 from flowloom.plans.recipe import Recipe
+from flowloom.plans.session_recipe import SessionRecipe
+from flowloom.plans.state import SessionState
 from flowloom.queries import inputs
 from flowloom.runtime.concurrency import run_together
 from flowloom.runtime.staging import materialize, scratch_folder
 from flowloom.sinks.dataset import Dataset
 from flowloom.sinks.packed import whole_snapshots
+from flowloom.sinks.state import load_state, save_state
+from flowloom.sinks.subnets import SubnetStore
 from flowloom.sources.layout import lay_out_captures, lay_out_export, lay_out_sessions
 from flowloom.sources.tables import load_table
 
@@ -98,11 +104,21 @@ def apply_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return _edge_rows(edges, "record_id")
 
 
+def apply_saved_session_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges of the session files beyond train, val and test, under the encoding saved from train."""
+    sessions, files = inputs.session_tables(spark, data_dir)
+    root = scratch_folder(spark, "state")
+    save_state(spark, SessionRecipe(sessions, files).state, root)
+    later = lookup(sessions, files, ["file_id"], ["split"]).where(F.col("split") == UNUSED).drop("split")
+    _, edges = apply_session_state(later, load_state(spark, root, SessionState))
+    return _edge_rows(edges, "row_id")
+
+
 def extend_subnet_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the subnets of ``flow_feed`` to the saved vocabulary of ``net_flows``; no old id changes."""
     store = SubnetStore(spark, scratch_folder(spark, "subnets"))
     store.save(inputs.flow_recipe(spark, data_dir, measures=()).subnets)
-    last_old_id = store.extend(inputs.feed(spark, data_dir))
+    last_old_id = store.extend(clean_feed(inputs.feed(spark, data_dir)), FEED_ORDER)
     return store.load().select("subnet_key", "subnet_id", (F.col("subnet_id") > last_old_id).alias("is_new"))
 
 

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowloom.operators.encoding import PAYLOAD_LENGTHS, SessionEncoder
 from flowloom.operators.scaling import Scaler
-from flowloom.plans.apply import SubnetStore
 from flowloom.queries import inputs
 from flowloom.runtime.staging import scratch_folder
 from flowloom.sinks.state import save_state, write_encoder, write_scaler
+from flowloom.sinks.subnets import SubnetStore
 
 _SCALER_COLUMNS = ("feature", "position", "train_max", "logged", "mean", "scale")
 _CODE_NAMES = {
@@ -50,8 +49,8 @@ def encode_session_text(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions, encoder = _saved_encoder(spark, data_dir, (*_CODE_NAMES, *PAYLOAD_LENGTHS))
     made = {*encoder.vocabulary_sizes, *encoder.length_columns.values()}
     outputs = _CODE_NAMES | {length: length for length in PAYLOAD_LENGTHS.values()}
-    values = ((F.col(name) if name in made else F.lit(None)).cast("long").alias(output) for name, output in outputs.items())
-    return encoder.encode(sessions).select("row_id", "split", *values)
+    values = (f"CAST({name if name in made else 'NULL'} AS LONG) AS {output}" for name, output in outputs.items())
+    return encoder.encode(sessions).selectExpr("row_id", "split", *values)
 
 
 def fit_session_scaler(spark: SparkSession, data_dir: str) -> DataFrame:

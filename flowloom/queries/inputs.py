@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from flowloom.operators.cleaning import CAPTURE_RULES, CleanFlows
 from flowloom.operators.columns import FlowTable
 from flowloom.operators.splits.by_file import split_by_file
-from flowloom.plans.apply import load_flow_state
 from flowloom.plans.flow_recipes import ChronologicalRecipe, CoverageRecipe
 from flowloom.plans.session_recipe import SessionRecipe
 from flowloom.plans.state import FlowState
 from flowloom.runtime.staging import scratch_folder
-from flowloom.sinks.state import save_state
+from flowloom.sinks.state import load_state, save_state
 from flowloom.sources.captures import Captures
 from flowloom.sources.tables import load_table
 
@@ -23,7 +22,9 @@ def flow_table(spark: SparkSession, data_dir: str, name: str = "net_flows") -> F
     return FlowTable.from_columns(load_table(spark, data_dir, name))
 
 
-def flow_recipe(spark: SparkSession, data_dir: str, *, measures: Sequence[str] | None = None, **settings) -> ChronologicalRecipe:
+def flow_recipe(
+    spark: SparkSession, data_dir: str, *, measures: Sequence[str] | None = None, **settings
+) -> ChronologicalRecipe:
     """The recipe of ``net_flows``. A job that names the ``measures`` it needs reads and stores no others."""
     table = flow_table(spark, data_dir)
     return ChronologicalRecipe(table if measures is None else table.with_measures(measures), **settings)
@@ -62,4 +63,4 @@ def saved_flow_state(spark: SparkSession, data_dir: str) -> FlowState:
     """Fit the state of ``net_flows``, save it, and return it as a later job would load it."""
     root = scratch_folder(spark, "state")
     save_state(spark, flow_recipe(spark, data_dir).state, root)
-    return load_flow_state(spark, root)
+    return load_state(spark, root, FlowState)

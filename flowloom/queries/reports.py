@@ -91,7 +91,8 @@ def attack_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_width_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graphs and splits that windows of 10, 20, 60 and 300 seconds would give for ``net_flows``."""
     finest = replace(EXPORT_RULES, window_seconds=math.gcd(*SWEPT_WIDTHS))
-    return shapes.window_width_sweep(inputs.flow_recipe(spark, data_dir, measures=(), cleaning=finest).clean, SWEPT_WIDTHS)
+    recipe = inputs.flow_recipe(spark, data_dir, measures=(), cleaning=finest)
+    return shapes.window_width_sweep(recipe.clean, SWEPT_WIDTHS)
 
 
 def approx_host_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,8 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how large each session vocabulary would be, per split and overall."""
-    return sketches.vocabulary_sizes(inputs.session_recipe(spark, data_dir, stage=False).sessions, (*CODED_COLUMNS, *FLAG_COLUMNS))
+    sessions = inputs.session_recipe(spark, data_dir, stage=False).sessions
+    return sketches.vocabulary_sizes(sessions, (*CODED_COLUMNS, *FLAG_COLUMNS))
 
 
 def approx_heavy_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,9 @@ def split_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train and val snapshots of the sessions, and where val starts if it has too few attacks."""
     positions = inputs.session_recipe(spark, data_dir, stage=False).cut.positions
-    return positions.select("position", "split", "window_start", "n_attacks", "suffix_attacks", "is_candidate", "is_cut")
+    return positions.select(
+        "position", "split", "window_start", "n_attacks", "suffix_attacks", "is_candidate", "is_cut"
+    )
 
 
 def resplit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,2 @@
--- Sessions are ordered by the rank of their file where flows are ordered by their time.
-WITH kept AS (SELECT column_name FROM @prune_sparse_columns WHERE kept),
-flows AS (
-  SELECT row_id, m.split, c.window_start, c.src_ip, c.dst_ip, m.label_id, file_rank AS ts,
-         m.features[:n_leading]
-           || CASE WHEN 'dst_packets' IN (FROM kept) THEN [coalesce(dst_packets, 0)] ELSE [] END
-           || CASE WHEN 'src_packets' IN (FROM kept) THEN [coalesce(src_packets, 0)] ELSE [] END
-           || m.features[n_leading + 1:] AS features
-  FROM (SELECT *, (SELECT count(*) FROM kept WHERE column_name IN ('src_bytes', 'dst_bytes')) AS n_leading
-        FROM @session_flat_matrix) m
-  JOIN @clean_sessions c USING (row_id) JOIN net_sessions USING (row_id)),
-nodes AS (SELECT *, 0 AS subnet_id FROM @session_snapshot_nodes)
+WITH flows AS (FROM @final_sessions), nodes AS (SELECT *, 0 AS subnet_id FROM @session_snapshot_nodes)
 SELECT * EXCLUDE (src_subnet_id, dst_subnet_id) FROM @linked_edges

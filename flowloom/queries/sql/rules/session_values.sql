@@ -13,7 +13,7 @@ features AS (
          CASE WHEN column_name IN ('src_bytes', 'dst_bytes', 'byte_ratio', 'retry_rate') THEN text::DOUBLE
               ELSE coalesce(code, 0) END AS x
   FROM cells LEFT JOIN codes USING (column_name, category) WHERE place IS NOT NULL
-  UNION ALL SELECT row_id, 'duration_minutes', 1, 0, duration_minutes FROM @clean_sessions
+  UNION ALL SELECT row_id, 'duration_minutes', 1, 0, duration_minutes FROM @timed_sessions
   UNION ALL
   SELECT row_id, column_name || '_' || codes.category, 2 + (column_name = 'dst_flags')::INT, code,
          (cells.category = codes.category)::INT

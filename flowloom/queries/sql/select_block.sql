@@ -1,6 +1,7 @@
 WITH blocks AS (
   SELECT block_id, min(window_start) AS first_window, max(window_start) AS last_window,
-         count(DISTINCT window_start) AS n_windows, sum(n_flows)::BIGINT AS n_flows, count(DISTINCT label_id) AS n_classes,
+         count(DISTINCT window_start) AS n_windows, sum(n_flows)::BIGINT AS n_flows,
+           count(DISTINCT label_id) AS n_classes,
          n_classes = (SELECT count(DISTINCT label_id) FROM @labelled_tunnel_rows) AS complete,
          greatest(1, least(n_windows - 2, n_windows * 8 // 10)) AS t,
          greatest(t + 1, least(n_windows - 1, n_windows * 9 // 10)) AS v

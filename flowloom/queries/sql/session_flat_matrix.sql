@@ -1,5 +1,3 @@
-WITH all_values AS (FROM @encoded_session_values), scaler AS (FROM @fit_session_scaler)
-SELECT row_id, r.split, row_number() OVER (PARTITION BY r.split ORDER BY file_rank, row_id) - 1 AS position, r.label_id,
-       features
-FROM @resplit_sessions r JOIN @clean_sessions USING (row_id)
-JOIN (SELECT row_id, list(x ORDER BY position) AS features FROM @scaled_values GROUP BY row_id) USING (row_id)
+SELECT row_id, split, row_number() OVER (PARTITION BY split ORDER BY file_rank, row_id) - 1 AS position, label_id,
+       scaled AS features
+FROM @final_sessions

@@ -1,8 +1,2 @@
-WITH flows AS (
-  SELECT r.split, c.window_start, c.src_ip, c.dst_ip,
-         c.src_port * (SELECT kept::INT FROM @prune_sparse_columns WHERE column_name = 'src_port') AS src_port,
-         coalesce(src_packets, 0) * (SELECT kept::INT FROM @prune_sparse_columns WHERE column_name = 'src_packets') AS packets
-  FROM @clean_sessions c JOIN @resplit_sessions r USING (row_id) JOIN net_sessions USING (row_id))
-SELECT split, window_start, ip, row_number() OVER (PARTITION BY split, window_start ORDER BY ip) - 1 AS node_idx,
-       node_id, in_degree, out_degree, priv_ratio, pkt_sum
-FROM @hosts
+WITH flows AS (FROM @final_sessions)
+FROM @hosts_by_address

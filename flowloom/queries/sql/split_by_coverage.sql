@@ -8,10 +8,12 @@ play AS (
   FROM @select_block
   UNION ALL (
     WITH options AS (
-      SELECT *, unnest(CASE WHEN phase = 4 THEN [1, 2, 3] ELSE [phase] END) AS target FROM play WHERE list_contains(given, 0)),
+      SELECT *, unnest(CASE WHEN phase = 4 THEN [1, 2, 3] ELSE [phase] END) AS target FROM play
+      WHERE list_contains(given, 0)),
     needs AS (
       SELECT *, len([s FOR s IN given IF s = target]) AS size,
-             sum(CASE WHEN given[priority] = target THEN n_flows ELSE 0 END) OVER (PARTITION BY block_id, target, label_id)
+             sum(CASE WHEN given[priority] = target THEN n_flows ELSE 0 END)
+               OVER (PARTITION BY block_id, target, label_id)
                < CASE WHEN target = 1 THEN 1 ELSE 20 END AS needed
       FROM options JOIN cells USING (block_id)),
     moves AS (

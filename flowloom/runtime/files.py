@@ -1,49 +1,64 @@
-"""Folder listings and marker files on whatever file system a path names (HDFS, object store, local)."""
+"""Listings, marker files and small documents on whatever file system a path names: HDFS, object store or local."""
 
 from __future__ import annotations
 
+import json
 import re
-from typing import NamedTuple
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from flowloom.errors import StorageError
 
 
-class Entry(NamedTuple):
-    """A file or folder in a listing."""
-
-    name: str
-    path: str
-    is_folder: bool
-
-
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def base_name(path: str) -> str:
+    return path.rsplit("/", 1)[-1]
+
+
+def read_parquet(spark: SparkSession, *paths: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read exactly these paths. Giving the ``schema`` spares the job that would look it up."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*map(literal_path, paths))
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    FileSystem(spark, path).create(path, json.dumps(content, indent=1).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(FileSystem(spark, path).read(path))
+
+
 class FileSystem:
-    """The Hadoop file system that holds ``root``. It offers no way to delete anything."""
+    """The Hadoop file system that holds ``root``. It offers no way to delete or overwrite anything."""
 
     def __init__(self, spark: SparkSession, root: str):
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path
+        self._jvm = context._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def entries(self, folder: str) -> list[Entry]:
-        """What lies directly in ``folder``, by name; nothing if there is no such folder."""
-        if not self.exists(folder):
-            return []
-        return sorted(map(self._entry, self._fs.listStatus(self._path(folder))))
+    def is_folder(self, path: str) -> bool:
+        return self._fs.getFileStatus(self._path(path)).isDirectory()
 
-    def matching(self, folder: str, pattern: str) -> list[Entry]:
-        """What matches a glob ``pattern`` below ``folder``."""
+    def paths(self, folder: str, pattern: str = "*") -> list[str]:
+        """The sorted paths below ``folder`` that match a glob ``pattern``; none if there is no such folder."""
         found = self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))
-        return [self._entry(status) for status in found or []]
+        if not found:
+            return []
+        # Joined in the JVM, a listing of any length reaches Python in one call.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(joined.split("\0"))
 
     def depth(self, path: str) -> int:
         """The number of names in the absolute form of ``path``."""
@@ -77,8 +92,3 @@ class FileSystem:
         """Give ``source`` a name that is not taken yet."""
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise StorageError(f"Cannot move {source} to {target}")
-
-    @staticmethod
-    def _entry(status) -> Entry:
-        path = status.getPath().toString()
-        return Entry(path.rsplit("/", 1)[-1], path, status.isDirectory())

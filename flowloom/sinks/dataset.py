@@ -27,7 +27,7 @@ from flowloom.names import SNAPSHOT
 from flowloom.operators.graph import GraphLayout, attach_ends, node_details
 from flowloom.plans.state import FlowState, SessionState
 from flowloom.runtime.concurrency import run_together
-from flowloom.runtime.files import literal_path
+from flowloom.runtime.files import read_parquet
 from flowloom.runtime.staging import local_table, measured
 from flowloom.sinks.packed import pack_snapshots
 from flowloom.sinks.state import load_state
@@ -66,7 +66,7 @@ class Dataset:
 
     def table(self, name: str, part: str = "rows") -> DataFrame:
         """Read ``flat``, ``nodes``, ``edges``, ``snapshots`` or ``report``. Filters on ``split`` skip folders."""
-        return self.spark.read.parquet(literal_path(f"{self._versions(name).current().path}/{part}"))
+        return read_parquet(self.spark, f"{self._versions(name).current().path}/{part}")
 
     def feature_names(self) -> list[str]:
         return [row.name for row in sorted(self.table("flat", "names").collect())]

@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.errors import StorageError
-from flowloom.runtime.files import literal_path
+from flowloom.runtime.concurrency import run_together
+from flowloom.runtime.files import read_parquet
 from flowloom.sinks.versions import Version, Versions
 
 _COMPACTED = "compacted"
 
 
+def write_parts(folder: str, parts: Mapping[str, DataFrame]) -> None:
+    """Write several tables side by side, each under its name in ``folder``."""
+    spark = next(iter(parts.values())).sparkSession
+    run_together(spark, *(partial(rows.write.parquet, f"{folder}/{name}") for name, rows in parts.items()))
+
+
 def read_versions(spark: SparkSession, versions: Sequence[Version], part: str = "rows") -> DataFrame:
     """All rows that ``versions`` hold in their folder ``part``."""
     if not versions:
         raise StorageError("No batch has been written yet")
-    return spark.read.parquet(*(literal_path(f"{version.path}/{part}") for version in versions))
+    return read_parquet(spark, *(f"{version.path}/{part}" for version in versions))
 
 
 class KeyedTable:

@@ -5,18 +5,17 @@ What is bounded by the schema is saved as JSON. Vocabularies grow with the data
 
 from __future__ import annotations
 
-import json
 from dataclasses import asdict
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from flowloom.errors import InputError
 from flowloom.operators.cleaning import CleaningRules
 from flowloom.operators.encoding import SessionEncoder
 from flowloom.operators.scaling import FeatureScale, Scaler
 from flowloom.plans.state import FlowState, SessionState
 from flowloom.runtime.concurrency import run_together
-from flowloom.runtime.files import FileSystem, literal_path
+from flowloom.runtime.files import read_json, read_parquet, write_json
 from flowloom.runtime.staging import measured
 from flowloom.sinks.versions import Versions
 
@@ -25,18 +24,6 @@ SUBNET_SCHEMA = "subnet_key string, subnet_id long, n_hosts long"
 VOCABULARY_SCHEMA = "column_name string, value string, code long"
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    FileSystem(spark, path).create(path, json.dumps(content, indent=1).encode())
-
-
-def read_json(spark: SparkSession, path: str) -> Any:
-    return json.loads(FileSystem(spark, path).read(path))
-
-
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(literal_path(path))
-
-
 def write_scaler(spark: SparkSession, scaler: Scaler, folder: str) -> None:
     write_json(spark, f"{folder}/scaler.json", [asdict(feature) for feature in scaler.features])
 
@@ -52,7 +39,7 @@ def write_encoder(spark: SparkSession, encoder: SessionEncoder, folder: str) ->
 
 
 def read_encoder(spark: SparkSession, folder: str) -> SessionEncoder:
-    vocabulary = read_table(spark, f"{folder}/vocabulary", VOCABULARY_SCHEMA)
+    vocabulary = read_parquet(spark, f"{folder}/vocabulary", schema=VOCABULARY_SCHEMA)
     return SessionEncoder(vocabulary=vocabulary, **read_json(spark, f"{folder}/encoder.json"))
 
 
@@ -60,34 +47,35 @@ def save_state(spark: SparkSession, state: FlowState | SessionState, root: str)
     """Save ``state`` as the newest version below ``root``."""
     with Versions(spark, root).writing() as folder:
         write_scaler(spark, state.scaler, folder)
+        settings = {"kind": type(state).__name__}
         if isinstance(state, SessionState):
             write_encoder(spark, state.encoder, folder)
-            write_json(spark, f"{folder}/state.json", {"kind": "sessions"})
-            return
-        run_together(
-            spark,
-            lambda: state.classes.select("label_id", "label").write.parquet(f"{folder}/classes"),
-            lambda: state.subnets.write.parquet(f"{folder}/subnets"),
-        )
-        settings = {
-            "kind": "flows",
-            "cleaning": asdict(state.cleaning),
-            "packet_column": state.packet_column,
-            "hub_feature": state.hub_feature,
-        }
+        else:
+            run_together(
+                spark,
+                lambda: state.classes.select("label_id", "label").write.parquet(f"{folder}/classes"),
+                lambda: state.subnets.write.parquet(f"{folder}/subnets"),
+            )
+            settings |= {
+                "cleaning": asdict(state.cleaning),
+                "packet_column": state.packet_column,
+                "hub_feature": state.hub_feature,
+            }
         write_json(spark, f"{folder}/state.json", settings)
 
 
-def load_state(spark: SparkSession, root: str) -> FlowState | SessionState:
-    """The newest state that was completely saved below ``root``."""
+def load_state(spark: SparkSession, root: str, kind: type | None = None) -> FlowState | SessionState:
+    """The newest state that was completely saved below ``root``. Given a ``kind``, any other is an error."""
     folder = Versions(spark, root).current().path
     settings, scaler = read_json(spark, f"{folder}/state.json"), read_scaler(spark, folder)
-    if settings["kind"] == "sessions":
+    if kind and settings["kind"] != kind.__name__:
+        raise InputError(f"{root} holds a {settings['kind']}, not a {kind.__name__}")
+    if settings["kind"] == SessionState.__name__:
         return SessionState(read_encoder(spark, folder), scaler)
     classes, subnets = run_together(
         spark,
-        lambda: measured(read_table(spark, f"{folder}/classes", CLASS_SCHEMA)),
-        lambda: measured(read_table(spark, f"{folder}/subnets", SUBNET_SCHEMA)),
+        lambda: measured(read_parquet(spark, f"{folder}/classes", schema=CLASS_SCHEMA)),
+        lambda: measured(read_parquet(spark, f"{folder}/subnets", schema=SUBNET_SCHEMA)),
     )
-    cleaning = CleaningRules(**settings["cleaning"] | {"junk_labels": tuple(settings["cleaning"]["junk_labels"])})
+    cleaning = CleaningRules(**settings["cleaning"])
     return FlowState(classes, scaler, subnets, cleaning, settings["packet_column"], settings["hub_feature"])

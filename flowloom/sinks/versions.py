@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from flowloom.errors import StorageError
-from flowloom.runtime.files import FileSystem
+from flowloom.runtime.files import FileSystem, base_name
 
 MARKER = "_COMPLETE"
 
@@ -37,12 +37,12 @@ class Versions:
 
     def started(self) -> list[Version]:
         """All versions, complete or not, oldest first."""
-        return _parse(entry.path for entry in self._storage.entries(self.root))
+        return _parse(self._storage.paths(self.root, "v*"))
 
     def complete(self) -> list[Version]:
         """The complete versions, oldest first."""
-        markers = self._storage.matching(self.root, f"v*/{MARKER}")
-        return _parse(marker.path.removesuffix(f"/{MARKER}") for marker in markers)
+        markers = self._storage.paths(self.root, f"v*/{MARKER}")
+        return _parse(marker.removesuffix(f"/{MARKER}") for marker in markers)
 
     def current(self) -> Version:
         """The newest complete version."""
@@ -75,6 +75,6 @@ class Versions:
         self.finish(version)
 
 
-def _parse(paths) -> list[Version]:
-    named = ((_NAME.fullmatch(path.rsplit("/", 1)[-1]), path) for path in paths)
+def _parse(paths: Iterable[str]) -> list[Version]:
+    named = ((_NAME.fullmatch(base_name(path)), path) for path in paths)
     return sorted(Version(int(name[1]), name[2] or "", path) for name, path in named if name)

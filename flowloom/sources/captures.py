@@ -23,7 +23,7 @@ from flowloom.operators.columns import PACKET_COLUMNS, FlowTable, resolve_column
 from flowloom.operators.joins import lookup
 from flowloom.operators.numbering import number_rows
 from flowloom.runtime.concurrency import run_together
-from flowloom.runtime.files import Entry, FileSystem, literal_path
+from flowloom.runtime.files import FileSystem, base_name, literal_path
 from flowloom.runtime.staging import collect_small, local_table, materialize
 
 ENCODING = "ISO-8859-1"
@@ -64,11 +64,11 @@ _COLUMN_SCHEMA = (
 )
 
 
-def list_exports(spark: SparkSession, folder: str) -> list[Entry]:
-    """The ``*.csv`` entries of a folder. One that Spark would pass over in silence is an error."""
-    listing = FileSystem(spark, folder).entries(folder)
-    exports = [entry for entry in listing if entry.name.endswith(CSV_SUFFIX) and not entry.name.startswith(".")]
-    hidden = [entry.name for entry in exports if entry.name.startswith("_") and not entry.is_folder]
+def list_exports(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the ``*.csv`` entries of a folder. One that Spark would pass over in silence is an error."""
+    storage = FileSystem(spark, folder)
+    exports = [path for path in storage.paths(folder, f"*{CSV_SUFFIX}") if not base_name(path).startswith(".")]
+    hidden = [base_name(path) for path in exports if base_name(path).startswith("_") and not storage.is_folder(path)]
     if hidden:
         raise InputError(f"Spark cannot read files whose names start with '_': {', '.join(hidden)}")
     return exports
@@ -112,7 +112,7 @@ class Captures:
         exports = list_exports(spark, folder)
         if not exports:
             raise InputError(f"There is no CSV file in {folder}")
-        return cls.from_scan(scan_lines(spark.read, [literal_path(entry.path) for entry in exports]), folder)
+        return cls.from_scan(scan_lines(spark.read, [literal_path(path) for path in exports]), folder)
 
     @classmethod
     def from_scan(cls, scanned: DataFrame, folder: str) -> Captures:
@@ -230,7 +230,8 @@ class Captures:
         records = _records(self._split_lines(self.files, ["column_names"]))
         values = records.select("column_names", F.posexplode("fields").alias("place", "text"))
         present = values.where(if_present(F.col("text")).isNotNull())
-        profiles = present.groupBy(F.get("column_names", "place")).agg(F.count("*"), F.count_if(~is_number_text(F.col("text"))))
+        is_word = ~is_number_text(F.col("text"))
+        profiles = present.groupBy(F.get("column_names", "place")).agg(F.count("*"), F.count_if(is_word))
         found = collect_small(profiles, MAX_COLUMNS, "column names")
         return {name: (n_present, n_words == 0) for name, n_present, n_words in found}
 

@@ -22,7 +22,7 @@ from flowloom.operators.encoding import CODED_COLUMNS, FLAG_COLUMNS, PAYLOAD_LEN
 from flowloom.operators.numbering import number_slices
 from flowloom.operators.splits.by_file import UNUSED, FileRules, split_by_file
 from flowloom.runtime.concurrency import run_together
-from flowloom.runtime.files import FileSystem, literal_path
+from flowloom.runtime.files import FileSystem, base_name, literal_path
 from flowloom.runtime.staging import local_table
 
 # The headers under which flow meters export the columns that have a role.
@@ -106,13 +106,13 @@ def read_session_folder(
     spark: SparkSession, folder: str, csv: CsvFormat = SESSION_CSV, rules: FileRules = FileRules()
 ) -> tuple[DataFrame, DataFrame]:
     """The sessions of a folder of daily exports and its `split_by_file`. Unused files are not opened."""
-    entries = FileSystem(spark, folder).entries(folder)
-    listing = local_table(spark, enumerate(entry.name for entry in entries), "file_id long, file_name string")
+    paths = FileSystem(spark, folder).paths(folder)
+    listing = local_table(spark, enumerate(map(base_name, paths)), "file_id long, file_name string")
     files = split_by_file(listing, rules)
     used = files.where(F.col("split") != UNUSED).orderBy("file_rank").take(sum(rules.counts))
 
     def scan(file_id: int) -> DataFrame:
-        export = _scan(spark, entries[file_id].path, SESSION_HEADERS, csv)
+        export = _scan(spark, paths[file_id], SESSION_HEADERS, csv)
         return export.withColumn("file_id", F.lit(file_id).cast("long"))
 
     exports = run_together(spark, *(partial(scan, row.file_id) for row in used))

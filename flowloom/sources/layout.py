@@ -68,8 +68,8 @@ def _name_files(files: DataFrame, root: str, subfolders: str = "") -> str:
         if "/" in file.file_name or not file.file_name.strip("."):
             raise InputError(f"{file.file_name!r} cannot be the name of a file")
         target = f"{folder}/{file.file_name}"
-        written = storage.matching(f"{root}/parts/of_file={file.file_id}", f"{subfolders}part-*")
-        parts = sorted((entry.path for entry in written), key=_part_order)
+        written = storage.paths(f"{root}/parts/of_file={file.file_id}", f"{subfolders}part-*")
+        parts = sorted(written, key=_part_order)
         if len(parts) > 1 or file.file_name.startswith("_"):
             storage.make_folder(target)
             targets = [f"{target}/part-{place:06d}" for place in range(max(1, len(parts)))]

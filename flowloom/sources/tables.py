@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowloom.runtime.files import FileSystem, literal_path
+from flowloom.runtime.files import FileSystem, read_parquet
 
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 BYTES_WORTH_A_TASK = 256 * 1024
@@ -17,7 +17,7 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     therefore spread by its first column, its key; a large table is left as it lies.
     """
     path = f"{folder}/{name}.parquet"
-    table = spark.read.parquet(literal_path(path))
+    table = read_parquet(spark, path)
     n_files, n_bytes = FileSystem(spark, path).usage(path)
     readers = max(n_files, n_bytes // ROW_GROUP_BYTES)
     useful = min(spark.sparkContext.defaultParallelism, n_bytes // BYTES_WORTH_A_TASK)

@@ -1,46 +1,45 @@
-"""Running aggregates over a feed. Each record counts once, in its own window, however late it comes."""
+"""Running aggregates over a feed. A flow counts in the window of its own time, not that of its delivery."""
 
 from __future__ import annotations
 
 from abc import abstractmethod
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flowloom.analytics.split_audits import feature_moments
 from flowloom.functions.addresses import node_id
 from flowloom.functions.numbers import zero_non_finite
 from flowloom.functions.text import name_at
-from flowloom.functions.times import floor_time
+from flowloom.functions.times import HOUR_SECONDS, floor_time
 from flowloom.operators.endpoints import host_activity, is_hub
-from flowloom.plans.apply import clean_feed, once_per_record
+from flowloom.operators.reports import feature_moments
+from flowloom.plans.apply import clean_feed
 from flowloom.plans.state import FlowState
 from flowloom.sinks.growing import KeyedTable
-from flowloom.streaming.job import StreamJob
+from flowloom.streaming.feed import EVENT_TIME, FeedJob
 
-HOUR_SECONDS = 3600
 
-
-class RunningAggregate(StreamJob):
+class RunningAggregate(FeedJob):
     """Keeps an aggregate in Spark's state, and writes the rows that a batch changed to a `KeyedTable`."""
 
     keys: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.rows = KeyedTable(spark, f"{output}/table", self.keys)
+    @property
+    def stored(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.output}/table", self.keys)
 
     @abstractmethod
     def aggregate(self, feed: DataFrame) -> DataFrame:
         """One row per ``keys``, from a stream or equally from a table."""
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        changes = self.aggregate(source).writeStream.outputMode("update")
-        return changes.foreachBatch(lambda rows, batch_id: self.rows.upsert(rows, f"batch{batch_id}"))
+        changes = self.aggregate(source).drop(EVENT_TIME).writeStream.outputMode("update")
+        return changes.foreachBatch(lambda rows, batch_id: self.stored.upsert(rows, f"batch{batch_id}"))
 
     def table(self) -> DataFrame:
-        return self.rows.read()
+        return self.stored.read()
 
 
 class WindowClassCounts(RunningAggregate):
@@ -49,7 +48,8 @@ class WindowClassCounts(RunningAggregate):
     keys = ("window_start", "label")
 
     def aggregate(self, feed: DataFrame) -> DataFrame:
-        return once_per_record(clean_feed(feed), *self.keys).groupBy(*self.keys).agg(F.count("*").alias("n_flows"))
+        records = self.once_per_record(clean_feed(feed), *self.keys)
+        return records.groupBy(EVENT_TIME, *self.keys).agg(F.count("*").alias("n_flows"))
 
 
 class NodeFeatures(RunningAggregate):
@@ -59,8 +59,8 @@ class NodeFeatures(RunningAggregate):
 
     def aggregate(self, feed: DataFrame) -> DataFrame:
         flows = clean_feed(feed).withColumn("packets", zero_non_finite(F.col("packets")))
-        records = once_per_record(flows, "window_start", "src_ip", "dst_ip", "src_port", "packets")
-        return host_activity(records, ["window_start"]).select(
+        records = self.once_per_record(flows, "window_start", "src_ip", "dst_ip", "src_port", "packets")
+        return host_activity(records, [EVENT_TIME, "window_start"]).select(
             *self.keys,
             node_id("ip").alias("node_id"),
             "in_degree",
@@ -76,14 +76,17 @@ class FeatureDrift(RunningAggregate):
 
     keys = ("hour_start", "feature")
 
-    def __init__(self, spark: SparkSession, output: str, state: FlowState):
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, state: FlowState, *, max_lateness: timedelta | None = None):
+        super().__init__(spark, output, max_lateness=max_lateness)
         self.state = state
 
     def aggregate(self, feed: DataFrame) -> DataFrame:
         scaler = self.state.scaler
-        scaled = scaler.transform(once_per_record(clean_feed(feed, self.state), "ts", "measures"))
-        hour = floor_time(F.col("ts"), HOUR_SECONDS).alias("hour_start")
-        values = scaled.select(hour, F.posexplode("features").alias("position", "value"))
-        feature = name_at(scaler.names, "position").alias("feature")
-        return values.groupBy("hour_start", "position").agg(feature, *feature_moments()).drop("position")
+        flows = clean_feed(feed, self.state).withColumn("hour_start", floor_time(F.col("ts"), HOUR_SECONDS))
+        scaled = scaler.transform(self.once_per_record(flows, "hour_start", "measures"))
+        return (
+            scaled.select(EVENT_TIME, "hour_start", F.posexplode("features").alias("position", "value"))
+            .groupBy(EVENT_TIME, "hour_start", "position")
+            .agg(name_at(scaler.names, "position").alias("feature"), *feature_moments())
+            .drop("position")
+        )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict, dataclass, field
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,19 +13,35 @@ from flowloom.functions.times import epoch_micros, floor_time, plus_seconds
 from flowloom.operators.cleaning import EXPORT_RULES, CleaningRules, screen_flows, usable_flows
 from flowloom.operators.columns import FlowTable
 from flowloom.operators.endpoints import total_degree
-from flowloom.operators.graph import build_edges, build_nodes, busiest_snapshot
+from flowloom.operators.graph import build_graph
 from flowloom.plans.apply import feed_layout
-from flowloom.runtime.concurrency import run_together
-from flowloom.runtime.files import literal_path
-from flowloom.runtime.staging import materialize, materialize_with
-from flowloom.sinks.growing import read_versions
-from flowloom.sinks.state import read_json, write_json
+from flowloom.runtime.files import base_name, read_json, read_parquet, write_json
+from flowloom.runtime.staging import materialize_with
+from flowloom.sinks.growing import read_versions, write_parts
 from flowloom.sinks.versions import Versions
 from flowloom.streaming.job import StreamJob
 
 GRACE_SECONDS = 600
 
-_BEFORE_ALL_TIME = -(2**63)
+
+@dataclass(frozen=True)
+class _Progress:
+    """Where the job stands after a batch. Times are microseconds since 1970.
+
+    Attributes:
+        clock: The latest ``exported_at`` read so far. Windows with an earlier deadline are closed.
+        waiting: For each version that holds flows of open windows, the first and last of their deadlines.
+    """
+
+    clock: int = -(2**63)
+    waiting: dict[str, list[int]] = field(default_factory=dict)
+
+    def due_by(self, clock: int) -> list[str]:
+        return [name for name, (first, _) in self.waiting.items() if first < clock]
+
+    def advanced(self, clock: int, name: str, deadlines: list[int | None]) -> _Progress:
+        spans = self.waiting if None in deadlines else {**self.waiting, name: deadlines}
+        return _Progress(clock, {name: span for name, span in spans.items() if span[1] >= clock})
 
 
 class ClosedSnapshots(StreamJob):
@@ -39,7 +57,11 @@ class ClosedSnapshots(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, grace_seconds: int = GRACE_SECONDS, cleaning: CleaningRules = EXPORT_RULES
+        self,
+        spark: SparkSession,
+        output: str,
+        grace_seconds: int = GRACE_SECONDS,
+        cleaning: CleaningRules = EXPORT_RULES,
     ):
         super().__init__(spark, output)
         self.grace_seconds = grace_seconds
@@ -47,8 +69,11 @@ class ClosedSnapshots(StreamJob):
         self._versions = Versions(spark, f"{output}/table")
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
+        width = self.cleaning.window_seconds
+        deadline = epoch_micros(plus_seconds(floor_time(F.col("ts"), width), width + self.grace_seconds))
         screened = screen_flows(FlowTable.from_columns(source).rows, self.cleaning)
-        return screened.writeStream.foreachBatch(self._advance)
+        timed = screened.withColumns({"deadline": deadline, "packets": zero_non_finite(F.col("packets"))})
+        return timed.writeStream.foreachBatch(self._advance)
 
     def nodes(self) -> DataFrame:
         return self._read("nodes")
@@ -63,62 +88,43 @@ class ClosedSnapshots(StreamJob):
     def table(self) -> DataFrame:
         """The size of every published snapshot."""
         edges = self.edges().groupBy("window_start").agg(F.count("*").alias("n_edges"))
-        nodes = self.nodes().groupBy("window_start").agg(
-            F.count("*").alias("n_nodes"), F.max(total_degree()).alias("max_degree")
-        )
-        return edges.join(nodes, "window_start")
+        sizes = (F.count("*").alias("n_nodes"), F.max(total_degree()).alias("max_degree"))
+        return edges.join(self.nodes().groupBy("window_start").agg(*sizes), "window_start")
 
     def _read(self, part: str) -> DataFrame:
         return read_versions(self.spark, self._versions.complete(), part)
 
-    def _deadline(self, time: Column) -> Column:
-        """The deadline of the window that holds ``time``, in microseconds."""
-        width = self.cleaning.window_seconds
-        return epoch_micros(plus_seconds(floor_time(time, width), width + self.grace_seconds))
-
-    def _advance(self, screened: DataFrame, batch_id: int) -> None:
-        spark, tag, done = screened.sparkSession, f"batch{batch_id}", self._versions.complete()
-        if any(version.tag == tag for version in done):
+    def _advance(self, batch: DataFrame, batch_id: int) -> None:
+        spark, tag, done = batch.sparkSession, f"batch{batch_id}", self._versions.complete()
+        if done and done[-1].tag == tag:
             return
-        before = read_json(spark, f"{done[-1].path}/progress.json") if done else {"clock": _BEFORE_ALL_TIME, "waiting": {}}
+        before = _Progress(**read_json(spark, f"{done[-1].path}/progress.json")) if done else _Progress()
 
         deadline, exported = F.col("deadline"), epoch_micros(F.col("exported_at"))
-        in_time = (exported <= deadline) & (deadline >= before["clock"])
-        screened, seen = materialize_with(
-            screened.withColumn("deadline", self._deadline(F.col("ts"))),
-            clock=F.greatest(F.max(exported), F.lit(before["clock"])),
-            first=F.min(F.when(in_time, deadline)),
-            last=F.max(F.when(in_time, deadline)),
+        in_time = (exported <= deadline) & _is_open(before.clock)
+        batch, seen = materialize_with(
+            batch,
+            clock=F.greatest(F.max(exported), F.lit(before.clock)),
+            deadlines=F.array(F.min(F.when(in_time, deadline)), F.max(F.when(in_time, deadline))),
         )
-        clock = seen["clock"]
-        flows = usable_flows(screened, self.cleaning).withColumn("packets", zero_non_finite(F.col("packets")))
-
+        clock, flows = seen["clock"], usable_flows(batch, self.cleaning)
         pending = flows.where(in_time)
-        due = [name for name, (first, _) in before["waiting"].items() if first < clock]
-        if due:
-            paths = (literal_path(f"{self._versions.root}/{name}/waiting") for name in due)
-            pending = pending.unionByName(spark.read.schema(flows.schema).parquet(*paths))
-        closing = pending.where((deadline >= before["clock"]) & (deadline < clock)).drop("deadline")
-
+        if due := [f"{self._versions.root}/{name}/waiting" for name in before.due_by(clock)]:
+            waited = read_parquet(spark, *due, schema=flows.schema)
+            pending = pending.unionByName(waited.where(_is_open(before.clock)))
+        nodes, edges = build_graph(pending.where(~_is_open(clock)).drop("deadline").distinct(), feed_layout())
+
+        parts = {
+            "nodes": nodes,
+            "edges": edges,
+            "late": flows.where(~in_time).drop("deadline"),
+            "waiting": flows.where(in_time & _is_open(clock)),
+        }
         with self._versions.writing(tag) as folder:
-            run_together(
-                spark,
-                lambda: _publish(closing.distinct(), folder),
-                lambda: flows.where(~in_time).drop("deadline").write.parquet(f"{folder}/late"),
-                lambda: flows.where(in_time & (deadline >= clock)).write.parquet(f"{folder}/waiting"),
-            )
-            spans = {**before["waiting"], folder.rsplit("/", 1)[-1]: (seen["first"], seen["last"])}
-            waiting = {name: span for name, span in spans.items() if span[1] is not None and span[1] >= clock}
-            write_json(spark, f"{folder}/progress.json", {"clock": clock, "waiting": waiting})
-
-
-def _publish(flows: DataFrame, folder: str) -> None:
-    layout = feed_layout()
-    flows = materialize(flows)
-    busiest = busiest_snapshot(flows, layout)
-    nodes = materialize(build_nodes(flows, layout, busiest=busiest))
-    run_together(
-        flows.sparkSession,
-        lambda: nodes.write.parquet(f"{folder}/nodes"),
-        lambda: build_edges(flows, nodes, layout, busiest=busiest).write.parquet(f"{folder}/edges"),
-    )
+            write_parts(folder, parts)
+            after = before.advanced(clock, base_name(folder), seen["deadlines"])
+            write_json(spark, f"{folder}/progress.json", asdict(after))
+
+
+def _is_open(clock: int) -> Column:
+    return F.col("deadline") >= clock

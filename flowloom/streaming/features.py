@@ -2,27 +2,38 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from flowloom.functions.addresses import node_id
 from flowloom.models.forest import Classifier
 from flowloom.operators.joins import lookup
-from flowloom.plans.apply import feature_rows, identify_ends
+from flowloom.operators.subnets import attach_end_subnets
+from flowloom.plans.apply import clean_feed
 from flowloom.plans.state import FlowState
-from flowloom.streaming.job import StreamJob
+from flowloom.streaming.feed import FeedJob
 
 
-class ScaledFlows(StreamJob):
+class ScaledFlows(FeedJob):
     """Appends model-ready rows, made with a saved state. Spark's file sink commits each batch once."""
 
-    def __init__(self, spark: SparkSession, output: str, state: FlowState):
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, state: FlowState, *, max_lateness: timedelta | None = None):
+        super().__init__(spark, output, max_lateness=max_lateness)
         self.state = state
 
     def rows(self, feed: DataFrame) -> DataFrame:
-        ends = ("src_id", "dst_id", "src_subnet_id", "dst_subnet_id")
-        return identify_ends(feature_rows(feed, self.state), self.state).select(
-            "record_id", "window_start", "label_id", *ends, "features"
+        """One row per record, from a stream or equally from a table."""
+        return attach_end_subnets(self._featured(feed, "src_ip", "dst_ip"), self.state.subnets).select(
+            "record_id",
+            "window_start",
+            "label_id",
+            node_id("src_ip").alias("src_id"),
+            node_id("dst_ip").alias("dst_id"),
+            "src_subnet_id",
+            "dst_subnet_id",
+            "features",
         )
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
@@ -31,15 +42,21 @@ class ScaledFlows(StreamJob):
     def table(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.output}/table")
 
+    def _featured(self, feed: DataFrame, *columns: str) -> DataFrame:
+        flows = clean_feed(feed, self.state)
+        return self.state.features(self.once_per_record(flows, "window_start", "label", "measures", *columns))
+
 
 class FlowScoring(ScaledFlows):
     """Appends the class that a saved model predicts for each record, under the scaling it was trained with."""
 
-    def __init__(self, spark: SparkSession, output: str, classifier: Classifier):
-        super().__init__(spark, output, classifier.state)
+    def __init__(
+        self, spark: SparkSession, output: str, classifier: Classifier, *, max_lateness: timedelta | None = None
+    ):
+        super().__init__(spark, output, classifier.state, max_lateness=max_lateness)
         self.classifier = classifier
 
     def rows(self, feed: DataFrame) -> DataFrame:
-        predicted = self.classifier.predict(feature_rows(feed, self.state))
+        predicted = self.classifier.predict(self._featured(feed))
         named = lookup(predicted, self.state.classes, {"predicted_id": "label_id"}, {"predicted_label": "label"})
         return named.select("record_id", "window_start", "label", "predicted_label", "confidence")

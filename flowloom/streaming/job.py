@@ -7,14 +7,11 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from flowloom.runtime.files import literal_path
-
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
-# A flow counts however late it comes, so state is never evicted and must not live on the heap.
+# State grows with the records seen, so it lives on disk and only its changes are checkpointed.
 _STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
@@ -23,16 +20,14 @@ _STATE_SETTINGS = {
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of files as they land; a file must be moved into the folder whole."""
+    """A reader of files as they land; a file must be moved into the folder whole.
+
+    A moved file keeps its date, and by default Spark would skip one that is a week older than the newest.
+    """
     reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def read_feed(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that a collector delivers into ``folder``, as a stream."""
-    return file_stream(spark, files_per_batch).schema(schema).parquet(literal_path(folder))
-
-
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in the folder ``output``."""
 

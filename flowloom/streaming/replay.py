@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.functions.times import epoch_seconds
-from flowloom.runtime.files import Entry, FileSystem, literal_path
+from flowloom.functions.times import HOUR_SECONDS, epoch_seconds
+from flowloom.runtime.files import FileSystem, base_name, read_parquet
 from flowloom.runtime.limits import shuffle_partitions
 from flowloom.runtime.staging import scratch_folder
 from flowloom.sources.layout import lay_out_captures
 from flowloom.streaming.capture_ingest import CaptureIngest
-from flowloom.streaming.job import StreamJob, read_feed
+from flowloom.streaming.feed import read_feed
+from flowloom.streaming.job import StreamJob
 
 BATCHES = 3
 BYTES_PER_STATE_PARTITION = 1024 * 1024
@@ -33,16 +34,16 @@ def replay_feed(feed: DataFrame, job: StreamJob, batches: int = BATCHES) -> Data
     storage.make_folder(landing)
     source = read_feed(spark, landing, feed.schema)
     for place, delivery in enumerate(deliveries):
-        storage.move(delivery.path, f"{landing}/delivery-{place}")
+        storage.move(delivery, f"{landing}/delivery-{place}")
         job.catch_up(source, partitions)
     return job.table()
 
 
 def hourly_deliveries(feed: DataFrame) -> Iterator[DataFrame]:
     """The rows of each hour of ``exported_at``, in order. The feed is read only once for all of them."""
-    _, deliveries = _write_deliveries(feed, F.floor(epoch_seconds(F.col("exported_at")) / 3600))
+    _, deliveries = _write_deliveries(feed, F.floor(epoch_seconds(F.col("exported_at")) / HOUR_SECONDS))
     for delivery in deliveries:
-        yield feed.sparkSession.read.schema(feed.schema).parquet(literal_path(delivery.path))
+        yield read_parquet(feed.sparkSession, delivery, schema=feed.schema)
 
 
 def replay_captures(files: DataFrame, lines: DataFrame, output: str, batches: int = BATCHES) -> DataFrame:
@@ -52,19 +53,19 @@ def replay_captures(files: DataFrame, lines: DataFrame, output: str, batches: in
     storage = FileSystem(spark, landing)
     storage.make_folder(landing)
     job = CaptureIngest(spark, output, landing)
-    entries = storage.entries(laid_out)
+    paths = storage.paths(laid_out)
     for batch in range(batches):
-        for entry in entries[batch::batches]:
-            storage.move(entry.path, f"{landing}/{entry.name}")
+        for path in paths[batch::batches]:
+            storage.move(path, f"{landing}/{base_name(path)}")
         job.catch_up(job.source())
     return job.table()
 
 
-def _write_deliveries(feed: DataFrame, number: Column) -> tuple[str, Sequence[Entry]]:
-    """Write one scratch folder for each delivery ``number``; an empty feed is one empty delivery."""
+def _write_deliveries(feed: DataFrame, number: Column) -> tuple[str, list[str]]:
+    """Write one folder for each delivery ``number`` below a scratch folder; an empty feed is one empty delivery."""
     root = scratch_folder(feed.sparkSession, "feed")
-    storage = FileSystem(feed.sparkSession, root)
-    feed.withColumn("delivery", number).write.partitionBy("delivery").parquet(f"{root}/sent")
-    if not storage.matching(f"{root}/sent", "delivery=*"):
-        feed.write.parquet(f"{root}/sent/delivery=0")
-    return root, sorted(storage.matching(f"{root}/sent", "delivery=*"), key=lambda entry: int(entry.name.split("=")[1]))
+    storage, sent = FileSystem(feed.sparkSession, root), f"{root}/sent"
+    feed.withColumn("delivery", number).write.partitionBy("delivery").parquet(sent)
+    if not storage.paths(sent, "delivery=*"):
+        feed.write.parquet(f"{sent}/delivery=0")
+    return root, sorted(storage.paths(sent, "delivery=*"), key=lambda path: int(path.rsplit("=", 1)[1]))

@@ -2,24 +2,38 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowloom.functions.times import time_literal
+from flowloom.functions.times import EPOCH, epoch_seconds, time_literal
+from flowloom.names import WINDOW
 from flowloom.operators.graph import build_edges, build_nodes, busiest_snapshot
 from flowloom.operators.joins import lookup
 from flowloom.plans.apply import feed_layout, graph_flows
 from flowloom.plans.state import FlowState
-from flowloom.runtime.concurrency import run_together
-from flowloom.runtime.files import literal_path
-from flowloom.runtime.staging import Size, materialize, materialize_with, size_of, with_size
-from flowloom.sinks.growing import read_versions
-from flowloom.sinks.state import read_json, write_json
+from flowloom.runtime.files import read_json, read_parquet, write_json
+from flowloom.runtime.staging import Size, materialize_with, size_of, with_size
+from flowloom.sinks.growing import read_versions, write_parts
 from flowloom.sinks.versions import Version, Versions
 
 
+class _Span(NamedTuple):
+    """The number of some flows, and their first and last window in seconds since 1970."""
+
+    rows: int
+    first: int | None
+    last: int | None
+
+    def overlaps(self, other: _Span) -> bool:
+        return self.rows > 0 and other.rows > 0 and self.first <= other.last and other.first <= self.last
+
+    def covers(self, window: Column) -> Column:
+        return window.between(*(time_literal(EPOCH + timedelta(seconds=end)) for end in (self.first, self.last)))
+
+
 class SnapshotStore:
     """Edges and nodes of a feed's windows, scaled and numbered with a saved state.
 
@@ -33,33 +47,33 @@ class SnapshotStore:
         self.state = state
         self.layout = feed_layout(state)
         self._versions = Versions(spark, root)
-        self._spans: dict[Version, dict] = {}
+        self._spans: dict[Version, _Span] = {}
 
     def merge(self, delivery: DataFrame) -> int:
-        """Add the records of ``delivery`` that are not stored yet, and return how many there were."""
-        window = F.col("window_start")
-        new, span = materialize_with(
-            graph_flows(delivery, self.state), first=F.min(window).cast("string"), last=F.max(window).cast("string")
-        )
+        """Add the records of ``delivery`` that are not stored yet, and return how many there were.
+
+        A copy lies in the same window as its original, so only versions near in time are read.
+        """
+        new, span = _store_with_span(graph_flows(delivery, self.state))
         versions = self._versions.complete()
-        nearby = [version for version in versions if _overlap(self._span(version), span)]
+        nearby = [version for version in versions if self._span_of(version).overlaps(span)]
         affected = new
         if nearby:
-            first, last = (time_literal(datetime.fromisoformat(span[end])) for end in ("first", "last"))
-            paths = (literal_path(f"{version.path}/edges") for version in nearby)
-            stored = self.spark.read.schema(new.schema).parquet(*paths).where(window.between(first, last))
-            new = materialize(new.join(stored, "record_id", "left_anti"))
-            touched = with_size(new.select(window).distinct(), Size(size_of(new).rows))
-            most_rows = size_of(new).rows + sum(self._span(version)["rows"] for version in nearby)
-            affected = with_size(lookup(stored, touched, ["window_start"], [], how="inner").unionByName(new), Size(most_rows))
-        if size_of(new).rows or not versions:
-            self._write(new, affected, span)
-        return size_of(new).rows
+            stored = read_parquet(self.spark, *(f"{version.path}/edges" for version in nearby), schema=new.schema)
+            stored = stored.where(span.covers(F.col("window_start")))
+            new, span = _store_with_span(new.join(stored, "record_id", "left_anti"))
+            touched = with_size(new.select(*WINDOW).distinct(), Size(span.rows))
+            affected = lookup(stored, touched, WINDOW, [], how="inner").unionByName(new)
+            with_size(affected, Size(span.rows + sum(self._span_of(version).rows for version in nearby)))
+        # The very first version is written even if it is empty, so that the tables can be read.
+        if span.rows or not versions:
+            self._write(new, span, affected)
+        return span.rows
 
     def nodes(self) -> DataFrame:
         history = read_versions(self.spark, self._versions.complete(), "nodes")
-        newest = history.groupBy("window_start").agg(F.max("version").alias("newest"), F.count("*").alias("n"))
-        current = lookup(history, newest, ["window_start"], ["newest"], usage="n").where("version = newest")
+        newest = history.groupBy(*WINDOW).agg(F.max("version").alias("newest"), F.count("*").alias("n"))
+        current = lookup(history, newest, WINDOW, ["newest"], usage="n").where("version = newest")
         return current.drop("version", "newest")
 
     def edges(self) -> DataFrame:
@@ -67,23 +81,21 @@ class SnapshotStore:
         flows = read_versions(self.spark, self._versions.complete(), "edges").drop("src_port", "packets")
         return build_edges(flows, self.nodes(), self.layout, busiest=busiest_snapshot(flows, self.layout))
 
-    def _write(self, new: DataFrame, affected: DataFrame, span: dict) -> None:
+    def _write(self, new: DataFrame, span: _Span, affected: DataFrame) -> None:
         nodes = build_nodes(affected, self.layout, self.state.subnets, busiest=busiest_snapshot(affected, self.layout))
         version = self._versions.begin()
-        run_together(
-            self.spark,
-            lambda: new.sortWithinPartitions("window_start").write.parquet(f"{version.path}/edges"),
-            lambda: nodes.withColumn("version", F.lit(version.number)).write.parquet(f"{version.path}/nodes"),
-        )
-        write_json(self.spark, f"{version.path}/span.json", {**span, "rows": size_of(new).rows})
+        nodes = nodes.withColumn("version", F.lit(version.number))
+        write_parts(version.path, {"edges": new.sortWithinPartitions(*WINDOW), "nodes": nodes})
+        write_json(self.spark, f"{version.path}/span.json", span._asdict())
         self._versions.finish(version)
 
-    def _span(self, version: Version) -> dict:
-        """The first and last window of a version's edges, and their number."""
+    def _span_of(self, version: Version) -> _Span:
         if version not in self._spans:
-            self._spans[version] = read_json(self.spark, f"{version.path}/span.json")
+            self._spans[version] = _Span(**read_json(self.spark, f"{version.path}/span.json"))
         return self._spans[version]
 
 
-def _overlap(one: dict, other: dict) -> bool:
-    return bool(one["first"] and other["first"]) and one["first"] <= other["last"] and other["first"] <= one["last"]
+def _store_with_span(flows: DataFrame) -> tuple[DataFrame, _Span]:
+    ends = {"first": epoch_seconds(F.min("window_start")), "last": epoch_seconds(F.max("window_start"))}
+    stored, ends = materialize_with(flows, **ends)
+    return stored, _Span(size_of(stored).rows, **ends)

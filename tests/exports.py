@@ -2,7 +2,9 @@
 
 from pathlib import Path
 
-FLOW_HEADER = "Flow ID, Source IP, Source Port, Destination IP, Timestamp,Protocol,Total Fwd Packet,Flow Bytes/s,Note,Label,Label"
+FLOW_HEADER = (
+    "Flow ID, Source IP, Source Port, Destination IP, Timestamp,Protocol,Total Fwd Packet,Flow Bytes/s,Note,Label,Label"
+)
 SESSION_HEADER = (
     "generated,appName,totalSourceBytes,totalDestinationPackets,totalSourcePackets,sourcePayloadAsBase64,"
     "sourcePayloadAsUTF,destinationPayloadAsBase64,direction,sourceTCPFlagsDescription,destinationTCPFlagsDescription,"

@@ -19,12 +19,12 @@ MEASURES = (
 # Ten minutes before an hour that clocks in New York skip.
 START = datetime(2024, 3, 10, 1, 50)
 
-ODD_ADDRESSES = [None, "", " ", "nan", "010.0.01.20", "10.7", "10..3.4", "fe80::1", "FE80::1", 'a,"b"', "10.0.0.1 "]
-ODD_LABELS = [None, "", "\t", "NONE", "nan", "benign", " Benign ", "Scan\n", 'Odd, "one"', "\U0001f6f0", "～"]
-ODD_TIMES = [None, "", "soon", "31/02/2024 1:00", "10/3/2024 24:00", "10/3/2024 13:00:00 PM", "2024-03-10", "1/1/24 1:00"]
+ODD_ADDRESSES = [None, "", " ", "nan", "010.0.01.20", "10.7", "10..3.4", "fe80::1", "FE80::1", 'a,"b"', "::1\u2003"]
+ODD_LABELS = [None, "", "\t", "NONE", "nan", "benign", " Benign\u00a0", "Scan\n", 'Odd, "one"', "\U0001f6f0", "\uff5e"]
+ODD_TIMES = [None, "", "?", "31/02/2024 1:00", "10/3/2024 24:00", "10/3/2024 13:00:00 PM", "2024-03-10", "1/1/24 1:00"]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, -3e9]
 
-_INTEGERS = {"row_id", "record_id", "line_id", "file_id", "src_port", "dst_port", "protocol", "src_packets", "dst_packets"}
+_INTEGERS = set("row_id record_id line_id file_id src_port dst_port protocol src_packets dst_packets".split())
 _DOUBLES = {*MEASURES, "src_bytes", "dst_bytes", "byte_ratio", "retry_rate"} - _INTEGERS
 _OTHER_TYPES = {"exported_at": pa.timestamp("us"), "header_bytes": pa.binary(), "line_bytes": pa.binary()}
 
@@ -99,22 +99,27 @@ class _Maker(random.Random):
 
     def export(self, n_rows: int, n_windows: int, width: int) -> list[dict]:
         flows = [self.flow(self.moment(n_windows, width)) for _ in range(n_rows)]
-        flows += [flows[0] | {"label": "Untimed", "time_text": None}, flows[0] | {"label": "Mistimed", "time_text": "?"}]
+        flows.append(flows[0] | {"label": "Untimed", "time_text": None})
+        flows.append(flows[0] | {"label": "Mistimed", "time_text": "?"})
         flows += flows[:9]
-        return [{"row_id": row_id} | flow for row_id, flow in zip(self.sample(range(-(2**61), 2**61), len(flows)), flows)]
+        row_ids = self.sample(range(-(2**61), 2**61), len(flows))
+        return [{"row_id": row_id} | flow for row_id, flow in zip(row_ids, flows)]
 
     def feed(self) -> list[dict]:
         rows = []
         for record_id in self.sample(range(10**12), 150):
             time = self.moment(60, 20)
             deadline = time.replace(second=time.second // 20 * 20) + timedelta(seconds=620)
-            exported = self.choice([time, time, time - timedelta(hours=1), deadline, deadline + timedelta(microseconds=1)])
+            too_early, just_late = time - timedelta(hours=1), deadline + timedelta(microseconds=1)
+            exported = self.choice([time, time, too_early, deadline, just_late])
             flow = self.flow(time) | self.mostly({}, [{"label": "Novel"}, {"dst_ip": f"172.16.{record_id % 5}.1"}])
             rows.append({"record_id": record_id, "exported_at": exported} | flow)
         return rows + rows[:10] + [rows[20]] * 75
 
     def captures(self) -> dict[str, list[dict]]:
-        long_form = "Flow ID, Source IP, Source Port, Destination IP, Timestamp, Total Fwd Packets, Len, Len,Gap (µs), Label"
+        long_form = (
+            "Flow ID, Source IP, Source Port, Destination IP, Timestamp, Total Fwd Packets, Len, Len,Gap (µs), Label"
+        )
         short_form = 'Label,Src IP,Dst IP,"Timestamp",Tot Fwd Pkts,"Size, in `bytes`",len,Vlan,Src Port,Never'
         headers = {
             "b day.csv": long_form,
@@ -140,14 +145,15 @@ class _Maker(random.Random):
 
     def capture_line(self, short: bool) -> str:
         def number() -> str:
-            odd_ones = ["", "N/A", "NaN", "null", "Infinity", "-inf", "+INF", " 7. ", ".5e3", '"12"']
+            odd_ones = ["", "N/A", "NaN", "null", "Infinity", "-inf", "+INF", " 7.\u00a0", ".5e3", '"12"']
             return self.mostly(str(self.randrange(300)), odd_ones, 0.3)
 
         def text(value: str | None) -> str:
             value = value or ""
             return '"' + value.replace('"', '""') + '"' if "," in value or self.random() < 0.1 else value
 
-        label = text(self.mostly("ORDINARY", ["Web \x96 Café", 'Flood, "slow"', "Scan", " Scan\r", "None", "nAn", " "], 0.4))
+        other_labels = ["Web \x96 Café", 'Flood, "slow"', "Scan", "\u00a0Scan\r", "None", "nAn", " "]
+        label = text(self.mostly("ORDINARY", other_labels, 0.4))
         source, target, time = text(self.address()), text(self.address()), text(self.day_first(self.moment(40, 20)))
         port = self.choice(["80", "80.0", "50000", "0x1f90", "-", "1d", ""])
         if short:
@@ -169,11 +175,13 @@ class _Maker(random.Random):
 
     def session(self, start: datetime, late: bool) -> dict:
         def month_first(time: datetime) -> str | None:
-            forms = [f"{time.month}/{time.day}/{time.year} {time.hour}:{time:%M}", f" {time:%m/%d/%Y %H:%M:%S}", str(time)]
+            short = f"{time.month}/{time.day}/{time.year} {time.hour}:{time:%M}"
+            forms = [short, f" {time:%m/%d/%Y %H:%M:%S}", str(time)]
             return self.mostly(self.choice(forms), [None, "", "13/1/2024 1:00", "3/10/2024 1:00:00 PM"], 0.04)
 
         def payload() -> str | None:
-            odd_ones = [None, None, "", "nan", " x", 'say "a,b"\r\nend', "\\", "a\rb\n", "～", "\U0001f6f0", "é", "é"]
+            odd_ones = [None, None, "", "nan", " x", 'say "a,b"\r\nend', "\\", "a\rb\n"]
+            odd_ones += ["\uff5e", "\U0001f6f0", "e\u0301", "é"]
             return self.mostly("x" * 70 + str(self.randrange(10**4)), odd_ones, 0.35)
 
         flags = [None, "", "S", "s", "S,A", "A,S", *(["R"] if late else [])]
@@ -200,5 +208,5 @@ class _Maker(random.Random):
             "stop_text": month_first(start + timedelta(seconds=self.randrange(-90, 7200))),
             "byte_ratio": self.mostly(self.random(), ODD_NUMBERS),
             "retry_rate": None,
-            "label": self.mostly(self.choice(["Normal", " NORMAL "]), [None, "", "Attack"], 0.2 if late else 0.5),
+            "label": self.mostly(self.choice(["Normal", " NORMAL\u00a0"]), [None, "", "Attack"], 0.2 if late else 0.5),
         }

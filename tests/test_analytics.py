@@ -64,7 +64,10 @@ def test_an_attack_moves_only_forward_in_time_and_at_most_four_flows(spark):
 
 def test_fanout_is_close_for_a_scanner_and_exact_for_a_quiet_host(spark):
     scans = spark.range(300_000).selectExpr(
-        "'scanner' AS src_ip", "IF(id < 200000, 'train', 'val') AS split", "string(id % 250000) AS dst_ip", "id % 9000 AS dst_port"
+        "'scanner' AS src_ip",
+        "IF(id < 200000, 'train', 'val') AS split",
+        "string(id % 250000) AS dst_ip",
+        "id % 9000 AS dst_port",
     )
     quiet = spark.range(3).selectExpr("'quiet'", "'val'", "''", "NULL")
     fanout = {(row.src_ip, row.split): row[2:] for row in sketches.host_fanout(scans.union(quiet)).collect()}
@@ -116,7 +119,8 @@ def test_quantiles_of_odd_measures(spark, odd_dir):
 
 
 def test_quantiles_stay_close_when_many_tasks_merge_them(spark):
-    flows = spark.range(0, 200_000, numPartitions=40).selectExpr("'train' AS split", "array(double(id * id)) AS measures")
+    numbers = spark.range(0, 200_000, numPartitions=40)
+    flows = numbers.selectExpr("'train' AS split", "array(double(id * id)) AS measures")
     estimates = sketches.measure_quantiles(flows, ["x"]).collect()
     assert len(estimates) == 5
     assert_within_rank_error(estimates, lambda _: (i * i for i in range(200_000)))

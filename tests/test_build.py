@@ -104,8 +104,9 @@ def test_verification_finds_a_lost_row(spark, built, tmp_path, damaged, fault):
 
 
 def test_a_single_window_leaves_no_train_split(spark, tmp_path):
+    export = write_flow_export(tmp_path / "one.csv", flow_lines(3))
     with pytest.raises(InputError, match="train split is empty"):
-        build_chronological_dataset(spark, write_flow_export(tmp_path / "one.csv", flow_lines(3)), str(tmp_path / "out"))
+        build_chronological_dataset(spark, export, str(tmp_path / "out"))
 
 
 def test_the_command_line_builds_packs_and_verifies(spark, export, tmp_path, caplog):
@@ -120,7 +121,8 @@ def test_the_command_line_builds_packs_and_verifies(spark, export, tmp_path, cap
 def test_the_command_line_builds_from_a_capture_folder(spark, export, tmp_path, caplog):
     caplog.set_level(logging.INFO, "flowloom")
     assert main(["stratified", str(Path(export).parent), str(tmp_path), "--seed", "7"]) == 0
-    assert column_of(Dataset.open(spark, str(tmp_path)).table("edges"), "record_no", by="record_no") == list(range(1, 61))
+    edges = Dataset.open(spark, str(tmp_path)).table("edges")
+    assert column_of(edges, "record_no", by="record_no") == list(range(1, 61))
 
 
 def test_the_command_line_builds_from_session_files_and_moves_val(spark, tmp_path, caplog):

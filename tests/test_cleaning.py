@@ -21,6 +21,7 @@ RAW = [
     (7, "a", TIME, None),
     (8, "", None, None),
 ]
+JUNK_DROPPED = {2: "label", 3: "label", 4: "label", 5: "time", 6: "time", 8: "label"}
 
 
 @pytest.fixture
@@ -34,8 +35,8 @@ def raw(spark):
     "rules, classes, reasons",
     [
         (EXPORT_RULES, "B NONE a b mistimed nan", {2: "label", 5: "time", 6: "time", 8: "label"}),
-        (TUNNEL_RULES, "B a b mistimed", dict.fromkeys([2, 3, 4, 8], "label") | {5: "time", 6: "time"}),
-        (CAPTURE_RULES, "B a b mistimed untimed", dict.fromkeys([2, 3, 4, 8], "label") | {5: "time", 6: "time", 7: "address"}),
+        (TUNNEL_RULES, "B a b mistimed", JUNK_DROPPED),
+        (CAPTURE_RULES, "B a b mistimed untimed", JUNK_DROPPED | {7: "address"}),
     ],
 )
 def test_every_row_is_kept_or_dropped_for_a_reason(raw, rules, classes, reasons, stage):
@@ -53,7 +54,8 @@ def test_dropped_rows_keep_their_raw_values(raw):
 
 
 def test_measures_are_the_numeric_columns_without_a_role(raw):
-    table = FlowTable.from_columns(raw.selectExpr("*", "6 AS Protocol", "'x' AS note", "2D AS `Fwd Packets`", "3D AS `Tot Fwd Pkts`"))
+    added = ("6 AS Protocol", "'x' AS note", "2D AS `Fwd Packets`", "3D AS `Tot Fwd Pkts`")
+    table = FlowTable.from_columns(raw.selectExpr("*", *added))
     assert table.measure_names == ("Protocol", "Fwd Packets", "Tot Fwd Pkts")
     assert table.rows.select("packets", "measures").first() == (3, [6, 2, 3])
     assert table.with_measures(["Tot Fwd Pkts", "Protocol"]).rows.first().measures == [3, 6]

@@ -73,7 +73,9 @@ def test_an_empty_train_split_is_an_error(spark):
 
 def test_a_column_needs_more_than_three_values_in_ten(spark):
     table = spark.range(10).selectExpr(
-        "IF(id < 3, 1D, double('NaN')) AS three", "IF(id < 4, double('inf'), NULL) AS four", "IF(id < 4, '', NULL) AS blank"
+        "IF(id < 3, 1D, double('NaN')) AS three",
+        "IF(id < 4, double('inf'), NULL) AS four",
+        "IF(id < 4, '', NULL) AS blank",
     )
     assert Presence.measure(table, table.columns).kept == ("four", "blank")
 
@@ -90,7 +92,8 @@ def sessions(spark):
         "row_id long, split string, src_bytes double, src_packets long, protocol_name string, src_flags string,"
         " dst_flags string, src_payload_b64 string, dst_payload_b64 string"
     )
-    return local_table(spark, rows, schema).selectExpr("*", "'a' AS src_ip", "'b' AS dst_ip", "1.5D AS duration_minutes")
+    constants = ("'a' AS src_ip", "'b' AS dst_ip", "1.5D AS duration_minutes")
+    return local_table(spark, rows, schema).selectExpr("*", *constants)
 
 
 def fit_encoder(sessions, without=()):
@@ -101,7 +104,8 @@ def fit_encoder(sessions, without=()):
 def test_sessions_are_encoded_by_what_train_holds(sessions, either_plan):
     encoder = fit_encoder(sessions)
     assert encoder.feature_names == [
-        *("src_bytes", "protocol_name", "duration_minutes", "src_flags_", "src_flags_S", "src_flags_S,A", "dst_flags_A"),
+        *("src_bytes", "protocol_name", "duration_minutes"),
+        *("src_flags_", "src_flags_S", "src_flags_S,A", "dst_flags_A"),
         *("src_payload_length", "dst_payload_length"),
     ]
     assert column_of(encoder.with_measures(sessions), "measures", by="row_id") == [
@@ -121,7 +125,8 @@ def test_indicators_need_both_flag_columns_and_lengths_the_source_payload(sessio
 
 def test_a_saved_session_state_gives_the_same_edges_with_raw_packet_totals(spark, sessions, tmp_path):
     encoder = fit_encoder(sessions)
-    state = SessionState(encoder, Scaler.fit(encoder.with_measures(sessions).where("split = 'train'"), encoder.feature_names))
+    train = encoder.with_measures(sessions).where("split = 'train'")
+    state = SessionState(encoder, Scaler.fit(train, encoder.feature_names))
     save_state(spark, state, str(tmp_path))
     edges = load_state(spark, str(tmp_path)).edge_inputs(sessions)
     assert_same_table(edges, state.edge_inputs(sessions))

@@ -18,7 +18,7 @@ def check(spark, function, cases, kind="string"):
 
 
 def test_stripping_removes_unicode_white_space_at_both_ends_only(spark):
-    check(spark, stripped, {"\t a b \r\n": "a b", "　 ": "", "​a": "​a", None: None})
+    check(spark, stripped, {"\t a b \r\n": "a b", "\u3000 ": "", "\u200ba": "\u200ba", None: None})
 
 
 def test_day_first_times(spark):
@@ -93,7 +93,8 @@ def test_non_finite_values_become_zero(spark):
 def test_numbers_in_text(spark):
     numbers = {"1": 1.0, " -2.5e3 ": -2500.0, ".5": 0.5, "7.": 7.0, "INF": math.inf, "-Infinity": -math.inf}
     check(spark, read_number, numbers)
-    check(spark, is_number_text, dict.fromkeys(numbers, True) | dict.fromkeys(["1f", "0x10", ".", "1e", "NAN", " "], False))
+    words = ["1f", "0x10", ".", "1e", "NAN", " "]
+    check(spark, is_number_text, dict.fromkeys(numbers, True) | dict.fromkeys(words, False))
     check(spark, coerce_numeric, {"80.0": 80, " 22": 22, "0x1f90": 0, "1d": 0, "-": 0, "inf": 0, None: 0})
 
 

@@ -18,9 +18,13 @@ WORKED = [
 
 def snapshot(spark, flows):
     rows = [(row_id, minute(0), minute(0), *flow) for row_id, flow in enumerate(flows)]
-    schema = "row_id long, ts timestamp_ntz, window_start timestamp_ntz, src_ip string, dst_ip string, src_port long, packets double"
-    constants = ("'train' AS split", "0L AS snapshot_idx", "row_id % 2 AS label_id", "array(float(row_id)) AS edge_attr")
-    return local_table(spark, rows[::-1], schema).selectExpr("*", *constants)
+    schema = (
+        "row_id long, ts timestamp_ntz, window_start timestamp_ntz,"
+        " src_ip string, dst_ip string, src_port long, packets double"
+    )
+    place = ("'train' AS split", "0L AS snapshot_idx")
+    values = ("row_id % 2 AS label_id", "array(float(row_id)) AS edge_attr")
+    return local_table(spark, rows[::-1], schema).selectExpr("*", *place, *values)
 
 
 def test_node_features_count_flows_and_only_what_a_host_sends(spark):
@@ -58,7 +62,8 @@ def test_subnets_are_numbered_through_all_sources_first(spark, either_plan):
 
     later = snapshot(spark, [("010.0.1.9", "8.8.8.8", 0, 0.0), ("9.9.9.9", "nan", 0, 0.0)])
     assert column_of(attach_subnets(later, vocabulary, "src_ip"), "subnet_id", by="row_id") == [1, 0]
-    assert sorted(new_subnets(vocabulary, later).select("subnet_id", "subnet_key").collect()) == [(5, "9.9.9"), (6, "8.8.8")]
+    added = new_subnets(vocabulary, later).select("subnet_id", "subnet_key")
+    assert dict(added.collect()) == {5: "9.9.9", 6: "8.8.8"}
 
 
 def test_a_crowded_snapshot_is_packed_in_parts_that_join_up_to_the_whole(spark):

@@ -16,7 +16,9 @@ from flowloom.streaming.features import FlowScoring
 from flowloom.streaming.replay import replay_feed
 from tests.support import assert_same_table, column_of, minute, sample_dir, settings
 
-TINY_GRAPH_NET = TemporalGraphNet(n_edge_features=1, n_node_features=1, n_classes=3, n_embedding=4, n_memory=2, n_hidden=5)
+TINY_GRAPH_NET = TemporalGraphNet(
+    n_edge_features=1, n_node_features=1, n_classes=3, n_embedding=4, n_memory=2, n_hidden=5
+)
 
 
 @pytest.fixture(scope="module")
@@ -113,7 +115,8 @@ def test_gradients_equal_finite_differences(network, widths, labels):
 
     for name, gradient in gradients.items():
         for place in np.ndindex(gradient.shape):
-            assert gradient[place] == pytest.approx((loss(name, place, 1e-6) - loss(name, place, -1e-6)) / 2e-6, abs=1e-6)
+            slope = (loss(name, place, 1e-6) - loss(name, place, -1e-6)) / 2e-6
+            assert gradient[place] == pytest.approx(slope, abs=1e-6)
 
 
 def test_a_node_sees_itself_and_the_mean_of_its_messages(spark):
@@ -125,7 +128,8 @@ def test_a_node_sees_itself_and_the_mean_of_its_messages(spark):
 
 def test_a_memory_holds_exactly_the_earlier_snapshots_of_its_own_host(spark):
     chance, weights = np.random.default_rng(0), initial_weights(TINY_GRAPH_NET.shapes(), 0)
-    rows = [(host, minute(w), chance.normal(size=3).tolist()) for host, n in (("a", 8), ("b", 1), ("c", 4)) for w in range(n)]
+    appearances = {"a": 8, "b": 1, "c": 4}
+    rows = [(host, minute(w), chance.normal(size=3).tolist()) for host, n in appearances.items() for w in range(n)]
     expected, memories = [], {}
     for host, _, view in rows:
         expected.append(memories.get(host, np.zeros((1, 2))))

@@ -10,7 +10,7 @@ from flowloom.errors import InputError
 from flowloom.operators.cleaning import EXPORT_RULES, clean_rows
 from flowloom.operators.columns import FlowTable
 from flowloom.queries.inputs import capture_tables
-from flowloom.runtime.files import FileSystem
+from flowloom.runtime.files import FileSystem, base_name
 from flowloom.runtime.staging import local_table
 from flowloom.sources.captures import Captures
 from flowloom.sources.exports import CsvFormat, read_flow_export, read_session_folder
@@ -36,7 +36,8 @@ def test_an_export_without_a_schema_is_typed_by_its_values_and_numbered_in_file_
 def test_a_schema_is_matched_by_name(spark, tmp_path):
     path = write_flow_export(tmp_path / "flows.csv", flow_lines(3))
     roles = "Label string, Timestamp string, src_ip string, `Dst IP` string"
-    assert read_flow_export(spark, path, CsvFormat(T.StructType.fromDDL(f"{roles}, Protocol int"))).rows.first().measures == [6]
+    table = read_flow_export(spark, path, CsvFormat(T.StructType.fromDDL(f"{roles}, Protocol int")))
+    assert table.rows.first().measures == [6]
     with pytest.raises(InputError, match="Jitter"):
         read_flow_export(spark, path, CsvFormat(T.StructType.fromDDL(f"{roles}, Jitter double")))
 
@@ -65,8 +66,8 @@ def test_session_files_are_matched_by_name_and_unused_ones_never_opened(spark, t
 def test_capture_files_are_laid_out_byte_for_byte(spark, odd_dir):
     files, lines = capture_tables(spark, odd_dir)
     folder = Path(lay_out_captures(files, lines).removeprefix("file:"))
-    listing = FileSystem(spark, str(folder)).entries(str(folder))
-    assert [entry.name for entry in listing] == column_of(files, "file_name", by="file_name")
+    listing = FileSystem(spark, str(folder)).paths(str(folder))
+    assert [base_name(path) for path in listing] == column_of(files, "file_name", by="file_name")
     header = files.where("file_id = 0").first().header_bytes
     content = [header, *column_of(lines.where("file_id = 0"), "line_bytes", by="line_id"), b""]
     assert (folder / "b day.csv").read_bytes() == b"\r\n".join(content)

@@ -26,7 +26,8 @@ from tests.support import column_of, minute
 
 
 def ranked_windows(spark, n):
-    return local_table(spark, [(minute(rank), rank) for rank in range(n)], "window_start timestamp_ntz, window_rank long")
+    rows = [(minute(rank), rank) for rank in range(n)]
+    return local_table(spark, rows, "window_start timestamp_ntz, window_rank long")
 
 
 @pytest.mark.parametrize("n, sizes", [(10, (8, 1, 1)), (7, (5, 1, 1)), (5, (4, 0, 1)), (1, (0, 0, 1)), (0, (0, 0, 0))])
@@ -111,7 +112,8 @@ def test_the_last_complete_block_is_selected_or_else_a_warning_is_given(caplog):
 
 
 def test_split_capacities():
-    assert [split_capacities(n) for n in (30, 20, 10, 3, 1)] == [(24, 3, 3), (16, 2, 2), (8, 1, 1), (1, 1, 1), (1, 1, 1)]
+    cases = {30: (24, 3, 3), 20: (16, 2, 2), 10: (8, 1, 1), 3: (1, 1, 1), 1: (1, 1, 1)}
+    assert {n: split_capacities(n) for n in cases} == cases
 
 
 def coverage_split(windows):
@@ -167,5 +169,6 @@ def test_val_starts_at_the_latest_candidate_with_enough_attacks(spark, n, val_fr
 def test_resplitting_goes_by_time_and_leaves_test_alone(spark):
     rows = [(place, split, minute(w)) for place, (split, w) in enumerate((s, w) for s in SPLITS for w in (4, 5))]
     table = local_table(spark, rows, "place int, split string, window_start timestamp_ntz")
-    assert column_of(resplit_at(table, minute(5)), "split", by="place") == ["train", "val", "train", "val", "test", "test"]
+    moved = resplit_at(table, minute(5))
+    assert column_of(moved, "split", by="place") == ["train", "val", "train", "val", "test", "test"]
     assert resplit_at(table, None).where("split != initial_split").count() == 0

@@ -1,23 +1,27 @@
 """Arrival order, batch sizes, redelivery and failures change nothing in what the incremental jobs store."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from flowloom.errors import InputError
-from flowloom.plans.apply import SubnetStore, apply_state, clean_feed
+from flowloom.plans.apply import FEED_ORDER, apply_state, clean_feed
 from flowloom.queries import inputs
 from flowloom.queries.definitions import defining_sql
+from flowloom.runtime.staging import local_table
+from flowloom.sinks.subnets import SubnetStore
 from flowloom.sinks.versions import Versions
 from flowloom.streaming.aggregates import NodeFeatures, WindowClassCounts
 from flowloom.streaming.capture_ingest import CaptureIngest
 from flowloom.streaming.closed_snapshots import ClosedSnapshots
 from flowloom.streaming.features import ScaledFlows
-from flowloom.streaming.job import read_feed
+from flowloom.streaming.feed import read_feed
 from flowloom.streaming.replay import replay_feed
 from flowloom.streaming.snapshot_store import SnapshotStore
 from tests.exports import flow_lines, write_flow_export
-from tests.support import assert_same_table, file_listing, run_sql
+from tests.support import assert_same_table, file_listing, minute, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +75,23 @@ def test_a_batch_that_broke_off_is_not_lost(spark, odd_dir, feed, tmp_path, monk
     assert_same_table(job.table(), run_sql(defining_sql("stream_window_class_counts"), odd_dir))
 
 
+def test_a_limit_on_lateness_bounds_the_state_and_a_wrong_clock_does_no_harm(spark, tmp_path):
+    schema = "record_id long, exported_at timestamp_ntz, time_text string, src_ip string, dst_ip string, label string"
+    in_time = [(n, minute(n + 4), str(minute(n)), "a", "b", "Benign") for n in range(100)]
+    wrong_clock = (-1, minute(9), "1/1/2999 0:00", "a", "b", "Scan")
+    too_late = (-2, minute(70), str(minute(64)), "a", "b", "Scan")
+    landing = str(tmp_path / "landing")
+    job = WindowClassCounts(spark, str(tmp_path / "out"), max_lateness=timedelta(minutes=5))
+    for rows in ([*in_time[:50], wrong_clock], [*in_time, too_late]):
+        delivery = local_table(spark, rows, schema)
+        delivery.write.parquet(landing, mode="append")
+        job.catch_up(read_feed(spark, landing, delivery.schema), state_partitions=1)
+    assert sorted(job.table().collect()) == [(minute(n), "Benign", 1) for n in range(100)]
+    for operator in (0, 1):
+        kept = spark.read.format("statestore").option("operatorId", operator).load(f"{job.output}/checkpoint")
+        assert kept.count() == 11
+
+
 def test_each_record_of_a_closed_window_is_published_or_set_aside_once(spark, odd_dir, feed, tmp_path):
     job = ClosedSnapshots(spark, str(tmp_path))
     assert_same_table(replay_feed(feed, job, batches=7), run_sql(defining_sql("stream_closed_snapshots"), odd_dir))
@@ -89,7 +110,8 @@ def test_a_published_snapshot_never_changes(spark, feed, overlapping, tmp_path):
         forget_last_commit(tmp_path / "out")
         published.append(job.edges().toArrow())
     assert_same_table(*published)
-    assert job.late_flows().where("exported_at <= window_start + INTERVAL 620 SECONDS AND record_id % 3 = 0").count() > 0
+    stamped_in_time = job.late_flows().where("exported_at <= window_start + INTERVAL 620 SECONDS")
+    assert stamped_in_time.where("record_id % 3 = 0").count() > 0
 
 
 def test_a_landed_file_is_ingested_once(spark, tmp_path):
@@ -135,8 +157,8 @@ def test_flows_that_lack_a_saved_feature_are_refused(feed, state):
 def test_extending_the_subnets_twice_changes_nothing(spark, feed, state, tmp_path):
     store = SubnetStore(spark, str(tmp_path))
     store.save(state.subnets)
-    last_old_id = store.extend(feed)
+    last_old_id = store.extend(clean_feed(feed), FEED_ORDER)
     extended = store.load().toArrow()
-    assert store.extend(feed) == extended.num_rows > last_old_id
+    assert store.extend(clean_feed(feed), FEED_ORDER) == extended.num_rows > last_old_id
     assert_same_table(store.load(), extended)
     assert_same_table(store.load().where(F.col("subnet_id") <= last_old_id), state.subnets)
