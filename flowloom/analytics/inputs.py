@@ -19,7 +19,8 @@ from flowloom.runtime.concurrency import run_together
 from flowloom.runtime.files import read_parquet, write_json
 from flowloom.runtime.staging import local_table
 from flowloom.sinks.versions import Versions
-from flowloom.sources.captures import ADMITTED, ENCODING, Captures
+from flowloom.sources.captures import ADMITTED, Captures
+from flowloom.sources.lines import ENCODING
 
 log = logging.getLogger(__name__)
 

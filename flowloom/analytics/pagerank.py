@@ -1,4 +1,9 @@
-"""PageRank over flows, each of which is one edge."""
+"""PageRank over flows, each of which is one edge.
+
+Parallel flows are merged into weighted links, which are partitioned once and stay where they are; an
+iteration moves only one row per host. The links of a host with very many targets are dealt into
+shards, and each shard gets a copy of its rank.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.operators.endpoints import endpoints
-from flowloom.operators.joins import can_broadcast, lookup
+from flowloom.operators.joins import can_broadcast, for_shuffle_join, lookup
 from flowloom.runtime.limits import max_group_rows, shuffle_partitions
 from flowloom.runtime.staging import materialize, materialize_with, size_of
 
@@ -15,53 +20,50 @@ ITERATIONS = 20
 
 
 def host_pagerank(flows: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
-    """``ip`` and ``pagerank`` after a fixed number of iterations. Hosts that send nothing share with all.
-
-    Parallel flows are merged into weighted links, which are partitioned once and stay where they are;
-    an iteration moves only one row per host. The links of a host with very many targets are dealt into
-    shards, and each shard gets a copy of its rank.
-    """
-    spark = flows.sparkSession
-    limit = max_group_rows(spark)
+    """``ip`` and ``pagerank`` after a fixed number of iterations. Hosts that send nothing share with all."""
+    limit = max_group_rows(flows.sparkSession)
     pairs = materialize(flows.groupBy("src_ip", "dst_ip").agg(F.count("*").alias("weight")))
-    hosts, totals = materialize_with(
+    hosts = materialize(
         endpoints(pairs, "weight")
         .groupBy("ip")
         .agg(F.expr("sum(IF(sent, weight, 0)) AS n_sent"), F.expr("count_if(sent) AS n_targets"))
-        .withColumn("n_shards", F.ceil(F.col("n_targets") / limit)),
-        silent=F.expr("count_if(n_shards = 0)"),
+        .withColumn("n_shards", F.ceil(F.col("n_targets") / limit))
     )
     n_hosts = max(1, size_of(hosts).rows)
-    ranks = materialize(hosts.select("ip", "n_shards", F.lit(1 / n_hosts).alias("pagerank")))
-    unsent = totals["silent"] / n_hosts
-
-    n_partitions = min(shuffle_partitions(spark), size_of(pairs).rows // limit + 1)
+    is_small = size_of(pairs).rows <= limit and can_broadcast(hosts)
     links = (
         lookup(pairs, hosts, {"src_ip": "ip"}, ["n_sent", "n_shards"], usage="n_targets")
         .selectExpr("src_ip", "pmod(xxhash64(dst_ip), n_shards) AS shard", "dst_ip", "weight / n_sent AS share")
-        .repartition(n_partitions, "src_ip", "shard")
+        .repartition(1 if is_small else shuffle_partitions(flows.sparkSession), "src_ip", "shard")
         .persist()
     )
     try:
+        ranks, unsent = _store(hosts.select("ip", "n_shards", F.lit(1 / n_hosts).alias("pagerank")))
         for _ in range(iterations):
             for_everyone = (1 - damping + damping * unsent) / n_hosts
-            ranks, totals = materialize_with(
-                _next_ranks(ranks, links, damping, for_everyone), unsent=F.expr("sum(IF(n_shards = 0, pagerank, 0))")
-            )
-            unsent = totals["unsent"] or 0.0
+            new_rank = f"{for_everyone!r}D + {damping!r}D * received AS pagerank"
+            ranks, unsent = _store(_received(ranks, links, is_small).selectExpr("ip", "n_shards", new_rank))
     finally:
         links.unpersist()
     return ranks.select("ip", "pagerank")
 
 
-def _next_ranks(ranks: DataFrame, links: DataFrame, damping: float, for_everyone: float) -> DataFrame:
+def _store(ranks: DataFrame) -> tuple[DataFrame, float]:
+    """Store the ranks, and add up on the way those of the hosts that send nothing."""
+    stored, totals = materialize_with(ranks, unsent=F.expr("sum(IF(n_shards = 0, pagerank, 0))"))
+    return stored, totals["unsent"] or 0.0
+
+
+def _received(ranks: DataFrame, links: DataFrame, is_small: bool) -> DataFrame:
+    """Every host with the rank it has ``received`` along its links."""
     senders = ranks.where("n_shards > 0").selectExpr(
         "ip AS src_ip", "explode(sequence(0L, n_shards - 1)) AS shard", "pagerank"
     )
-    received = links.join(senders.hint("broadcast" if can_broadcast(ranks) else "shuffle_hash"), ["src_ip", "shard"])
-    shares = received.selectExpr("dst_ip AS ip", "0L AS n_shards", "share * pagerank AS received")
+    senders = F.broadcast(senders) if is_small else for_shuffle_join(senders, size_of(ranks).bytes_of(ranks.columns))
+    shares = links.join(senders, ["src_ip", "shard"]).selectExpr("dst_ip", "0L", "share * pagerank")
     return (
-        shares.union(ranks.selectExpr("ip", "n_shards", "0D"))
+        ranks.selectExpr("ip", "n_shards", "0D AS received")
+        .union(shares)
         .groupBy("ip")
-        .agg(F.max("n_shards").alias("n_shards"), (F.sum("received") * damping + for_everyone).alias("pagerank"))
+        .agg(F.expr("max(n_shards) AS n_shards"), F.expr("sum(received) AS received"))
     )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from flowloom.names import MISSING_TEXT
 from flowloom.operators.columns import computed_once
 from flowloom.operators.joins import lookup
 from flowloom.operators.numbering import number_rows
+from flowloom.runtime.concurrency import lazy
 from flowloom.runtime.staging import materialize, size_of
 
 
@@ -108,19 +108,19 @@ class CleanFlows:
         self._stage = stage
         self._screened = screen_flows(raw, rules)
 
-    @cached_property
+    @lazy
     def rows(self) -> DataFrame:
         """The usable flows."""
         if self._stage:
             return self._class_members.where("window_start IS NOT NULL")
         return usable_flows(self._screened, self.rules)
 
-    @cached_property
+    @lazy
     def labelled(self) -> DataFrame:
         """The usable flows with their ``label_id``."""
         return attach_label_ids(self.rows, self.classes)
 
-    @cached_property
+    @lazy
     def classes(self) -> DataFrame:
         """``label``, ``label_id``, ``n_flows`` and ``n_windows``, numbered in code point order.
 
@@ -132,23 +132,23 @@ class CleanFlows:
         )
         return self._numbered(sizes, "label_id", "label")
 
-    @cached_property
+    @lazy
     def windows(self) -> DataFrame:
         """The occupied windows: ``window_start``, ``n_flows`` and ``window_rank``, from 0 by time."""
         sizes = self.label_counts.groupBy("window_start").agg(F.sum("n_flows").alias("n_flows"))
         return self._numbered(sizes, "window_rank", "window_start")
 
-    @cached_property
+    @lazy
     def label_counts(self) -> DataFrame:
         """``n_flows`` per ``window_start`` and ``label``, without the pairs that have none."""
         return self._tally.where("window_start IS NOT NULL")
 
-    @cached_property
+    @lazy
     def class_counts(self) -> DataFrame:
         """`label_counts` with the ``label_id``."""
         return attach_label_ids(self.label_counts, self.classes)
 
-    @cached_property
+    @lazy
     def _class_members(self) -> DataFrame:
         """The usable flows and, without a window, the dropped rows whose label still counts as a class."""
         members = self._screened.where("reason IS DISTINCT FROM 'label'")
@@ -157,7 +157,7 @@ class CleanFlows:
         tidied = tidy_flows(members, self.rules)
         return materialize(tidied) if self._stage else tidied
 
-    @cached_property
+    @lazy
     def _tally(self) -> DataFrame:
         return materialize(self._class_members.groupBy("window_start", "label").agg(F.count("*").alias("n_flows")))
 

@@ -18,14 +18,8 @@ OPTIONAL_FLOW_COLUMNS = ("row_id", "record_id", "exported_at", "src_port", "dst_
 IGNORED_FLOW_COLUMNS = ("flow_id", "label_1", "label.1")
 
 # The names under which flow meters export the count of sent packets, in order of preference.
-PACKET_COLUMNS = (
-    "Total Fwd Packets",
-    "Total Fwd Packet",
-    "Tot Fwd Pkts",
-    "Fwd Packets",
-    "Total Fwd Pkts",
-    "total_fwd_packets",
-)
+PACKET_HEADERS = ("Total Fwd Packets", "Total Fwd Packet", "Tot Fwd Pkts", "Fwd Packets", "Total Fwd Pkts")
+PACKET_COLUMN = "total_fwd_packets"
 
 
 def require_columns(present: Collection[str], needed: Sequence[str], what: str) -> None:
@@ -76,7 +70,7 @@ class FlowTable:
         require_columns(present, REQUIRED_FLOW_COLUMNS, "the columns")
         roles = [name for name in (*OPTIONAL_FLOW_COLUMNS, *REQUIRED_FLOW_COLUMNS) if name in present]
         names = select_features(frame, exclude=(*roles, *IGNORED_FLOW_COLUMNS))
-        packet_column = resolve_column(present, PACKET_COLUMNS)
+        packet_column = resolve_column(present, (*PACKET_HEADERS, PACKET_COLUMN))
         packets = F.col(quoted(packet_column)).try_cast("double") if packet_column else F.lit(0.0)
         rows = frame.select(*roles, packets.alias("packets"), pack_columns(names).alias("measures"))
         if "src_port" not in present:

@@ -34,6 +34,7 @@ def lookup(
     side = table.selectExpr(*(f"{quoted(theirs)} AS {quoted(ours)}" for ours, theirs in columns.items()))
     if can_broadcast(table, columns.values()):
         return rows.join(F.broadcast(side), list(keys), how)
+    side = for_shuffle_join(side, size_of(table).bytes_of(columns.values()))
     if usage:
         hot = _hot_keys(table.select(_key_hash(keys.values()).alias("key"), F.col(usage).alias("n")))
     elif rows.isStreaming:
@@ -48,6 +49,12 @@ def can_broadcast(table: DataFrame, columns: Iterable[str] | None = None) -> boo
     return size_of(table).bytes_of(columns or table.columns) <= max_broadcast_bytes(table.sparkSession)
 
 
+def for_shuffle_join(table: DataFrame, n_bytes: int) -> DataFrame:
+    """Have each task hash its share of a table if that share is small, which spares sorting the other side."""
+    spark = table.sparkSession
+    return table.hint("shuffle_hash") if n_bytes <= max_broadcast_bytes(spark) * shuffle_partitions(spark) else table
+
+
 def _as_mapping(names: Names) -> dict[str, str]:
     return dict(names) if isinstance(names, Mapping) else {name: name for name in names}
 

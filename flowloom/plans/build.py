@@ -146,29 +146,35 @@ def build_dataset(
 
 
 def _write_outputs(recipe: Recipe, dataset: Dataset, names: Collection[str]) -> None:
-    if "snapshots" not in names:
-        recipe.reuse_snapshots(dataset.table("snapshots"))
-    if "state" not in names:
-        recipe.reuse_state(dataset.state())
-    snapshots, state = recipe.snapshots, recipe.state
+    """Write the outputs ``names``: first what was decided and learned, then the tables that depend on it."""
+
+    def decisions() -> None:
+        if "snapshots" in names:
+            dataset.write("snapshots", recipe.snapshots)
+        if "report" in names:
+            dataset.write("report", recipe.report())
 
-    def edges():
-        return recipe.edges(measured(dataset.table("nodes")), keep_sorted=True)
+    def state() -> None:
+        if "state" in names:
+            save_state(dataset.spark, recipe.state, dataset.state_root)
 
-    writers = {
-        "state": lambda: save_state(dataset.spark, state, dataset.state_root),
-        "snapshots": lambda: dataset.write("snapshots", snapshots),
-        "report": lambda: dataset.write("report", recipe.report()),
-        "flat": lambda: dataset.write_flat(recipe.flat(), state.scaler.names),
-        "nodes": lambda: dataset.write("nodes", recipe.nodes(keep_sorted=True), ["window_start", "node_idx"]),
-        "edges": lambda: dataset.write("edges", edges(), ["window_start", "edge_idx"]),
-    }
+    def flat() -> None:
+        if "flat" in names:
+            dataset.write_flat(recipe.flat(), recipe.state.scaler.names)
 
-    def in_turn(*steps: str) -> Callable[[], None]:
-        return lambda: [writers[name]() for name in steps if name in names]
+    def graphs() -> None:
+        if "nodes" in names:
+            dataset.write("nodes", recipe.nodes(keep_sorted=True), ["window_start", "node_idx"])
+        if "edges" in names:
+            nodes = measured(dataset.table("nodes"))
+            dataset.write("edges", recipe.edges(nodes, keep_sorted=True), ["window_start", "edge_idx"])
 
-    run_together(dataset.spark, in_turn("state"), in_turn("snapshots"), lambda: (recipe.flows, recipe.busiest))
-    run_together(dataset.spark, in_turn("nodes", "edges"), in_turn("flat"), in_turn("report"))
+    if "snapshots" not in names:
+        recipe.reuse_snapshots(dataset.table("snapshots"))
+    if "state" not in names:
+        recipe.reuse_state(dataset.state())
+    run_together(dataset.spark, decisions, state)
+    run_together(dataset.spark, graphs, flat)
 
 
 def _build_tag(spark: SparkSession, recipe: str, source: str, settings: Mapping[str, Any]) -> str:

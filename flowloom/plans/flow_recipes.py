@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +24,7 @@ from flowloom.operators.splits.chronological import CUTS, split_chronological
 from flowloom.operators.subnets import subnet_vocabulary
 from flowloom.plans.recipe import Recipe, number_snapshots
 from flowloom.plans.state import FlowState
-from flowloom.runtime.concurrency import run_together
+from flowloom.runtime.concurrency import lazy, run_together
 from flowloom.runtime.staging import materialize, size_of
 
 
@@ -43,29 +41,28 @@ class FlowRecipe(Recipe):
         self.table = table
         self.clean = CleanFlows(table.rows, cleaning, stage=stage)
 
-    @cached_property
+    @lazy
     def flows(self) -> DataFrame:
         return self.in_snapshots(self.clean.rows)
 
-    @cached_property
+    @lazy
     def train(self) -> DataFrame:
         return self.flows.where(F.col("split") == TRAIN)
 
-    @cached_property
+    @lazy
     def classes(self) -> DataFrame:
         return self.clean.classes
 
-    @cached_property
+    @lazy
     def scaler(self) -> Scaler:
         return Scaler.fit(self.train, self.table.measure_names, clamp=self.clamps_infinities)
 
-    @cached_property
+    @lazy
     def subnets(self) -> DataFrame:
         return subnet_vocabulary(self.train, self.layout.edge_order)
 
     def fit(self) -> FlowState:
-        spark = self.train.sparkSession
-        learned = run_together(spark, lambda: self.classes, lambda: self.scaler, lambda: self.subnets)
+        learned = run_together(self.spark, lambda: self.classes, lambda: self.scaler, lambda: self.subnets)
         return FlowState(*learned, self.clean.rules, self.table.packet_column, self.layout.hub_feature)
 
     def reuse_state(self, state: FlowState) -> None:
@@ -138,20 +135,20 @@ class CoverageRecipe(FlowRecipe):
         self.block_rules = block_rules
         self.coverage_rules = coverage_rules
 
-    @cached_property
+    @lazy
     def block_windows(self) -> DataFrame:
         """All ranked windows with their ``block_id``."""
         if self.block_rules.wait_for_classes:
             return blocks.segment_blocks_by_coverage(self.clean.windows, self.clean.label_counts, self.block_rules)
         return blocks.segment_blocks(self.clean.windows, self.block_rules)
 
-    @cached_property
+    @lazy
     def block_counts(self) -> DataFrame:
         """Flows per window and class, with the window's rank and block."""
-        placed = lookup(self.clean.class_counts, self.block_windows, ["window_start"], ["window_rank", "block_id"])
-        return materialize(placed)
+        counts, windows = run_together(self.spark, lambda: self.clean.class_counts, lambda: self.block_windows)
+        return materialize(lookup(counts, windows, ["window_start"], ["window_rank", "block_id"]))
 
-    @cached_property
+    @lazy
     def blocks(self) -> list[blocks.Block]:
         return blocks.summarize_blocks(self.block_counts, size_of(self.classes).rows, self.block_rules)
 
@@ -163,7 +160,7 @@ class CoverageRecipe(FlowRecipe):
         selected = [block for block in self.blocks if block.selected]
         return number_snapshots(self.split_blocks(selected), sum(block.n_windows for block in selected))
 
-    @cached_property
+    @lazy
     def flows(self) -> DataFrame:
         """The flows of the selected block, stored so that later passes do not read the other blocks."""
         return materialize(self.in_snapshots(self.clean.rows))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from flowloom.names import SNAPSHOT
 from flowloom.operators.graph import NODE_IDENTITY, GraphLayout, build_edges, build_nodes
 from flowloom.operators.numbering import number_rows
 from flowloom.plans.state import FlowState, SessionState
+from flowloom.runtime.concurrency import lazy
 from flowloom.runtime.staging import materialize_with
 
 
@@ -70,7 +70,7 @@ class Recipe(ABC):
         """The stored result of `split_windows`."""
         return self._splits.snapshots
 
-    @cached_property
+    @lazy
     def state(self) -> FlowState | SessionState:
         return self.fit()
 
@@ -107,7 +107,7 @@ class Recipe(ABC):
         inputs = self.state.edge_inputs(self.flows).select(*keys, "src_ip", "dst_ip", "label_id", "edge_attr")
         return build_edges(inputs, nodes, self.layout, take, busiest=self.busiest, keep_sorted=keep_sorted)
 
-    @cached_property
+    @lazy
     def _splits(self) -> _Splits:
         return _Splits.store(self.split_windows())
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from flowloom.operators.sessions import clean_sessions, session_classes, value_c
 from flowloom.operators.splits.fallback import FallbackRules, ValidationCut, resplit_at, validation_cut
 from flowloom.plans.recipe import Recipe, number_snapshots
 from flowloom.plans.state import SessionState
+from flowloom.runtime.concurrency import lazy
 from flowloom.runtime.staging import materialize, size_of
 
 
@@ -50,15 +50,20 @@ class SessionRecipe(Recipe):
         self.fallback = fallback
         self.refit = refit
         self.columns = columns or value_columns(raw)
-        sessions = clean_sessions(raw, files).drop(*(name for name in value_columns(raw) if name not in self.columns))
-        self.sessions = materialize(sessions) if stage else sessions
+        self._cleaned = clean_sessions(raw, files).drop(*set(value_columns(raw)).difference(self.columns))
+        self._stage = stage
 
-    @cached_property
+    @lazy
+    def sessions(self) -> DataFrame:
+        """The cleaned sessions under the ``split`` of their files."""
+        return materialize(self._cleaned) if self._stage else self._cleaned
+
+    @lazy
     def initial_counts(self) -> DataFrame:
         """Sessions per snapshot and class under the split of their files."""
         return materialize(self.sessions.groupBy(*SNAPSHOT, "label_id").agg(F.count("*").alias("n_flows")))
 
-    @cached_property
+    @lazy
     def cut(self) -> ValidationCut:
         return validation_cut(self.initial_counts, self.fallback)
 
@@ -75,34 +80,36 @@ class SessionRecipe(Recipe):
         windows = self.final_counts.groupBy(*SNAPSHOT).agg(F.sum("n_flows").alias("n_flows"))
         return number_snapshots(windows, size_of(self.initial_counts).rows)
 
-    @cached_property
+    @lazy
     def flows(self) -> DataFrame:
-        sessions = resplit_at(self._encoded, self.cut.boundary)
-        return lookup(sessions, self.snapshots, SNAPSHOT, ["snapshot_idx"], usage="n_flows")
+        return lookup(self._encoded_and_resplit(), self.snapshots, SNAPSHOT, ["snapshot_idx"], usage="n_flows")
 
-    @cached_property
+    @lazy
     def train(self) -> DataFrame:
         """The sessions from which features are learned."""
         return self._train_part(self.sessions)
 
-    @cached_property
+    @lazy
     def presence(self) -> Presence:
         return Presence.measure(self.train, self.columns)
 
-    @cached_property
+    @lazy
     def encoder(self) -> SessionEncoder:
         return SessionEncoder.fit(self.train, self.presence.kept)
 
+    @lazy
+    def scaler(self) -> Scaler:
+        return Scaler.fit(self._train_part(self._encoded), self.encoder.feature_names)
+
     def fit(self) -> SessionState:
-        scaler = Scaler.fit(self._train_part(self._encoded), self.encoder.feature_names)
-        return SessionState(self.encoder, scaler)
+        return SessionState(self.encoder, self.scaler)
 
     def reuse_state(self, state: SessionState) -> None:
         super().reuse_state(state)
-        self.encoder = state.encoder
+        self.encoder, self.scaler = state.encoder, state.scaler
 
     def featured_flows(self) -> DataFrame:
-        return self.state.features(resplit_at(self._encoded, self.cut.boundary))
+        return self.state.features(self._encoded_and_resplit())
 
     def report(self) -> DataFrame:
         classes = session_classes(self.spark)
@@ -112,10 +119,13 @@ class SessionRecipe(Recipe):
         )
         return initial.union(final)
 
-    @cached_property
+    @lazy
     def _encoded(self) -> DataFrame:
         """The sessions with their texts as numbers, stored so that each vocabulary is joined only once."""
         return materialize(self.encoder.with_measures(self.sessions))
 
+    def _encoded_and_resplit(self) -> DataFrame:
+        return resplit_at(self._encoded, self.cut.boundary)
+
     def _train_part(self, sessions: DataFrame) -> DataFrame:
         return (resplit_at(sessions, self.cut.boundary) if self.refit else sessions).where(F.col("split") == TRAIN)

@@ -10,7 +10,7 @@ from flowloom.operators.reports import stack
 from flowloom.operators.splits.by_file import UNUSED
 from flowloom.plans import build
 from flowloom.plans.apply import FEED_ORDER, apply_session_state, apply_state, clean_feed
-from flowloom.plans.recipe import Recipe
+from flowloom.plans.flow_recipes import FlowRecipe
 from flowloom.plans.session_recipe import SessionRecipe
 from flowloom.plans.state import SessionState
 from flowloom.queries import inputs
@@ -67,14 +67,14 @@ def resume_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_flat_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the time-ordered features and labels of each split of ``net_flows``, and read them back."""
-    recipe = inputs.flow_recipe(spark, data_dir)
-    return _export_flat(recipe, recipe.scaler.names).select("row_id", "split", "position", "ts", "label_id", "features")
+    flat = _export_flat(inputs.flow_recipe(spark, data_dir))
+    return flat.select("row_id", "split", "position", "ts", "label_id", "features")
 
 
 def session_flat_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sessions' features and labels under their final split, in file order, and read them back."""
-    recipe = inputs.session_recipe(spark, data_dir)
-    return _export_flat(recipe, recipe.state.scaler.names).select("row_id", "split", "position", "label_id", "features")
+    flat = _export_flat(inputs.session_recipe(spark, data_dir))
+    return flat.select("row_id", "split", "position", "label_id", "features")
 
 
 def export_packed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +122,10 @@ def extend_subnet_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.load().select("subnet_key", "subnet_id", (F.col("subnet_id") > last_old_id).alias("is_new"))
 
 
-def _export_flat(recipe: Recipe, feature_names: list[str]) -> DataFrame:
+def _export_flat(recipe: FlowRecipe | SessionRecipe) -> DataFrame:
+    scaler, _ = run_together(recipe.spark, lambda: recipe.scaler, lambda: recipe.snapshots)
     export = Dataset(recipe.spark, scratch_folder(recipe.spark, "flat"))
-    export.write_flat(recipe.flat(), feature_names)
+    export.write_flat(recipe.flat(), scaler.names)
     return export.table("flat")
 
 

@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.analytics import components, pagerank, propagation, shapes
+from flowloom.operators.columns import PACKET_COLUMN
 from flowloom.operators.endpoints import host_activity
 from flowloom.operators.graph import build_nodes
 from flowloom.operators.splits.stratified import majority_class
 from flowloom.plans.state import scale_packets, session_endpoints
 from flowloom.queries import inputs
 
-_PACKETS = ("total_fwd_packets",)
 _ACTIVITY = ("in_degree", "out_degree", "priv_ratio", "pkt_sum")
 
 
 def snapshot_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active hosts of every window of ``net_flows``, with their ids, degrees, port use and packets."""
-    nodes = inputs.flow_recipe(spark, data_dir, measures=_PACKETS).nodes()
+    nodes = inputs.flow_recipe(spark, data_dir, measures=[PACKET_COLUMN]).nodes()
     return nodes.select("window_start", "ip", "split", "node_idx", "node_id", "subnet_id", *_ACTIVITY)
 
 
@@ -76,7 +76,7 @@ def host_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def propagate_node_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The node features of ``net_flows``, averaged twice over each node's neighbourhood in its snapshot."""
-    recipe = inputs.flow_recipe(spark, data_dir, measures=_PACKETS)
+    recipe = inputs.flow_recipe(spark, data_dir, measures=[PACKET_COLUMN])
     flows = scale_packets(recipe.clean.rows, recipe.scaler, recipe.table.packet_column)
     return propagation.propagate_node_features(flows, host_activity(flows, ["window_start"]))
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, wraps
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,3 +21,18 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def lazy(method: Callable[[Any], Any]) -> cached_property:
+    """A `cached_property` that is computed only once even when steps that run together all ask for it."""
+    name = method.__name__
+
+    @wraps(method)
+    def computed_once(instance: Any) -> Any:
+        cache = vars(instance)
+        with cache.setdefault(f"_{name}_lock", Lock()):
+            if name not in cache:
+                cache[name] = method(instance)
+        return cache[name]
+
+    return cached_property(computed_once)

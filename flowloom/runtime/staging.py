@@ -26,6 +26,10 @@ from flowloom.functions.text import quoted
 from flowloom.runtime.limits import max_group_rows
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+# Has Spark remove a checkpoint once nothing refers to it; otherwise every streaming batch would leave some behind.
+CLEANING_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
 FIELD_BYTES = 8
 
 # Spark would give a table this small to one task after any shuffle. Saying so up front spares the shuffles.
@@ -71,8 +75,12 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_with(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, and evaluate the aggregates ``totals``, numbers or texts, in the same pass."""
+    """Like `materialize`, and evaluate the aggregates ``totals``, numbers or texts, in the same pass.
+
+    They are taken by the tasks that write the table, and Spark counts each of those once however often it is tried.
+    """
     shared_folder(frame.sparkSession)
+    frame.sparkSession.sparkContext._conf.setIfMissing(CLEANING_SETTING, "true")
     named = [total.alias(name) for name, total in totals.items()]
     watched = frame.observe("totals", *_size_aggregates(frame), *named)
     stored = watched.checkpoint()

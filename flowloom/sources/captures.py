@@ -7,27 +7,23 @@ The plan is the same for any number of files and headers. A record is a single l
 
 from __future__ import annotations
 
-from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
 
 from flowloom.errors import InputError
 from flowloom.functions.csv_fields import header_names, if_present, split_fields, suffix_repeats
 from flowloom.functions.numbers import coerce_numeric, is_number_text, read_number
 from flowloom.functions.text import text_array
-from flowloom.operators.columns import PACKET_COLUMNS, FlowTable, resolve_column
+from flowloom.operators.columns import PACKET_HEADERS, FlowTable, resolve_column
 from flowloom.operators.joins import lookup
 from flowloom.operators.numbering import number_rows
-from flowloom.runtime.concurrency import run_together
-from flowloom.runtime.files import FileSystem, base_name, literal_path
+from flowloom.runtime.concurrency import lazy, run_together
+from flowloom.runtime.files import literal_path
 from flowloom.runtime.staging import collect_small, local_table, materialize
+from flowloom.sources.lines import CSV_SUFFIX, decoded, headers_and_records, list_exports, scan_lines
 
-ENCODING = "ISO-8859-1"
-CSV_SUFFIX = ".csv"
 ADMITTED = "admitted"
 
 # The long forms of the endpoint headers, and the short forms they are brought to.
@@ -64,28 +60,6 @@ _COLUMN_SCHEMA = (
 )
 
 
-def list_exports(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of the ``*.csv`` entries of a folder. One that Spark would pass over in silence is an error."""
-    storage = FileSystem(spark, folder)
-    exports = [path for path in storage.paths(folder, f"*{CSV_SUFFIX}") if not base_name(path).startswith(".")]
-    hidden = [base_name(path) for path in exports if base_name(path).startswith("_") and not storage.is_folder(path)]
-    if hidden:
-        raise InputError(f"Spark cannot read files whose names start with '_': {', '.join(hidden)}")
-    return exports
-
-
-def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    """The non-empty lines of some files, as a table or a stream: ``file_id``, ``block`` and ``line``."""
-    text = _decoded("value")
-    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    scanned = reader.text(paths, lineSep="\n", recursiveFileLookup=True).where(~F.col("value").isin("", "\r"))
-    return scanned.select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("block"),
-        line.alias("line"),
-    )
-
-
 class Captures:
     """The files of an export folder and their records.
 
@@ -102,8 +76,8 @@ class Captures:
     def from_tables(cls, files: DataFrame, lines: DataFrame) -> Captures:
         """A folder that is kept as a table of header bytes and a table of line bytes."""
         return cls(
-            files.select("file_id", "file_name", _decoded("header_bytes").alias("header")),
-            lines.select("file_id", F.col("line_id").alias("row_id"), _decoded("line_bytes").alias("line")),
+            files.select("file_id", "file_name", decoded("header_bytes").alias("header")),
+            lines.select("file_id", F.col("line_id").alias("row_id"), decoded("line_bytes").alias("line")),
         )
 
     @classmethod
@@ -112,42 +86,14 @@ class Captures:
         exports = list_exports(spark, folder)
         if not exports:
             raise InputError(f"There is no CSV file in {folder}")
-        return cls.from_scan(scan_lines(spark.read, [literal_path(path) for path in exports]), folder)
-
-    @classmethod
-    def from_scan(cls, scanned: DataFrame, folder: str) -> Captures:
-        """Tell headers from records in the `scan_lines` of whole files below ``folder``.
-
-        A task reads its block of a file in order. So records are numbered from the line counts of the
-        blocks before theirs, and no line is shuffled.
-        """
-        stored = materialize(scanned.withColumn("row_id", F.monotonically_increasing_id()))
-        blocks = stored.groupBy("file_id", "block").agg(
-            F.count("*").alias("n_lines"), F.min("row_id").alias("first"), F.min_by("line", "row_id").alias("header")
-        )
-        in_file = Window.partitionBy("file_name").orderBy("file_id", "block")
-        blocks = blocks.withColumn("file_name", _entry_name(FileSystem(scanned.sparkSession, folder).depth(folder)))
-        blocks = blocks.withColumn("opens", ~F.lag("file_id").over(in_file).eqNullSafe(F.col("file_id")))
-        last_record = F.sum(F.expr("n_lines - int(opens)")).over(in_file)
-        blocks = materialize(
-            blocks.withColumns(
-                {"shift": last_record - F.expr("first + n_lines - 1"), "header_id": F.expr("IF(opens, first, -1)")}
-            )
-        )
-        placed = lookup(stored, blocks, ["file_id", "block"], ["shift", "header_id"], usage="n_lines")
-        return cls(
-            blocks.where("opens").select("file_id", "file_name", "header"),
-            placed.where("row_id != header_id").selectExpr("file_id", "row_id", "row_id + shift AS record_no", "line"),
-        )
+        return cls(*headers_and_records(scan_lines(spark.read, [literal_path(path) for path in exports]), folder))
 
     def numbered(self) -> Captures:
         """The same folder with ``record_no``, which numbers the non-empty lines of each file from 1."""
-        if "record_no" in self.lines.columns:
-            return self
         records = self.lines.where("line != ''")
         return Captures(self.headers, number_rows(records, "record_no", ["row_id"], ["file_id"], start=1))
 
-    @cached_property
+    @lazy
     def files(self) -> DataFrame:
         """Each file's ``status`` and normalised ``column_names``. A file without a time column is skipped."""
         name = F.col("file_name")
@@ -158,11 +104,12 @@ class Captures:
         column_names = F.when(is_csv, suffix_repeats(F.col("names")))
         return materialize(named.select("file_id", name, status.alias("status"), column_names.alias("column_names")))
 
-    @cached_property
+    @lazy
     def columns(self) -> list[CaptureColumn]:
         """The joint schema in order of first appearance. One word among its values makes a column text."""
         spark = self.lines.sparkSession
-        names = self._admitted.select("file_name", F.posexplode("column_names").alias("place", "name"))
+        admitted = self.files.where(F.col("status") == ADMITTED)
+        names = admitted.select("file_name", F.posexplode("column_names").alias("place", "name"))
         by_name = names.groupBy("name").agg(
             F.min(F.struct("file_name", "place")).alias("first"), F.count_distinct("file_name").alias("n_files")
         )
@@ -170,7 +117,7 @@ class Captures:
             spark, lambda: collect_small(by_name, MAX_COLUMNS, "column names"), self._profile_values
         )
         headed.sort(key=lambda row: row.first)
-        packet_column = resolve_column({row.name for row in headed}, PACKET_COLUMNS)
+        packet_column = resolve_column({row.name for row in headed}, PACKET_HEADERS)
         columns, n_features = [], 0
         for position, (name, _, n_files) in enumerate(headed):
             n_present, is_numeric = profiles.get(name, (0, True))
@@ -190,11 +137,11 @@ class Captures:
 
     def all_lines(self) -> DataFrame:
         """Every line with its endpoints, time and label, and its file's ``status``, null if unlisted."""
-        return self._fields(list(_ROLES.values())).withColumns(_role_values()).drop("fields", "places")
+        return self._with_roles({}).drop("fields")
 
     def records(self) -> DataFrame:
         """The records of admitted files without their measures, for which no schema is needed."""
-        return _records(self.all_lines())
+        return _admitted_records(self.all_lines())
 
     def flow_table(self) -> FlowTable:
         """`records` with the packet count and the measures of the joint schema, null where a file lacks one."""
@@ -202,32 +149,28 @@ class Captures:
             raise InputError(f"No CSV file has a {_ROLES['time_text']} column")
         features = [column.column_name for column in self.columns if column.feature_position is not None]
         packet_column = next((column.column_name for column in self.columns if column.is_packet_column), None)
-        fields = _records(self._fields([*_ROLES.values(), packet_column, *features]))
-        feature_places = F.slice("places", len(_ROLES) + 2, len(features))
-        values = {
-            **_role_values(),
-            "packets": coerce_numeric(_field_at(F.col("places")[len(_ROLES)])),
-            "measures": F.transform(F.transform(feature_places, _field_at), read_number),
+        places = {
+            "packets": _place_of(F.lit(packet_column).cast("string")),
+            "measures": F.transform(text_array(features), _place_of),
         }
-        rows = fields.withColumns(values).drop("fields", "places")
+        values = {"packets": coerce_numeric(_text_at("packets")), "measures": F.transform("measures", _measure_at)}
+        rows = _admitted_records(self._with_roles(places)).withColumns(values).drop("fields")
         return FlowTable(rows, tuple(features), packet_column)
 
-    @property
-    def _admitted(self) -> DataFrame:
-        return self.files.where(F.col("status") == ADMITTED)
-
     def _split_lines(self, files: DataFrame, take: list[str]) -> DataFrame:
         lines = lookup(self.lines, files, ["file_id"], ["status", *take])
         return lines.withColumn("fields", split_fields(F.col("line")))
 
-    def _fields(self, names: list[str | None]) -> DataFrame:
-        """Split lines, with the ``places`` at which their own file has the columns ``names``."""
-        places = F.transform(text_array(names), lambda name: F.array_position("column_names", name).cast("int") - 1)
-        return self._split_lines(self.files.withColumn("places", places), ["file_name", "places"])
+    def _with_roles(self, more_places: dict[str, Column]) -> DataFrame:
+        """Split lines with their role columns. Where a column lies is worked out per file, not per line."""
+        places = {role: _place_of(F.lit(header)) for role, header in _ROLES.items()} | more_places
+        lines = self._split_lines(self.files.withColumns(places), ["file_name", *places])
+        with_texts = lines.withColumns({role: _text_at(role) for role in _ROLES})
+        return with_texts.withColumn("src_port", coerce_numeric(F.col("src_port")))
 
     def _profile_values(self) -> dict[str, tuple[int, bool]]:
         """For each column that has values, how many there are and whether all are numbers."""
-        records = _records(self._split_lines(self.files, ["column_names"]))
+        records = _admitted_records(self._split_lines(self.files, ["column_names"]))
         values = records.select("column_names", F.posexplode("fields").alias("place", "text"))
         present = values.where(if_present(F.col("text")).isNotNull())
         is_word = ~is_number_text(F.col("text"))
@@ -236,24 +179,19 @@ class Captures:
         return {name: (n_present, n_words == 0) for name, n_present, n_words in found}
 
 
-def _decoded(name: str) -> Column:
-    return F.decode(F.col(name).cast("binary"), ENCODING)
-
-
-def _entry_name(folder_depth: int) -> Column:
-    """The name under which the folder lists the file, or the folder of parts, at the URL ``file_id``."""
-    names = F.split(F.regexp_replace("file_id", r"\A[^/]*(?://[^/]*)?/", ""), "/")
-    return F.url_decode(F.replace(F.get(names, folder_depth), F.lit("+"), F.lit("%2B")))
+def _admitted_records(lines: DataFrame) -> DataFrame:
+    return lines.where((F.col("status") == ADMITTED) & (F.col("line") != "")).drop("file_id", "status", "line")
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    return lines.where((F.col("status") == ADMITTED) & (F.col("line") != "")).drop("file_id", "status", "line")
+def _place_of(name: Column) -> Column:
+    """Where a file has a column; -1, at which no line has a field, if it lacks it."""
+    return F.array_position("column_names", name).cast("int") - 1
 
 
-def _field_at(place: Column) -> Column:
+def _text_at(place: str) -> Column:
     return if_present(F.get("fields", place))
 
 
-def _role_values() -> dict[str, Column]:
-    values = {role: _field_at(F.col("places")[i]) for i, role in enumerate(_ROLES)}
-    return {**values, "src_port": coerce_numeric(values["src_port"])}
+def _measure_at(place: Column) -> Column:
+    """In a numeric column, whatever does not read as a number is one of the tokens for a missing value."""
+    return F.nanvl(read_number(F.get("fields", place)), F.lit(None).cast("double"))

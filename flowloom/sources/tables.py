@@ -14,11 +14,11 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table.
 
     A row group is read by a single task. A table with too few of them to occupy the cores is
-    therefore spread by its first column, its key; a large table is left as it lies.
+    therefore spread over them; a large table is left as it lies.
     """
     path = f"{folder}/{name}.parquet"
     table = read_parquet(spark, path)
     n_files, n_bytes = FileSystem(spark, path).usage(path)
     readers = max(n_files, n_bytes // ROW_GROUP_BYTES)
     useful = min(spark.sparkContext.defaultParallelism, n_bytes // BYTES_WORTH_A_TASK)
-    return table.repartition(useful, table.columns[0]) if useful > 2 * readers else table
+    return table.repartition(useful, "_metadata.row_index") if useful > 2 * readers else table

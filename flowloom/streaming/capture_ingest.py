@@ -9,7 +9,8 @@ from flowloom.operators.cleaning import CAPTURE_RULES, CleaningRules, clean_rows
 from flowloom.runtime.files import literal_path
 from flowloom.sinks.growing import read_versions
 from flowloom.sinks.versions import Versions
-from flowloom.sources.captures import CSV_SUFFIX, Captures, list_exports, scan_lines
+from flowloom.sources.captures import Captures
+from flowloom.sources.lines import CSV_SUFFIX, headers_and_records, refuse_unreadable_exports, scan_lines
 from flowloom.streaming.job import StreamJob, file_stream
 
 
@@ -40,7 +41,7 @@ class CaptureIngest(StreamJob):
         tag = f"batch{batch_id}"
         if self._versions.has(tag):
             return
-        list_exports(self.spark, self.folder)
-        flows = clean_rows(Captures.from_scan(lines, self.folder).records(), self.cleaning)
+        refuse_unreadable_exports(self.spark, self.folder)
+        flows = clean_rows(Captures(*headers_and_records(lines, self.folder)).records(), self.cleaning)
         with self._versions.writing(tag) as folder:
             flows.drop("row_id", "record_no").write.parquet(f"{folder}/rows")

@@ -13,9 +13,9 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving time, which must not affect any result."""
+    """A session that retries failed tasks, in a zone with daylight saving time. Neither may affect a result."""
     session = get_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

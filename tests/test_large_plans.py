@@ -4,6 +4,7 @@ import itertools
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from flowloom.errors import InputError
@@ -59,6 +60,20 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark, skewed):
         assert numbered.where("key = 0 AND n != row_id / 2").count() == 0
 
 
+def test_tasks_that_fail_half_way_leave_numbers_and_sizes_exact(spark, skewed):
+    def fail_at_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor went away")
+
+    def shaky(frame):
+        return frame.mapInArrow(fail_at_the_first_attempt, frame.schema)
+
+    with settings(spark, SPREAD_OUT):
+        numbered = materialize(shaky(number_rows(shaky(skewed), "n", ["row_id"], largest_group=N_ROWS)))
+    assert size_of(numbered).rows == numbered.where("n = row_id").count() == N_ROWS
+
+
 def test_running_sums(spark, either_plan):
     rows = [(group, 3 * place, place % 5 - 1) for group in "ab" for place in range(40)]
     summed = running_sum(local_table(spark, rows, "group string, place long, x long"), "sum", "x", "place", ["group"])

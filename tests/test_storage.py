@@ -3,7 +3,7 @@
 import pytest
 
 from flowloom.errors import StorageError
-from flowloom.runtime.concurrency import run_together
+from flowloom.runtime.concurrency import lazy, run_together
 from flowloom.runtime.staging import local_table, scratch_folder
 from flowloom.sinks.growing import KeyedTable
 from flowloom.sinks.versions import Versions
@@ -44,3 +44,17 @@ def test_steps_that_run_together_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: ended.append(spark.range(3).count()))
     assert ended == [3]
+
+
+def test_a_lazy_step_is_computed_once_however_many_ask_at_the_same_time(spark):
+    computed = []
+
+    class Steps:
+        @lazy
+        def count(self):
+            computed.append(spark.range(3).count())
+            return computed[-1]
+
+    steps = Steps()
+    assert run_together(spark, *[lambda: steps.count] * 4) == [3] * 4
+    assert computed == [3]
