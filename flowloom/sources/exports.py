@@ -23,7 +23,9 @@ from flowloom.operators.numbering import number_slices
 from flowloom.operators.splits.by_file import UNUSED, FileRules, split_by_file
 from flowloom.runtime.concurrency import run_together
 from flowloom.runtime.files import FileSystem, base_name, literal_path
-from flowloom.runtime.staging import local_table
+from flowloom.runtime.limits import max_file_bytes
+from flowloom.runtime.staging import local_table, materialize
+from flowloom.sources.multiline import scan_records
 
 # The headers under which flow meters export the columns that have a role.
 FLOW_HEADERS = {
@@ -76,6 +78,9 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 # Under a null marker that no field holds, an empty field is null while "" stays the empty text.
 _READ_OPTIONS = {"nullValue": "\0null\0", "positiveInf": "inf", "negativeInf": "-inf"}
 
+# Where a row lay. The rows of one block follow each other in one partition.
+_PLACE = ("_file", "_block")
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -84,8 +89,7 @@ class CsvFormat:
     Attributes:
         schema: The columns to read and their types, matched by name. Without it, types are inferred
             from all values in one more pass, and texts such as ``N/A`` are missing values.
-        multiline: Whether quoted fields may hold line breaks. Such a file cannot be cut up, so each
-            is read by one task; a large export should then be a folder of parts.
+        multiline: Whether quoted fields may hold line breaks. Large files are read faster without.
         encoding: The character set.
     """
 
@@ -130,10 +134,24 @@ def _scan(spark: SparkSession, path: str, headers: Mapping[str, str], csv: CsvFo
     types = {headers.get(field.name, field.name): field.dataType for field in csv.schema or ()}
     require_columns(names, list(types), "these columns of its schema")
     schema = T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in names])
-    reader = spark.read.options(**CSV_DIALECT, **_READ_OPTIONS, multiLine=csv.multiline, encoding=csv.encoding)
     wanted = [quoted(name) for name in names if not types or name in types]
-    place = ("_metadata.file_path AS _file", "_metadata.file_block_start AS _block")
-    return reader.csv(literal_path(path), schema).selectExpr(*wanted, *place)
+    n_files, n_bytes = FileSystem(spark, path).usage(path)
+    parse = _parse_lines if csv.multiline and n_bytes > n_files * max_file_bytes(spark) else _parse_files
+    return parse(spark, path, schema, csv).select(*wanted, *_PLACE)
+
+
+def _parse_files(spark: SparkSession, path: str, schema: T.StructType, csv: CsvFormat) -> DataFrame:
+    reader = spark.read.options(**CSV_DIALECT, **_READ_OPTIONS, multiLine=csv.multiline, encoding=csv.encoding)
+    rows = reader.csv(literal_path(path), schema)
+    return rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _block")
+
+
+def _parse_lines(spark: SparkSession, path: str, schema: T.StructType, csv: CsvFormat) -> DataFrame:
+    """Like `_parse_files` for large multi-line files; a block is one sorted partition of their records."""
+    in_order = scan_records(spark, path, csv.encoding).orderBy("file", "line_no")
+    records = materialize(in_order.selectExpr("record", "file AS _file", "bigint(spark_partition_id()) AS _block"))
+    fields = F.from_csv("record", schema.toDDL(), {**CSV_DIALECT, **_READ_OPTIONS})
+    return records.withColumn("fields", fields).select("fields.*", *_PLACE)
 
 
 def _read_header(spark: SparkSession, path: str, headers: Mapping[str, str], encoding: str) -> list[str]:
@@ -147,12 +165,11 @@ def _read_header(spark: SparkSession, path: str, headers: Mapping[str, str], enc
 
 
 def _finish(scanned: DataFrame, csv: CsvFormat) -> DataFrame:
-    place = ["_file", "_block"]
     if csv.schema is None:
-        scanned = _infer_types(scanned, [name for name in scanned.columns if name not in place])
+        scanned = _infer_types(scanned, [name for name in scanned.columns if name not in _PLACE])
     if "row_id" not in scanned.columns:
-        scanned = number_slices(scanned, "row_id", place, start=1)
-    return scanned.drop(*place)
+        scanned = number_slices(scanned, "row_id", _PLACE, start=1)
+    return scanned.drop(*_PLACE)
 
 
 def _infer_types(frame: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -14,11 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowloom.runtime.limits import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
+from flowloom.runtime.limits import BROADCAST_BYTES_SETTING, FILE_BYTES_SETTING, GROUP_ROWS_SETTING
 from flowloom.runtime.staging import local_table
 
 # Under these settings small test data takes the plans that are meant for huge, skewed data.
-CROWDED = {GROUP_ROWS_SETTING: "7", BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+CROWDED = {
+    GROUP_ROWS_SETTING: "7",
+    BROADCAST_BYTES_SETTING: "0",
+    FILE_BYTES_SETTING: "2000",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def sample_dir(scale: str) -> str:

@@ -1,9 +1,11 @@
 """Reading CSV files, and the exact round trip from tables through files."""
 
+import csv
 import math
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import types as T
 
 from flowloom.errors import InputError
@@ -11,6 +13,7 @@ from flowloom.operators.cleaning import EXPORT_RULES, clean_rows
 from flowloom.operators.columns import FlowTable
 from flowloom.queries.inputs import capture_tables
 from flowloom.runtime.files import FileSystem, base_name
+from flowloom.runtime.limits import FILE_BYTES_SETTING
 from flowloom.runtime.staging import local_table
 from flowloom.sources.captures import Captures
 from flowloom.sources.exports import CsvFormat, read_flow_export, read_session_folder
@@ -42,7 +45,23 @@ def test_a_schema_is_matched_by_name(spark, tmp_path):
         read_flow_export(spark, path, CsvFormat(T.StructType.fromDDL(f"{roles}, Jitter double")))
 
 
-def test_flows_survive_the_round_trip_through_csv(spark, odd_dir):
+def test_a_large_file_with_line_breaks_in_its_fields_is_read_in_blocks(spark, tmp_path):
+    labels = ["plain", "two\nlines", '"\n\n""\r\n,"', "\n", 'one "line"'] * 30
+    with open(tmp_path / "flows.csv", "w", newline="") as file:
+        rows = ([label, "a", label, "t", place] for place, label in enumerate(labels))
+        csv.writer(file).writerows([["Label", "Src IP", "Dst IP", "Timestamp", "Size (k.B)"], [], *rows])
+    with settings(spark, IN_MANY_BLOCKS | {FILE_BYTES_SETTING: "1000"}):
+        table = read_flow_export(spark, file.name, CsvFormat(multiline=True))
+        read = sorted(table.rows.select("row_id", "label", "dst_ip", "measures").collect())
+        assert read == [(place + 1, label, label, [place]) for place, label in enumerate(labels)]
+
+        with open(file.name, "a") as damaged:
+            damaged.write('5" disk,a,b,t,1\n')
+        with pytest.raises(SparkRuntimeException, match="must quote every field"):
+            read_flow_export(spark, file.name, CsvFormat(multiline=True))
+
+
+def test_flows_survive_the_round_trip_through_csv(spark, odd_dir, either_plan):
     table = load_table(spark, odd_dir, "net_flows")
     assert_same_table(read_flow_export(spark, *lay_out_export(table)).rows, FlowTable.from_columns(table).rows)
 
