@@ -1,25 +1,22 @@
-"""Checks of a split: leakage in time, class balance, novelty and drift."""
+"""Checks of a split: leakage in time, class balance, and attacks that a boundary cuts through."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.functions.addresses import subnet_key
-from flowloom.functions.text import name_at
 from flowloom.functions.times import epoch_seconds
-from flowloom.names import SPLITS, TEST, TRAIN, VAL
+from flowloom.names import SPLITS, TRAIN, VAL
 from flowloom.operators.endpoints import endpoints
 from flowloom.operators.joins import lookup
 from flowloom.operators.numbering import number_rows
-from flowloom.operators.reports import feature_moments, for_every_split, stack
-from flowloom.operators.scaling import Scaler
+from flowloom.operators.reports import for_every_split, stack
 from flowloom.operators.splits.blocks import blocks_table
 from flowloom.operators.splits.chronological import split_by_rank
 from flowloom.operators.splits.stratified import majority_class
-from flowloom.plans.flow_recipes import ChronologicalRecipe, CoverageRecipe, FlowRecipe
+from flowloom.plans.flow_recipes import ChronologicalRecipe, CoverageRecipe
 from flowloom.runtime.staging import materialize, materialize_with
 
 
@@ -117,59 +114,3 @@ def attack_episodes(recipe: ChronologicalRecipe) -> DataFrame:
         .agg(F.expr("count_if(sent) AS n_sources"), F.expr("count_if(NOT sent) AS n_targets"))
     )
     return spans.join(hosts, ["label", "episode"]).drop("episode")
-
-
-def unseen_in_train(recipe: FlowRecipe) -> DataFrame:
-    """Per held-out split: how many of its hosts, subnets, host pairs and classes train never saw.
-
-    Flows are reduced once, to host pairs with a count per split; the rest derives from that table.
-    """
-
-    def per_split(weight: Column) -> list[Column]:
-        return [F.sum(F.when(F.col("split") == split, weight).otherwise(0)).alias(split) for split in SPLITS]
-
-    def tallied(frame: DataFrame, unseen: Column, *, values: bool = True, flows: bool = True) -> DataFrame:
-        flags = {"unseen": F.coalesce(unseen, F.lit(False)), "is_value": F.lit(values), "is_flows": F.lit(flows)}
-        return frame.withColumns(flags).select(VAL, TEST, *flags)
-
-    totals = [F.sum(split).alias(split) for split in SPLITS]
-    new = F.col(TRAIN) == 0
-    pairs = materialize(recipe.flows.groupBy("src_ip", "dst_ip").agg(*per_split(F.lit(1))))
-    hosts = materialize(endpoints(pairs, *SPLITS).groupBy("ip").agg(*totals, subnet_key("ip").alias("subnet_key")))
-    subnets = materialize(hosts.groupBy("subnet_key").agg(*totals).withColumn("new_subnet", new))
-    classes = recipe.in_snapshots(recipe.clean.label_counts).groupBy("label").agg(*per_split(F.col("n_flows")))
-
-    # Only a new host can lie in a new subnet, so one table of new hosts answers both questions.
-    new_hosts = materialize(lookup(hosts.where(new), subnets, ["subnet_key"], ["new_subnet"]))
-    ends = pairs.where(F.col(VAL) + F.col(TEST) > 0)
-    for end in ("src", "dst"):
-        ends = lookup(ends, new_hosts, {f"{end}_ip": "ip"}, {f"{end}_new": "new_subnet"})
-    touches_host, touches_subnet = F.expr("coalesce(src_new, dst_new) IS NOT NULL"), F.expr("src_new OR dst_new")
-    kinds = {
-        "host": tallied(hosts, new, flows=False).union(tallied(ends, touches_host, values=False)),
-        "subnet": tallied(subnets, new, flows=False).union(tallied(ends, touches_subnet, values=False)),
-        "pair": tallied(pairs, new),
-        "class": tallied(classes, new),
-    }
-    held_out = stack(kinds, "kind").unpivot(["kind", "unseen", "is_value", "is_flows"], [VAL, TEST], "split", "n")
-    return held_out.where("n > 0").groupBy("split", "kind").agg(
-        F.expr("count_if(is_value) AS n_distinct"),
-        F.expr("count_if(is_value AND unseen) AS n_unseen"),
-        F.expr("sum(IF(is_flows, n, 0)) AS n_flows"),
-        F.expr("sum(IF(is_flows AND unseen, n, 0)) AS n_flows_unseen"),
-    )
-
-
-def feature_drift(flows: DataFrame, scaler: Scaler) -> DataFrame:
-    """Per held-out split and feature: the moments of its scaled values, and how many leave the train range."""
-    scaled = scaler.transform(flows.where(F.col("split") != TRAIN))
-    values = scaled.select("split", F.posexplode("features").alias("position", "value"))
-    lowest = F.get(F.lit([feature.scaled_min for feature in scaler.features]), "position")
-    highest = F.get(F.lit([feature.scaled_max for feature in scaler.features]), "position")
-    drift = values.groupBy("split", "position").agg(
-        name_at(scaler.names, "position").alias("feature"),
-        *feature_moments(),
-        F.count_if(F.col("value") < lowest).alias("n_below"),
-        F.count_if(F.col("value") > highest).alias("n_above"),
-    )
-    return drift.drop("position")

@@ -23,7 +23,14 @@ from flowloom.sinks.state import load_state, read_json, save_state, write_json
 from flowloom.sinks.versions import Versions
 
 # Without bootstrapping every tree sees every row, which rare attacks need; trees differ by their features.
-FOREST_SETTINGS = {"numTrees": 12, "maxDepth": 9, "featureSubsetStrategy": "0.4", "bootstrap": False, "seed": 42}
+FOREST_SETTINGS = {
+    "numTrees": 12,
+    "maxDepth": 9,
+    "impurity": "entropy",
+    "featureSubsetStrategy": "0.4",
+    "bootstrap": False,
+    "seed": 42,
+}
 
 
 @dataclass(frozen=True)

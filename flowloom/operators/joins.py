@@ -50,9 +50,12 @@ def can_broadcast(table: DataFrame, columns: Iterable[str] | None = None) -> boo
 
 
 def for_shuffle_join(table: DataFrame, n_bytes: int) -> DataFrame:
-    """Have each task hash its share of a table if that share is small, which spares sorting the other side."""
-    spark = table.sparkSession
-    return table.hint("shuffle_hash") if n_bytes <= max_broadcast_bytes(spark) * shuffle_partitions(spark) else table
+    """Choose the shuffle join for a table from its measured size, since Spark has only an estimate.
+
+    If a task's share of it is small, that is hashed, which spares sorting the other side.
+    """
+    share = n_bytes / shuffle_partitions(table.sparkSession)
+    return table.hint("shuffle_hash" if share <= max_broadcast_bytes(table.sparkSession) else "merge")
 
 
 def _as_mapping(names: Names) -> dict[str, str]:

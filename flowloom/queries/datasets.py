@@ -82,7 +82,7 @@ def export_packed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     recipe = inputs.flow_recipe(spark, data_dir)
     nodes = materialize(recipe.nodes())
     export = Dataset(spark, scratch_folder(spark, "packed"))
-    export.write_packed(nodes, recipe.edges(nodes), recipe.snapshots)
+    export.write_packed(nodes, materialize(recipe.edges(nodes)), recipe.snapshots)
     return whole_snapshots(export.table("packed"))
 
 

@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from flowloom.analytics import inputs as input_reports
-from flowloom.analytics import shapes, sketches, split_audits
+from flowloom.analytics import novelty, shapes, sketches, split_audits
 from flowloom.operators.cleaning import EXPORT_RULES, tidy_endpoints
 from flowloom.operators.encoding import CODED_COLUMNS, FLAG_COLUMNS
 from flowloom.operators.reports import stack
@@ -72,13 +72,14 @@ def compare_split_methods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_in_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hosts, subnets, host pairs and classes in val and test of ``net_flows`` that train never saw."""
-    return split_audits.unseen_in_train(inputs.flow_recipe(spark, data_dir, measures=()))
+    recipe = inputs.flow_recipe(spark, data_dir, measures=())
+    return novelty.unseen_in_train(recipe.flows, recipe.in_snapshots(recipe.clean.label_counts))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each scaled feature of ``net_flows`` moves away from train in val and test."""
     recipe = inputs.flow_recipe(spark, data_dir)
-    return split_audits.feature_drift(recipe.flows, recipe.scaler)
+    return novelty.feature_drift(recipe.flows, recipe.scaler)
 
 
 def attack_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,16 +129,21 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 def _size_aggregates(frame: DataFrame) -> list[Column]:
     aggregates = ["count(1) AS `size:rows`"]
     for column in frame.schema:
-        if isinstance(column.dataType, (T.StringType, T.BinaryType)):
-            length = f"octet_length({quoted(column.name)})"
-        elif isinstance(column.dataType, T.ArrayType):
-            length = f"{FIELD_BYTES}L * (2 + array_size({quoted(column.name)}))"
-        else:
-            continue
-        aggregates.append(f"coalesce(sum({length}), 0) AS {quoted('bytes:' + column.name)}")
+        if length := _extra_bytes(quoted(column.name), column.dataType):
+            aggregates.append(f"coalesce(sum({length}), 0) AS {quoted('bytes:' + column.name)}")
     return [F.expr(aggregate) for aggregate in aggregates]
 
 
+def _extra_bytes(value: str, kind: T.DataType) -> str | None:
+    """SQL for the bytes that a value of varying length holds."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return f"octet_length({value})"
+    if not isinstance(kind, T.ArrayType):
+        return None
+    texts = f"octet_length(array_join({value}, ''))" if isinstance(kind.elementType, T.StringType) else "0"
+    return f"{FIELD_BYTES}L * (2 + array_size({value})) + {texts}"
+
+
 def _size_from(values: Mapping[str, Any]) -> Size:
     extra = {name.removeprefix("bytes:"): n for name, n in values.items() if name.startswith("bytes:")}
     return Size(values["size:rows"], extra)

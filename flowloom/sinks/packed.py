@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from flowloom.names import SNAPSHOT
 from flowloom.operators.joins import lookup
 from flowloom.runtime.limits import max_group_rows
-from flowloom.runtime.staging import materialize
+from flowloom.runtime.staging import size_of
 
 _KEYS = (*SNAPSHOT, "snapshot_idx")
+_PARTS_PER_TASK = 4
 
 
 def pack_snapshots(nodes: DataFrame, edges: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Pack nodes and edges in index order: one record per snapshot and ``part``, of ``n_parts``."""
-    part_edges = max_group_rows(nodes.sparkSession)
+    spark = nodes.sparkSession
+    part_edges = max_group_rows(spark)
     subnet = ["subnet_id"] if "subnet_id" in nodes.columns else []
     # An edge has two ends, so the nodes never need more parts than the edges do.
     node_items = nodes.select(
@@ -33,9 +35,11 @@ def pack_snapshots(nodes: DataFrame, edges: DataFrame, snapshots: DataFrame) ->
         F.ceil(F.col("n_flows") / part_edges).alias("n_parts"),
         F.struct("edge_idx", "src_idx", "dst_idx", "edge_attr", "label_id").alias("edge"),
     )
-    items = node_items.unionByName(materialize(edge_items), allowMissingColumns=True)
+    items = node_items.unionByName(edge_items, allowMissingColumns=True)
+    # Lists that are being collected cannot spill, so no task is given more than a few full parts.
+    n_tasks = max(spark.sparkContext.defaultParallelism, size_of(edges).rows // (_PARTS_PER_TASK * part_edges))
     parts = (
-        items.repartitionByRange(*SNAPSHOT, "part")
+        items.repartitionByRange(n_tasks, *SNAPSHOT, "part")
         .groupBy(*_KEYS, "part")
         .agg(
             F.max("n_parts").alias("n_parts"),
