@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
@@ -13,10 +12,11 @@ from pyspark.sql import types as T
 from flowloom.errors import FlowloomError
 from flowloom.operators.splits.stratified import SEED
 from flowloom.plans import build
+from flowloom.plans.apply import apply_to_export
 from flowloom.queries.catalog import ready_made_jobs
 from flowloom.runtime.session import get_session
 from flowloom.sinks.dataset import Dataset
-from flowloom.sources.exports import SESSION_CSV, CsvFormat
+from flowloom.sources.exports import CsvFormat
 
 log = logging.getLogger("flowloom")
 
@@ -35,34 +35,39 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _chronological(spark: SparkSession, options: argparse.Namespace) -> None:
-    csv = _csv_format(options, CsvFormat(multiline=options.multiline))
-    build.build_chronological_dataset(spark, options.source, options.output, csv=csv, resume=options.resume)
+    csv = _csv_format(options, options.multiline)
+    build.build_chronological_dataset(spark, options.source, options.dataset, csv=csv, resume=options.resume)
 
 
 def _stratified(spark: SparkSession, options: argparse.Namespace) -> None:
-    build.build_stratified_dataset(spark, options.source, options.output, options.seed, resume=options.resume)
+    build.build_stratified_dataset(spark, options.source, options.dataset, options.seed, resume=options.resume)
 
 
 def _coverage(spark: SparkSession, options: argparse.Namespace) -> None:
-    csv = _csv_format(options, CsvFormat(multiline=options.multiline))
-    build.build_coverage_dataset(spark, options.source, options.output, csv=csv, resume=options.resume)
+    csv = _csv_format(options, options.multiline)
+    build.build_coverage_dataset(spark, options.source, options.dataset, csv=csv, resume=options.resume)
 
 
 def _file_split(spark: SparkSession, options: argparse.Namespace) -> None:
-    csv = _csv_format(options, SESSION_CSV)
+    csv = _csv_format(options, multiline=True)
     build.build_file_split_dataset(
-        spark, options.source, options.output, csv=csv, resume=options.resume, refit=options.refit
+        spark, options.source, options.dataset, csv=csv, resume=options.resume, refit=options.refit
     )
 
 
+def _apply(spark: SparkSession, options: argparse.Namespace) -> None:
+    state, csv = Dataset.open(spark, options.dataset).state(), _csv_format(options, options.multiline)
+    log.info("The graphs are in %s", apply_to_export(spark, state, options.source, options.output, csv).folder)
+
+
 def _pack(spark: SparkSession, options: argparse.Namespace) -> None:
-    dataset = Dataset.open(spark, options.output)
+    dataset = Dataset.open(spark, options.dataset)
     dataset.write_packed(*(dataset.table(name) for name in ("nodes", "edges", "snapshots")))
     log.info("The packed snapshots are in %s/packed", dataset.folder)
 
 
 def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
-    dataset = Dataset.open(spark, options.output)
+    dataset = Dataset.open(spark, options.dataset)
     dataset.verify()
     dataset.log_report()
 
@@ -75,8 +80,8 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
-def _csv_format(options: argparse.Namespace, default: CsvFormat) -> CsvFormat:
-    return replace(default, schema=T.StructType.fromDDL(options.schema)) if options.schema else default
+def _csv_format(options: argparse.Namespace, multiline: bool) -> CsvFormat:
+    return CsvFormat(T.StructType.fromDDL(options.schema) if options.schema else None, multiline)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -84,25 +89,28 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit, or all local cores")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run, summary: str, source: str | None = None) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, summary: str, source: str | None = None) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(run=run)
         if source:
             added.add_argument("source", help=source)
-            added.add_argument("--resume", action="store_true", help="continue the newest build in the output folder")
-        added.add_argument("output", help="the dataset's folder")
+            added.add_argument("--resume", action="store_true", help="continue the dataset's newest build")
+        added.add_argument("dataset", help="the dataset's folder")
         return added
 
     chronological = command("chronological", _chronological, "build a dataset split in time order", "a flow export")
     stratified = command("stratified", _stratified, "build a dataset split by attack class", "a folder of flow exports")
     coverage = command("coverage", _coverage, "build a dataset whose splits cover rare classes", "a flow export")
     file_split = command("file-split", _file_split, "build a dataset split by day", "a folder of session exports")
+    apply = command("apply", _apply, "build graphs from a new export with what a dataset has learned")
     command("pack", _pack, "write a dataset's snapshots as records of arrays")
     command("verify", _verify, "check a written dataset and show its class counts")
 
-    for reader in (chronological, coverage, file_split):
+    apply.add_argument("source", help="the new export")
+    apply.add_argument("output", help="the folder for its nodes and edges")
+    for reader in (chronological, coverage, file_split, apply):
         reader.add_argument("--schema", help="the columns to read and their types in DDL; inferred by default")
-    for reader in (chronological, coverage):
+    for reader in (chronological, coverage, apply):
         reader.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
     stratified.add_argument("--seed", type=int, default=SEED, help="decides which windows are drawn")
     file_split.add_argument("--refit", action="store_true", help="learn the features after the start of val has moved")

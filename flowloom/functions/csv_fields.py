@@ -16,6 +16,11 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "None", "null", "NULL")
 _COMMA_AND_FIELD = r',((?:[^",]++|"[^"]*+"?)*+)'
 
 
+def without_return(line: Column) -> Column:
+    """A line without the carriage return that a Windows line end leaves on it."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def split_fields(line: Column) -> Column:
     """The unquoted fields of a line. Lines without a quote take a plain split."""
     around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)

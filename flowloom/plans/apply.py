@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 
 from flowloom.names import WINDOW
 from flowloom.operators.cleaning import EXPORT_RULES, clean_rows
@@ -10,6 +12,9 @@ from flowloom.operators.columns import FlowTable, require_columns
 from flowloom.operators.graph import GraphLayout, build_graph
 from flowloom.operators.sessions import clean_sessions
 from flowloom.plans.state import FlowState, SessionState
+from flowloom.sinks.dataset import Dataset
+from flowloom.sinks.versions import Versions
+from flowloom.sources.exports import FLOW_HEADERS, SESSION_HEADERS, CsvFormat, read_export
 
 FEED_ORDER = ("ts", "record_id")
 
@@ -56,3 +61,22 @@ def apply_session_state(raw: DataFrame, state: SessionState) -> tuple[DataFrame,
     require_columns(raw.columns, state.encoder.kept, "the saved columns")
     sessions = state.edge_inputs(clean_sessions(raw)).select("row_id", *_GRAPH_INPUTS)
     return build_graph(sessions, GraphLayout(WINDOW, edge_order=("row_id",), node_order=("ip",)))
+
+
+def apply_to_export(
+    spark: SparkSession, state: FlowState | SessionState, source: str, output: str, csv: CsvFormat = CsvFormat()
+) -> Dataset:
+    """Write the ``nodes`` and ``edges`` of one new CSV export as the newest version below ``output``."""
+    if isinstance(state, SessionState):
+        sessions = read_export(spark, source, SESSION_HEADERS, replace(csv, multiline=True))
+        nodes, edges = apply_session_state(sessions, state)
+    else:
+        flows = read_export(spark, source, FLOW_HEADERS, csv)
+        if "record_id" not in flows.columns:
+            flows = flows.withColumnRenamed("row_id", "record_id")
+        nodes, edges = apply_state(flows, state)
+    with Versions(spark, output).writing() as folder:
+        graphs = Dataset(spark, folder)
+        graphs.write("nodes", nodes)
+        graphs.write("edges", edges)
+    return graphs

@@ -70,13 +70,19 @@ _ALWAYS_TEXT = (
     *(*FLAG_COLUMNS, *CODED_COLUMNS, *PAYLOAD_LENGTHS),
 )
 _ALWAYS_NUMBERS = ("src_port", "dst_port")
-_ALWAYS_INTEGERS = ("row_id", "file_id")
+_ALWAYS_INTEGERS = ("row_id", "record_id", "file_id")
 
 # Quotes inside a quoted field are doubled, and white space is part of a field.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Under a null marker that no field holds, an empty field is null while "" stays the empty text.
-_READ_OPTIONS = {"nullValue": "\0null\0", "positiveInf": "inf", "negativeInf": "-inf"}
+_READ_OPTIONS = {
+    # Under a null marker that no field holds, an empty field is null while "" stays the empty text.
+    "nullValue": "\0null\0",
+    # This defaults to the NUL character, which would then vanish from quoted payloads.
+    "charToEscapeQuoteEscaping": '"',
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
+}
 
 # Where a row lay. The rows of one block follow each other in one partition.
 _PLACE = ("_file", "_block")
@@ -101,9 +107,14 @@ class CsvFormat:
 SESSION_CSV = CsvFormat(multiline=True)
 
 
+def read_export(spark: SparkSession, path: str, headers: Mapping[str, str], csv: CsvFormat) -> DataFrame:
+    """Read one export with its ``headers`` renamed. Unless it has a ``row_id``, its rows are numbered in file order."""
+    return _finish(_scan(spark, path, headers, csv), csv)
+
+
 def read_flow_export(spark: SparkSession, path: str, csv: CsvFormat = CsvFormat()) -> FlowTable:
-    """Read one flow export. Unless it has a ``row_id``, its rows are numbered in file order."""
-    return FlowTable.from_columns(_finish(_scan(spark, path, FLOW_HEADERS, csv), csv))
+    """Read one flow export and find its measures."""
+    return FlowTable.from_columns(read_export(spark, path, FLOW_HEADERS, csv))
 
 
 def read_session_folder(

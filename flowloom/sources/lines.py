@@ -8,6 +8,7 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from flowloom.errors import InputError
+from flowloom.functions.csv_fields import without_return
 from flowloom.operators.joins import lookup
 from flowloom.runtime.files import FileSystem, base_name
 from flowloom.runtime.staging import materialize
@@ -38,13 +39,11 @@ def refuse_unreadable_exports(spark: SparkSession, folder: str) -> None:
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
     """The non-empty lines of some files, as a table or a stream: ``file_id``, ``block`` and ``line``."""
-    text = decoded("value")
-    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     scanned = reader.text(paths, lineSep="\n", recursiveFileLookup=True).where(~F.col("value").isin("", "\r"))
     return scanned.select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("block"),
-        line.alias("line"),
+        without_return(decoded("value")).alias("line"),
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowloom.functions.csv_fields import without_return
 from flowloom.operators.joins import lookup
 from flowloom.operators.numbering import number_rows, number_slices
 from flowloom.runtime.files import literal_path
@@ -32,7 +33,7 @@ def scan_records(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     joined = placed.where("first_line IS NOT NULL").groupBy("file", "first_line").agg(F.array_join(in_order, "\n"))
     records = placed.where("first_line IS NULL").select("file", "line_no", "line").union(joined)
 
-    record = F.rtrim("line", F.lit("\r"))
+    record = without_return(F.col("line"))
     is_sound = ~record.contains('"') | record.rlike(_WELL_QUOTED)
     checked = F.when(is_sound, record).otherwise(F.raise_error(F.concat(F.lit(_STRAY_QUOTE), "file")))
     return records.where((F.col("line_no") > 0) & (record != "")).select("file", "line_no", checked.alias("record"))

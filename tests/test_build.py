@@ -118,6 +118,13 @@ def test_the_command_line_builds_packs_and_verifies(spark, export, tmp_path, cap
     assert (packed.count(), len(packed.first().x[0])) == (20, 5)
 
 
+def test_a_saved_state_gives_a_new_export_the_edges_that_the_build_gave(spark, export, built, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "flowloom")
+    assert main(["apply", str(Path(built.folder).parent), export, str(tmp_path)]) == 0
+    applied = Dataset.open(spark, str(tmp_path)).table("edges").withColumnRenamed("record_id", "row_id")
+    assert_same_table(applied, built.edges_with_nodes().select(applied.columns))
+
+
 def test_the_command_line_builds_from_a_capture_folder(spark, export, tmp_path, caplog):
     caplog.set_level(logging.INFO, "flowloom")
     assert main(["stratified", str(Path(export).parent), str(tmp_path), "--seed", "7"]) == 0
@@ -142,3 +149,6 @@ def test_the_command_line_builds_from_session_files_and_moves_val(spark, tmp_pat
     ]
     assert dataset.state().scaler.features[0].train_max == 114
     assert dataset.table("edges").first().edge_attr[1] == 2
+
+    assert main(["apply", output, str(tmp_path / "days" / "siteJun15.csv"), str(tmp_path / "later")]) == 0
+    assert Dataset.open(spark, str(tmp_path / "later")).table("edges").count() == 5

@@ -2,6 +2,7 @@
 
 import csv
 import math
+import random
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from flowloom.runtime.files import FileSystem, base_name
 from flowloom.runtime.limits import FILE_BYTES_SETTING
 from flowloom.runtime.staging import local_table
 from flowloom.sources.captures import Captures
-from flowloom.sources.exports import CsvFormat, read_flow_export, read_session_folder
+from flowloom.sources.exports import CsvFormat, read_export, read_flow_export, read_session_folder
 from flowloom.sources.layout import lay_out_captures, lay_out_export, lay_out_sessions
 from flowloom.sources.tables import load_table
 from tests.exports import flow_lines, write_flow_export, write_session_folder
@@ -66,6 +67,14 @@ def test_flows_survive_the_round_trip_through_csv(spark, odd_dir, either_plan):
     assert_same_table(read_flow_export(spark, *lay_out_export(table)).rows, FlowTable.from_columns(table).rows)
 
 
+def test_any_text_survives_the_round_trip_through_csv(spark, either_plan):
+    chance, alphabet = random.Random(0), '""\\,\r\n\t \0#\'a\x1a\x85\u2028\ufeff\U0001f6f0'
+    texts = [None, *("".join(chance.choices(alphabet, k=chance.randrange(6))) for _ in range(3000))]
+    table = local_table(spark, zip(range(len(texts)), texts, texts[::-1]), "row_id long, inner string, last string")
+    path, csv_format = lay_out_export(table)
+    assert_same_table(read_export(spark, path, {}, csv_format), table)
+
+
 def test_sessions_survive_the_round_trip_through_csv(spark, odd_dir):
     listing, table = (load_table(spark, odd_dir, name) for name in ("session_files", "net_sessions"))
     sessions, _ = read_session_folder(spark, *lay_out_sessions(listing, table))
