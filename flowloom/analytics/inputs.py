@@ -63,10 +63,10 @@ def dropped_lines(captures: Captures, rules: CleaningRules = CAPTURE_RULES) -> D
     """The lines of an export folder that give no flow, as their original bytes, with their ``reason``."""
     skipped = ~F.col("status").eqNullSafe(ADMITTED)
     reason = F.when(skipped, "file").when(F.col("line") == "", "empty").otherwise(F.col("reason"))
-    judged = screen_flows(captures.all_lines(), rules).select(
+    checked = screen_flows(captures.all_lines(), rules).select(
         "row_id", "file_id", F.encode("line", ENCODING).alias("line_bytes"), reason.alias("reason")
     )
-    return judged.where("reason IS NOT NULL")
+    return checked.where("reason IS NOT NULL")
 
 
 def write_quarantine(spark: SparkSession, dropped: Mapping[str, DataFrame], root: str) -> DataFrame:

@@ -32,13 +32,13 @@ def causality_audit(snapshots: Mapping[str, DataFrame]) -> DataFrame:
     ends = windows.groupBy("dataset").agg(
         F.expr("array(NULL, max(IF(step = 1, window_start, NULL)), max(IF(step <= 2, window_start, NULL))) AS ends")
     )
-    judged = lookup(windows, ends, ["dataset"], ["ends"]).withColumns(
+    checked = lookup(windows, ends, ["dataset"], ["ends"]).withColumns(
         {
             "early": F.expr("coalesce(window_start <= ends[step - 1], false)"),
             "shared": F.expr("step > min(step) OVER (PARTITION BY dataset, window_start)"),
         }
     )
-    return judged.groupBy("dataset", "split").agg(
+    return checked.groupBy("dataset", "split").agg(
         F.count("*").alias("n_windows"),
         F.min("window_start").alias("first_window"),
         F.max("window_start").alias("last_window"),

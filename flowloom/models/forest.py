@@ -83,31 +83,31 @@ class Classifier:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_id``, its probability ``confidence`` and that of class 1, ``score``; also to a stream."""
         odds = vector_to_array(F.col("_odds"))
-        verdict = F.col("_class") if self.threshold is None else odds[1] >= self.threshold
-        added = {"predicted_id": verdict.cast("long"), "confidence": odds[verdict.cast("int")], "score": odds[1]}
-        judged = self.forest.transform(rows.withColumn("_inputs", _vector(self.inputs)))
-        return judged.withColumns(added).drop("_inputs", "_votes", "_odds", "_class")
+        choice = F.col("_class") if self.threshold is None else odds[1] >= self.threshold
+        added = {"predicted_id": choice.cast("long"), "confidence": odds[choice.cast("int")], "score": odds[1]}
+        scored = self.forest.transform(rows.withColumn("_inputs", _vector(self.inputs)))
+        return scored.withColumns(added).drop("_inputs", "_votes", "_odds", "_class")
 
 
 def train_flow_classifier(recipe: FlowRecipe, root: str) -> DataFrame:
     """Train on the flat features, save the model below ``root`` and return its val and test predictions."""
     state = recipe.state
-    return _train_and_judge(recipe.featured_flows(), recipe.identity, ["features"], state, root)
+    return _train_and_evaluate(recipe.featured_flows(), recipe.identity, ["features"], state, root)
 
 
 def train_edge_classifier(recipe: FlowRecipe, root: str) -> DataFrame:
     """Like `train_flow_classifier`, but each edge is seen with the features of its two nodes."""
     edges = attach_ends(recipe.state.edge_inputs(recipe.flows), recipe.nodes(), recipe.layout, {"ip": "ip"}, {"x": "x"})
-    return _train_and_judge(edges, recipe.identity, ["edge_attr", "src_x", "dst_x"], recipe.state, root)
+    return _train_and_evaluate(edges, recipe.identity, ["edge_attr", "src_x", "dst_x"], recipe.state, root)
 
 
 def train_attack_detector(recipe: SessionRecipe, root: str) -> DataFrame:
     """Like `train_flow_classifier` for sessions, with the alarm ``threshold`` that suits val best."""
     state = recipe.state
-    return _train_and_judge(recipe.featured_flows(), recipe.identity, ["features"], state, root, tune_threshold=True)
+    return _train_and_evaluate(recipe.featured_flows(), recipe.identity, ["features"], state, root, tune_threshold=True)
 
 
-def _train_and_judge(
+def _train_and_evaluate(
     rows: DataFrame,
     identity: Sequence[str],
     inputs: Sequence[str],

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.errors import InputError
-from flowloom.functions.numbers import double_array
+from flowloom.functions.numbers import compiled_in_pieces, double_array
 from flowloom.functions.text import SHA256_HEX_LENGTH, quoted, short_key, text_array
 from flowloom.names import MISSING_TEXT
 from flowloom.operators.columns import select_features
@@ -153,7 +153,8 @@ class SessionEncoder:
             name: F.array_position(text_array(known), category(name)) for name, known in self.flag_categories.items()
         }
         encoded = self.encode(sessions.withColumns(places))
-        return encoded.withColumn("measures", double_array(value for _, value in self._features()))
+        measures = double_array(value for _, value in self._features())
+        return encoded.withColumn("measures", compiled_in_pieces(measures, "duration_minutes"))
 
     def _codes(self, name: str) -> DataFrame:
         entries = self.vocabulary.where(F.col("column_name") == name)

@@ -90,7 +90,10 @@ class Scaler:
         return [feature.name for feature in self.features]
 
     def transform(self, frame: DataFrame) -> DataFrame:
-        """Replace ``measures`` by the scaled ``features``. Values beyond the train range are not clipped."""
+        """Replace ``measures`` by the scaled ``features``. Values beyond the train range are not clipped.
+
+        Only rows whose ``split`` is train get the train bounds; a table without that column has none.
+        """
         in_train = _in_train(frame)
         scaled = (feature.sql(f"measures[{i}]", in_train) for i, feature in enumerate(self.features))
         features = compiled_in_pieces(double_array(scaled), "measures")

@@ -102,7 +102,7 @@ def approx_host_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of each raw measure of ``net_flows`` per split, to judge its tails."""
+    """Estimated quantiles of each raw measure of ``net_flows`` per split, which show its tails."""
     recipe = inputs.flow_recipe(spark, data_dir)
     return sketches.measure_quantiles(recipe.flows, recipe.table.measure_names)
 

@@ -3,7 +3,7 @@ WITH names AS (
          count(DISTINCT file_name) AS n_files
   FROM @capture_headers JOIN capture_files USING (file_id) JOIN @admit_capture_files USING (file_name)
   WHERE status = 'admitted' GROUP BY column_name),
-judged AS (
+checked AS (
   SELECT column_name, position, n_files, count(text) AS n_present,
          coalesce(bool_and(is_decimal OR regexp_full_match(bare, '(?i)[+-]?inf(inity)?')), true) AS is_numeric,
          list_position(['Total Fwd Packets', 'Total Fwd Packet', 'Tot Fwd Pkts', 'Fwd Packets', 'Total Fwd Pkts'],
@@ -12,7 +12,7 @@ judged AS (
 marked AS (
   SELECT *, is_numeric AND column_name NOT IN
             ('Label', 'Timestamp', 'Flow ID', 'Src IP', 'Dst IP', 'Src Port', 'Dst Port') AS is_feature
-  FROM judged)
+  FROM checked)
 SELECT column_name, position, n_files, n_present, is_numeric,
        CASE WHEN is_feature THEN row_number() OVER (PARTITION BY is_feature ORDER BY position) - 1 END::INT
          AS feature_position,

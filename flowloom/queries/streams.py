@@ -61,8 +61,7 @@ def stream_flow_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_feed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the hourly deliveries of ``flow_feed`` into stored graph tables; return the final nodes."""
     store = SnapshotStore(spark, scratch_folder(spark, "graphs"), inputs.flow_recipe(spark, data_dir).state)
-    for delivery in hourly_deliveries(inputs.feed(spark, data_dir)):
-        store.merge(delivery)
+    store.merge(*hourly_deliveries(inputs.feed(spark, data_dir)))
     return store.nodes().select(
         "window_start", "ip", "node_idx", "node_id", "subnet_id", "in_degree", "out_degree", "priv_ratio", "pkt_sum"
     )

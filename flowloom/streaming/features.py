@@ -1,4 +1,4 @@
-"""Turning each arriving record into one appended row: its features, or a model's verdict on them."""
+"""Turning each arriving record into one appended row: its features, or a model's prediction from them."""
 
 from __future__ import annotations
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from flowloom.operators.graph import build_edges, build_nodes, busiest_snapshot
 from flowloom.operators.joins import lookup
 from flowloom.plans.apply import feed_layout, graph_flows
 from flowloom.plans.state import FlowState
+from flowloom.runtime.concurrency import run_together
 from flowloom.runtime.files import read_json, read_parquet, write_json
 from flowloom.runtime.staging import Size, materialize_with, size_of, with_size
 from flowloom.sinks.growing import read_versions, write_parts
@@ -49,12 +51,34 @@ class SnapshotStore:
         self._versions = Versions(spark, root)
         self._spans: dict[Version, _Span] = {}
 
-    def merge(self, delivery: DataFrame) -> int:
-        """Add the records of ``delivery`` that are not stored yet, and return how many there were.
+    def merge(self, *deliveries: DataFrame) -> int:
+        """Merge ``deliveries`` one after another, and return how many of their records were new.
 
-        A copy lies in the same window as its original, so only versions near in time are read.
+        Each is cleaned and scaled while the one before it is being merged.
         """
-        new, span = _store_with_span(graph_flows(delivery, self.state))
+        n_new, waiting = 0, []
+        for delivery in deliveries:
+            prepared, *merged = run_together(self.spark, partial(self._prepare, delivery), *waiting)
+            n_new += sum(merged)
+            waiting = [partial(self._add, *prepared)]
+        return n_new + sum(add() for add in waiting)
+
+    def nodes(self) -> DataFrame:
+        history = read_versions(self.spark, self._versions.complete(), "nodes")
+        newest = history.groupBy(*WINDOW).agg(F.max("version").alias("newest"), F.count("*").alias("n"))
+        current = lookup(history, newest, WINDOW, ["newest"], usage="n").where("version = newest")
+        return current.drop("version", "newest")
+
+    def edges(self) -> DataFrame:
+        """The edges with their local numbers. These shift with every late flow, so they are not stored."""
+        flows = read_versions(self.spark, self._versions.complete(), "edges").drop("src_port", "packets")
+        return build_edges(flows, self.nodes(), self.layout, busiest=busiest_snapshot(flows, self.layout))
+
+    def _prepare(self, delivery: DataFrame) -> tuple[DataFrame, _Span]:
+        return _store_with_span(graph_flows(delivery, self.state))
+
+    def _add(self, new: DataFrame, span: _Span) -> int:
+        """A copy lies in the same window as its original, so only versions near in time are read."""
         versions = self._versions.complete()
         nearby = [version for version in versions if self._span_of(version).overlaps(span)]
         affected = new
@@ -70,17 +94,6 @@ class SnapshotStore:
             self._write(new, span, affected)
         return span.rows
 
-    def nodes(self) -> DataFrame:
-        history = read_versions(self.spark, self._versions.complete(), "nodes")
-        newest = history.groupBy(*WINDOW).agg(F.max("version").alias("newest"), F.count("*").alias("n"))
-        current = lookup(history, newest, WINDOW, ["newest"], usage="n").where("version = newest")
-        return current.drop("version", "newest")
-
-    def edges(self) -> DataFrame:
-        """The edges with their local numbers. These shift with every late flow, so they are not stored."""
-        flows = read_versions(self.spark, self._versions.complete(), "edges").drop("src_port", "packets")
-        return build_edges(flows, self.nodes(), self.layout, busiest=busiest_snapshot(flows, self.layout))
-
     def _write(self, new: DataFrame, span: _Span, affected: DataFrame) -> None:
         nodes = build_nodes(affected, self.layout, self.state.subnets, busiest=busiest_snapshot(affected, self.layout))
         version = self._versions.begin()
