@@ -1,4 +1,4 @@
-"""Flowloom turns network-flow exports into leak-free flat and graph datasets with Apache Spark."""
+"""Flowloom turns network-flow exports into flat and graph datasets with Apache Spark."""
 
 import sys
 

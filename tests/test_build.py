@@ -152,3 +152,9 @@ def test_the_command_line_builds_from_session_files_and_moves_val(spark, tmp_pat
 
     assert main(["apply", output, str(tmp_path / "days" / "siteJun15.csv"), str(tmp_path / "later")]) == 0
     assert Dataset.open(spark, str(tmp_path / "later")).table("edges").count() == 5
+
+
+def test_the_command_line_runs_a_ready_made_job(spark, odd_dir, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "flowloom")
+    assert main(["job", "split_by_file", odd_dir, "--output", str(tmp_path / "files")]) == 0
+    assert spark.read.parquet(str(tmp_path / "files")).where("split = 'train'").count() == 4

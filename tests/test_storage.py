@@ -1,10 +1,12 @@
 """Write-once versions, and the tables that grow by them."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from flowloom.errors import StorageError
 from flowloom.runtime.concurrency import lazy, run_together
-from flowloom.runtime.staging import local_table, scratch_folder
+from flowloom.runtime.staging import local_table, scratch_folder, shared_folder
 from flowloom.sinks.growing import KeyedTable
 from flowloom.sinks.versions import Versions
 
@@ -39,6 +41,16 @@ def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_a_cluster_never_gets_a_folder_on_one_machine():
+    cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
+    cluster.conf.get.return_value = None
+    with pytest.raises(StorageError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    cluster.conf.get.return_value = "hdfs:///scratch"
+    shared_folder(cluster)
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///scratch")
+
+
 def test_steps_that_run_together_all_end_before_a_failure_is_raised(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):
