@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from flowloom.errors import InputError, StorageError
 from flowloom.functions.text import quoted
+from flowloom.runtime.files import read_parquet
 from flowloom.runtime.limits import max_group_rows
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -92,6 +93,13 @@ def materialize_with(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dic
     return with_size(stored, size), {name: observed[name] for name in totals}
 
 
+def stage(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``frame`` once into Parquet, from which each later pass reads only the columns and rows it needs."""
+    path = scratch_folder(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return read_parquet(frame.sparkSession, path, schema=frame.schema)
+
+
 def measured(frame: DataFrame) -> DataFrame:
     """Note the size of a table that is cheap to read again, without copying it."""
     if frame in _sizes:
