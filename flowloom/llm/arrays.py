@@ -56,6 +56,16 @@ def as_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
 
 
+def list_column(arrays: list[np.ndarray]) -> pa.ListArray:
+    return as_lists(np.concatenate(arrays), np.array([len(array) for array in arrays]))
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, which is several times slower on values that are mostly distinct."""
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
 def list_lengths(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 
@@ -109,13 +119,17 @@ class Words(NamedTuple):
         counts = np.diff(offsets_of(filled)[offsets_of(list_lengths(parts))])
         return Words(encoded.indices.to_numpy(), encoded.dictionary.cast(pa.string()), counts)
 
-    def rewritten(self, replacements: pa.Array) -> Words:
-        """Put the words of ``replacements``, a text for each entry of the vocabulary, in place of that entry."""
-        parts = Words.of(replacements)
+    def rewritten(self, parts: Words) -> Words:
+        """Put ``parts``, which has a text for each entry of the vocabulary, in place of every use of that entry."""
         codes = as_lists(parts.codes, parts.counts).take(self.codes).flatten().to_numpy()
         counts = np.diff(offsets_of(parts.counts[self.codes])[offsets_of(self.counts)])
         return Words(codes, parts.vocabulary, counts)
 
+    def translated(self, translate: Callable[[str], str]) -> Words:
+        """Replace each word by those of its translation, which is asked for once per distinct word."""
+        texts = [translate(word) for word in self.vocabulary.to_numpy(zero_copy_only=False)]
+        return self.rewritten(Words.of(pa.array(texts, pa.string())))
+
     def where(self, kept: np.ndarray) -> Words:
         return Words(self.codes[kept], self.vocabulary, np.diff(offsets_of(kept)[offsets_of(self.counts)]))
 

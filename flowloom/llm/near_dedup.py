@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowloom.llm.arrays import Words, as_lists, mix, offsets_of, slide, text_chunks
+from flowloom.llm.arrays import Words, list_column, mix, offsets_of, slide, sorted_distinct, text_chunks
 from flowloom.llm.components import Components
 from flowloom.llm.corpus import id_and_text, releasing_shuffles
 from flowloom.operators.joins import lookup
@@ -102,15 +102,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     padded = np.insert(words.hashes(), np.repeat(offsets_of(words.counts)[1:], width - 1), 0)
     hashes = slide(padded, width, mix).view(np.int64)
     sizes = np.maximum(words.counts - width + 1, words.counts > 0)
-    sets = []
-    for start, size in zip(offsets_of(words.counts + width - 1).tolist(), sizes.tolist()):
-        values = np.sort(hashes[start : start + size])
-        sets.append(np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]]))
-    return sets
-
-
-def _list_column(arrays: list[np.ndarray]) -> pa.ListArray:
-    return as_lists(np.concatenate(arrays), np.array([len(array) for array in arrays]))
+    starts = offsets_of(words.counts + width - 1)
+    return [sorted_distinct(hashes[start : start + size]) for start, size in zip(starts.tolist(), sizes.tolist())]
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -125,7 +118,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     "tag": chunk["tag"],
                     "n": [len(values) for values in sets],
                     "fingerprint": [xxhash.xxh3_128_digest(values) for values in sets],
-                    "sketch": _list_column([values[: similarity.sketch_size] for values in sets]),
+                    "sketch": list_column([values[: similarity.sketch_size] for values in sets]),
                 }
             )
 
@@ -165,7 +158,7 @@ def _full_sets(texts: DataFrame, overlaps: DataFrame, similarity: Similarity) ->
 
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            sets = _list_column(shingle_sets(chunk["text"], similarity.shingle_words))
+            sets = list_column(shingle_sets(chunk["text"], similarity.shingle_words))
             yield pa.record_batch({"node": chunk["doc_id"], "crowded": chunk["crowded"], "shingles": sets})
 
     wanted = overlaps.select("node", "tag", "crowded")

@@ -1,25 +1,49 @@
 """Ready-made corpus jobs over a folder with the tables ``documents``, ``labels`` and ``embeddings``.
 
-Jobs whose operators return whole texts or token ids report sizes and digests of them.
+Jobs whose operators return whole texts or token ids report sizes and digests of them. Vocabularies are
+read from the folder that the environment variable ``TOKENIZER_DIR`` names, unless another is given.
 """
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowloom.errors import InputError
+from flowloom.llm import bpe
 from flowloom.llm.exact_dedup import mark_exact_duplicates
+from flowloom.llm.licenses import scan_licenses
 from flowloom.llm.near_dedup import mark_near_duplicates
+from flowloom.llm.packing import cut_pieces, pack_pieces
+from flowloom.llm.pii import pseudonym_report
+from flowloom.llm.search import top_inner_products
 from flowloom.llm.substring_dedup import remove_repeated_windows
 from flowloom.llm.suffix_dedup import remove_repeated_bytes
+from flowloom.llm.toxicity import THRESHOLD, ToxicityModel
 from flowloom.sources.tables import load_table
 
+KEY_SETTING = "spark.flowloom.pseudonyms.secret"
+TRIAL_KEY = "public key for trials"
+
+log = logging.getLogger(__name__)
+
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the copy that stays among the texts that differ from it only in the case of A-Z."""
     return mark_exact_duplicates(_documents(spark, data_dir))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the ``held_out`` quarter."""
+    docs = _documents(spark, data_dir)
+    scores = fit_toxicity(docs, data_dir).score(docs)
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all strings of 200 bytes that occur twice are removed."""
     return remove_repeated_bytes(_documents(spark, data_dir), min_bytes=200).select(
@@ -38,11 +62,85 @@ def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with pseudonyms for its personal data, and the kinds of what was replaced."""
+    return pseudonym_report(_documents(spark, data_dir), pseudonym_key(spark))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, whether one of them restricts its use, and where they stand."""
+    return scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.sort_array(F.array_distinct("matches.license")).alias("licenses"),
+        F.array_contains("matches.terms", "restricted").alias("restricted"),
+        "matches",
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of texts that are linked by sharing three quarters of their five-word shingles."""
     return mark_near_duplicates(_documents(spark, data_dir))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others of highest inner product, with components in whole 64ths."""
+    in_64ths = F.transform("embedding", lambda x: _round_down(64 * x.cast("double")))
+    vectors = load_table(spark, data_dir, "embeddings").select("vec_id", in_64ths.alias("vector"))
+    found = top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+    return found.withColumn("score", F.col("score").try_cast("long"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens."""
+    return packing_manifest(_documents(spark, data_dir), tokenizer_dir)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of the bytes that they decode to."""
+    vocabulary = bpe.Vocabulary.load(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.tiktoken"))
+    return bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def fit_toxicity(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of ``docs`` from the labels that are not held out."""
+    return ToxicityModel.fit(docs, load_table(docs.sparkSession, data_dir, "labels").where(~_held_out()))
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack ``docs``, each ended by id 1, with a checksum in place of each piece's ids."""
+    pieces = cut_pieces(docs, _tokenizer_file(tokenizer_dir, "byte_bpe_50k.json"), end_id=1)
+    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The session's key for pseudonyms, or with a warning a public one."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        log.warning("%s is not set, so anyone can undo these pseudonyms", KEY_SETTING)
+    return key or TRIAL_KEY
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def _round_down(value: Column) -> Column:
+    """Unlike ``floor``, this leaves NaN and the infinities as they are."""
+    return F.rint(value) - (F.rint(value) > value).cast("double")
+
+
+def _tokenizer_file(folder: str | None, name: str) -> str:
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise InputError(f"Set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "documents")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import string
@@ -33,6 +34,17 @@ def sample_rows(table: str, scale: str = "sf0.01") -> list[dict]:
     return pq.read_table(f"{sample_dir(scale)}/{table}.parquet").to_pylist()
 
 
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def awkward_texts(n_texts: int) -> list[str]:
+    """Texts dense in what tokenizers split at: contractions, runs of white space, digits and other scripts."""
+    rng = random.Random(8)
+    parts = [*"  '!1\n\t\xa0\x1c\x85 　é字🙂a", "'ll", "'s", "the", "ing", "2024", "<|endoftext|>"]
+    return ["".join(rng.choice(parts) * rng.choice([1, 1, 1, 2, 9]) for _ in range(60)) for _ in range(n_texts)]
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
