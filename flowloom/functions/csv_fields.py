@@ -1,8 +1,8 @@
-"""Splitting single-line CSV records whose header is only known per file."""
+"""Splitting CSV records whose header is only known per file."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,9 +34,9 @@ def _unquote(field: Column) -> Column:
     return F.when(is_enclosed, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def if_present(text: Column) -> Column:
-    """``text``, or null if it is one of the `MISSING_TOKENS`."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+def if_present(text: Column, missing: Sequence[str] = MISSING_TOKENS) -> Column:
+    """``text``, or null if it is one of the ``missing`` tokens."""
+    return F.when(~text.isin(*missing), text) if missing else text
 
 
 def header_names(header: Column, renames: Mapping[str, str]) -> Column:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 from flowloom.functions.text import PADDING_PATTERN, quoted, stripped
 
 _DECIMAL = r"(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_DECIMAL_TEXT = rf"\A{PADDING_PATTERN}[+-]?{_DECIMAL}{PADDING_PATTERN}\z"
 _NUMBER_TEXT = rf"\A{PADDING_PATTERN}[+-]?(?:{_DECIMAL}|(?i:inf(?:inity)?)){PADDING_PATTERN}\z"
 
 
@@ -36,8 +36,8 @@ def read_number(text: Column) -> Column:
 
 
 def coerce_numeric(text: Column) -> Column:
-    """The decimal number in ``text``, or 0 if it is missing or anything else."""
-    return F.when(text.rlike(_DECIMAL_TEXT), read_number(text)).otherwise(0.0)
+    """The number in ``text``, or 0 if it is missing or anything else."""
+    return F.when(is_number_text(text), read_number(text)).otherwise(0.0)
 
 
 def double_array(expressions: Iterable[str]) -> Column:
@@ -46,6 +46,11 @@ def double_array(expressions: Iterable[str]) -> Column:
     return F.expr(f"array({elements})" if elements else "CAST(array() AS ARRAY<DOUBLE>)")
 
 
+def literal_doubles(values: Sequence[float]) -> Column:
+    """A constant ``array<double>`` that is a single expression however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), "array<double>")
+
+
 def compiled_in_pieces(wide: Column, source: str) -> Column:
     """``wide`` where the column ``source`` is not null, kept out of whole-stage code generation.
 

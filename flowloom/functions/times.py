@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flowloom.functions.text import PADDING_PATTERN
+from flowloom.functions.text import PADDING_PATTERN, stripped
 
 _SLASH_DATE = r"(\d\d?)/(\d\d?)/((?!0000)\d{4})"
 _CLOCK = r"\d\d?:\d\d(?::\d\d)?"
@@ -35,6 +36,16 @@ def month_first_time(text: Column) -> Column:
     return _read_time(text, rf"{_ISO_TIME}|{_SLASH_DATE} ({_CLOCK})", "$1$7-$2$5-$3$6 $4$8")
 
 
+def formatted_times(text: Column, formats: Sequence[str]) -> list[Column]:
+    """``text`` read by each of some Spark datetime patterns; null where one does not fit.
+
+    It is read as UTC, so that the session's zone cannot move a time that its clocks skip.
+    """
+    in_utc = F.concat(stripped(text), F.lit(" Z"))
+    instants = (F.try_to_timestamp(in_utc, F.lit(f"{pattern} X")) for pattern in formats)
+    return [time_literal(EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant) for instant in instants]
+
+
 def _read_time(text: Column, forms: str, iso_template: str) -> Column:
     """Rewrite an accepted form in ISO order and cast it, which rejects impossible dates.
 

@@ -12,5 +12,11 @@ WINDOW = ("window_start",)
 # Flows are ordered by their time, and flows of the same second by their place in the input.
 TIME_ORDER = ("ts", "row_id")
 
+# Where a dataset joins several inputs, this column numbers them from 0 in the order they were collected.
+COLLECTION = "collection"
+
+# The columns that may lead from an output row back to its input row.
+IDENTITY = (COLLECTION, "row_id", "file_name", "record_no")
+
 # The text that stands in for a missing label, address or payload.
 MISSING_TEXT = "nan"

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from flowloom.errors import InputError
 from flowloom.functions.numbers import double_array, pack_columns
 from flowloom.functions.text import quoted
+from flowloom.names import COLLECTION
 
 REQUIRED_FLOW_COLUMNS = ("src_ip", "dst_ip", "time_text", "label")
 OPTIONAL_FLOW_COLUMNS = ("row_id", "record_id", "exported_at", "src_port", "dst_port")
@@ -29,6 +30,11 @@ def require_columns(present: Collection[str], needed: Sequence[str], what: str)
         raise InputError(f"The input lacks {what}: {', '.join(missing)}")
 
 
+def header_of(column: T.StructField) -> str:
+    """The name of a column in its file, which Spark cannot use if another differs from it only in case."""
+    return column.metadata.get("header", column.name)
+
+
 def resolve_column(present: Collection[str], candidates: Sequence[str]) -> str | None:
     """The first of ``candidates`` that is present."""
     return next((name for name in candidates if name in present), None)
@@ -70,12 +76,13 @@ class FlowTable:
         require_columns(present, REQUIRED_FLOW_COLUMNS, "the columns")
         roles = [name for name in (*OPTIONAL_FLOW_COLUMNS, *REQUIRED_FLOW_COLUMNS) if name in present]
         names = select_features(frame, exclude=(*roles, *IGNORED_FLOW_COLUMNS))
-        packet_column = resolve_column(present, (*PACKET_HEADERS, PACKET_COLUMN))
-        packets = F.col(quoted(packet_column)).try_cast("double") if packet_column else F.lit(0.0)
+        by_header = {header_of(column): column.name for column in frame.schema}
+        packet_column = resolve_column(by_header, (*PACKET_HEADERS, PACKET_COLUMN))
+        packets = F.col(quoted(by_header[packet_column])).try_cast("double") if packet_column else F.lit(0.0)
         rows = frame.select(*roles, packets.alias("packets"), pack_columns(names).alias("measures"))
         if "src_port" not in present:
             rows = rows.withColumn("src_port", F.lit(0).cast("long"))
-        return cls(rows, tuple(names), packet_column)
+        return cls(rows, tuple(header_of(frame.schema[name]) for name in names), packet_column)
 
     def with_measures(self, names: Sequence[str]) -> FlowTable:
         """The same flows with exactly the measures ``names``; one that the flows lack is an error."""
@@ -84,3 +91,9 @@ class FlowTable:
         require_columns(self.measure_names, names, "the saved features")
         measures = double_array(f"measures[{self.measure_names.index(name)}]" for name in names)
         return replace(self, rows=self.rows.withColumn("measures", measures), measure_names=tuple(names))
+
+    def followed_by(self, later: FlowTable) -> FlowTable:
+        """These flows and those collected ``later``, told apart by `COLLECTION` since their row ids may be equal."""
+        parts = (self.rows, later.with_measures(self.measure_names).rows.select(self.rows.columns))
+        first, second = (rows.withColumn(COLLECTION, F.lit(number)) for number, rows in enumerate(parts))
+        return replace(self, rows=first.union(second))

@@ -34,9 +34,7 @@ def number_rows(
         frame = materialize(frame)
         largest_group = size_of(frame).rows
     if largest_group > max_group_rows(frame.sparkSession):
-        ranged = frame.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-        sliced = ranged.withColumn("_slice", F.spark_partition_id())
-        return number_slices(sliced, name, ["_slice"], by, start=start, keep_sorted=keep_sorted).drop("_slice")
+        return number_large_groups(frame, name, order, by, start=start, keep_sorted=keep_sorted)
     if not by:
         in_order = frame.coalesce(1).sortWithinPartitions(*order)
         return in_order.withColumn(name, F.monotonically_increasing_id() + start)
@@ -46,6 +44,21 @@ def number_rows(
     return frame.withColumn(name, place.cast("long") + (start - 1))
 
 
+def number_large_groups(
+    frame: DataFrame,
+    name: str,
+    order: Sequence[Column | str],
+    by: Sequence[str],
+    *,
+    start: int = 0,
+    keep_sorted: bool = False,
+) -> DataFrame:
+    """The plan of `number_rows` for groups that are too large for one task."""
+    ranged = frame.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    sliced = ranged.withColumn("_slice", F.spark_partition_id())
+    return number_slices(sliced, name, ["_slice"], by, start=start, keep_sorted=keep_sorted).drop("_slice")
+
+
 def number_slices(
     frame: DataFrame,
     name: str,
@@ -54,17 +67,20 @@ def number_slices(
     *,
     start: int = 0,
     keep_sorted: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """Number rows that already lie in order, without moving them.
 
     The rows that agree in ``by`` and ``slices`` must lie together and in order in one partition, as
-    after a sort or a file scan. The ``slices`` columns order these runs within their group.
+    after a sort or a file scan. The ``slices`` columns order these runs within their group. A frame that
+    only filters a ``stored`` table reads the same every time, and is not stored again.
     """
-    stored = materialize(frame.withColumn("_serial", F.monotonically_increasing_id()))
-    runs = stored.groupBy(*by, *slices).agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
+    rows = frame.withColumn("_serial", F.monotonically_increasing_id())
+    rows = rows if stored else materialize(rows)
+    runs = rows.groupBy(*by, *slices).agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
     rows_before = F.sum("_rows").over(Window.partitionBy(*by).orderBy(*slices)) - F.col("_rows")
     shifts = materialize(runs.withColumn("_shift", rows_before - F.col("_first") + start))
-    shifted = lookup(stored, shifts, [*by, *slices], ["_shift"], usage="_rows")
+    shifted = lookup(rows, shifts, [*by, *slices], ["_shift"], usage="_rows")
     numbered = shifted.withColumn(name, F.expr("_serial + _shift")).drop("_serial", "_shift")
     return numbered.orderBy(*by, name) if keep_sorted and not can_broadcast(shifts) else numbered
 

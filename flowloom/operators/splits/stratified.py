@@ -13,15 +13,12 @@ from flowloom.functions.times import epoch_seconds
 from flowloom.names import TEST, TRAIN, VAL
 from flowloom.operators.joins import lookup
 from flowloom.operators.numbering import number_rows
-from flowloom.runtime.staging import collect_small, local_table, materialize
+from flowloom.runtime.staging import local_table, materialize
 
 SEED = 42
 HELD_OUT_SHARE = 0.2
 TEST_SHARE_OF_HELD_OUT = 0.5
 
-# A stratum is a traffic class; more than this means that the label column holds something else.
-MAX_STRATA = 1_000_000
-
 
 def majority_class(classes: DataFrame) -> Row:
     """The ``label_id`` and ``label`` of the class with the most flows, which counts as normal traffic."""
@@ -72,10 +69,11 @@ def split_stratified(
     """Add ``split`` to each window, with the quotas ``n_train``, ``n_val`` and ``n_test`` of its stratum.
 
     The quotas are met exactly. A stratum's windows are drawn in the order of a seeded hash of their
-    start, so the draw does not depend on how the input is ordered or partitioned.
+    start, so the draw does not depend on how the input is ordered or partitioned. There are no more strata
+    than windows, so their sizes follow the calendar and not the traffic.
     """
     strata = materialize(strata)
-    sizes = dict(collect_small(strata.groupBy("stratum").count(), MAX_STRATA, "strata"))
+    sizes = dict(strata.groupBy("stratum").count().collect())
     quotas = local_table(
         strata.sparkSession,
         [(stratum, *quota) for stratum, quota in stratum_quotas(sizes, held_out_share, test_share).items()],

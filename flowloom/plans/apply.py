@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from flowloom.names import WINDOW
@@ -68,7 +66,7 @@ def apply_to_export(
 ) -> Dataset:
     """Write the ``nodes`` and ``edges`` of one new CSV export as the newest version below ``output``."""
     if isinstance(state, SessionState):
-        sessions = read_export(spark, source, SESSION_HEADERS, replace(csv, multiline=True))
+        sessions = read_export(spark, source, SESSION_HEADERS, csv)
         nodes, edges = apply_session_state(sessions, state)
     else:
         flows = read_export(spark, source, FLOW_HEADERS, csv)

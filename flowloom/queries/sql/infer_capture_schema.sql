@@ -5,7 +5,7 @@ WITH names AS (
   WHERE status = 'admitted' GROUP BY column_name),
 checked AS (
   SELECT column_name, position, n_files, count(text) AS n_present,
-         coalesce(bool_and(is_decimal OR regexp_full_match(bare, '(?i)[+-]?inf(inity)?')), true) AS is_numeric,
+         coalesce(bool_and(is_number), true) AS is_numeric,
          list_position(['Total Fwd Packets', 'Total Fwd Packet', 'Tot Fwd Pkts', 'Fwd Packets', 'Total Fwd Pkts'],
                        column_name) AS preference
   FROM names LEFT JOIN @capture_cells USING (column_name) GROUP BY column_name, position, n_files),

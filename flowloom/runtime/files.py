@@ -43,6 +43,9 @@ class FileSystem:
         self._jvm = context._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(context._jsc.hadoopConfiguration())
+        # The local file system's checksum layer cannot name a file with a colon.
+        is_local = self._fs.getUri().getScheme() == "file"
+        self._naming = self._fs.getRawFileSystem() if is_local else self._fs
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -50,19 +53,25 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._fs.getFileStatus(self._path(path)).isDirectory()
 
-    def paths(self, folder: str, pattern: str = "*") -> list[str]:
+    def children(self, folder: str) -> list[str]:
+        """The sorted paths in ``folder``, whatever their names."""
+        return self._sorted_paths(self._fs.listStatus(self._path(folder)))
+
+    def paths(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths below ``folder`` that match a glob ``pattern``; none if there is no such folder."""
-        found = self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))
-        if not found:
-            return []
-        # Joined in the JVM, a listing of any length reaches Python in one call.
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
-        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-        return sorted(joined.split("\0"))
+        return self._sorted_paths(self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}")))
+
+    def qualified(self, path: str) -> str:
+        """``path`` in the absolute form that listings have."""
+        return self._fs.makeQualified(self._path(path)).toString()
 
-    def depth(self, path: str) -> int:
-        """The number of names in the absolute form of ``path``."""
-        return self._fs.makeQualified(self._path(path)).depth()
+    def uri(self, path: str) -> str:
+        return self._fs.makeQualified(self._path(path)).toUri().toString()
+
+    def stamp(self, path: str) -> tuple[int, int]:
+        """The length of a file and the time of its last change."""
+        status = self._fs.getFileStatus(self._path(path))
+        return status.getLen(), status.getModificationTime()
 
     def usage(self, path: str) -> tuple[int, int]:
         """The number of files and of bytes at or below ``path``."""
@@ -74,7 +83,7 @@ class FileSystem:
 
     def create(self, path: str, content: bytes = b"") -> None:
         """Write a small new file; an existing one is an error."""
-        stream = self._fs.create(self._path(path), False)
+        stream = self._naming.create(self._path(path), False)
         try:
             stream.write(content)
         finally:
@@ -90,5 +99,12 @@ class FileSystem:
 
     def move(self, source: str, target: str) -> None:
         """Give ``source`` a name that is not taken yet."""
-        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+        if self.exists(target) or not self._naming.rename(self._path(source), self._path(target)):
             raise StorageError(f"Cannot move {source} to {target}")
+
+    def _sorted_paths(self, statuses: Any) -> list[str]:
+        """Joined in the JVM, a listing of any length reaches Python in one call."""
+        if not statuses:
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        return sorted(self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))

@@ -7,11 +7,9 @@ from pyspark.sql import SparkSession
 
 GROUP_ROWS_SETTING = "spark.flowloom.maxGroupRows"
 BROADCAST_BYTES_SETTING = "spark.flowloom.maxBroadcastBytes"
-FILE_BYTES_SETTING = "spark.flowloom.maxFileBytes"
 
 DEFAULT_GROUP_ROWS = 100_000
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
-DEFAULT_FILE_BYTES = 512 * 1024 * 1024
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -24,11 +22,6 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def max_file_bytes(spark: SparkSession) -> int:
-    """Largest multi-line CSV file that one task may read; larger ones are scanned as lines by many."""
-    return int(spark.conf.get(FILE_BYTES_SETTING, str(DEFAULT_FILE_BYTES)))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from flowloom.errors import StorageError
-from flowloom.runtime.files import FileSystem, base_name
+from flowloom.runtime.files import FileSystem, base_name, literal_path
 
 MARKER = "_COMPLETE"
 
@@ -53,7 +53,8 @@ class Versions:
 
     def has(self, tag: str) -> bool:
         """Whether a version with this tag is complete."""
-        return any(version.tag == tag for version in self.complete())
+        tagged = _parse(self._storage.paths(self.root, f"v*-{literal_path(tag)}"))
+        return any(version.tag == tag and self.is_finished(version) for version in tagged)
 
     def begin(self, tag: str = "") -> Version:
         number = max((version.number for version in self.started()), default=0) + 1

@@ -2,11 +2,12 @@
 
 Spark's CSV reader matches the columns of several files by position, and would silently swap them.
 Here all files are scanned once as lines, and each line is split under the header of its own file.
-The plan is the same for any number of files and headers. A record is a single line.
+The plan is the same for any number of files and headers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,11 +19,11 @@ from flowloom.functions.numbers import coerce_numeric, is_number_text, read_numb
 from flowloom.functions.text import text_array
 from flowloom.operators.columns import PACKET_HEADERS, FlowTable, resolve_column
 from flowloom.operators.joins import lookup
-from flowloom.operators.numbering import number_rows
+from flowloom.operators.numbering import number_rows, number_slices
 from flowloom.runtime.concurrency import lazy, run_together
-from flowloom.runtime.files import literal_path
-from flowloom.runtime.staging import collect_small, local_table, materialize
-from flowloom.sources.lines import CSV_SUFFIX, decoded, headers_and_records, list_exports, scan_lines
+from flowloom.runtime.files import FileSystem, base_name
+from flowloom.runtime.staging import local_table, materialize
+from flowloom.sources.lines import CSV_SUFFIX, ENCODING, PLACE, decoded, is_export_name, parts_of, read_records
 
 ADMITTED = "admitted"
 
@@ -38,9 +39,6 @@ IDENTIFYING_HEADERS = ("Flow ID", "Src IP", "Src Port", "Dst IP", "Dst Port", "T
 
 _ROLES = {"src_ip": "Src IP", "dst_ip": "Dst IP", "src_port": "Src Port", "time_text": "Timestamp", "label": "Label"}
 
-# Every column widens every row, so more than this means that some first line is no header.
-MAX_COLUMNS = 10_000
-
 
 class CaptureColumn(NamedTuple):
     """One column of the joint schema of the admitted files."""
@@ -83,10 +81,24 @@ class Captures:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Captures:
         """The ``*.csv`` files of a folder. A large one may itself be a folder of parts with headers."""
-        exports = list_exports(spark, folder)
-        if not exports:
+        storage = FileSystem(spark, folder)
+        paths = (path for path in storage.children(folder) if is_export_name(base_name(path)))
+        exports = {base_name(path): parts_of(storage, path) for path in paths}
+        if not any(exports.values()):
             raise InputError(f"There is no CSV file in {folder}")
-        return cls(*headers_and_records(scan_lines(spark.read, [literal_path(path) for path in exports]), folder))
+        return cls.from_files(spark, exports)
+
+    @classmethod
+    def from_files(cls, spark: SparkSession, exports: Mapping[str, Sequence[str]]) -> Captures:
+        """Some exports, each given by its name and the paths of its parts."""
+        names = list(exports)
+        headers, records = read_records(spark, dict(enumerate(exports.values())), ENCODING)
+        listing = [(header.part_id, names[header.export_id], header.line) for header in headers]
+        numbered = number_slices(records, "record_no", PLACE, ["export_id"], start=1, stored=True)
+        return cls(
+            local_table(spark, listing, "file_id long, file_name string, header string"),
+            numbered.selectExpr("part_id AS file_id", "serial AS row_id", "record_no", "line"),
+        )
 
     def numbered(self) -> Captures:
         """The same folder with ``record_no``, which numbers the non-empty lines of each file from 1."""
@@ -113,9 +125,7 @@ class Captures:
         by_name = names.groupBy("name").agg(
             F.min(F.struct("file_name", "place")).alias("first"), F.count_distinct("file_name").alias("n_files")
         )
-        headed, profiles = run_together(
-            spark, lambda: collect_small(by_name, MAX_COLUMNS, "column names"), self._profile_values
-        )
+        headed, profiles = run_together(spark, by_name.collect, self._profile_values)
         headed.sort(key=lambda row: row.first)
         packet_column = resolve_column({row.name for row in headed}, PACKET_HEADERS)
         columns, n_features = [], 0
@@ -175,8 +185,7 @@ class Captures:
         present = values.where(if_present(F.col("text")).isNotNull())
         is_word = ~is_number_text(F.col("text"))
         profiles = present.groupBy(F.get("column_names", "place")).agg(F.count("*"), F.count_if(is_word))
-        found = collect_small(profiles, MAX_COLUMNS, "column names")
-        return {name: (n_present, n_words == 0) for name, n_present, n_words in found}
+        return {name: (n_present, n_words == 0) for name, n_present, n_words in profiles.collect()}
 
 
 def _admitted_records(lines: DataFrame) -> DataFrame:

@@ -1,31 +1,33 @@
 """Reading CSV exports of flows and sessions.
 
-An export is a CSV file with a header, or a folder of parts that each start with the same header.
+An export is a CSV file with a header, or a folder of parts that each start with one. The columns of every
+part are matched by its own header, and one that a part lacks is null there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowloom.errors import InputError
-from flowloom.functions.csv_fields import header_names, if_present, suffix_repeats
+from flowloom.functions.csv_fields import MISSING_TOKENS, header_names, if_present, suffix_repeats
 from flowloom.functions.numbers import coerce_numeric, is_number_text, read_number
-from flowloom.functions.text import quoted
 from flowloom.operators.columns import FlowTable, require_columns
 from flowloom.operators.encoding import CODED_COLUMNS, FLAG_COLUMNS, PAYLOAD_LENGTHS
+from flowloom.operators.joins import lookup
 from flowloom.operators.numbering import number_slices
 from flowloom.operators.splits.by_file import UNUSED, FileRules, split_by_file
-from flowloom.runtime.concurrency import run_together
-from flowloom.runtime.files import FileSystem, base_name, literal_path
-from flowloom.runtime.limits import max_file_bytes
-from flowloom.runtime.staging import local_table, materialize
-from flowloom.sources.multiline import scan_records
+from flowloom.runtime.files import FileSystem, base_name
+from flowloom.runtime.staging import local_table
+from flowloom.sources.lines import PLACE, Header, parts_of, read_records
+
+log = logging.getLogger(__name__)
 
 # The headers under which flow meters export the columns that have a role.
 FLOW_HEADERS = {
@@ -66,7 +68,7 @@ SESSION_HEADERS = {
 
 # Without a schema, these columns keep their type whatever they hold.
 _ALWAYS_TEXT = (
-    *("src_ip", "dst_ip", "time_text", "start_text", "stop_text", "label"),
+    *("flow_id", "src_ip", "dst_ip", "time_text", "start_text", "stop_text", "label"),
     *(*FLAG_COLUMNS, *CODED_COLUMNS, *PAYLOAD_LENGTHS),
 )
 _ALWAYS_NUMBERS = ("src_port", "dst_port")
@@ -80,13 +82,8 @@ _READ_OPTIONS = {
     "nullValue": "\0null\0",
     # This defaults to the NUL character, which would then vanish from quoted payloads.
     "charToEscapeQuoteEscaping": '"',
-    "positiveInf": "inf",
-    "negativeInf": "-inf",
 }
 
-# Where a row lay. The rows of one block follow each other in one partition.
-_PLACE = ("_file", "_block")
-
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -94,22 +91,20 @@ class CsvFormat:
 
     Attributes:
         schema: The columns to read and their types, matched by name. Without it, types are inferred
-            from all values in one more pass, and texts such as ``N/A`` are missing values.
-        multiline: Whether quoted fields may hold line breaks. Large files are read faster without.
+            from all values in one more pass.
+        missing: The texts that mean "no value", besides an empty field without quotes. By default these
+            are the `MISSING_TOKENS` when types are inferred, and none under a schema.
         encoding: The character set.
     """
 
     schema: T.StructType | None = None
-    multiline: bool = False
+    missing: Sequence[str] | None = None
     encoding: str = "UTF-8"
 
 
-SESSION_CSV = CsvFormat(multiline=True)
-
-
 def read_export(spark: SparkSession, path: str, headers: Mapping[str, str], csv: CsvFormat) -> DataFrame:
     """Read one export with its ``headers`` renamed. Unless it has a ``row_id``, its rows are numbered in file order."""
-    return _finish(_scan(spark, path, headers, csv), csv)
+    return _read_exports(spark, {0: path}, headers, csv)
 
 
 def read_flow_export(spark: SparkSession, path: str, csv: CsvFormat = CsvFormat()) -> FlowTable:
@@ -118,84 +113,99 @@ def read_flow_export(spark: SparkSession, path: str, csv: CsvFormat = CsvFormat(
 
 
 def read_session_folder(
-    spark: SparkSession, folder: str, csv: CsvFormat = SESSION_CSV, rules: FileRules = FileRules()
+    spark: SparkSession, folder: str, csv: CsvFormat = CsvFormat(), rules: FileRules = FileRules()
 ) -> tuple[DataFrame, DataFrame]:
     """The sessions of a folder of daily exports and its `split_by_file`. Unused files are not opened."""
-    paths = FileSystem(spark, folder).paths(folder)
+    paths = FileSystem(spark, folder).children(folder)
     listing = local_table(spark, enumerate(map(base_name, paths)), "file_id long, file_name string")
     files = split_by_file(listing, rules)
     used = files.where(F.col("split") != UNUSED).orderBy("file_rank").take(sum(rules.counts))
-
-    def scan(file_id: int) -> DataFrame:
-        export = _scan(spark, paths[file_id], SESSION_HEADERS, csv)
-        return export.withColumn("file_id", F.lit(file_id).cast("long"))
-
-    exports = run_together(spark, *(partial(scan, row.file_id) for row in used))
-    return _finish(union_by_name(exports), csv), files
-
-
-def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
-    """All rows of ``frames``; a column that one lacks is null there."""
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
-
-
-def _scan(spark: SparkSession, path: str, headers: Mapping[str, str], csv: CsvFormat) -> DataFrame:
-    """Read an export under its normalised header, keeping where in which file each row lay."""
-    names = _read_header(spark, path, headers, csv.encoding)
-    types = {headers.get(field.name, field.name): field.dataType for field in csv.schema or ()}
-    require_columns(names, list(types), "these columns of its schema")
-    schema = T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in names])
-    wanted = [quoted(name) for name in names if not types or name in types]
-    n_files, n_bytes = FileSystem(spark, path).usage(path)
-    parse = _parse_lines if csv.multiline and n_bytes > n_files * max_file_bytes(spark) else _parse_files
-    return parse(spark, path, schema, csv).select(*wanted, *_PLACE)
-
-
-def _parse_files(spark: SparkSession, path: str, schema: T.StructType, csv: CsvFormat) -> DataFrame:
-    reader = spark.read.options(**CSV_DIALECT, **_READ_OPTIONS, multiLine=csv.multiline, encoding=csv.encoding)
-    rows = reader.csv(literal_path(path), schema)
-    return rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _block")
-
-
-def _parse_lines(spark: SparkSession, path: str, schema: T.StructType, csv: CsvFormat) -> DataFrame:
-    """Like `_parse_files` for large multi-line files; a block is one sorted partition of their records."""
-    in_order = scan_records(spark, path, csv.encoding).orderBy("file", "line_no")
-    records = materialize(in_order.selectExpr("record", "file AS _file", "bigint(spark_partition_id()) AS _block"))
-    fields = F.from_csv("record", schema.toDDL(), {**CSV_DIALECT, **_READ_OPTIONS})
-    return records.withColumn("fields", fields).select("fields.*", *_PLACE)
-
-
-def _read_header(spark: SparkSession, path: str, headers: Mapping[str, str], encoding: str) -> list[str]:
-    """Spark would rename every copy of a repeated header and keep padding, so names are made here."""
-    line = F.decode(F.col("value").cast("binary"), encoding)
-    names = spark.read.text(literal_path(path)).select(header_names(line, headers).alias("names"))
-    first = names.select(suffix_repeats(F.col("names"))).first()
-    if first is None:
-        raise InputError(f"{path} has no header")
-    return first[0]
-
-
-def _finish(scanned: DataFrame, csv: CsvFormat) -> DataFrame:
-    if csv.schema is None:
-        scanned = _infer_types(scanned, [name for name in scanned.columns if name not in _PLACE])
-    if "row_id" not in scanned.columns:
-        scanned = number_slices(scanned, "row_id", _PLACE, start=1)
-    return scanned.drop(*_PLACE)
-
-
-def _infer_types(frame: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Make numbers of the text columns in which every value that is present is a number."""
-    open_names = [name for name in names if name not in (*_ALWAYS_TEXT, *_ALWAYS_NUMBERS, *_ALWAYS_INTEGERS)]
-    values = frame.select(F.posexplode(F.array(*map(quoted, open_names)).cast("array<string>")))
-    with_words = values.where(~is_number_text(if_present(F.col("col")))).select("pos").distinct()
-    textual = {*_ALWAYS_TEXT, *(open_names[row.pos] for row in with_words.collect())}
-
-    def typed(name: str) -> Column:
+    exports = {row.file_id: paths[row.file_id] for row in used}
+    return _read_exports(spark, exports, SESSION_HEADERS, csv, file_id="export_id"), files
+
+
+def _read_exports(
+    spark: SparkSession, exports: Mapping[int, str], renames: Mapping[str, str], csv: CsvFormat, **added: str
+) -> DataFrame:
+    """Read numbered exports as one table, with columns ``added`` from those of `read_records`."""
+    storage = FileSystem(spark, next(iter(exports.values())))
+    parts = {export_id: parts_of(storage, path) for export_id, path in exports.items()}
+    _require_headers(exports, [export_id for export_id in exports if parts[export_id]])
+    headers, records = read_records(spark, parts, csv.encoding)
+    _require_headers(exports, {header.export_id for header in headers})
+
+    layouts = _column_names(spark, headers, renames)
+    types = {renames.get(field.name, field.name): field.dataType for field in csv.schema or ()}
+    for layout in layouts.values():
+        require_columns(layout, list(types), "these columns of its schema")
+    found = dict.fromkeys(name for layout in layouts.values() for name in layout)
+    names = [name for name in found if name not in added and (name in types or not types)]
+    if "row_id" not in names:
+        records, added["row_id"] = number_slices(records, "row_id", PLACE, start=1, stored=True), "row_id"
+
+    missing = csv.missing if csv.missing is not None else () if types else MISSING_TOKENS
+    fields = _split(records, headers, layouts, names)
+    texts = {name: if_present(F.col(f"_{place}"), missing) for place, name in enumerate(names)}
+    values = {name: texts[name].try_cast(types[name]) for name in names} if types else _infer_types(fields, texts)
+    return fields.select(*_named(values | {name: F.col(source) for name, source in added.items()}, renames))
+
+
+def _require_headers(exports: Mapping[int, str], headed: Collection[int]) -> None:
+    for export_id, path in exports.items():
+        if export_id not in headed:
+            raise InputError(f"{path} has no header")
+
+
+def _column_names(spark: SparkSession, headers: list[Header], renames: Mapping[str, str]) -> dict[str, list[str]]:
+    """The normalised names in each distinct header line."""
+    lines = local_table(spark, dict.fromkeys((header.line,) for header in headers), "line string")
+    named = lines.withColumn("names", header_names(F.col("line"), renames))
+    return dict(named.select("line", suffix_repeats(F.col("names"))).collect())
+
+
+def _split(records: DataFrame, headers: list[Header], layouts: dict[str, list[str]], names: list[str]) -> DataFrame:
+    """Add the text of each of ``names`` as a column named by its position, in one pass for all layouts."""
+    numbers = {line: number for number, line in enumerate(layouts)}
+    if len(layouts) > 1:
+        rows = ((header.part_id, numbers[header.line]) for header in headers)
+        of_part = local_table(records.sparkSession, rows, "part_id long, layout int")
+        records = lookup(records, of_part, ["part_id"], ["layout"])
+    else:
+        records = records.withColumn("layout", F.lit(0))
+
+    def text_of(name: str) -> Column:
+        places = ((number, layout.index(name)) for number, layout in enumerate(layouts.values()) if name in layout)
+        return F.expr(f"CASE layout {' '.join(f'WHEN {number} THEN fields._{place}' for number, place in places)} END")
+
+    widest = ", ".join(f"_{place} string" for place in range(max(map(len, layouts.values()))))
+    parsed = records.withColumn("fields", F.from_csv("line", widest, {**CSV_DIALECT, **_READ_OPTIONS}))
+    return parsed.withColumns({f"_{place}": text_of(name) for place, name in enumerate(names)})
+
+
+def _infer_types(fields: DataFrame, texts: Mapping[str, Column]) -> dict[str, Column]:
+    """Make numbers of the columns in which every value that is present is a number, and log the others."""
+    open_names = [name for name in texts if name not in (*_ALWAYS_TEXT, *_ALWAYS_NUMBERS, *_ALWAYS_INTEGERS)]
+    values = fields.select(F.posexplode(F.array(*(texts[name] for name in open_names)).cast("array<string>")))
+    words = values.where(~is_number_text(F.col("col")) & (F.lower("col") != "nan")).groupBy("pos").count()
+    n_words = {open_names[place]: count for place, count in sorted(words.collect())}
+    for name, count in n_words.items():
+        log.info("The column %s is read as text, since %d of its values are no numbers", name, count)
+
+    def typed(name: str, text: Column) -> Column:
         if name in _ALWAYS_INTEGERS:
-            return F.col(name).cast("long")
-        text = if_present(F.col(quoted(name)))
+            return text.cast("long")
         if name in _ALWAYS_NUMBERS:
             return F.when(text.isNotNull(), coerce_numeric(text))
-        return text if name in textual else read_number(text)
+        return text if name in _ALWAYS_TEXT or name in n_words else read_number(text)
+
+    return {name: typed(name, text) for name, text in texts.items()}
+
 
-    return frame.withColumns({name: typed(name) for name in names})
+def _named(values: Mapping[str, Column], renames: Mapping[str, str]) -> list[Column]:
+    """Spark ignores case, so of names that differ only in case all but one get a suffix; see `header_of`."""
+    roles, seen, columns = {*renames.values(), *_ALWAYS_INTEGERS}, Counter(), {}
+    for name in sorted(values, key=lambda name: name not in roles):
+        seen[name.lower()] += 1
+        copy = seen[name.lower()]
+        columns[name] = values[name].alias(f"{name}~{copy}", metadata={"header": name}) if copy > 1 else values[name].alias(name)
+    return [columns[name] for name in values]

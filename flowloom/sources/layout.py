@@ -25,7 +25,7 @@ def lay_out_export(table: DataFrame) -> tuple[str, CsvFormat]:
     """Write a table as a CSV export in the shared folder; return its path and how to read it back."""
     path = scratch_folder(table.sparkSession, "export")
     table.write.options(**CSV_DIALECT).csv(path)
-    return path, CsvFormat(table.schema, multiline=True)
+    return path, CsvFormat(table.schema)
 
 
 def lay_out_sessions(files: DataFrame, sessions: DataFrame) -> tuple[str, CsvFormat]:
@@ -34,7 +34,7 @@ def lay_out_sessions(files: DataFrame, sessions: DataFrame) -> tuple[str, CsvFor
     by_file = sessions.withColumn("of_file", F.col("file_id")).hint("rebalance", "of_file")
     by_file.write.partitionBy("of_file").options(**CSV_DIALECT).csv(f"{root}/parts")
     headers = files.withColumn("header_bytes", F.lit(",".join(sessions.columns).encode()))
-    return _name_files(headers, root), CsvFormat(sessions.schema, multiline=True)
+    return _name_files(headers, root), CsvFormat(sessions.schema)
 
 
 def lay_out_captures(files: DataFrame, lines: DataFrame) -> str:
@@ -70,9 +70,9 @@ def _name_files(files: DataFrame, root: str, subfolders: str = "") -> str:
         target = f"{folder}/{file.file_name}"
         written = storage.paths(f"{root}/parts/of_file={file.file_id}", f"{subfolders}part-*")
         parts = sorted(written, key=_part_order)
-        if len(parts) > 1 or file.file_name.startswith("_"):
+        if len(parts) > 1:
             storage.make_folder(target)
-            targets = [f"{target}/part-{place:06d}" for place in range(max(1, len(parts)))]
+            targets = [f"{target}/part-{place:06d}" for place in range(len(parts))]
         else:
             targets = [target]
         if not parts:

@@ -1,88 +1,106 @@
-"""Scanning a folder of Latin-1 exports as lines, and telling each file's header from its numbered records."""
+"""Scanning CSV files of any size and name as headers and records. Every reader of files starts here.
+
+An export is one file, or a folder of parts that each start with a header. All files are read as lines, in as
+many tasks as they have blocks.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import re
+import uuid
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
 
-from flowloom.errors import InputError
 from flowloom.functions.csv_fields import without_return
-from flowloom.operators.joins import lookup
-from flowloom.runtime.files import FileSystem, base_name
-from flowloom.runtime.staging import materialize
+from flowloom.runtime.files import FileSystem, base_name, literal_path
+from flowloom.runtime.staging import local_table, materialize_with
+from flowloom.sources.multiline import join_continued_lines, opens_field
 
 ENCODING = "ISO-8859-1"
 CSV_SUFFIX = ".csv"
 
+# The records of one block of a part follow one another, in order, in one partition.
+PLACE = ("part_id", "block")
 
-def decoded(name: str) -> Column:
-    """The text of a column of Latin-1 bytes."""
-    return F.decode(F.col(name).cast("binary"), ENCODING)
+_SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
 
 
-def list_exports(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of the ``*.csv`` entries of a folder."""
-    refuse_unreadable_exports(spark, folder)
-    paths = FileSystem(spark, folder).paths(folder, f"*{CSV_SUFFIX}")
-    return [path for path in paths if not base_name(path).startswith(".")]
+class Header(NamedTuple):
+    export_id: int
+    part_id: int
+    line: str
 
 
-def refuse_unreadable_exports(spark: SparkSession, folder: str) -> None:
-    """Raise if the folder has an export that Spark would pass over in silence."""
-    storage = FileSystem(spark, folder)
-    hidden = [base_name(path) for path in storage.paths(folder, f"_*{CSV_SUFFIX}") if not storage.is_folder(path)]
-    if hidden:
-        raise InputError(f"Spark cannot read files whose names start with '_': {', '.join(hidden)}")
+def decoded(name: str, encoding: str = ENCODING) -> Column:
+    """The text of a column of bytes."""
+    return F.make_valid_utf8(name) if encoding == "UTF-8" else F.decode(F.col(name).cast("binary"), encoding)
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    """The non-empty lines of some files, as a table or a stream: ``file_id``, ``block`` and ``line``."""
-    scanned = reader.text(paths, lineSep="\n", recursiveFileLookup=True).where(~F.col("value").isin("", "\r"))
-    return scanned.select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("block"),
-        without_return(decoded("value")).alias("line"),
-    )
+def is_export_name(name: str) -> bool:
+    return name.endswith(CSV_SUFFIX) and not name.startswith(".")
+
 
+def parts_of(storage: FileSystem, export: str) -> list[str]:
+    """The files of an export in name order. In a folder, markers such as ``_SUCCESS`` and dot files are none."""
+    if not storage.is_folder(export):
+        return [export]
+    names = {path: base_name(path) for path in storage.children(export)}
+    visible = [path for path, name in names.items() if is_export_name(name) or not name.startswith(("_", "."))]
+    return [part for path in visible for part in parts_of(storage, path)]
 
-def headers_and_records(scanned: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Divide the `scan_lines` of whole files below ``folder`` into first lines and numbered other lines.
 
-    A task reads its block of a file in order. So records are numbered from the line counts of the
-    blocks before theirs, and no line is shuffled.
+def read_records(
+    spark: SparkSession, exports: Mapping[int, Sequence[str]], encoding: str
+) -> tuple[list[Header], DataFrame]:
+    """The first line of each part of the numbered ``exports``, and all their non-empty records.
+
+    A record has ``export_id``, its `PLACE`, a unique ``serial`` and its text as ``line``. Parts are numbered
+    in the order given.
     """
-    lines = materialize(scanned.withColumn("row_id", F.monotonically_increasing_id()))
-    blocks = materialize(_describe_blocks(lines, FileSystem(lines.sparkSession, folder).depth(folder)))
-    headers = blocks.where("has_header").selectExpr("file_id", "file_name", "first_line AS header")
-    records = (
-        lookup(lines, blocks, ["file_id", "block"], ["first_id", "has_header", "shift"], usage="n_lines")
-        .where("NOT (has_header AND row_id = first_id)")
-        .selectExpr("file_id", "row_id", "row_id + shift AS record_no", "line")
-    )
-    return headers, records
-
-
-def _describe_blocks(lines: DataFrame, folder_depth: int) -> DataFrame:
-    """Per block: its export, whether it starts with a header, and the ``shift`` from row ids to record numbers."""
-    in_export = Window.partitionBy("file_name").orderBy("file_id", "block")
-    last_record_no = F.sum(F.expr("n_lines - int(has_header)")).over(in_export)
-    return (
-        lines.groupBy("file_id", "block")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.min("row_id").alias("first_id"),
-            F.max("row_id").alias("last_id"),
-            F.min_by("line", "row_id").alias("first_line"),
-        )
-        .withColumn("file_name", _export_name(folder_depth))
-        .withColumn("has_header", ~F.lag("file_id").over(in_export).eqNullSafe(F.col("file_id")))
-        .withColumn("shift", last_record_no - F.col("last_id"))
+    lines, totals = materialize_with(_scan_lines(spark, exports, encoding), n_open=F.count_if(opens_field("line")))
+    first = lines.where("block = 0").groupBy("export_id", "part_id").agg(F.min_by("line", "serial"), F.min("serial"))
+    firsts = sorted(first.collect(), key=lambda row: row.part_id)
+    header_serials = local_table(spark, (row[3:] for row in firsts), "serial long")
+    records = lines.join(F.broadcast(header_serials), "serial", "left_anti")
+    if totals["n_open"]:
+        records = join_continued_lines(records)
+    records = records.where(~F.col("line").isin("", "\r")).withColumn("line", without_return(F.col("line")))
+    return [Header(*row[:2], row[2].removesuffix("\r")) for row in firsts], records
+
+
+def _scan_lines(spark: SparkSession, exports: Mapping[int, Sequence[str]], encoding: str) -> DataFrame:
+    """The listing is broadcast as it is, since Spark itself keeps an entry for every file that it scans."""
+    owners = [export_id for export_id, parts in exports.items() for _ in parts]
+    paths, options = _readable_paths(spark, [part for parts in exports.values() for part in parts])
+    listing = local_table(spark, zip(owners, range(len(owners)), paths), "export_id long, part_id long, file string")
+    scanned = spark.read.options(**options).text([literal_path(path) for path in paths.values()], lineSep="\n").select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        decoded("value", encoding).alias("line"),
     )
+    listed = scanned.join(F.broadcast(listing), F.regexp_replace("uri", _SCHEME_AND_HOST, "") == F.col("file"), "left")
+    part_id = F.coalesce("part_id", F.raise_error(F.concat(F.lit("A file that was not listed was read: "), "uri")))
+    return listed.select("export_id", part_id.alias("part_id"), "block", "serial", "line")
 
 
-def _export_name(folder_depth: int) -> Column:
-    """The name under which the folder lists the file, or the folder of parts, at the URL ``file_id``."""
-    names = F.split(F.regexp_replace("file_id", r"\A[^/]*(?://[^/]*)?/", ""), "/")
-    return F.url_decode(F.replace(F.get(names, folder_depth), F.lit("+"), F.lit("%2B")))
+def _readable_paths(spark: SparkSession, paths: Sequence[str]) -> tuple[dict[str, str], dict[str, str]]:
+    """The paths to give Spark, each under the path of its URI, and the reader options that they need.
+
+    Spark passes over names that start with ``_`` or ``.``, and Hadoop's checksum layer fails on a colon.
+    Such files are mounted under plain names in a view file system, so nothing is copied or renamed.
+    """
+    storage, view = FileSystem(spark, paths[0]), uuid.uuid4().hex
+    readable, options = {}, {"recursiveFileLookup": "true"}
+    for number, path in enumerate(paths):
+        name, uri = base_name(path), storage.uri(path)
+        if name.startswith(("_", ".")) or ":" in name:
+            alias = f"/{view}-{number}" + "".join(re.findall(r"\.[a-z0-9]+\Z", name))
+            options[f"fs.viewfs.mounttable.{view}.link.{alias}"] = uri
+            options["fs.file.impl"] = "org.apache.hadoop.fs.RawLocalFileSystem"
+            path = uri = f"viewfs://{view}{alias}"
+        readable[re.sub(_SCHEME_AND_HOST, "", uri)] = path
+    return readable, options

@@ -1,49 +1,93 @@
-"""Reading a large CSV file whose quoted fields hold line breaks, in many tasks.
+"""Joining the lines of CSV records whose quoted fields hold line breaks, in many tasks.
 
-Spark gives such a file to a single task, because a task that starts in the middle cannot tell whether
-it is inside quotes. Here the file is scanned as lines instead. A record of several lines starts and ends
-with a line that has an odd number of quotes, so numbering just those lines pairs them up.
+A quote opens a field only at the field's start. The field continues over line ends if the next quote that is
+not doubled closes it properly, before a comma or a line end. Otherwise its line was cut short and stays a
+record of its own, so one damaged line cannot swallow the rest of a file.
+
+Only lines with such a quote matter, and only three flags of each. Every block is walked on its own; what it
+inherits from the blocks before it follows from one summary row per block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.functions.csv_fields import without_return
 from flowloom.operators.joins import lookup
-from flowloom.operators.numbering import number_rows, number_slices
-from flowloom.runtime.files import literal_path
+from flowloom.operators.numbering import number_slices
+from flowloom.runtime.limits import shuffle_partitions
+from flowloom.runtime.staging import materialize
 
-_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
-_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_STRAY_QUOTE = "A large multi-line file must quote every field that holds a quote. This one does not: "
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_OPEN_FIELD = rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+_FLAGS = ("line_no", "opens", "closes", "reopens")
 
+# Stands for the first line of a record that began in an earlier block.
+_INHERITED = -1
 
-def scan_records(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """The text of each ``record`` below the header, with its ``file`` and the ``line_no`` at which it starts."""
-    scanned = spark.read.text(literal_path(path), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.decode(F.col("value").cast("binary"), encoding).alias("line"),
-    )
-    lines = number_slices(scanned, "line_no", ["block"], ["file"])
-    placed = lookup(lines, _lines_of_long_records(lines), ["file", "line_no"], ["first_line"])
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    joined = placed.where("first_line IS NOT NULL").groupBy("file", "first_line").agg(F.array_join(in_order, "\n"))
-    records = placed.where("first_line IS NULL").select("file", "line_no", "line").union(joined)
 
-    record = without_return(F.col("line"))
-    is_sound = ~record.contains('"') | record.rlike(_WELL_QUOTED)
-    checked = F.when(is_sound, record).otherwise(F.raise_error(F.concat(F.lit(_STRAY_QUOTE), "file")))
-    return records.where((F.col("line_no") > 0) & (record != "")).select("file", "line_no", checked.alias("record"))
+def opens_field(line: str) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return F.col(line).contains('"') & F.col(line).rlike(rf"\A{_OPEN_FIELD}")
+
+
+def join_continued_lines(lines: DataFrame) -> DataFrame:
+    """Replace the stored ``lines`` of each record of several by one, in the place of the first."""
+    numbered = number_slices(lines, "line_no", ["block"], ["part_id"], stored=True)
+    placed = lookup(numbered, _lines_of_long_records(numbered), ["part_id", "line_no"], ["first_line"])
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    long = placed.where("first_line IS NOT NULL").groupBy("export_id", "part_id", "first_line")
+    joined = long.agg(F.min("block").alias("block"), F.min_by("serial", "line_no").alias("serial"), text.alias("line"))
+    records = placed.where("first_line IS NULL").select(lines.columns).union(joined.select(lines.columns))
+    width = max(lines.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(lines.sparkSession))
+    return materialize(records.repartition(width, "part_id", "block").sortWithinPartitions("part_id", "block", "serial"))
 
 
 def _lines_of_long_records(lines: DataFrame) -> DataFrame:
-    """``file`` and ``line_no`` of each line of a record of several, with the record's ``first_line``."""
-    n_quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    ends = number_rows(lines.where(n_quotes % 2 == 1).select("file", "line_no"), "nth", ["line_no"], ["file"])
-    spans = ends.groupBy("file", F.expr("nth DIV 2")).agg(
-        F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")
+    """``part_id`` and ``line_no`` of each line of a record of several, with the record's ``first_line``."""
+    line = F.col("line")
+    flags = lines.where(line.contains('"') & line.rlike(rf'\A{_QUOTED_TEXT}"')).select(
+        "part_id",
+        "block",
+        "line_no",
+        opens_field("line").alias("opens"),
+        line.rlike(rf'\A{_QUOTED_TEXT}"(?:,|\r?\z)').alias("closes"),
+        line.rlike(rf'\A{_QUOTED_TEXT}",{_OPEN_FIELD}').alias("reopens"),
     )
-    return spans.selectExpr("file", "first_line", "explode(sequence(first_line, last_line)) AS line_no")
+    blocks = materialize(flags).groupBy("part_id", "block")
+    summaries = blocks.applyInArrow(_summarize, "part_id long, block long, if_closed long, if_open long")
+    inherited, open_since = {}, {}
+    for part_id, block, if_closed, if_open in sorted(summaries.collect(), key=lambda row: row[:2]):
+        since = inherited[part_id, block] = open_since.get(part_id)
+        open_since[part_id] = if_closed if since is None else since if if_open == _INHERITED else if_open
+
+    def list_spans(key: tuple[pa.Scalar, pa.Scalar], block: pa.Table) -> pa.Table:
+        spans, _ = _walk(block, inherited[key[0].as_py(), key[1].as_py()])
+        return _longs(part_id=[key[0].as_py()] * len(spans), first_line=list(spans), last_line=list(spans.values()))
+
+    spans = blocks.applyInArrow(list_spans, "part_id long, first_line long, last_line long")
+    whole = spans.groupBy("part_id", "first_line").agg(F.max("last_line").alias("last_line"))
+    return whole.selectExpr("part_id", "first_line", "explode(sequence(first_line, last_line)) AS line_no")
+
+
+def _summarize(key: tuple[pa.Scalar, pa.Scalar], block: pa.Table) -> pa.Table:
+    """What a block leaves open, both if it starts outside a quoted field and if it starts inside one."""
+    if_closed, if_open = (_walk(block, since)[1] for since in (None, _INHERITED))
+    return _longs(part_id=[key[0].as_py()], block=[key[1].as_py()], if_closed=[if_closed], if_open=[if_open])
+
+
+def _walk(block: pa.Table, since: int | None) -> tuple[dict[int, int], int | None]:
+    """The last line that a block adds to each record, and the first line of the record that it leaves open."""
+    spans = {}
+    for line_no, opens, closes, reopens in zip(*block.sort_by("line_no").select(_FLAGS).to_pydict().values()):
+        if since is not None and closes:
+            spans[since] = line_no
+            since = since if reopens else None
+        else:
+            since = line_no if opens else None
+    return spans, since
+
+
+def _longs(**columns: list[int | None]) -> pa.Table:
+    return pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})

@@ -53,7 +53,7 @@ def replay_captures(files: DataFrame, lines: DataFrame, output: str, batches: in
     storage = FileSystem(spark, landing)
     storage.make_folder(landing)
     job = CaptureIngest(spark, output, landing)
-    paths = storage.paths(laid_out)
+    paths = storage.children(laid_out)
     for batch in range(batches):
         for path in paths[batch::batches]:
             storage.move(path, f"{landing}/{base_name(path)}")

@@ -2,9 +2,9 @@
 
 import pytest
 
-from flowloom.runtime.session import get_session
+from flowloom.runtime.session import changed_settings, get_session
 from tests.odd_tables import write_odd_tables
-from tests.support import CROWDED, settings
+from tests.support import CROWDED
 
 
 def pytest_addoption(parser):
@@ -30,13 +30,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(params=["roomy", "crowded"])
 def either_plan(request, spark):
     """Run a test once with the plans for small data and once with those for huge, skewed data."""
-    with settings(spark, CROWDED if request.param == "crowded" else {}):
+    with changed_settings(spark, CROWDED if request.param == "crowded" else {}):
         yield
 
 
 @pytest.fixture
 def crowded(spark):
-    with settings(spark, CROWDED):
+    with changed_settings(spark, CROWDED):
         yield
 
 

@@ -123,7 +123,7 @@ class _Maker(random.Random):
         short_form = 'Label,Src IP,Dst IP,"Timestamp",Tot Fwd Pkts,"Size, in `bytes`",len,Vlan,Src Port,Never'
         headers = {
             "b day.csv": long_form,
-            "A+50% [new].csv": short_form,
+            "A+50% [new] 10:00.csv": short_form,
             "_first.csv": long_form,
             "empty.csv": "Timestamp,Only Here",
             "no addresses.csv": "Timestamp,Label",
@@ -141,6 +141,8 @@ class _Maker(random.Random):
             file_id = self.choice([0, 0, 0, 0, 0, 1, 1, 1, 1, 2, 2, 4, 5, 6, 7, 99])
             line = self.capture_line(short=file_id == 1) if file_id != 4 else "1/1/2024 1:00,Lonely"
             lines.append({"line_id": line_id, "file_id": file_id, "line_bytes": line.encode("latin-1", "replace")})
+        for line_id, line in enumerate(["Timestamp,Src IP,Dst IP,Label", "1/1/2024 1:00,a,b,Headless"], 10**9):
+            lines.append({"line_id": line_id, "file_id": 8, "line_bytes": line.encode()})
         return {"capture_files": files, "capture_lines": lines}
 
     def capture_line(self, short: bool) -> str:
@@ -152,7 +154,7 @@ class _Maker(random.Random):
             value = value or ""
             return '"' + value.replace('"', '""') + '"' if "," in value or self.random() < 0.1 else value
 
-        other_labels = ["Web \x96 Café", 'Flood, "slow"', "Scan", "\u00a0Scan\r", "None", "nAn", " "]
+        other_labels = ["Web \x96 Café", 'Flood, "slow"', "Scan", "Y,\r\nZ", "\u00a0Scan\r", "None", "nAn", " "]
         label = text(self.mostly("ORDINARY", other_labels, 0.4))
         source, target, time = text(self.address()), text(self.address()), text(self.day_first(self.moment(40, 20)))
         port = self.choice(["80", "80.0", "50000", "0x1f90", "-", "1d", ""])
@@ -163,7 +165,7 @@ class _Maker(random.Random):
         return self.mostly(",".join(fields), ["", ",,,", " ", ",".join(fields[:5]), 'x,"left open,1,2'])
 
     def sessions(self) -> dict[str, list[dict]]:
-        names = ["bJun9.csv", "aJun10.CSV", "Junk Jun11.csv", "Jun123.csv", "zJun13.csv", "Jun14 {x}.csv", "Jun15.csv"]
+        names = [".bJun9.csv", "a:Jun10.CSV", "Junk Jun11.csv", "Jun123.csv", "zJun13.csv", "Jun14 {x}.csv", "Jun15.csv"]
         names += ["jun1.csv", "Jun2.csv.bak"]
         rows = []
         for row_id in self.sample(range(10**6), 360):

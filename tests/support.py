@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -14,39 +13,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowloom.runtime.limits import BROADCAST_BYTES_SETTING, FILE_BYTES_SETTING, GROUP_ROWS_SETTING
+from flowloom.runtime.limits import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
 from flowloom.runtime.staging import local_table
 
 # Under these settings small test data takes the plans that are meant for huge, skewed data.
 CROWDED = {
     GROUP_ROWS_SETTING: "7",
     BROADCAST_BYTES_SETTING: "0",
-    FILE_BYTES_SETTING: "2000",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def minute(number: int) -> datetime:
     """The start of a numbered one-minute window."""
     return datetime(2024, 1, 1) + timedelta(minutes=number)
@@ -64,6 +48,10 @@ def column_of(frame: DataFrame, name: str, by: str | Sequence[str]) -> list:
     return [row[name] for row in sorted(frame.collect(), key=lambda row: [row[key] for key in keys])]
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def file_listing(folder: Path) -> dict[Path, int]:
     """Every file below ``folder`` with the time it was last changed."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

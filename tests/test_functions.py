@@ -95,7 +95,7 @@ def test_numbers_in_text(spark):
     check(spark, read_number, numbers)
     words = ["1f", "0x10", ".", "1e", "NAN", " "]
     check(spark, is_number_text, dict.fromkeys(numbers, True) | dict.fromkeys(words, False))
-    check(spark, coerce_numeric, {"80.0": 80, " 22": 22, "0x1f90": 0, "1d": 0, "-": 0, "inf": 0, None: 0})
+    check(spark, coerce_numeric, {"80.0": 80, " 22": 22, "0x1f90": 0, "1d": 0, "-": 0, "-inf": -math.inf, None: 0})
 
 
 def test_lines_split_at_commas_outside_quotes(spark):

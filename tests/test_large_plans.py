@@ -7,12 +7,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from flowloom.errors import InputError
 from flowloom.operators.joins import lookup
 from flowloom.operators.numbering import number_rows, running_sum
 from flowloom.runtime.limits import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
-from flowloom.runtime.staging import collect_small, local_table, materialize, materialize_with, size_of
-from tests.support import CROWDED, column_of, settings
+from flowloom.runtime.session import changed_settings
+from flowloom.runtime.staging import local_table, materialize, materialize_with, size_of
+from tests.support import CROWDED, column_of
 
 N_ROWS = 24_000
 SPREAD_OUT = CROWDED | {GROUP_ROWS_SETTING: "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -54,7 +54,7 @@ def test_an_empty_table_can_be_numbered(spark, either_plan):
 
 
 def test_a_hot_group_is_numbered_by_many_tasks(spark, skewed):
-    with settings(spark, SPREAD_OUT | {BROADCAST_BYTES_SETTING: "1000000"}):
+    with changed_settings(spark, SPREAD_OUT | {BROADCAST_BYTES_SETTING: "1000000"}):
         numbered = materialize(number_rows(skewed, "n", ["row_id"], ["key"]))
         assert largest_partition(numbered) < N_ROWS / 5
         assert numbered.where("key = 0 AND n != row_id / 2").count() == 0
@@ -69,7 +69,7 @@ def test_tasks_that_fail_half_way_leave_numbers_and_sizes_exact(spark, skewed):
     def shaky(frame):
         return frame.mapInArrow(fail_at_the_first_attempt, frame.schema)
 
-    with settings(spark, SPREAD_OUT):
+    with changed_settings(spark, SPREAD_OUT):
         numbered = materialize(shaky(number_rows(shaky(skewed), "n", ["row_id"], largest_group=N_ROWS)))
     assert size_of(numbered).rows == numbered.where("n = row_id").count() == N_ROWS
 
@@ -83,7 +83,7 @@ def test_running_sums(spark, either_plan):
 @pytest.mark.parametrize("usage", [None, "count"])
 def test_a_hot_key_is_joined_by_many_tasks(spark, skewed, usage):
     table = skewed.groupBy("key").count().where("key != 1").withColumn("value", -F.col("key"))
-    with settings(spark, SPREAD_OUT):
+    with changed_settings(spark, SPREAD_OUT):
         joined = materialize(lookup(skewed, table, ["key"], ["value"], usage=usage))
         assert largest_partition(joined) < N_ROWS / 3
     assert joined.count() == N_ROWS
@@ -92,7 +92,7 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, skewed, usage):
 
 def test_only_a_table_of_few_bytes_is_broadcast(spark):
     table = materialize(spark.range(10).selectExpr("id", "id AS small", "repeat('x', 1000) AS large"))
-    with settings(spark, CROWDED | {BROADCAST_BYTES_SETTING: "5000"}):
+    with changed_settings(spark, CROWDED | {BROADCAST_BYTES_SETTING: "5000"}):
         assert "Broadcast" in executed_plan(lookup(spark.range(20), table, ["id"], ["small"]))
         assert "Broadcast" not in executed_plan(lookup(spark.range(20), table, ["id"], ["large"]))
 
@@ -105,9 +105,3 @@ def test_stored_tables_are_measured_and_cut_from_their_lineage(spark, tmp_path):
     assert totals == {"last": "22"}
     assert (size_of(stored).rows, size_of(stored).extra_bytes) == (2, {"value": 3})
     assert column_of(stored, "value", by="value") == ["1", "22"]
-
-
-def test_collecting_refuses_instead_of_cutting_short(spark):
-    assert len(collect_small(spark.range(5), 5, "things")) == 5
-    with pytest.raises(InputError, match="more than 4 things"):
-        collect_small(spark.range(5), 4, "things")

@@ -1,33 +1,39 @@
 """Reading CSV files, and the exact round trip from tables through files."""
 
 import csv
+import gzip
+import logging
 import math
 import random
+import re
+from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import types as T
 
+from flowloom.cli import main
 from flowloom.errors import InputError
 from flowloom.operators.cleaning import EXPORT_RULES, clean_rows
 from flowloom.operators.columns import FlowTable
-from flowloom.queries.inputs import capture_tables
+from flowloom.queries.inputs import capture_tables, flow_recipe
+from flowloom.runtime import staging
 from flowloom.runtime.files import FileSystem, base_name
-from flowloom.runtime.limits import FILE_BYTES_SETTING
+from flowloom.runtime.session import changed_settings
 from flowloom.runtime.staging import local_table
+from flowloom.sinks.dataset import Dataset
 from flowloom.sources.captures import Captures
 from flowloom.sources.exports import CsvFormat, read_export, read_flow_export, read_session_folder
 from flowloom.sources.layout import lay_out_captures, lay_out_export, lay_out_sessions
 from flowloom.sources.tables import load_table
 from tests.exports import flow_lines, write_flow_export, write_session_folder
-from tests.support import assert_same_table, column_of, settings
+from tests.support import assert_same_table, column_of, plan_of
 
 IN_MANY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"}
 
 
 def test_an_export_without_a_schema_is_typed_by_its_values_and_numbered_in_file_order(spark, tmp_path):
-    with settings(spark, IN_MANY_BLOCKS):
+    with changed_settings(spark, IN_MANY_BLOCKS):
         table = read_flow_export(spark, write_flow_export(tmp_path / "flows [1].csv", flow_lines(200, late_packets=0)))
     assert table.measure_names == ("Protocol", "Total Fwd Packet", "Flow Bytes/s")
     assert table.packet_column == "Total Fwd Packet"
@@ -46,20 +52,43 @@ def test_a_schema_is_matched_by_name(spark, tmp_path):
         read_flow_export(spark, path, CsvFormat(T.StructType.fromDDL(f"{roles}, Jitter double")))
 
 
-def test_a_large_file_with_line_breaks_in_its_fields_is_read_in_blocks(spark, tmp_path):
-    labels = ["plain", "two\nlines", '"\n\n""\r\n,"', "\n", 'one "line"'] * 30
+@pytest.mark.parametrize("blocks", [{}, IN_MANY_BLOCKS], ids=["one block", "many blocks"])
+def test_quotes_and_line_breaks_are_read_alike_however_a_file_is_split(spark, tmp_path, blocks):
+    labels = ["plain", "p\r\nq", '"\n\n""\r\n,"', "\n", 'one "line"'] * 30 + ["many blocks\n" * 400]
+    # The stray quote and the line that is cut short are made up for the test.
     with open(tmp_path / "flows.csv", "w", newline="") as file:
-        rows = ([label, "a", label, "t", place] for place, label in enumerate(labels))
-        csv.writer(file).writerows([["Label", "Src IP", "Dst IP", "Timestamp", "Size (k.B)"], [], *rows])
-    with settings(spark, IN_MANY_BLOCKS | {FILE_BYTES_SETTING: "1000"}):
-        table = read_flow_export(spark, file.name, CsvFormat(multiline=True))
-        read = sorted(table.rows.select("row_id", "label", "dst_ip", "measures").collect())
-        assert read == [(place + 1, label, label, [place]) for place, label in enumerate(labels)]
-
-        with open(file.name, "a") as damaged:
-            damaged.write('5" disk,a,b,t,1\n')
-        with pytest.raises(SparkRuntimeException, match="must quote every field"):
-            read_flow_export(spark, file.name, CsvFormat(multiline=True))
+        file.write('Label,Src IP,Dst IP,Timestamp,Size (k.B)\r\n\r\n5" disk,a,b,t,-2\r\ncut,a,b,t,-1,"short\r\n')
+        csv.writer(file).writerows([label, "a", label, "t", place] for place, label in enumerate(labels))
+    with changed_settings(spark, blocks):
+        rows = read_flow_export(spark, file.name).rows.select("row_id", "label", "dst_ip", "measures").collect()
+    whole = [(place + 3, label, label, [place]) for place, label in enumerate(labels)]
+    assert sorted(rows) == [(1, '5" disk', "b", [-2]), (2, "cut", "b", [-1]), *whole]
+
+
+def test_parts_are_matched_by_their_own_headers_whatever_their_names(spark, tmp_path):
+    (tmp_path / "10:00.csv.gz").write_bytes(gzip.compress(b"Src IP,Dst IP,Timestamp,Label,Size,size\na,b,t,x,1,2\n"))
+    (tmp_path / "_b.csv").write_text("size,LABEL,Label,Timestamp,Dst IP,Src IP\n4,5,y,t,d,c\n")
+    (tmp_path / "_SUCCESS").write_text("not a part")
+    table = read_flow_export(spark, str(tmp_path))
+    assert table.measure_names == ("Size", "size", "LABEL")
+    assert sorted(table.rows.select("row_id", "src_ip", "dst_ip", "label", "measures").collect()) == [
+        (1, "a", "b", "x", [1, 2, None]),
+        (2, "c", "d", "y", [None, 4, 5]),
+    ]
+
+
+def test_an_export_is_ingested_with_its_own_missing_values_and_time_formats(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "flowloom")
+    lines = ["Src IP,Dst IP,Timestamp,Label,Size,Note", " a,?,10.03.2024 02:30:00.250,NA,NaN,1", "a,b,?,x,?,word"]
+    (tmp_path / "flows.csv").write_text("\n".join(lines))
+    options = ["--missing", "?", "--time-format", "dd.MM.yyyy HH:mm:ss.SSS"]
+    assert main(["ingest", str(tmp_path / "flows.csv"), str(tmp_path / "out"), *options]) == 0
+    ingested = Dataset.open(spark, str(tmp_path / "out"))
+    (flow,) = ingested.table("flows").collect()
+    assert flow.ts == datetime(2024, 3, 10, 2, 30, 0, 250_000) and math.isnan(flow.Size)
+    assert (flow.src_ip, flow.dst_ip, flow.label, flow.Note) == ("a", "nan", "NA", "1")
+    assert (ingested.table("rejected").collect(), ingested.table("dropped").collect()) == ([(2, "time")], [("time", 1)])
+    assert "The column Note is read as text" in caplog.text
 
 
 def test_flows_survive_the_round_trip_through_csv(spark, odd_dir, either_plan):
@@ -94,7 +123,7 @@ def test_session_files_are_matched_by_name_and_unused_ones_never_opened(spark, t
 def test_capture_files_are_laid_out_byte_for_byte(spark, odd_dir):
     files, lines = capture_tables(spark, odd_dir)
     folder = Path(lay_out_captures(files, lines).removeprefix("file:"))
-    listing = FileSystem(spark, str(folder)).paths(str(folder))
+    listing = FileSystem(spark, str(folder)).children(str(folder))
     assert [base_name(path) for path in listing] == column_of(files, "file_name", by="file_name")
     header = files.where("file_id = 0").first().header_bytes
     content = [header, *column_of(lines.where("file_id = 0"), "line_bytes", by="line_id"), b""]
@@ -110,7 +139,7 @@ def test_a_listed_name_cannot_lead_out_of_the_folder(spark, odd_dir):
 def test_a_folder_read_in_many_blocks_gives_what_its_tables_give(spark, odd_dir):
     tables = capture_tables(spark, odd_dir)
     folder = lay_out_captures(*tables)
-    with settings(spark, IN_MANY_BLOCKS):
+    with changed_settings(spark, IN_MANY_BLOCKS):
         from_files = Captures.from_folder(spark, folder)
     from_tables = Captures.from_tables(*tables).numbered()
     assert from_files.columns == from_tables.columns
@@ -123,9 +152,6 @@ def test_a_folder_without_a_readable_export_is_an_error(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Label\nx\n")
     with pytest.raises(InputError, match="Timestamp"):
         Captures.from_folder(spark, str(tmp_path)).flow_table()
-    (tmp_path / "_b.csv").write_text("Timestamp\n")
-    with pytest.raises(InputError, match="_b.csv"):
-        Captures.from_folder(spark, str(tmp_path))
 
 
 def test_a_summary_reads_only_the_columns_it_needs(spark, odd_dir):
@@ -133,3 +159,15 @@ def test_a_summary_reads_only_the_columns_it_needs(spark, odd_dir):
     plan = flows.groupBy("window_start", "label").count()._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<time_text:string,label:string>" in plan
     assert plan.count("regexp_replace") == 1 and "Python" not in plan
+
+
+def test_the_tally_subnet_and_node_passes_do_not_read_the_stored_measures(spark, odd_dir, monkeypatch):
+    scans, store = [], staging.materialize_with
+
+    def watched(frame, **totals):
+        scans.extend(re.findall(r"FileScan parquet \[(.*?)\]", plan_of(frame)))
+        return store(frame, **totals)
+
+    monkeypatch.setattr(staging, "materialize_with", watched)
+    staging.materialize(flow_recipe(spark, odd_dir).nodes())
+    assert len(scans) == 3 and not any("measures" in columns for columns in scans)
