@@ -2,6 +2,9 @@
 
 Rarely filled columns are pruned, flag lists become indicators, other texts become ordinal codes and
 Base64 payloads their lengths. Which features exist therefore depends on the train data.
+
+A flag list travels as one code, however many categories there are. Its indicators are scaled from the counts
+of the codes, and spelled out only in the finished features.
 """
 
 from __future__ import annotations
@@ -13,13 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.errors import InputError
-from flowloom.functions.numbers import compiled_in_pieces, double_array
+from flowloom.functions.numbers import compiled_in_pieces, literal_doubles, pack_columns
 from flowloom.functions.text import SHA256_HEX_LENGTH, quoted, short_key, text_array
 from flowloom.names import MISSING_TEXT
 from flowloom.operators.columns import select_features
 from flowloom.operators.joins import lookup
 from flowloom.operators.numbering import number_rows
-from flowloom.runtime.staging import Size, collect_small, local_table, materialize_with, with_size
+from flowloom.operators.scaling import FeatureScale, Scaler
+from flowloom.runtime.concurrency import run_together
+from flowloom.runtime.staging import Size, local_table, materialize_with, with_size
 
 SPARSE_SHARE = 0.3
 
@@ -29,9 +34,6 @@ PAYLOAD_LENGTHS = {"src_payload_b64": "src_payload_length", "dst_payload_b64": "
 PACKET_TOTALS = ("src_packets", "dst_packets")
 NEVER_FEATURES = ("app_name", "src_ip", "dst_ip", "src_port", "dst_port")
 
-# Every flag category widens every row by one element, so more than this cannot be meant.
-MAX_FLAG_CATEGORIES = 10_000
-
 
 @dataclass(frozen=True)
 class Presence:
@@ -66,16 +68,17 @@ def category(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("" if name in FLAG_COLUMNS else MISSING_TEXT))
 
 
-def text_vocabulary(train: DataFrame, columns: Sequence[str]) -> DataFrame:
+def text_vocabulary(train: DataFrame, columns: Sequence[str], n_rows: int | None = None) -> DataFrame:
     """``column_name``, ``value`` and ``code``: each column's train values, from 1 in code point order."""
     values = F.array(*map(category, columns)).cast("array<string>")
     pairs = train.select(F.explode(F.map_from_arrays(text_array(columns), values)).alias("column_name", "value"))
-    return number_rows(pairs.distinct(), "code", ["value"], by=["column_name"], start=1)
+    return number_rows(pairs.distinct(), "code", ["value"], by=["column_name"], start=1, largest_group=n_rows)
 
 
-def payload_length(name: str) -> Column:
-    """The characters of an encoded payload; a missing one has the length of the stand-in text."""
-    return F.length(category(name)).cast("long")
+def without_payloads(sessions: DataFrame) -> DataFrame:
+    """Replace each Base64 payload by its length, which with its presence is all that is used of it."""
+    payloads = [name for name, kind in sessions.dtypes if name in PAYLOAD_LENGTHS and kind == "string"]
+    return sessions.withColumns({name: F.length(name).cast("long") for name in payloads})
 
 
 @dataclass(frozen=True)
@@ -86,7 +89,7 @@ class SessionEncoder:
         kept: The raw columns that survive pruning, in table order.
         numeric: Those of them that are numbers already.
         flag_categories: The train values of both flag columns in order; empty if either is pruned.
-        vocabulary: The `text_vocabulary` of the coded columns. It grows with the data and stays in Spark.
+        vocabulary: The `text_vocabulary` of the coded and flag columns. It grows with the data and stays in Spark.
         vocabulary_sizes: Its rows per coded column.
     """
 
@@ -97,21 +100,19 @@ class SessionEncoder:
     vocabulary_sizes: Mapping[str, int]
 
     @classmethod
-    def fit(cls, train: DataFrame, kept: Sequence[str]) -> SessionEncoder:
-        """Learn the encoding of the raw columns of ``train`` that `Presence` has ``kept``."""
-        numeric = [name for name in select_features(train, exclude=NEVER_FEATURES) if name in kept]
+    def fit(cls, train: DataFrame, kept: Sequence[str], n_rows: int | None = None) -> SessionEncoder:
+        """Learn the encoding of the raw columns that `Presence` has ``kept``, from ``n_rows`` if that is known."""
+        numeric = [name for name in select_features(train, exclude=(*NEVER_FEATURES, *PAYLOAD_LENGTHS)) if name in kept]
         flags = FLAG_COLUMNS if set(FLAG_COLUMNS) <= set(kept) else ()
         coded = [name for name in CODED_COLUMNS if name in kept]
 
         column_name = F.col("column_name")
-        vocabulary, sizes = materialize_with(
-            text_vocabulary(train, [*flags, *coded]), **{name: F.count_if(column_name == name) for name in coded}
-        )
-        is_flag = column_name.isin(*FLAG_COLUMNS)
-        found = collect_small(vocabulary.where(is_flag), MAX_FLAG_CATEGORIES, "distinct flag lists")
-        found.sort(key=lambda row: row.code)
+        totals = {name: F.count_if(column_name == name) for name in coded}
+        vocabulary, sizes = materialize_with(text_vocabulary(train, [*flags, *coded], n_rows), **totals)
+        # Flag categories name features, so they are part of the schema.
+        found = sorted(vocabulary.where(column_name.isin(*FLAG_COLUMNS)).collect(), key=lambda row: row.code)
         categories = {name: [row.value for row in found if row.column_name == name] for name in flags}
-        return cls(kept, numeric, categories, vocabulary.where(~is_flag), sizes)
+        return cls(kept, numeric, categories, vocabulary, sizes)
 
     @property
     def length_columns(self) -> dict[str, str]:
@@ -122,7 +123,8 @@ class SessionEncoder:
 
     @property
     def feature_names(self) -> list[str]:
-        return [name for name, _ in self._features()]
+        indicators = (f"{name}_{value}" for name, known in self.flag_categories.items() for value in known)
+        return [*self._leading_measures(), *indicators, *self.length_columns.values()]
 
     @property
     def packet_positions(self) -> dict[str, int]:
@@ -130,45 +132,75 @@ class SessionEncoder:
         return {name: i for i, name in enumerate(self._numbers_and_codes()) if name in PACKET_TOTALS}
 
     def encode(self, sessions: DataFrame) -> DataFrame:
-        """Replace the coded columns by their codes, 0 if unseen in train, and add the payload lengths.
+        """Replace the coded and flag columns by their codes, 0 if unseen in train, and add the payload lengths.
 
-        Texts are cut down to short keys first, so no payload is ever shuffled or broadcast.
+        Texts are cut down to short keys first, so no payload is ever shuffled or broadcast. A missing payload
+        has the length of the stand-in text.
         """
-        keys = {name: short_key(category(name)) for name in self.vocabulary_sizes}
-        lengths = {length: payload_length(name) for name, length in self.length_columns.items()}
-        sessions = sessions.withColumns({**keys, **lengths}).drop(*PAYLOAD_LENGTHS)
-        for name in self.vocabulary_sizes:
+        keys = {name: short_key(category(name)) for name in (*self.flag_categories, *self.vocabulary_sizes)}
+        lengths = {length: F.coalesce(name, F.lit(len(MISSING_TEXT))) for name, length in self.length_columns.items()}
+        sessions = without_payloads(sessions).withColumns({**keys, **lengths}).drop(*PAYLOAD_LENGTHS)
+        for name in keys:
             sessions = lookup(sessions, self._codes(name), {name: "key"}, {"_code": "code"})
             sessions = sessions.withColumn(name, F.coalesce("_code", F.lit(0))).drop("_code")
         return sessions
 
     def one_hot(self, name: str) -> Column:
-        """The indicators of a raw flag column; a value unseen in train has none set."""
-        categories = text_array(self.flag_categories.get(name, ()))
-        return F.transform(categories, lambda known: (known == category(name)).cast("int"))
+        """The indicators of an encoded flag column; a value unseen in train has none set."""
+        zeros = F.array_repeat(F.lit(0), len(self.flag_categories.get(name, ())))
+        return _with_one_set(zeros, F.lit(1), name) if name in self.flag_categories else zeros
 
     def with_measures(self, sessions: DataFrame) -> DataFrame:
-        """Add the array ``measures``: the features before scaling."""
-        places = {
-            name: F.array_position(text_array(known), category(name)) for name, known in self.flag_categories.items()
-        }
-        encoded = self.encode(sessions.withColumns(places))
-        measures = double_array(value for _, value in self._features())
-        return encoded.withColumn("measures", compiled_in_pieces(measures, "duration_minutes"))
+        """Encode sessions and add the array ``measures``: all features but the indicators, before scaling."""
+        measures = pack_columns([*self._leading_measures(), *self.length_columns.values()])
+        return self.encode(sessions).withColumn("measures", compiled_in_pieces(measures, "duration_minutes"))
+
+    def fit_scaler(self, train: DataFrame) -> Scaler:
+        """The scaling of all features, from train sessions that have passed `with_measures`."""
+        leading = self._leading_measures()
+        codes = train.select(F.posexplode(F.array(*self.flag_categories).cast("array<long>")))
+        measures, counted = run_together(
+            train.sparkSession,
+            lambda: Scaler.fit(train, [*leading, *self.length_columns.values()]).features,
+            codes.groupBy("pos", "col").count().collect,
+        )
+        n_set = {(column, code): n for column, code, n in counted}
+        n_rows = sum(n for column, _, n in counted if column == 0)
+        indicators = (
+            FeatureScale.of_indicator(f"{name}_{value}", n_set.get((column, code), 0), n_rows)
+            for column, (name, known) in enumerate(self.flag_categories.items())
+            for code, value in enumerate(known, 1)
+        )
+        return Scaler((*measures[: len(leading)], *indicators, *measures[len(leading) :]))
+
+    def with_features(self, sessions: DataFrame, scaler: Scaler) -> DataFrame:
+        """Replace the ``measures`` of encoded sessions by all their scaled ``features``."""
+        start = stop = len(self._leading_measures())
+        indicators = []
+        for name, known in self.flag_categories.items():
+            scales = scaler.features[stop : (stop := stop + len(known))]
+            unset, set_ = (literal_doubles([(bit - scale.mean) / scale.scale for scale in scales]) for bit in (0, 1))
+            indicators.append(_with_one_set(unset, F.get(set_, F.col(name).cast("int") - 1), name))
+        scaled = Scaler(scaler.features[:start] + scaler.features[stop:]).transform(sessions)
+        leading, lengths = F.slice("features", 1, start), F.slice("features", start + 1, len(self.length_columns))
+        return scaled.withColumn("features", F.concat(leading, *indicators, lengths))
 
     def _codes(self, name: str) -> DataFrame:
         entries = self.vocabulary.where(F.col("column_name") == name)
-        n_entries = self.vocabulary_sizes[name]
+        n_entries = len(self.flag_categories[name]) if name in FLAG_COLUMNS else self.vocabulary_sizes[name]
         size = Size(n_entries, {"key": n_entries * SHA256_HEX_LENGTH})
         return with_size(entries.select(short_key(F.col("value")).alias("key"), "code"), size)
 
     def _numbers_and_codes(self) -> list[str]:
         return [name for name in self.kept if name in self.numeric or name in self.vocabulary_sizes]
 
-    def _features(self) -> list[tuple[str, str]]:
-        """Each feature's name with its SQL over encoded sessions."""
-        plain = [name for name in self._numbers_and_codes() if name not in PACKET_TOTALS]
-        features = [(name, quoted(name)) for name in (*plain, "duration_minutes")]
-        for name, known in self.flag_categories.items():
-            features += [(f"{name}_{value}", f"{name} = {place}") for place, value in enumerate(known, 1)]
-        return features + [(length, length) for length in self.length_columns.values()]
+    def _leading_measures(self) -> list[str]:
+        """The features that stand before the indicators."""
+        return [*(name for name in self._numbers_and_codes() if name not in PACKET_TOTALS), "duration_minutes"]
+
+
+def _with_one_set(unset: Column, value: Column, code: str) -> Column:
+    """The array ``unset`` with ``value`` at the place of a ``code``, which counts from 1."""
+    place = F.col(code).cast("int")
+    before, after = F.slice(unset, 1, F.greatest(place - 1, F.lit(0))), F.slice(unset, place + 1, F.size(unset))
+    return F.when(place > 0, F.concat(before, F.array(value), after)).otherwise(unset)

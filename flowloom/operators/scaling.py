@@ -50,6 +50,14 @@ class FeatureScale:
     other_low: float
     other_high: float
 
+    @classmethod
+    def of_indicator(cls, name: str, n_set: int, n_rows: int) -> FeatureScale:
+        """The scaling of a feature that is 1 in ``n_set`` of ``n_rows`` train rows, and else 0."""
+        mean = n_set / n_rows
+        scale = math.sqrt(n_set * (n_rows - n_set)) / n_rows or 1.0
+        low, high = float(n_set == n_rows), float(n_set > 0)
+        return cls(name, high, False, mean, scale, (low - mean) / scale, (high - mean) / scale, 0.0, 0.0, 0.0, 0.0)
+
     def sql(self, value: str, in_train: str) -> str:
         """SQL for the scaled ``value``, given SQL that tells whether the row is a train row."""
         if self.train_low or self.train_high:

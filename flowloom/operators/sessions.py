@@ -54,7 +54,12 @@ def screen_sessions(raw: DataFrame, files: DataFrame | None = None) -> DataFrame
 
 
 def clean_sessions(raw: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """The sessions that pass `screen_sessions`, with ``window_start``, ``duration_minutes`` and ``label_id``.
+    """The sessions that pass `screen_sessions`, tidied."""
+    return tidy_sessions(screen_sessions(raw, files)).where("reason IS NULL").drop("reason")
+
+
+def tidy_sessions(screened: DataFrame) -> DataFrame:
+    """Replace the times and the label by ``window_start``, ``duration_minutes`` and ``label_id``.
 
     A session belongs to the window in which it starts. Its value columns are left raw, because how
     often they are missing decides whether they are used.
@@ -65,5 +70,4 @@ def clean_sessions(raw: DataFrame, files: DataFrame | None = None) -> DataFrame:
         "duration_minutes": seconds_between(start, stop) / 60,
         "label_id": binary_label("label"),
     }
-    usable = screen_sessions(raw, files).where("reason IS NULL").withColumns(derived)
-    return usable.drop("created_text", "start_text", "stop_text", "label", "start", "stop", "reason")
+    return screened.withColumns(derived).drop("created_text", "start_text", "stop_text", "label", "start", "stop")

@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.names import SNAPSHOT, TRAIN
-from flowloom.operators.encoding import Presence, SessionEncoder
+from flowloom.operators.cleaning import count_drops
+from flowloom.operators.encoding import Presence, SessionEncoder, without_payloads
 from flowloom.operators.graph import GraphLayout
 from flowloom.operators.joins import lookup
 from flowloom.operators.reports import label_report
 from flowloom.operators.scaling import Scaler
-from flowloom.operators.sessions import clean_sessions, session_classes, value_columns
+from flowloom.operators.sessions import screen_sessions, session_classes, tidy_sessions, value_columns
 from flowloom.operators.splits.fallback import FallbackRules, ValidationCut, resplit_at, validation_cut
 from flowloom.plans.recipe import Recipe, number_snapshots
 from flowloom.plans.state import SessionState
 from flowloom.runtime.concurrency import lazy
-from flowloom.runtime.staging import materialize, size_of
+from flowloom.runtime.staging import materialize, size_of, stage
 
 
 class SessionRecipe(Recipe):
@@ -50,13 +51,17 @@ class SessionRecipe(Recipe):
         self.fallback = fallback
         self.refit = refit
         self.columns = columns or value_columns(raw)
-        self._cleaned = clean_sessions(raw, files).drop(*set(value_columns(raw)).difference(self.columns))
+        unused = set(value_columns(raw)).difference(self.columns)
+        self._tidied = without_payloads(tidy_sessions(screen_sessions(raw, files)).drop(*unused))
         self._stage = stage
 
     @lazy
     def sessions(self) -> DataFrame:
         """The cleaned sessions under the ``split`` of their files."""
-        return materialize(self._cleaned) if self._stage else self._cleaned
+        return self._judged.where("reason IS NULL").drop("reason")
+
+    def dropped(self) -> DataFrame:
+        return count_drops(self._judged)
 
     @lazy
     def initial_counts(self) -> DataFrame:
@@ -95,11 +100,11 @@ class SessionRecipe(Recipe):
 
     @lazy
     def encoder(self) -> SessionEncoder:
-        return SessionEncoder.fit(self.train, self.presence.kept)
+        return SessionEncoder.fit(self.train, self.presence.kept, self.presence.n_rows)
 
     @lazy
     def scaler(self) -> Scaler:
-        return Scaler.fit(self._train_part(self._encoded), self.encoder.feature_names)
+        return self.encoder.fit_scaler(self._train_part(self._encoded))
 
     def fit(self) -> SessionState:
         return SessionState(self.encoder, self.scaler)
@@ -119,10 +124,14 @@ class SessionRecipe(Recipe):
         )
         return initial.union(final)
 
+    @lazy
+    def _judged(self) -> DataFrame:
+        return stage(self._tidied, "sessions") if self._stage else self._tidied
+
     @lazy
     def _encoded(self) -> DataFrame:
         """The sessions with their texts as numbers, stored so that each vocabulary is joined only once."""
-        return materialize(self.encoder.with_measures(self.sessions))
+        return stage(self.encoder.with_measures(self.sessions), "encoded-sessions")
 
     def _encoded_and_resplit(self) -> DataFrame:
         return resplit_at(self._encoded, self.cut.boundary)

@@ -59,7 +59,7 @@ class SessionState:
         """Add the scaled ``features`` to cleaned sessions, encoding them first unless they have ``measures``."""
         if "measures" not in sessions.columns:
             sessions = self.encoder.with_measures(sessions)
-        return self.scaler.transform(sessions)
+        return self.encoder.with_features(sessions, self.scaler)
 
     def edge_inputs(self, sessions: DataFrame) -> DataFrame:
         """Add ``features`` and ``edge_attr``, which also holds the raw packet totals."""

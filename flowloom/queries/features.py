@@ -41,7 +41,7 @@ def one_hot_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both flag lists of each session as indicators over the values seen in train, which are saved."""
     sessions, encoder = _saved_encoder(spark, data_dir, ("src_flags", "dst_flags"))
     indicators = (encoder.one_hot(f"{end}_flags").alias(f"{end}_hot") for end in ("src", "dst"))
-    return sessions.select("row_id", "split", *indicators)
+    return encoder.encode(sessions).select("row_id", "split", *indicators)
 
 
 def encode_session_text(spark: SparkSession, data_dir: str) -> DataFrame:

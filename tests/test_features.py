@@ -108,12 +108,31 @@ def test_sessions_are_encoded_by_what_train_holds(sessions, either_plan):
         *("src_flags_", "src_flags_S", "src_flags_S,A", "dst_flags_A"),
         *("src_payload_length", "dst_payload_length"),
     ]
-    assert column_of(encoder.with_measures(sessions), "measures", by="row_id") == [
+    unscaled = [
         [10, 3, 1.5, 0, 1, 0, 1, 4, 3],
         [20, 2, 1.5, 0, 0, 1, 1, 3, 4],
         [30, 1, 1.5, 1, 0, 0, 1, 0, 3],
         [99, 0, 1.5, 0, 0, 0, 0, 8, 3],
     ]
+    dense = local_table(sessions.sparkSession, enumerate(unscaled), "row_id long, measures array<double>")
+    plain = Scaler.fit(dense.where("row_id < 3"), encoder.feature_names)
+    encoded = encoder.with_measures(sessions)
+    scaler = encoder.fit_scaler(encoded.where("split = 'train'"))
+    assert_same_table(scaler.table(sessions.sparkSession), plain.table(sessions.sparkSession))
+    assert_same_table(encoder.with_features(encoded, scaler).select("row_id", "features"), plain.transform(dense))
+
+
+def test_any_number_of_flag_categories_is_encoded(spark):
+    flags = ("format_string('%05d', id % 12000) AS src_flags", "'A' AS dst_flags")
+    train = spark.range(24_000).selectExpr("id", *flags, "0D AS duration_minutes")
+    encoder = SessionEncoder.fit(train, ["src_flags", "dst_flags"])
+    encoded = encoder.with_measures(train)
+    scaler = encoder.fit_scaler(encoded)
+    assert len(scaler.features) == 12_002 and scaler.features[7].mean == 1 / 12_000
+    one = encoder.with_features(encoded.where("id = 11999"), scaler)
+    indicators, features = one.select(encoder.one_hot("src_flags"), "features").first()
+    assert indicators == [0] * 11_999 + [1]
+    assert features == pytest.approx([0, *[-(11_999**-0.5)] * 11_999, 11_999**0.5, 0])
 
 
 def test_indicators_need_both_flag_columns_and_lengths_the_source_payload(sessions):
@@ -126,7 +145,7 @@ def test_indicators_need_both_flag_columns_and_lengths_the_source_payload(sessio
 def test_a_saved_session_state_gives_the_same_edges_with_raw_packet_totals(spark, sessions, tmp_path):
     encoder = fit_encoder(sessions)
     train = encoder.with_measures(sessions).where("split = 'train'")
-    state = SessionState(encoder, Scaler.fit(train, encoder.feature_names))
+    state = SessionState(encoder, encoder.fit_scaler(train))
     save_state(spark, state, str(tmp_path))
     edges = load_state(spark, str(tmp_path)).edge_inputs(sessions)
     assert_same_table(edges, state.edge_inputs(sessions))
