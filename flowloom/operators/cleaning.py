@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.addresses import clean_address
 from flowloom.functions.text import stripped
-from flowloom.functions.times import day_first_time, floor_time
+from flowloom.functions.times import day_first_time, floor_time, formatted_times
 from flowloom.names import MISSING_TEXT
 from flowloom.operators.columns import computed_once
 from flowloom.operators.joins import lookup
 from flowloom.operators.numbering import number_rows
 from flowloom.runtime.concurrency import lazy
-from flowloom.runtime.staging import materialize, size_of
+from flowloom.runtime.staging import materialize, size_of, stage
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,7 @@ class CleaningRules:
         untimed_rows_name_classes: Whether a label counts as a class when it occurs only on rows with
             no time at all. A label on a row whose time is merely unreadable always counts.
         require_addresses: Whether a missing address drops the row instead of becoming the host ``nan``.
+        time_formats: Spark datetime patterns that are tried, in order, on times in none of the usual forms.
     """
 
     window_seconds: int
@@ -37,6 +38,7 @@ class CleaningRules:
     junk_labels: Sequence[str] = ("nan", "none")
     untimed_rows_name_classes: bool = False
     require_addresses: bool = False
+    time_formats: Sequence[str] = ()
 
 
 EXPORT_RULES = CleaningRules(window_seconds=20, keep_unlabelled=True, junk_labels=())
@@ -49,7 +51,9 @@ def screen_flows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     label = stripped("label")
     if rules.keep_unlabelled:
         label = F.coalesce(label, F.lit(MISSING_TEXT))
-    parsed = computed_once(raw, clean_label=label, ts=day_first_time(F.col("time_text")))
+    text = F.col("time_text")
+    time = F.coalesce(day_first_time(text), *formatted_times(text, rules.time_formats))
+    parsed = computed_once(raw, clean_label=label, ts=time)
     return parsed.withColumn("reason", _drop_reason(rules))
 
 
@@ -77,12 +81,17 @@ def tidy_flows(screened: DataFrame, rules: CleaningRules) -> DataFrame:
     """Give screened rows their clean values and a ``window_start``, which is null for a dropped row."""
     window = F.when(F.isnull("reason"), floor_time(F.col("ts"), rules.window_seconds))
     placed = screened.withColumns({"label": F.col("clean_label"), "window_start": window})
-    return tidy_endpoints(placed).drop("clean_label", "reason", "time_text")
+    return tidy_endpoints(placed).drop("clean_label", "time_text")
 
 
 def usable_flows(screened: DataFrame, rules: CleaningRules) -> DataFrame:
     """The rows that passed `screen_flows`, tidied."""
-    return tidy_flows(screened.where("reason IS NULL"), rules)
+    return tidy_flows(screened.where("reason IS NULL"), rules).drop("reason")
+
+
+def count_drops(screened: DataFrame, weight: str | None = None) -> DataFrame:
+    """``n_rows`` for each ``reason`` to drop a row, from rows or from counts of them in the column ``weight``."""
+    return screened.where("reason IS NOT NULL").groupBy("reason").agg(F.sum(weight or F.lit(1)).alias("n_rows"))
 
 
 def clean_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -100,7 +109,7 @@ class CleanFlows:
 
     All summaries derive from one pass that counts rows by window and label. Their size follows the
     length of the capture, not the number of flows. Each is computed when first used. With ``stage`` the
-    cleaned rows are stored, so that a job with several passes parses its input only once.
+    cleaned rows are stored as Parquet, so that a job parses its input once and each pass reads only its columns.
     """
 
     def __init__(self, raw: DataFrame, rules: CleaningRules, *, stage: bool = False):
@@ -112,7 +121,7 @@ class CleanFlows:
     def rows(self) -> DataFrame:
         """The usable flows."""
         if self._stage:
-            return self._class_members.where("window_start IS NOT NULL")
+            return self._judged.where("window_start IS NOT NULL").drop("reason", "names_class")
         return usable_flows(self._screened, self.rules)
 
     @lazy
@@ -126,7 +135,7 @@ class CleanFlows:
 
         Classes are numbered before rows with bad times are dropped, so one may have no flows.
         """
-        sizes = self._tally.groupBy("label").agg(
+        sizes = self._tally.where("names_class").groupBy("label").agg(
             F.sum(F.when(F.isnotnull("window_start"), F.col("n_flows")).otherwise(0)).alias("n_flows"),
             F.count("window_start").alias("n_windows"),
         )
@@ -141,7 +150,7 @@ class CleanFlows:
     @lazy
     def label_counts(self) -> DataFrame:
         """``n_flows`` per ``window_start`` and ``label``, without the pairs that have none."""
-        return self._tally.where("window_start IS NOT NULL")
+        return self._tally.where("window_start IS NOT NULL").drop("reason", "names_class")
 
     @lazy
     def class_counts(self) -> DataFrame:
@@ -149,17 +158,22 @@ class CleanFlows:
         return attach_label_ids(self.label_counts, self.classes)
 
     @lazy
-    def _class_members(self) -> DataFrame:
-        """The usable flows and, without a window, the dropped rows whose label still counts as a class."""
-        members = self._screened.where("reason IS DISTINCT FROM 'label'")
-        if not self.rules.untimed_rows_name_classes:
-            members = members.where("time_text IS NOT NULL")
-        tidied = tidy_flows(members, self.rules)
-        return materialize(tidied) if self._stage else tidied
+    def dropped(self) -> DataFrame:
+        """See `count_drops`."""
+        return count_drops(self._tally, "n_flows")
+
+    @lazy
+    def _judged(self) -> DataFrame:
+        """All rows, tidied. A dropped one has a ``reason`` and no window, and may still name a class."""
+        timed = F.lit(self.rules.untimed_rows_name_classes) | F.isnotnull("time_text")
+        names_class = F.expr("reason IS DISTINCT FROM 'label'") & timed
+        tidied = tidy_flows(self._screened.withColumn("names_class", names_class), self.rules)
+        return stage(tidied, "flows") if self._stage else tidied
 
     @lazy
     def _tally(self) -> DataFrame:
-        return materialize(self._class_members.groupBy("window_start", "label").agg(F.count("*").alias("n_flows")))
+        kinds = self._judged.groupBy("window_start", "label", "reason", "names_class")
+        return materialize(kinds.agg(F.count("*").alias("n_flows")))
 
     def _numbered(self, summary: DataFrame, name: str, order: str) -> DataFrame:
         return materialize(number_rows(summary, name, [order], largest_group=size_of(self._tally).rows))

@@ -1,22 +1,24 @@
 """Building one directed multigraph per snapshot, as a table of nodes and a table of edges.
 
 A node is an address, and every flow is a labelled edge; parallel edges and self-loops stay. All
-snapshots are built at once, and none has to fit into one task.
+snapshots are built at once. The rows of an ordinary snapshot are shuffled once, to one task, which links and
+numbers them. Only crowded snapshots take further steps, so that none of them has to fit into a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowloom.functions.addresses import node_id
+from flowloom.functions.times import epoch_seconds
 from flowloom.names import SNAPSHOT, TIME_ORDER
 from flowloom.operators.endpoints import host_activity, is_hub
-from flowloom.operators.joins import lookup
-from flowloom.operators.numbering import number_rows
+from flowloom.operators.joins import can_broadcast, lookup
+from flowloom.operators.numbering import number_large_groups
 from flowloom.operators.subnets import attach_subnets
 from flowloom.runtime.limits import max_group_rows
 from flowloom.runtime.staging import materialize, size_of
@@ -53,12 +55,17 @@ def node_features(hub_feature: bool = False) -> dict[str, Column]:
     return {**features, "is_hub": is_hub().cast("double")} if hub_feature else features
 
 
-def busiest_snapshot(flows: DataFrame, layout: GraphLayout) -> int:
-    """An upper bound on the flows of one snapshot. They are counted only if the whole table is large."""
-    total = size_of(flows).rows
-    if 2 * total <= max_group_rows(flows.sparkSession):
-        return total
-    return flows.groupBy(*layout.snapshot).count().agg(F.max("count")).first()[0]
+def crowded_windows(sizes: DataFrame) -> list[int]:
+    """The starts, in epoch seconds, of the windows whose ``n_flows`` are too many for one task."""
+    crowded = sizes.where(F.col("n_flows") > max_group_rows(sizes.sparkSession))
+    return [start for (start,) in crowded.select(epoch_seconds(F.col("window_start"))).collect()]
+
+
+def find_crowded(flows: DataFrame, layout: GraphLayout) -> list[int]:
+    """The `crowded_windows` of ``flows``. They are counted only if the whole table is large."""
+    if size_of(flows).rows <= max_group_rows(flows.sparkSession):
+        return []
+    return crowded_windows(flows.groupBy(*layout.snapshot).agg(F.count("*").alias("n_flows")))
 
 
 def build_nodes(
@@ -66,24 +73,25 @@ def build_nodes(
     layout: GraphLayout,
     subnets: DataFrame | None = None,
     *,
-    busiest: int | None = None,
+    crowded: Sequence[int] | None = None,
     keep_sorted: bool = False,
 ) -> DataFrame:
     """One row per snapshot and ``ip``, with its `host_activity`, ``node_id``, ``node_idx`` and features ``x``.
 
-    With a subnet vocabulary there is a ``subnet_id`` too. ``busiest`` is the most flows in one
-    snapshot, if known; for it and ``keep_sorted`` see `number_rows`.
+    With a subnet vocabulary there is a ``subnet_id`` too. ``crowded`` gives the `crowded_windows`, if they are
+    known. With ``keep_sorted`` the partitions follow one another in the order of snapshots and numbers.
     """
+    crowded = find_crowded(flows, layout) if crowded is None else crowded
     carried = [name for name in ("snapshot_idx",) if name in flows.columns]
-    x = F.array(*node_features(layout.hub_feature).values()).cast("array<float>")
     nodes = host_activity(flows, [*layout.snapshot, *carried]).withColumn("node_id", node_id("ip"))
     if subnets is not None:
         nodes = attach_subnets(nodes, subnets)
-    most_nodes = None if busiest is None else 2 * busiest
-    numbered = number_rows(
-        nodes, "node_idx", layout.node_order, layout.snapshot, largest_group=most_nodes, keep_sorted=keep_sorted
-    )
-    return numbered.withColumn("x", x)
+    if crowded:
+        ordinary, heavy = _set_apart(materialize(nodes), crowded)
+        heavy = number_large_groups(heavy, "node_idx", layout.node_order, layout.snapshot)
+        nodes = ordinary.unionByName(heavy, allowMissingColumns=True)
+    numbered = _number(_gather(nodes, "node_idx", layout, keep_sorted), "node_idx", layout.node_order, layout)
+    return numbered.withColumn("x", F.array(*node_features(layout.hub_feature).values()).cast("array<float>"))
 
 
 def build_edges(
@@ -92,28 +100,43 @@ def build_edges(
     layout: GraphLayout,
     take: Mapping[str, str] = NODE_IDENTITY,
     *,
-    busiest: int | None = None,
+    crowded: Sequence[int] | None = None,
     keep_sorted: bool = False,
 ) -> DataFrame:
-    """Add ``edge_idx`` to each flow, and the node columns ``take`` of its source and its destination."""
-    linked = attach_ends(flows, nodes, layout, {"ip": "ip"}, take).drop("src_ip", "dst_ip")
-    return number_rows(
-        linked, "edge_idx", layout.edge_order, layout.snapshot, largest_group=busiest, keep_sorted=keep_sorted
-    )
+    """Add the node columns ``take`` of each flow's source and destination, and its ``edge_idx``.
+
+    For ``crowded`` and ``keep_sorted`` see `build_nodes`.
+    """
+    crowded = find_crowded(flows, layout) if crowded is None else crowded
+    nodes = materialize(nodes)
+    ends = [f"{end}_{suffix}" for end in ("src", "dst") for suffix in take]
+    columns = [*flows.drop("src_ip", "dst_ip").columns, *ends, "edge_idx"]
+    broadcast = can_broadcast(nodes, [*layout.snapshot, "ip", *take.values()])
+    if broadcast:
+        flows = attach_ends(flows, nodes, layout, {"ip": "ip"}, take)
+    if crowded:
+        (flows, heavy), (nodes, heavy_nodes) = _set_apart(flows, crowded), _set_apart(nodes, crowded)
+        heavy = heavy if broadcast else attach_ends(heavy, heavy_nodes, layout, {"ip": "ip"}, take)
+        heavy = number_large_groups(heavy, "edge_idx", layout.edge_order, layout.snapshot)
+        flows = flows.unionByName(heavy, allowMissingColumns=True)
+    if broadcast:
+        linked = _gather(flows, "edge_idx", layout, keep_sorted)
+    else:
+        linked = _gather_with_nodes(flows, nodes, layout, take, keep_sorted)
+    return _number(linked, "edge_idx", layout.edge_order, layout).select(*columns)
 
 
 def build_graph(flows: DataFrame, layout: GraphLayout, subnets: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The nodes and the edges of ``flows``; each edge carries the `node_details` of both its ends."""
     flows = materialize(flows)
-    busiest = busiest_snapshot(flows, layout)
-    nodes = materialize(build_nodes(flows, layout, subnets, busiest=busiest))
-    take = NODE_IDENTITY | node_details(nodes)
-    return nodes, build_edges(flows.drop("src_port", "packets"), nodes, layout, take, busiest=busiest)
+    crowded = find_crowded(flows, layout)
+    nodes = materialize(build_nodes(flows, layout, subnets, crowded=crowded))
+    return nodes, build_edges(flows.drop("src_port", "packets"), nodes, layout, node_details(nodes), crowded=crowded)
 
 
 def node_details(nodes: DataFrame) -> dict[str, str]:
-    """The node columns that a model needs beside an edge: the features and, if there is one, the subnet."""
-    return {name: name for name in ("subnet_id", "x") if name in nodes.columns}
+    """The node columns that a model needs beside an edge: identity, features and, if there is one, the subnet."""
+    return NODE_IDENTITY | {name: name for name in ("subnet_id", "x") if name in nodes.columns}
 
 
 def attach_ends(
@@ -130,3 +153,39 @@ def attach_ends(
         values = {f"{end}_{suffix}": name for suffix, name in take.items()}
         edges = lookup(edges, nodes, keys, values, usage=degree)
     return edges
+
+
+def _set_apart(rows: DataFrame, crowded: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the ordinary windows, and those of the ``crowded`` ones."""
+    is_crowded = epoch_seconds(F.col("window_start")).isin(list(crowded))
+    return rows.where(~is_crowded), rows.where(is_crowded)
+
+
+def _gather(rows: DataFrame, index: str, layout: GraphLayout, keep_sorted: bool) -> DataFrame:
+    """Bring each ordinary snapshot into one partition. Rows that have their ``index`` already go in slices."""
+    number = F.col(index) if index in rows.columns else F.lit(None).cast("long")
+    piece = F.coalesce(F.floor(number / max_group_rows(rows.sparkSession)), F.lit(0))
+    sliced = rows.withColumns({index: number, "_slice": piece})
+    keys = [*layout.snapshot, "_slice"] if index in rows.columns else layout.snapshot
+    return sliced.repartitionByRange(*keys) if keep_sorted else sliced.repartition(*keys)
+
+
+def _gather_with_nodes(
+    flows: DataFrame, nodes: DataFrame, layout: GraphLayout, take: Mapping[str, str], keep_sorted: bool
+) -> DataFrame:
+    """`_gather` flows together with their nodes, which then meet both ends by sorting within the partition."""
+    node = F.struct(*(F.col(name).alias(suffix) for suffix, name in take.items()))
+    hosts = nodes.select(*layout.snapshot, F.expr("ip AS src_ip"), F.expr("ip AS dst_ip"), node.alias("_node"))
+    rows = _gather(flows.unionByName(hosts, allowMissingColumns=True), "edge_idx", layout, keep_sorted)
+    for end in ("src", "dst"):
+        node_first = Window.partitionBy(*layout.snapshot, "_slice", f"{end}_ip").orderBy(F.isnull("_node"))
+        rows = rows.withColumn("_end", F.first("_node").over(node_first.rowsBetween(Window.unboundedPreceding, 0)))
+        found = {f"{end}_{suffix}": F.col("_end")[suffix] for suffix in take}
+        linked_before = {name: F.coalesce(name, value) for name, value in found.items() if name in flows.columns}
+        rows = rows.withColumns(found | linked_before)
+    return rows.where("_node IS NULL")
+
+
+def _number(gathered: DataFrame, index: str, order: Sequence[str], layout: GraphLayout) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*layout.snapshot, "_slice").orderBy(*order))
+    return gathered.withColumn(index, F.coalesce(index, place.cast("long") - 1)).drop("_slice")

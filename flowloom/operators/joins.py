@@ -19,26 +19,31 @@ SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Names, take: Names, *, how: str = "left", usage: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Names,
+    take: Names,
+    *,
+    how: str = "left",
+    usage: str | None = None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Add columns of ``table``, which has one row per key, to ``rows``.
 
     ``on`` and ``take`` list names, or map a name on the side of ``rows`` to one in ``table``. The table
-    is broadcast if its measured size allows. Otherwise it is joined by shuffle, and the rows of hot
-    keys are salted over all partitions. ``usage`` may name a column of ``table`` that counts the rows
-    of each key; without one, hot keys are found in a sample of ``rows``.
+    is broadcast if ``broadcast`` and its measured size allow. Otherwise it is joined by shuffle, and the
+    rows of hot keys are salted over all partitions. ``usage`` may name a column of ``table`` that counts
+    the rows of each key; without one, hot keys are found in a sample of ``rows``.
     """
     keys = _as_mapping(on)
     columns = {**keys, **_as_mapping(take)}
     table = materialize(table)
     side = table.selectExpr(*(f"{quoted(theirs)} AS {quoted(ours)}" for ours, theirs in columns.items()))
-    if can_broadcast(table, columns.values()):
+    if broadcast and can_broadcast(table, columns.values()):
         return rows.join(F.broadcast(side), list(keys), how)
     side = for_shuffle_join(side, size_of(table).bytes_of(columns.values()))
     if usage:
         hot = _hot_keys(table.select(_key_hash(keys.values()).alias("key"), F.col(usage).alias("n")))
-    elif rows.isStreaming:
-        hot = []  # A stream cannot be sampled ahead; its batch size bounds every key instead.
     else:
         hot = _hot_keys(_estimated_usage(rows, list(keys)))
     return _salted_join(rows, side, list(keys), hot, how) if hot else rows.join(side, list(keys), how)

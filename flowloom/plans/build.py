@@ -29,11 +29,12 @@ from flowloom.sinks.dataset import Dataset
 from flowloom.sinks.state import save_state
 from flowloom.sinks.versions import Version, Versions
 from flowloom.sources.captures import Captures
-from flowloom.sources.exports import SESSION_CSV, CsvFormat, read_flow_export, read_session_folder
+from flowloom.sources.exports import CsvFormat, read_flow_export, read_session_folder
+from flowloom.sources.lines import parts_of
 
 log = logging.getLogger(__name__)
 
-OUTPUTS = ("state", "snapshots", "report", "flat", "nodes", "edges")
+OUTPUTS = ("state", "snapshots", "report", "dropped", "flat", "nodes", "edges")
 
 
 def build_chronological_dataset(
@@ -98,7 +99,7 @@ def build_file_split_dataset(
     source: str,
     output: str,
     *,
-    csv: CsvFormat = SESSION_CSV,
+    csv: CsvFormat = CsvFormat(),
     file_rules: FileRules = FileRules(),
     resume: bool = False,
     only: Collection[str] = OUTPUTS,
@@ -141,6 +142,7 @@ def build_dataset(
     if missing <= wanted:
         dataset.verify()
         builds.finish(build)
+        dataset.log_drops()
         dataset.log_report()
     return dataset
 
@@ -153,36 +155,42 @@ def _write_outputs(recipe: Recipe, dataset: Dataset, names: Collection[str]) ->
             dataset.write("snapshots", recipe.snapshots)
         if "report" in names:
             dataset.write("report", recipe.report())
+        if "dropped" in names:
+            dataset.write("dropped", recipe.dropped())
 
     def state() -> None:
         if "state" in names:
             save_state(dataset.spark, recipe.state, dataset.state_root)
 
-    def flat() -> None:
-        if "flat" in names:
-            dataset.write_flat(recipe.flat(), recipe.state.scaler.names)
-
-    def graphs() -> None:
-        if "nodes" in names:
-            dataset.write("nodes", recipe.nodes(keep_sorted=True), ["window_start", "node_idx"])
-        if "edges" in names:
-            nodes = measured(dataset.table("nodes"))
-            dataset.write("edges", recipe.edges(nodes, keep_sorted=True), ["window_start", "edge_idx"])
-
     if "snapshots" not in names:
         recipe.reuse_snapshots(dataset.table("snapshots"))
     if "state" not in names:
         recipe.reuse_state(dataset.state())
     run_together(dataset.spark, decisions, state)
-    run_together(dataset.spark, graphs, flat)
+    _write_tables(recipe, dataset, names)
+
+
+def _write_tables(recipe: Recipe, dataset: Dataset, names: Collection[str]) -> None:
+    if "nodes" in names:
+        dataset.write("nodes", recipe.nodes(keep_sorted=True), ["window_start", "node_idx"])
+    writes = []
+    if "edges" in names:
+        flat, edges = recipe.flat_and_edges(measured(dataset.table("nodes")))
+        writes.append(lambda: dataset.write("edges", edges, ["window_start", "edge_idx"]))
+    if "flat" in names:
+        rows = flat if "edges" in names else recipe.flat()
+        writes.append(lambda: dataset.write_flat(rows, recipe.state.scaler.names))
+    run_together(dataset.spark, *writes)
 
 
 def _build_tag(spark: SparkSession, recipe: str, source: str, settings: Mapping[str, Any]) -> str:
-    """Name a build after its recipe and a digest of its input's place, size and settings."""
+    """Name a build after its recipe and a digest of its settings and of each input file's name, size and time."""
     storage = FileSystem(spark, source)
     if not storage.exists(source):
         raise InputError(f"{source} does not exist")
-    described = repr((source, storage.usage(source), sorted(settings.items())))
+    exports = storage.children(source) if storage.is_folder(source) else [source]
+    files = [(part, *storage.stamp(part)) for export in exports for part in parts_of(storage, export)]
+    described = repr((files, sorted(settings.items())))
     return f"{recipe}-{hashlib.sha256(described.encode()).hexdigest()[:10]}"
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowloom.names import TRAIN
+from flowloom.names import COLLECTION, SNAPSHOT, TRAIN
 from flowloom.operators.cleaning import (
     CAPTURE_RULES,
     EXPORT_RULES,
@@ -15,7 +15,7 @@ from flowloom.operators.cleaning import (
     attach_label_ids,
 )
 from flowloom.operators.columns import FlowTable
-from flowloom.operators.graph import GraphLayout
+from flowloom.operators.graph import GraphLayout, build_edges, node_details
 from flowloom.operators.joins import lookup
 from flowloom.operators.reports import label_report
 from flowloom.operators.scaling import Scaler
@@ -25,7 +25,7 @@ from flowloom.operators.subnets import subnet_vocabulary
 from flowloom.plans.recipe import Recipe, number_snapshots
 from flowloom.plans.state import FlowState
 from flowloom.runtime.concurrency import lazy, run_together
-from flowloom.runtime.staging import materialize, size_of
+from flowloom.runtime.staging import materialize, size_of, stage
 
 
 class FlowRecipe(Recipe):
@@ -76,6 +76,25 @@ class FlowRecipe(Recipe):
         counts = self.in_snapshots(self.clean.class_counts)
         return label_report(counts, self.classes).withColumn("stage", F.lit("final"))
 
+    def dropped(self) -> DataFrame:
+        return self.clean.dropped
+
+    def flat_and_edges(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Both tables are in time order, so they come from one shuffle of the features.
+
+        A flow's position is its edge's number after the flows of the split's earlier snapshots.
+        """
+        earlier = F.sum("n_flows").over(Window.partitionBy("split").orderBy("window_start")) - F.col("n_flows")
+        starts = self.snapshots.withColumn("position", earlier)
+        keys = list(dict.fromkeys((*self.identity, *SNAPSHOT, *self.layout.edge_order)))
+        flows = lookup(self.featured_flows(), starts, ["window_start"], ["position"], usage="n_flows")
+        flows = flows.select(*keys, "snapshot_idx", "src_ip", "dst_ip", "label_id", "features", "position")
+        edges = build_edges(flows, nodes, self.layout, node_details(nodes), crowded=self.crowded, keep_sorted=True)
+        rows = materialize(edges)
+        flat = rows.select(*keys, "label_id", "features", F.expr("position + edge_idx AS position"))
+        single = rows.drop("position").withColumn("features", F.col("features").cast("array<float>"))
+        return flat, single.withColumnRenamed("features", "edge_attr")
+
     def in_snapshots(self, frame: DataFrame) -> DataFrame:
         """The rows whose window belongs to a split, with its ``split`` and ``snapshot_idx``."""
         return lookup(frame, self.snapshots, ["window_start"], ["split", "snapshot_idx"], how="inner", usage="n_flows")
@@ -94,6 +113,15 @@ class ChronologicalRecipe(FlowRecipe):
     ):
         super().__init__(table, cleaning, stage=stage)
         self.cuts = cuts
+        if COLLECTION in table.rows.columns:
+            self.identity = (COLLECTION, "row_id")
+            self.layout = GraphLayout(edge_order=("ts", *self.identity))
+
+    def with_cuts(self, cuts: tuple[float, float]) -> ChronologicalRecipe:
+        """The same cleaned flows, split elsewhere and with nothing learned yet."""
+        other = ChronologicalRecipe(self.table, self.clean.rules, cuts)
+        other.clean = self.clean
+        return other
 
     def split_windows(self) -> DataFrame:
         return split_chronological(self.clean.windows, self.cuts)
@@ -163,4 +191,4 @@ class CoverageRecipe(FlowRecipe):
     @lazy
     def flows(self) -> DataFrame:
         """The flows of the selected block, stored so that later passes do not read the other blocks."""
-        return materialize(self.in_snapshots(self.clean.rows))
+        return stage(self.in_snapshots(self.clean.rows), "block")

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.names import SNAPSHOT
-from flowloom.operators.graph import NODE_IDENTITY, GraphLayout, build_edges, build_nodes
+from flowloom.operators.graph import NODE_IDENTITY, GraphLayout, build_edges, build_nodes, crowded_windows, node_details
 from flowloom.operators.numbering import number_rows
 from flowloom.plans.state import FlowState, SessionState
 from flowloom.runtime.concurrency import lazy
+from flowloom.runtime.limits import max_group_rows
 from flowloom.runtime.staging import materialize_with
 
 
@@ -24,13 +25,14 @@ def number_snapshots(windows: DataFrame, most_windows: int | None = None) -> Dat
 
 class _Splits(NamedTuple):
     snapshots: DataFrame
-    busiest: int
+    crowded: list[int]
     n_flows: int
 
     @classmethod
     def store(cls, snapshots: DataFrame) -> _Splits:
         stored, totals = materialize_with(snapshots, busiest=F.max("n_flows"), n_flows=F.sum("n_flows"))
-        return cls(stored, totals["busiest"] or 0, totals["n_flows"] or 0)
+        any_crowded = (totals["busiest"] or 0) > max_group_rows(stored.sparkSession)
+        return cls(stored, crowded_windows(stored) if any_crowded else [], totals["n_flows"] or 0)
 
 
 class Recipe(ABC):
@@ -65,6 +67,10 @@ class Recipe(ABC):
     def report(self) -> DataFrame:
         """The `label_report` of each ``stage`` of splitting; the last is ``final``."""
 
+    @abstractmethod
+    def dropped(self) -> DataFrame:
+        """The ``n_rows`` that cleaning drops for each ``reason``."""
+
     @property
     def snapshots(self) -> DataFrame:
         """The stored result of `split_windows`."""
@@ -83,9 +89,9 @@ class Recipe(ABC):
         self.state = state
 
     @property
-    def busiest(self) -> int:
-        """The most flows in one snapshot."""
-        return self._splits.busiest
+    def crowded(self) -> list[int]:
+        """See `crowded_windows`."""
+        return self._splits.crowded
 
     def flat(self) -> DataFrame:
         """Features and label of each flow, sorted, with its ``position`` from 0 in its split."""
@@ -97,15 +103,19 @@ class Recipe(ABC):
     def nodes(self, *, keep_sorted: bool = False) -> DataFrame:
         """See `build_nodes`."""
         inputs = self.state.node_inputs(self.flows)
-        return build_nodes(inputs, self.layout, self.state.subnets, busiest=self.busiest, keep_sorted=keep_sorted)
+        return build_nodes(inputs, self.layout, self.state.subnets, crowded=self.crowded, keep_sorted=keep_sorted)
 
     def edges(
         self, nodes: DataFrame, take: Mapping[str, str] = NODE_IDENTITY, *, keep_sorted: bool = False
     ) -> DataFrame:
         """See `build_edges`."""
-        keys = _distinct(*self.identity, *SNAPSHOT, "snapshot_idx", *self.layout.edge_order)
+        keys = _distinct(*self.identity, *SNAPSHOT, *self.layout.edge_order, "snapshot_idx")
         inputs = self.state.edge_inputs(self.flows).select(*keys, "src_ip", "dst_ip", "label_id", "edge_attr")
-        return build_edges(inputs, nodes, self.layout, take, busiest=self.busiest, keep_sorted=keep_sorted)
+        return build_edges(inputs, nodes, self.layout, take, crowded=self.crowded, keep_sorted=keep_sorted)
+
+    def flat_and_edges(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """`flat`, and the sorted `edges` with the `node_details` of both their ends."""
+        return self.flat(), self.edges(nodes, node_details(nodes), keep_sorted=True)
 
     @lazy
     def _splits(self) -> _Splits:

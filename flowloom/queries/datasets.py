@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowloom.analytics.builds import compare_builds
+from flowloom.operators.columns import FlowTable
+from flowloom.operators.graph import node_details
 from flowloom.operators.joins import lookup
 from flowloom.operators.reports import stack
 from flowloom.operators.splits.by_file import UNUSED
 from flowloom.plans import build
 from flowloom.plans.apply import FEED_ORDER, apply_session_state, apply_state, clean_feed
-from flowloom.plans.flow_recipes import FlowRecipe
+from flowloom.plans.flow_recipes import ChronologicalRecipe, FlowRecipe
 from flowloom.plans.session_recipe import SessionRecipe
 from flowloom.plans.state import SessionState
 from flowloom.queries import inputs
 from flowloom.runtime.concurrency import run_together
 from flowloom.runtime.staging import materialize, scratch_folder
 from flowloom.sinks.dataset import Dataset
-from flowloom.sinks.packed import whole_snapshots
 from flowloom.sinks.state import load_state, save_state
 from flowloom.sinks.subnets import SubnetStore
 from flowloom.sources.layout import lay_out_captures, lay_out_export, lay_out_sessions
@@ -33,28 +35,28 @@ def chronological_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the time-ordered dataset of ``net_flows`` from a CSV export of it; return the written edges."""
     export, csv = lay_out_export(load_table(spark, data_dir, "net_flows"))
     dataset = build.build_chronological_dataset(spark, export, scratch_folder(spark, "dataset"), csv=csv)
-    return _edge_rows(dataset.edges_with_nodes(), "row_id")
+    return _edge_rows(dataset.table("edges"), "row_id")
 
 
 def stratified_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the class-stratified dataset of the capture folder; return the written edges."""
     folder = lay_out_captures(*inputs.capture_tables(spark, data_dir))
     dataset = build.build_stratified_dataset(spark, folder, scratch_folder(spark, "dataset"))
-    return _edge_rows(dataset.edges_with_nodes(), "file_name", "record_no")
+    return _edge_rows(dataset.table("edges"), "file_name", "record_no")
 
 
 def coverage_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the rare-class dataset of ``tunnel_flows`` from a CSV export of it; return the written edges."""
     export, csv = lay_out_export(load_table(spark, data_dir, "tunnel_flows"))
     dataset = build.build_coverage_dataset(spark, export, scratch_folder(spark, "dataset"), csv=csv)
-    return _edge_rows(dataset.edges_with_nodes(), "row_id")
+    return _edge_rows(dataset.table("edges"), "row_id")
 
 
 def file_split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the two-class dataset of the daily session files; return the written edges."""
     folder, csv = lay_out_sessions(*(load_table(spark, data_dir, name) for name in ("session_files", "net_sessions")))
     dataset = build.build_file_split_dataset(spark, folder, scratch_folder(spark, "dataset"), csv=csv)
-    return _edge_rows(dataset.edges_with_nodes(), "row_id")
+    return _edge_rows(dataset.table("edges"), "row_id")
 
 
 def resume_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +84,31 @@ def export_packed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     recipe = inputs.flow_recipe(spark, data_dir)
     nodes = materialize(recipe.nodes())
     export = Dataset(spark, scratch_folder(spark, "packed"))
-    export.write_packed(nodes, materialize(recipe.edges(nodes)), recipe.snapshots)
-    return whole_snapshots(export.table("packed"))
+    export.write_packed(nodes, materialize(recipe.edges(nodes)))
+    packed = export.table("packed")
+    return packed.select("split", *packed.drop("split").columns)
+
+
+def export_snapshot_parts(spark: SparkSession, data_dir: str, edges_per_part: int = 64) -> DataFrame:
+    """Write each split's graphs of ``net_flows`` as self-contained parts of bounded size, and read them back."""
+    recipe = inputs.flow_recipe(spark, data_dir)
+    nodes = materialize(recipe.nodes())
+    export = Dataset(spark, scratch_folder(spark, "parts"))
+    export.write_parts(recipe.edges(nodes, node_details(nodes)), recipe.snapshots, edges_per_part)
+    parts = export.table("parts")
+    return parts.select("split", *parts.drop("split").columns)
+
+
+def compare_dataset_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build ``net_flows`` without and with ``flow_feed``, and show for each window what the new flows changed."""
+    flows = inputs.flow_table(spark, data_dir)
+    feed = FlowTable.from_columns(inputs.feed(spark, data_dir).distinct().withColumnRenamed("record_id", "row_id"))
+
+    def built(table: FlowTable) -> Dataset:
+        return build.build_dataset(spark, lambda: ChronologicalRecipe(table), scratch_folder(spark, "dataset"))
+
+    old, new = run_together(spark, lambda: built(flows), lambda: built(flows.followed_by(feed)))
+    return compare_builds(old, new, scratch_folder(spark, "comparison"))
 
 
 def dataset_label_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def snapshot_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_snapshot_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hosts of every minute and final split of the sessions, numbered by address, with raw packet sums."""
     recipe = inputs.session_recipe(spark, data_dir, columns=("src_ip", "dst_ip", "src_port", "src_packets"))
-    nodes = build_nodes(session_endpoints(recipe.resplit, recipe.presence.kept), recipe.layout, busiest=recipe.busiest)
+    nodes = build_nodes(session_endpoints(recipe.resplit, recipe.presence.kept), recipe.layout, crowded=recipe.crowded)
     return nodes.select("split", "window_start", "ip", "node_idx", "node_id", *_ACTIVITY)
 
 
@@ -54,7 +54,7 @@ def snapshot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every appearance of a host in ``net_flows``, linked to its previous one in the same split."""
     recipe = inputs.flow_recipe(spark, data_dir, measures=())
-    return shapes.host_timeline(build_nodes(recipe.flows, recipe.layout, busiest=recipe.busiest))
+    return shapes.host_timeline(build_nodes(recipe.flows, recipe.layout, crowded=recipe.crowded))
 
 
 def subnet_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@
         state/v000001/                classes, scaler and vocabularies
         snapshots/v000001/            the windows of each split
         report/v000001/               edges per split and class
+        dropped/v000001/              the input rows that cleaning dropped, counted by reason
         flat/v000001/names/           the feature names with their positions
         flat/v000001/rows/split=*/    features and labels
         nodes/v000001/rows/split=*/
-        edges/v000001/rows/split=*/
+        edges/v000001/rows/split=*/   with the features of both their hosts
 
 An output gets a second version only when an attempt to write it broke off.
 """
@@ -23,13 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.errors import StorageError
-from flowloom.names import SNAPSHOT
-from flowloom.operators.graph import GraphLayout, attach_ends, node_details
+from flowloom.names import IDENTITY, SNAPSHOT
 from flowloom.plans.state import FlowState, SessionState
 from flowloom.runtime.concurrency import run_together
 from flowloom.runtime.files import read_parquet
-from flowloom.runtime.staging import local_table, measured
-from flowloom.sinks.packed import pack_snapshots
+from flowloom.runtime.staging import local_table
+from flowloom.sinks.packed import pack_parts, pack_snapshots
 from flowloom.sinks.state import load_state
 from flowloom.sinks.versions import Versions
 
@@ -65,17 +65,12 @@ class Dataset:
         return load_state(self.spark, self.state_root)
 
     def table(self, name: str, part: str = "rows") -> DataFrame:
-        """Read ``flat``, ``nodes``, ``edges``, ``snapshots`` or ``report``. Filters on ``split`` skip folders."""
+        """Read an output, such as ``flat``, ``nodes`` or ``edges``. Filters on ``split`` skip folders."""
         return read_parquet(self.spark, f"{self._versions(name).current().path}/{part}")
 
     def feature_names(self) -> list[str]:
         return [row.name for row in sorted(self.table("flat", "names").collect())]
 
-    def edges_with_nodes(self) -> DataFrame:
-        """The edges with the features, and any subnet ids, of both their nodes."""
-        nodes = measured(self.table("nodes"))
-        return attach_ends(self.table("edges"), nodes, GraphLayout(), {"idx": "node_idx"}, node_details(nodes))
-
     def write(self, name: str, frame: DataFrame, order: Sequence[str] | None = None) -> None:
         """Write an output; given an ``order`` within a split, write it by split."""
         with self._versions(name).writing() as folder:
@@ -93,9 +88,18 @@ class Dataset:
                 lambda: write_by_split(flat, f"{folder}/rows", ["position"]),
             )
 
-    def write_packed(self, nodes: DataFrame, edges: DataFrame, snapshots: DataFrame) -> None:
+    def write_packed(self, nodes: DataFrame, edges: DataFrame) -> None:
         """Write the optional output ``packed``; see `pack_snapshots`."""
-        self.write("packed", pack_snapshots(nodes, edges, snapshots), ["window_start", "part"])
+        self.write("packed", pack_snapshots(nodes, edges), ["window_start"])
+
+    def write_parts(self, edges: DataFrame, snapshots: DataFrame, edges_per_part: int) -> None:
+        """Write the optional output ``parts``; see `pack_parts`."""
+        self.write("parts", pack_parts(edges, snapshots, edges_per_part), ["window_start", "part"])
+
+    def log_drops(self) -> None:
+        if log.isEnabledFor(logging.INFO):
+            for reason, n_rows in sorted(self.table("dropped").collect()):
+                log.info("%d rows were dropped for their %s", n_rows, reason)
 
     def log_report(self) -> None:
         if not log.isEnabledFor(logging.INFO):
@@ -108,7 +112,7 @@ class Dataset:
         """Raise unless the written flat rows match the edges and every end of an edge is a node."""
         flat, nodes, edges = (self.table(name) for name in ("flat", "nodes", "edges"))
         checks = {
-            "flat rows do not match edges": _unmatched_rows(flat, edges),
+            "flat rows do not match edges": _unmatched_rows(flat, edges, self._edge_only_positions(edges)),
             "edges do not match nodes": _unmatched_ends(nodes, edges),
         }
         examples = run_together(self.spark, *(faults.first for faults in checks.values()))
@@ -127,14 +131,23 @@ class Dataset:
         sizes = edges.join(nodes, keys, "full").join(flat, list(SNAPSHOT), "full")
         return sizes.select("window_start", "split", "snapshot_idx", "n_flat_rows", "n_edges", "n_nodes", "n_classes")
 
+    def _edge_only_positions(self, edges: DataFrame) -> list[int]:
+        """The places in ``edge_attr`` of values that flat rows lack. Only session graphs have any, and no subnets."""
+        return [] if "src_subnet_id" in edges.columns else list(self.state().encoder.packet_positions.values())
+
     def _versions(self, name: str) -> Versions:
         return Versions(self.spark, f"{self.folder}/{name}")
 
 
-def _unmatched_rows(flat: DataFrame, edges: DataFrame) -> DataFrame:
-    keys = [*SNAPSHOT, "label_id"]
-    signed = flat.select(*keys, F.lit(1).alias("sign")).union(edges.select(*keys, F.lit(-1)))
-    return signed.groupBy(*keys).agg(F.sum("sign").alias("surplus_flat_rows")).where("surplus_flat_rows != 0")
+def _unmatched_rows(flat: DataFrame, edges: DataFrame, edge_only: list[int]) -> DataFrame:
+    """Set the rows of each snapshot off against its edges, by count and by hashes of identity, label and values."""
+    identity = [name for name in IDENTITY if name in flat.columns]
+    shared = F.filter("edge_attr", lambda _, place: ~place.isin(edge_only)) if edge_only else F.col("edge_attr")
+    rows = flat.select(*SNAPSHOT, F.lit(1), F.xxhash64(*identity, "label_id", F.col("features").cast("array<float>")))
+    signed = rows.union(edges.select(*SNAPSHOT, F.lit(-1), F.xxhash64(*identity, "label_id", shared)))
+    balances = (F.sum("sign").alias("surplus_flat_rows"), (F.bit_xor("hash") != 0).alias("values_differ"))
+    balance = signed.toDF(*SNAPSHOT, "sign", "hash").groupBy(*SNAPSHOT).agg(*balances)
+    return balance.where("surplus_flat_rows != 0 OR values_differ")
 
 
 def _unmatched_ends(nodes: DataFrame, edges: DataFrame) -> DataFrame:

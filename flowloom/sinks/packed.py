@@ -1,12 +1,12 @@
 """Snapshots packed into records of arrays, the shape that a graph model's loader takes.
 
-A snapshot is one record. Only one too crowded for a single task continues in further records, its
-parts, which hold consecutive stretches of its nodes and edges. So none is ever cut short.
+A record is either a whole snapshot, which must then fit into memory and into Spark's 2 GB per row, or a
+self-contained part of one with a bounded number of edges. Only parts suit traffic with floods.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowloom.names import SNAPSHOT
@@ -15,42 +15,18 @@ from flowloom.runtime.limits import max_group_rows
 from flowloom.runtime.staging import size_of
 
 _KEYS = (*SNAPSHOT, "snapshot_idx")
-_PARTS_PER_TASK = 4
+_GROUPS_PER_TASK = 4
 
 
-def pack_snapshots(nodes: DataFrame, edges: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Pack nodes and edges in index order: one record per snapshot and ``part``, of ``n_parts``."""
-    spark = nodes.sparkSession
-    part_edges = max_group_rows(spark)
+def pack_snapshots(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """One record per snapshot, with its nodes and edges in index order."""
     subnet = ["subnet_id"] if "subnet_id" in nodes.columns else []
-    # An edge has two ends, so the nodes never need more parts than the edges do.
-    node_items = nodes.select(
+    node_items = nodes.select(*_KEYS, F.struct("node_idx", "node_id", *subnet, "x").alias("node"))
+    edge_items = edges.select(*_KEYS, F.struct("edge_idx", "src_idx", "dst_idx", "edge_attr", "label_id").alias("edge"))
+    items = _spread(node_items.unionByName(edge_items, allowMissingColumns=True), size_of(edges).rows, *SNAPSHOT)
+    packed = items.groupBy(*_KEYS).agg(_in_order("node").alias("nodes"), _in_order("edge").alias("edges"))
+    return packed.selectExpr(
         *_KEYS,
-        F.floor(F.col("node_idx") / (2 * part_edges)).alias("part"),
-        F.struct("node_idx", "node_id", *subnet, "x").alias("node"),
-    )
-    edge_items = lookup(edges, snapshots, SNAPSHOT, ["n_flows"], usage="n_flows").select(
-        *_KEYS,
-        F.floor(F.col("edge_idx") / part_edges).alias("part"),
-        F.ceil(F.col("n_flows") / part_edges).alias("n_parts"),
-        F.struct("edge_idx", "src_idx", "dst_idx", "edge_attr", "label_id").alias("edge"),
-    )
-    items = node_items.unionByName(edge_items, allowMissingColumns=True)
-    # Lists that are being collected cannot spill, so no task is given more than a few full parts.
-    n_tasks = max(spark.sparkContext.defaultParallelism, size_of(edges).rows // (_PARTS_PER_TASK * part_edges))
-    parts = (
-        items.repartitionByRange(n_tasks, *SNAPSHOT, "part")
-        .groupBy(*_KEYS, "part")
-        .agg(
-            F.max("n_parts").alias("n_parts"),
-            F.sort_array(F.collect_list("node")).alias("nodes"),
-            F.sort_array(F.collect_list("edge")).alias("edges"),
-        )
-    )
-    return parts.selectExpr(
-        *_KEYS,
-        "part",
-        "n_parts",
         "nodes.node_id AS n_id",
         *(f"nodes.{name} AS {name}" for name in (*subnet, "x")),
         "array(edges.src_idx, edges.dst_idx) AS edge_index",
@@ -59,14 +35,53 @@ def pack_snapshots(nodes: DataFrame, edges: DataFrame, snapshots: DataFrame) ->
     )
 
 
-def whole_snapshots(packed: DataFrame) -> DataFrame:
-    """Exactly one row per snapshot, for a loader that wants its parts joined up.
+def pack_parts(edges: DataFrame, snapshots: DataFrame, edges_per_part: int) -> DataFrame:
+    """One record per ``part`` of a snapshot: ``edges_per_part`` consecutive edges and the nodes that they touch.
 
-    Such a row must fit into memory and into Spark's 2 GB; beyond that, load the parts one by one.
+    ``edges`` must carry the `node_details` of their ends. ``edge_index`` points into the part's own node
+    lists, and ``node_idx`` leads from there back to the snapshot, which ``x`` still describes as a whole.
     """
-    arrays = [name for name in packed.columns if name not in (*_KEYS, "part", "n_parts")]
-    in_order = F.sort_array(F.collect_list(F.struct("part", *arrays))).alias("parts")
-    joined = {name: f"flatten(parts.{name})" for name in arrays}
-    joined["edge_index"] = "transform(array(0, 1), side -> flatten(transform(parts, p -> p.edge_index[side])))"
-    crowded = packed.where("n_parts > 1").groupBy(*_KEYS).agg(in_order).selectExpr(*_KEYS, *joined.values())
-    return packed.where("n_parts = 1").select(*_KEYS, *arrays).union(crowded)
+    if edges_per_part < 1:
+        raise ValueError("A part needs at least one edge")
+    subnet = ["subnet_id"] if "src_subnet_id" in edges.columns else []
+    keys = [*SNAPSHOT, "part", "snapshot_idx", "n_parts"]
+    sized = lookup(edges, snapshots, SNAPSHOT, ["n_flows"], usage="n_flows").withColumns(
+        {"part": F.floor(F.col("edge_idx") / edges_per_part), "n_parts": F.ceil(F.col("n_flows") / edges_per_part)}
+    )
+
+    def seen_from(end: str) -> Column:
+        node = F.struct(*(F.col(f"{end}_{name}").alias(name) for name in ("idx", "id", *subnet, "x")))
+        return F.struct(F.lit(end == "src").alias("sent"), node.alias("node"))
+
+    n_edges = snapshots.agg(F.sum("n_flows")).first()[0] or 0
+    ends = _spread(sized, n_edges, *SNAPSHOT, "part").select(
+        *keys, "edge_idx", "edge_attr", "label_id", F.inline(F.array(seen_from("src"), seen_from("dst")))
+    )
+    by_node = Window.partitionBy(*keys).orderBy("node.idx")
+    is_first = F.row_number().over(by_node) == F.rank().over(by_node)
+    placed = ends.withColumns({"place": F.dense_rank().over(by_node).cast("long") - 1, "is_first": is_first})
+    packed = placed.groupBy(*keys).agg(
+        _in_order(F.when(F.col("is_first"), F.col("node"))).alias("nodes"),
+        _in_order(F.when(F.col("sent"), F.struct("edge_idx", "place", "edge_attr", "label_id"))).alias("sources"),
+        _in_order(F.when(~F.col("sent"), F.struct("edge_idx", "place"))).alias("targets"),
+    )
+    return packed.selectExpr(
+        *keys,
+        "nodes.idx AS node_idx",
+        "nodes.id AS n_id",
+        *(f"nodes.{name} AS {name}" for name in (*subnet, "x")),
+        "array(sources.place, targets.place) AS edge_index",
+        "sources.edge_attr AS edge_attr",
+        "sources.label_id AS edge_labels",
+    )
+
+
+def _in_order(items: Column | str) -> Column:
+    return F.sort_array(F.collect_list(items))
+
+
+def _spread(items: DataFrame, n_edges: int, *keys: str) -> DataFrame:
+    """Sort into partitions by ``keys``. Lists that are being collected cannot spill, so each is kept small."""
+    spark = items.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_edges // (_GROUPS_PER_TASK * max_group_rows(spark)))
+    return items.repartitionByRange(n_tasks, *keys)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.times import EPOCH, epoch_seconds, time_literal
 from flowloom.names import WINDOW
-from flowloom.operators.graph import build_edges, build_nodes, busiest_snapshot
+from flowloom.operators.graph import build_edges, build_nodes, find_crowded
 from flowloom.operators.joins import lookup
 from flowloom.plans.apply import feed_layout, graph_flows
 from flowloom.plans.state import FlowState
@@ -72,7 +72,7 @@ class SnapshotStore:
     def edges(self) -> DataFrame:
         """The edges with their local numbers. These shift with every late flow, so they are not stored."""
         flows = read_versions(self.spark, self._versions.complete(), "edges").drop("src_port", "packets")
-        return build_edges(flows, self.nodes(), self.layout, busiest=busiest_snapshot(flows, self.layout))
+        return build_edges(flows, self.nodes(), self.layout, crowded=find_crowded(flows, self.layout))
 
     def _prepare(self, delivery: DataFrame) -> tuple[DataFrame, _Span]:
         return _store_with_span(graph_flows(delivery, self.state))
@@ -95,7 +95,7 @@ class SnapshotStore:
         return span.rows
 
     def _write(self, new: DataFrame, span: _Span, affected: DataFrame) -> None:
-        nodes = build_nodes(affected, self.layout, self.state.subnets, busiest=busiest_snapshot(affected, self.layout))
+        nodes = build_nodes(affected, self.layout, self.state.subnets, crowded=find_crowded(affected, self.layout))
         version = self._versions.begin()
         nodes = nodes.withColumn("version", F.lit(version.number))
         write_parts(version.path, {"edges": new.sortWithinPartitions(*WINDOW), "nodes": nodes})

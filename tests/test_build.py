@@ -1,10 +1,13 @@
 """The dataset jobs from end to end: what they write, reruns, restarts and the command line."""
 
+import json
 import logging
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from flowloom.cli import main
 from flowloom.errors import InputError, StorageError
@@ -59,9 +62,9 @@ def test_a_rerun_replaces_the_dataset_and_held_out_measures_never_reach_train(sp
     assert_same_table(Dataset.open(spark, output).table("flat"), built.table("flat"))
 
     build_chronological_dataset(spark, changed, output, resume=True)
-    edges = Dataset.open(spark, output).edges_with_nodes()
+    edges = Dataset.open(spark, output).table("edges")
     assert (edges.count(), edges.where("edge_attr[1] > 1000").count()) == (60, 12)
-    assert_same_table(edges.where("split = 'train'"), built.edges_with_nodes().where("split = 'train'"))
+    assert_same_table(edges.where("split = 'train'"), built.table("edges").where("split = 'train'"))
 
 
 def test_a_build_that_broke_off_is_finished_without_redoing_anything(spark, export, built, tmp_path, monkeypatch):
@@ -103,6 +106,42 @@ def test_verification_finds_a_lost_row(spark, built, tmp_path, damaged, fault):
         copy.verify()
 
 
+def test_verification_finds_a_flat_row_whose_values_differ_from_its_edge(spark, built, tmp_path):
+    copy = Dataset(spark, str(tmp_path))
+    copy.write("flat", built.table("flat").withColumn("features", F.expr("IF(row_id = 7, reverse(features), features)")))
+    for name in ("nodes", "edges"):
+        copy.write(name, built.table(name))
+    with pytest.raises(StorageError, match="'values_differ': True"):
+        copy.verify()
+
+
+def test_an_input_edited_to_the_same_size_is_not_resumed(spark, tmp_path):
+    export, output = write_flow_export(tmp_path / "flows.csv", flow_lines(late_packets=5)), str(tmp_path / "out")
+    os.utime(export, (0, 0))
+    build_chronological_dataset(spark, export, output, only=[])
+    write_flow_export(tmp_path / "flows.csv", flow_lines(late_packets=9))
+    with pytest.raises(InputError, match="cannot be resumed"):
+        build_chronological_dataset(spark, export, output, resume=True)
+
+
+def test_a_rebuild_takes_further_time_formats_counts_its_drops_and_is_compared(spark, built, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "flowloom")
+    times = [(f"2024-06-13T01:{number:02d}:00", "Attack") for number in range(5)] + [("soon", "Scan"), ("", " ")]
+    later = [f"x,10.0.0.1,80,10.1.0.0,{time},6,1,1,n,{label},0" for time, label in times]
+    export, output = write_flow_export(tmp_path / "flows.csv", flow_lines() + later), str(tmp_path / "out")
+    assert main(["chronological", export, output, "--time-format", "yyyy-MM-dd'T'HH:mm:ss"]) == 0
+    assert sorted(Dataset.open(spark, output).table("dropped").collect()) == [("label", 1), ("time", 1)]
+
+    assert main(["compare", str(Path(built.folder).parent), output, str(tmp_path / "changes")]) == 0
+    folder = tmp_path / "changes" / "v000001"
+    assert json.loads((folder / "summary.json").read_text()) == {"n_held_out_now_in_train": 12, "n_lost": 0}
+    windows = sorted(spark.read.parquet(str(folder / "windows")).collect())
+    old = [(split, "train", 3, 3, 3, 0) for split in ["train"] * 16 + ["val"] * 2 + ["test"] * 2]
+    new = [(None, split, 0, 1, 0, 0) for split in ["val"] * 2 + ["test"] * 3]
+    assert [window[1:7] for window in windows] == old + new
+    assert [bool(window.max_shift) for window in windows] == [True] * 20 + [False] * 5
+
+
 def test_a_single_window_leaves_no_train_split(spark, tmp_path):
     export = write_flow_export(tmp_path / "one.csv", flow_lines(3))
     with pytest.raises(InputError, match="train split is empty"):
@@ -111,18 +150,19 @@ def test_a_single_window_leaves_no_train_split(spark, tmp_path):
 
 def test_the_command_line_builds_packs_and_verifies(spark, export, tmp_path, caplog):
     caplog.set_level(logging.INFO, "flowloom")
-    for command in (["coverage", export], ["pack"], ["verify"]):
+    for command in (["coverage", export], ["pack"], ["pack", "--edges-per-part", "2"], ["verify"]):
         assert main([*command, str(tmp_path)]) == 0
     assert "final train, 16 snapshots" in caplog.text
     packed = Dataset.open(spark, str(tmp_path)).table("packed")
     assert (packed.count(), len(packed.first().x[0])) == (20, 5)
+    assert Dataset.open(spark, str(tmp_path)).table("parts").count() == 40
 
 
 def test_a_saved_state_gives_a_new_export_the_edges_that_the_build_gave(spark, export, built, tmp_path, caplog):
     caplog.set_level(logging.INFO, "flowloom")
     assert main(["apply", str(Path(built.folder).parent), export, str(tmp_path)]) == 0
     applied = Dataset.open(spark, str(tmp_path)).table("edges").withColumnRenamed("record_id", "row_id")
-    assert_same_table(applied, built.edges_with_nodes().select(applied.columns))
+    assert_same_table(applied, built.table("edges").select(applied.columns))
 
 
 def test_the_command_line_builds_from_a_capture_folder(spark, export, tmp_path, caplog):

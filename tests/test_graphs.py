@@ -2,11 +2,12 @@
 
 import pytest
 
-from flowloom.operators.graph import GraphLayout, build_edges, build_nodes
+from flowloom.operators.graph import GraphLayout, build_edges, build_graph, build_nodes
 from flowloom.operators.subnets import attach_subnets, new_subnets, subnet_vocabulary
+from flowloom.runtime.session import changed_settings
 from flowloom.runtime.staging import local_table, materialize
-from flowloom.sinks.packed import pack_snapshots, whole_snapshots
-from tests.support import CROWDED, assert_same_table, column_of, minute, settings
+from flowloom.sinks.packed import pack_parts, pack_snapshots
+from tests.support import CROWDED, assert_same_table, column_of, minute, plan_of
 
 WORKED = [
     ("10.0.0.1", "10.0.0.2", 80, 2.0),
@@ -66,14 +67,27 @@ def test_subnets_are_numbered_through_all_sources_first(spark, either_plan):
     assert dict(added.collect()) == {5: "9.9.9", 6: "8.8.8"}
 
 
-def test_a_crowded_snapshot_is_packed_in_parts_that_join_up_to_the_whole(spark):
-    flows, layout = snapshot(spark, [(f"s{i}", f"d{i % 9}", 0, 1.0) for i in range(30)]), GraphLayout()
-    nodes = materialize(build_nodes(flows, layout))
-    edges = materialize(build_edges(flows, nodes, layout))
+def test_a_snapshot_is_packed_as_one_record_or_as_self_contained_parts(spark, either_plan):
+    flows = snapshot(spark, WORKED * 2)
+    nodes, edges = build_graph(flows, GraphLayout())
+    (whole,) = pack_snapshots(nodes, materialize(edges)).collect()
+    assert whole.edge_index == [[0, 0, 1, 0] * 2, [2, 2, 0, 0] * 2]
+    assert whole.edge_attr == [[row_id] for row_id in range(8)]
+
     snapshots = flows.groupBy("split", "window_start").count().withColumnRenamed("count", "n_flows")
-    whole = whole_snapshots(pack_snapshots(nodes, edges, snapshots))
-    assert whole.first().edge_attr == [[row_id] for row_id in range(30)]
-    with settings(spark, CROWDED):
-        parts = pack_snapshots(nodes, edges, snapshots)
-        assert [len(labels) for labels in column_of(parts, "edge_labels", by="part")] == [7, 7, 7, 7, 2]
-        assert_same_table(whole_snapshots(parts), whole)
+    parts = sorted(pack_parts(edges, snapshots, edges_per_part=3).collect())
+    assert [(part.part, part.n_parts, part.node_idx, part.edge_index, part.edge_labels) for part in parts] == [
+        (0, 3, [0, 1, 2], [[0, 0, 1], [2, 2, 0]], [0, 1, 0]),
+        (1, 3, [0, 2], [[0, 0, 0], [0, 1, 1]], [1, 0, 1]),
+        (2, 3, [0, 1], [[1, 0], [0, 0]], [0, 1]),
+    ]
+    assert (parts[1].n_id, parts[1].x) == (whole.n_id[::2], whole.x[::2])
+
+
+def test_the_edges_of_ordinary_snapshots_are_shuffled_once_even_if_nodes_cannot_be_broadcast(spark):
+    flows, layout = snapshot(spark, WORKED), GraphLayout()
+    nodes = materialize(build_nodes(flows, layout))
+    with changed_settings(spark, CROWDED):
+        edges = build_edges(flows, nodes, layout, keep_sorted=True)
+        assert plan_of(edges).count("Exchange") == 1
+    assert_same_table(edges, build_edges(flows, nodes, layout))
