@@ -5,14 +5,19 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
+from flowloom.analytics.builds import compare_builds
 from flowloom.errors import FlowloomError
+from flowloom.models.backtest import backtest_export
+from flowloom.operators.cleaning import CAPTURE_RULES, EXPORT_RULES, TUNNEL_RULES, CleaningRules
 from flowloom.operators.splits.stratified import SEED
 from flowloom.plans import build
 from flowloom.plans.apply import apply_to_export
+from flowloom.plans.ingest import ingest_export
 from flowloom.queries.catalog import ready_made_jobs
 from flowloom.runtime.session import get_session
 from flowloom.sinks.dataset import Dataset
@@ -35,35 +40,50 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _chronological(spark: SparkSession, options: argparse.Namespace) -> None:
-    csv = _csv_format(options, options.multiline)
-    build.build_chronological_dataset(spark, options.source, options.dataset, csv=csv, resume=options.resume)
+    settings = {"csv": _csv_format(options), "cleaning": _cleaning(options, EXPORT_RULES), "resume": options.resume}
+    build.build_chronological_dataset(spark, options.source, options.dataset, **settings)
 
 
 def _stratified(spark: SparkSession, options: argparse.Namespace) -> None:
-    build.build_stratified_dataset(spark, options.source, options.dataset, options.seed, resume=options.resume)
+    settings = {"cleaning": _cleaning(options, CAPTURE_RULES), "resume": options.resume}
+    build.build_stratified_dataset(spark, options.source, options.dataset, options.seed, **settings)
 
 
 def _coverage(spark: SparkSession, options: argparse.Namespace) -> None:
-    csv = _csv_format(options, options.multiline)
-    build.build_coverage_dataset(spark, options.source, options.dataset, csv=csv, resume=options.resume)
+    settings = {"csv": _csv_format(options), "cleaning": _cleaning(options, TUNNEL_RULES), "resume": options.resume}
+    build.build_coverage_dataset(spark, options.source, options.dataset, **settings)
 
 
 def _file_split(spark: SparkSession, options: argparse.Namespace) -> None:
-    csv = _csv_format(options, multiline=True)
-    build.build_file_split_dataset(
-        spark, options.source, options.dataset, csv=csv, resume=options.resume, refit=options.refit
-    )
+    settings = {"csv": _csv_format(options), "refit": options.refit, "resume": options.resume}
+    build.build_file_split_dataset(spark, options.source, options.dataset, **settings)
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    csv, cleaning = _csv_format(options), _cleaning(options, EXPORT_RULES)
+    log.info("The clean flows are in %s", ingest_export(spark, options.source, options.output, csv, cleaning).folder)
+
+
+def _backtest(spark: SparkSession, options: argparse.Namespace) -> None:
+    backtest_export(spark, options.source, options.output, _csv_format(options), _cleaning(options, EXPORT_RULES))
 
 
 def _apply(spark: SparkSession, options: argparse.Namespace) -> None:
-    state, csv = Dataset.open(spark, options.dataset).state(), _csv_format(options, options.multiline)
+    state, csv = Dataset.open(spark, options.dataset).state(), _csv_format(options)
     log.info("The graphs are in %s", apply_to_export(spark, state, options.source, options.output, csv).folder)
 
 
+def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
+    compare_builds(Dataset.open(spark, options.old), Dataset.open(spark, options.new), options.output)
+
+
 def _pack(spark: SparkSession, options: argparse.Namespace) -> None:
     dataset = Dataset.open(spark, options.dataset)
-    dataset.write_packed(*(dataset.table(name) for name in ("nodes", "edges", "snapshots")))
-    log.info("The packed snapshots are in %s/packed", dataset.folder)
+    if options.edges_per_part:
+        dataset.write_parts(dataset.table("edges"), dataset.table("snapshots"), options.edges_per_part)
+    else:
+        dataset.write_packed(dataset.table("nodes"), dataset.table("edges"))
+    log.info("The records are in %s/%s", dataset.folder, "parts" if options.edges_per_part else "packed")
 
 
 def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -80,8 +100,12 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
-def _csv_format(options: argparse.Namespace, multiline: bool) -> CsvFormat:
-    return CsvFormat(T.StructType.fromDDL(options.schema) if options.schema else None, multiline)
+def _csv_format(options: argparse.Namespace) -> CsvFormat:
+    return CsvFormat(T.StructType.fromDDL(options.schema) if options.schema else None, options.missing)
+
+
+def _cleaning(options: argparse.Namespace, rules: CleaningRules) -> CleaningRules:
+    return replace(rules, time_formats=tuple(options.time_format or ()))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -89,29 +113,37 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit, or all local cores")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, summary: str, source: str | None = None) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, summary: str, **paths: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(run=run)
-        if source:
-            added.add_argument("source", help=source)
-            added.add_argument("--resume", action="store_true", help="continue the dataset's newest build")
-        added.add_argument("dataset", help="the dataset's folder")
+        for path, meaning in paths.items():
+            added.add_argument(path, help=meaning)
+        return added
+
+    def builder(name: str, run: Callable, how: str, source: str) -> argparse.ArgumentParser:
+        added = command(name, run, f"build a dataset {how}", source=source, **dataset)
+        added.add_argument("--resume", action="store_true", help="continue the dataset's newest build")
         return added
 
-    chronological = command("chronological", _chronological, "build a dataset split in time order", "a flow export")
-    stratified = command("stratified", _stratified, "build a dataset split by attack class", "a folder of flow exports")
-    coverage = command("coverage", _coverage, "build a dataset whose splits cover rare classes", "a flow export")
-    file_split = command("file-split", _file_split, "build a dataset split by day", "a folder of session exports")
-    apply = command("apply", _apply, "build graphs from a new export with what a dataset has learned")
-    command("pack", _pack, "write a dataset's snapshots as records of arrays")
-    command("verify", _verify, "check a written dataset and show its class counts")
-
-    apply.add_argument("source", help="the new export")
-    apply.add_argument("output", help="the folder for its nodes and edges")
-    for reader in (chronological, coverage, file_split, apply):
+    dataset, output = {"dataset": "the dataset's folder"}, {"output": "the folder for the result"}
+    export = {"source": "an export", **output}
+    chronological = builder("chronological", _chronological, "split in time order", "a flow export")
+    stratified = builder("stratified", _stratified, "split by attack class", "a folder of flow exports")
+    coverage = builder("coverage", _coverage, "whose splits cover rare classes", "a flow export")
+    file_split = builder("file-split", _file_split, "split by day", "a folder of session exports")
+    ingest = command("ingest", _ingest, "clean a flow export into a typed table and count what is dropped", **export)
+    backtest = command("backtest", _backtest, "test a classifier on five successive periods of flows", **export)
+    apply = command("apply", _apply, "build graphs of a new export with what a dataset has learned", **dataset, **export)
+    pack = command("pack", _pack, "write a dataset's snapshots as records of arrays", **dataset)
+    command("verify", _verify, "check a written dataset and show its class counts", **dataset)
+    command("compare", _compare, "show what a rebuild changed", old="the old dataset", new="the new dataset", **output)
+
+    for reader in (chronological, coverage, file_split, ingest, backtest, apply):
         reader.add_argument("--schema", help="the columns to read and their types in DDL; inferred by default")
-    for reader in (chronological, coverage, apply):
-        reader.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
+        reader.add_argument("--missing", nargs="*", metavar="TEXT", help="the texts that mean no value")
+    for reader in (chronological, stratified, coverage, ingest, backtest):
+        reader.add_argument("--time-format", action="append", help="a further Spark datetime pattern; may be repeated")
+    pack.add_argument("--edges-per-part", type=int, help="cut snapshots into self-contained parts of this size")
     stratified.add_argument("--seed", type=int, default=SEED, help="decides which windows are drawn")
     file_split.add_argument("--refit", action="store_true", help="learn the features after the start of val has moved")
 

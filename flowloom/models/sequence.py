@@ -14,7 +14,7 @@ from flowloom.models.layers import Weights, gru, gru_shapes, head, head_shapes,
 from flowloom.models.training import Batch, Schedule, predict, save_network, train_epoch
 from flowloom.names import TRAIN
 from flowloom.plans.flow_recipes import ChronologicalRecipe
-from flowloom.runtime.staging import materialize, materialize_with, size_of
+from flowloom.runtime.staging import materialize, size_of, stage
 
 SEQUENCE_LENGTH = 16
 SEQUENCE_SCHEDULE = Schedule(batch_size=16)
@@ -73,10 +73,10 @@ def train_sequence_model(recipe: ChronologicalRecipe, root: str, schedule: Sched
     state = recipe.state
     network = FlowSequenceNet(len(state.scaler.features), size_of(state.classes).rows)
     in_train = F.col("split") == TRAIN
-    sequences, counts = materialize_with(flow_sequences(recipe.flat(), network.n_features), train=F.count_if(in_train))
+    sequences = stage(flow_sequences(recipe.flat(), network.n_features), "sequences")
     weights = initial_weights(network.shapes(), schedule.seed)
     for epoch in range(schedule.epochs):
-        weights = train_epoch(network, weights, sequences.where(in_train), counts["train"], schedule, epoch)
+        weights = train_epoch(network, weights, sequences.where(in_train), schedule, epoch)
     predictions = materialize(predict(network, weights, sequences.where(~in_train)))
     save_network(network, weights, state, predictions, root)
     return predictions

@@ -1,20 +1,25 @@
 """The baseline models: held-out accuracy, saving and loading, and the arithmetic of the networks."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flowloom.models.anomaly import AnomalyDetector, train_anomaly_detector
+from flowloom.models.backtest import walk_forward
 from flowloom.models.forest import Classifier, train_attack_detector, train_edge_classifier, train_flow_classifier
 from flowloom.models.layers import cross_entropy_gradient, initial_weights, softmax
 from flowloom.models.metrics import best_threshold, class_metrics
 from flowloom.models.sequence import FlowSequenceNet, flow_sequences, train_sequence_model
 from flowloom.models.temporal_graph import TemporalGraphNet, node_views, train_temporal_graph_model, with_memories
-from flowloom.models.training import load_network, predict
+from flowloom.models.training import Schedule, load_network, predict, train_epoch
 from flowloom.queries import inputs
+from flowloom.runtime.session import changed_settings
 from flowloom.runtime.staging import local_table
 from flowloom.streaming.features import FlowScoring
 from flowloom.streaming.replay import replay_feed
-from tests.support import assert_same_table, column_of, minute, sample_dir, settings
+from tests.support import assert_same_table, column_of, minute, sample_dir
 
 TINY_GRAPH_NET = TemporalGraphNet(
     n_edge_features=1, n_node_features=1, n_classes=3, n_embedding=4, n_memory=2, n_hidden=5
@@ -65,6 +70,51 @@ def test_the_sequence_model_beats_the_majority_and_survives_saving(spark, recipe
     assert_same_table(predict(network, weights, sequences).drop("confidence"), predictions.drop("confidence"))
 
 
+def test_no_session_setting_changes_what_a_network_learns(spark):
+    columns = ("id AS row_id", "'train' AS split", "id AS position", "id % 3 AS label_id", "array(sin(id)) AS features")
+    examples, network = flow_sequences(spark.range(3000).selectExpr(*columns), 1), FlowSequenceNet(1, 3)
+    first, schedule = initial_weights(network.shapes(), 0), Schedule(replicas=3, passes=1, buffer_size=20, batch_size=8)
+    trained = []
+    for size in ("1", "7"):
+        sizes = {"spark.sql.shuffle.partitions": size, "spark.sql.execution.arrow.maxRecordsPerBatch": size}
+        with changed_settings(spark, sizes):
+            trained.append(train_epoch(network, first, examples, schedule, 0))
+    assert all(trained[0][name] == pytest.approx(trained[1][name]) for name in first)
+
+
+def test_each_fold_of_a_backtest_learns_from_earlier_windows_only(spark, recipe, tmp_path):
+    rows = walk_forward(recipe, str(tmp_path)).toPandas().set_index("row_id")
+    flows = recipe.clean.labelled.selectExpr("row_id", "window_start", "label_id", "measures[0] AS protocol").toPandas()
+    ranks, protocol = flows.window_start.rank(method="dense") - 1, flows.protocol.fillna(0)
+    n_windows, n_held_out, majority_errors = flows.window_start.nunique(), 0, 0
+    for fold in range(5):
+        train = ranks < (5 + fold) * n_windows // 10
+        held_out = ~train & (ranks < (6 + fold) * n_windows // 10)
+        own = rows.loc[flows.row_id[held_out]]
+        scaled = (protocol[held_out] - protocol[train].mean()) / protocol[train].std(ddof=0)
+        assert set(own.fold) == {fold} and set(own.predicted_id) <= set(flows.label_id[train])
+        assert own.features.str[0].tolist() == pytest.approx(scaled.tolist())
+        n_held_out += len(own)
+        majority_errors += (own.label_id != flows.label_id[train].mode()[0]).sum()
+    assert len(rows) == n_held_out and (rows.label_id != rows.predicted_id).sum() <= majority_errors / 2
+    assert Classifier.load(spark, f"{tmp_path}/v000001/fold-3").state.scaler.names == recipe.scaler.names
+
+
+def test_the_anomaly_detector_ranks_attacks_first_and_is_quiet_on_most_normal_flows(spark, recipe, tmp_path):
+    judged = train_anomaly_detector(recipe, str(tmp_path))
+    rows = judged.toPandas()
+    quiet = sorted(rows.query("split == 'val' and not is_attack").score)
+    assert set(rows.threshold) == {quiet[math.ceil(99 * len(quiet) / 100) - 1]}
+    assert (rows.is_alarm == (rows.score > rows.threshold)).all()
+    attacks, normal = (rows.query(f"split == 'test' and is_attack == {kind}").score.to_numpy() for kind in (True, False))
+    assert (attacks[:, None] > normal).mean() >= 0.7
+
+    held_out = recipe.featured_flows().where("split != 'train'")
+    columns = ("row_id", "score", "is_alarm")
+    assert_same_table(AnomalyDetector.load(spark, str(tmp_path)).judge(held_out).select(*columns), judged.select(*columns))
+    assert spark.read.parquet(f"{tmp_path}/v000001/alarms").where("absent_from_train").count() > 0
+
+
 def test_the_detector_ranks_attacks_first_and_saves_its_threshold(spark, tmp_path):
     sessions = inputs.session_recipe(spark, sample_dir("sf0.01"))
     rows = train_attack_detector(sessions, str(tmp_path)).toPandas()
@@ -135,6 +185,6 @@ def test_a_memory_holds_exactly_the_earlier_snapshots_of_its_own_host(spark):
         expected.append(memories.get(host, np.zeros((1, 2))))
         memories[host] = TINY_GRAPH_NET.remember(weights, np.array([view]), expected[-1])[0]
     views = local_table(spark, rows[::-1], "ip string, window_start timestamp_ntz, view array<float>")
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         found = column_of(with_memories(views, TINY_GRAPH_NET, weights), "memory", by=["ip", "window_start"])
     assert np.allclose(found, np.vstack(expected), atol=1e-6)
