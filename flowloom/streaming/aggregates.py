@@ -15,7 +15,6 @@ from flowloom.functions.text import name_at
 from flowloom.functions.times import HOUR_SECONDS, floor_time
 from flowloom.operators.endpoints import host_activity, is_hub
 from flowloom.operators.reports import feature_moments
-from flowloom.plans.apply import clean_feed
 from flowloom.plans.state import FlowState
 from flowloom.sinks.growing import KeyedTable
 from flowloom.streaming.feed import EVENT_TIME, FeedJob
@@ -48,7 +47,7 @@ class WindowClassCounts(RunningAggregate):
     keys = ("window_start", "label")
 
     def aggregate(self, feed: DataFrame) -> DataFrame:
-        records = self.once_per_record(clean_feed(feed), *self.keys)
+        records = self.once_per_record(self.flows(feed), "label")
         return records.groupBy(EVENT_TIME, *self.keys).agg(F.count("*").alias("n_flows"))
 
 
@@ -58,8 +57,8 @@ class NodeFeatures(RunningAggregate):
     keys = ("window_start", "ip")
 
     def aggregate(self, feed: DataFrame) -> DataFrame:
-        flows = clean_feed(feed).withColumn("packets", zero_non_finite(F.col("packets")))
-        records = self.once_per_record(flows, "window_start", "src_ip", "dst_ip", "src_port", "packets")
+        flows = self.flows(feed).withColumn("packets", zero_non_finite(F.col("packets")))
+        records = self.once_per_record(flows, "src_ip", "dst_ip", "src_port", "packets")
         return host_activity(records, [EVENT_TIME, "window_start"]).select(
             *self.keys,
             node_id("ip").alias("node_id"),
@@ -75,15 +74,18 @@ class FeatureDrift(RunningAggregate):
     """Each hour's mean and deviation of every feature under a saved scaler."""
 
     keys = ("hour_start", "feature")
+    period = "hour_start"
 
     def __init__(self, spark: SparkSession, output: str, state: FlowState, *, max_lateness: timedelta | None = None):
         super().__init__(spark, output, max_lateness=max_lateness)
         self.state = state
 
+    def flows(self, feed: DataFrame) -> DataFrame:
+        return super().flows(feed).withColumn("hour_start", floor_time(F.col("ts"), HOUR_SECONDS))
+
     def aggregate(self, feed: DataFrame) -> DataFrame:
         scaler = self.state.scaler
-        flows = clean_feed(feed, self.state).withColumn("hour_start", floor_time(F.col("ts"), HOUR_SECONDS))
-        scaled = scaler.transform(self.once_per_record(flows, "hour_start", "measures"))
+        scaled = scaler.transform(self.once_per_record(self.flows(feed), "measures"))
         return (
             scaled.select(EVENT_TIME, "hour_start", F.posexplode("features").alias("position", "value"))
             .groupBy(EVENT_TIME, "hour_start", "position")

@@ -9,23 +9,52 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from flowloom.functions.addresses import node_id
 from flowloom.models.forest import Classifier
+from flowloom.operators.cleaning import attach_label_ids
 from flowloom.operators.joins import lookup
 from flowloom.operators.subnets import attach_end_subnets
-from flowloom.plans.apply import clean_feed
 from flowloom.plans.state import FlowState
+from flowloom.runtime.staging import materialize
+from flowloom.sinks.growing import read_versions
+from flowloom.sinks.versions import Versions
 from flowloom.streaming.feed import FeedJob
 
 
 class ScaledFlows(FeedJob):
-    """Appends model-ready rows, made with a saved state. Spark's file sink commits each batch once."""
+    """Appends model-ready rows, made with a saved state.
+
+    The stream only drops copies. Each batch is then joined as a table, so that its hot keys can be found and
+    split, and stored as one version, which a replay of the batch finds and keeps.
+    """
+
+    columns = ("label", "measures", "src_ip", "dst_ip")
 
     def __init__(self, spark: SparkSession, output: str, state: FlowState, *, max_lateness: timedelta | None = None):
         super().__init__(spark, output, max_lateness=max_lateness)
         self.state = state
+        self._versions = Versions(spark, f"{output}/table")
 
     def rows(self, feed: DataFrame) -> DataFrame:
-        """One row per record, from a stream or equally from a table."""
-        return attach_end_subnets(self._featured(feed, "src_ip", "dst_ip"), self.state.subnets).select(
+        """What the job gives for a feed that is a table."""
+        return self._finish(self._featured(feed))
+
+    def writer(self, source: DataFrame) -> DataStreamWriter:
+        return self._featured(source).writeStream.foreachBatch(self._append)
+
+    def table(self) -> DataFrame:
+        return read_versions(self.spark, self._versions.complete())
+
+    def _featured(self, feed: DataFrame) -> DataFrame:
+        return self.state.scaler.transform(self.once_per_record(self.flows(feed), *self.columns))
+
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        # Even a replayed batch must be read, since that is what updates the state.
+        records, tag = materialize(batch), f"batch{batch_id}"
+        if not self._versions.has(tag):
+            with self._versions.writing(tag) as folder:
+                self._finish(records).write.parquet(f"{folder}/rows")
+
+    def _finish(self, records: DataFrame) -> DataFrame:
+        return attach_end_subnets(attach_label_ids(records, self.state.classes), self.state.subnets).select(
             "record_id",
             "window_start",
             "label_id",
@@ -36,27 +65,19 @@ class ScaledFlows(FeedJob):
             "features",
         )
 
-    def writer(self, source: DataFrame) -> DataStreamWriter:
-        return self.rows(source).writeStream.format("parquet").option("path", f"{self.output}/table")
-
-    def table(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.output}/table")
-
-    def _featured(self, feed: DataFrame, *columns: str) -> DataFrame:
-        flows = clean_feed(feed, self.state)
-        return self.state.features(self.once_per_record(flows, "window_start", "label", "measures", *columns))
-
 
 class FlowScoring(ScaledFlows):
     """Appends the class that a saved model predicts for each record, under the scaling it was trained with."""
 
+    columns = ("label", "measures")
+
     def __init__(
         self, spark: SparkSession, output: str, classifier: Classifier, *, max_lateness: timedelta | None = None
     ):
         super().__init__(spark, output, classifier.state, max_lateness=max_lateness)
         self.classifier = classifier
 
-    def rows(self, feed: DataFrame) -> DataFrame:
-        predicted = self.classifier.predict(self._featured(feed))
+    def _finish(self, records: DataFrame) -> DataFrame:
+        predicted = self.classifier.predict(records)
         named = lookup(predicted, self.state.classes, {"predicted_id": "label_id"}, {"predicted_label": "label"})
         return named.select("record_id", "window_start", "label", "predicted_label", "confidence")

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC
-from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from flowloom.functions.times import epoch_seconds
-from flowloom.runtime.files import literal_path
+from flowloom.plans.apply import clean_feed
+from flowloom.plans.state import FlowState
+from flowloom.runtime.files import literal_path, read_parquet
 from flowloom.streaming.job import StreamJob, file_stream
 
 EVENT_TIME = "event_time"
@@ -28,33 +28,45 @@ class FeedJob(StreamJob, ABC):
     """A job for which each ``record_id`` counts once.
 
     By default a flow counts however late it comes, so state is kept for good, on disk. For a feed that
-    arrives in ``exported_at`` order, ``max_lateness`` bounds the state instead: a flow is ignored if the
-    start of its window lies further than that from its export, and older state is evicted.
+    arrives in ``exported_at`` order, ``max_lateness`` bounds the state instead: a flow is set aside if the
+    start of its period lies further than that from its export, and older state is evicted.
     """
 
+    period = "window_start"
+    state: FlowState | None = None
+
     def __init__(self, spark: SparkSession, output: str, *, max_lateness: timedelta | None = None):
         super().__init__(spark, output)
-        self.max_lateness = max_lateness
+        self._limit = None if max_lateness is None else int(max_lateness.total_seconds())
+
+    def flows(self, feed: DataFrame) -> DataFrame:
+        """The cleaned deliveries, with the column that `period` names."""
+        return clean_feed(feed, self.state)
+
+    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        writers = super().writers(source)
+        if self._limit is not None:
+            late = self.flows(source).where(~self._is_in_time())
+            writers["late-checkpoint"] = late.writeStream.format("parquet").option("path", f"{self.output}/late")
+        return writers
 
-    def once_per_record(self, flows: DataFrame, period: str, *columns: str) -> DataFrame:
-        """``period`` and ``columns`` of each record, and the start of its period again as `EVENT_TIME`.
+    def late_flows(self) -> DataFrame:
+        """The records that ``max_lateness`` has set aside, each once."""
+        return read_parquet(self.spark, f"{self.output}/late").distinct()
+
+    def once_per_record(self, flows: DataFrame, *columns: str) -> DataFrame:
+        """The period and ``columns`` of each record, and the start of its period again as `EVENT_TIME`.
 
         An aggregate must group by `EVENT_TIME` too if its state is to be evicted.
         """
-        seconds = epoch_seconds(F.col(period))
-        limit = None if self.max_lateness is None else int(self.max_lateness.total_seconds())
-        if limit is not None:
-            # Flows from the future go too, or a single wrong clock would put the watermark past all others.
-            flows = flows.where(F.abs(epoch_seconds(F.col("exported_at")) - seconds) <= limit)
-        rows = flows.select("record_id", period, *columns)
-        rows = rows.mapInArrow(_drop_copies_nearby, rows.schema).withColumn(EVENT_TIME, F.timestamp_seconds(seconds))
-        if limit is not None:
-            rows = rows.withWatermark(EVENT_TIME, f"{2 * limit + 1} seconds")
+        event_time = F.timestamp_seconds(epoch_seconds(F.col(self.period))).alias(EVENT_TIME)
+        in_time = flows if self._limit is None else flows.where(self._is_in_time())
+        rows = in_time.select("record_id", self.period, *columns, event_time)
+        if self._limit is not None:
+            rows = rows.withWatermark(EVENT_TIME, f"{2 * self._limit + 1} seconds")
         return rows.dropDuplicates([EVENT_TIME, "record_id"])
 
-
-def _drop_copies_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spark shuffles a stream before it drops copies, so a record resent in a loop would swamp one task."""
-    for batch in batches:
-        _, first_places = np.unique(batch["record_id"].to_numpy(), return_index=True)
-        yield batch.take(first_places)
+    def _is_in_time(self) -> Column:
+        """Flows from the future are not, or a single wrong clock would put the watermark past all others."""
+        gap = F.abs(epoch_seconds(F.col("exported_at")) - epoch_seconds(F.col(self.period)))
+        return F.coalesce(gap <= self._limit, F.lit(False))

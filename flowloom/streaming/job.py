@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from flowloom.runtime.session import changed_settings
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # State grows with the records seen, so it lives on disk and only its changes are checkpointed.
@@ -43,29 +43,27 @@ class StreamJob(ABC):
     def table(self) -> DataFrame:
         """The job's result so far."""
 
-    def start(self, source: DataFrame, state_partitions: int | None = None, **trigger) -> StreamingQuery:
-        """Start or resume the job. The number of state partitions is fixed by its very first start."""
-        writer = self.writer(source).option("checkpointLocation", f"{self.output}/checkpoint")
+    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        """All queries of the job, by the folder of their checkpoint."""
+        return {"checkpoint": self.writer(source)}
+
+    def start(self, source: DataFrame, state_partitions: int | None = None, **trigger) -> list[StreamingQuery]:
+        """Start or resume the job's queries. The number of state partitions is fixed by its very first start."""
         width = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-        with _while_starting(source.sparkSession, {**_STATE_SETTINGS, **width}):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        queries = []
+        for folder, writer in self.writers(source).items():
+            writer = writer.option("checkpointLocation", f"{self.output}/{folder}")
+            # A query copies the session's settings as it starts.
+            with changed_settings(source.sparkSession, {**_STATE_SETTINGS, **width}):
+                queries.append((writer.trigger(**trigger) if trigger else writer).start())
+        return queries
 
     def catch_up(self, source: DataFrame, state_partitions: int | None = None) -> None:
         """Process all that has arrived since the job last ran, then stop."""
-        self.start(source, state_partitions, availableNow=True).awaitTermination()
-
-
-@contextmanager
-def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts; the session gets its own back afterwards."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        queries = self.start(source, state_partitions, availableNow=True)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()

@@ -87,6 +87,7 @@ def test_a_limit_on_lateness_bounds_the_state_and_a_wrong_clock_does_no_harm(spa
         delivery.write.parquet(landing, mode="append")
         job.catch_up(read_feed(spark, landing, delivery.schema), state_partitions=1)
     assert sorted(job.table().collect()) == [(minute(n), "Benign", 1) for n in range(100)]
+    assert sorted(row.record_id for row in job.late_flows().collect()) == [-2, -1]
     for operator in (0, 1):
         kept = spark.read.format("statestore").option("operatorId", operator).load(f"{job.output}/checkpoint")
         assert kept.count() == 11
@@ -116,12 +117,12 @@ def test_a_published_snapshot_never_changes(spark, feed, overlapping, tmp_path):
 
 def test_a_landed_file_is_ingested_once(spark, tmp_path):
     job = CaptureIngest(spark, str(tmp_path / "out"), str(tmp_path / "landing"))
-    for name, n_flows in (("b.csv", 5), ("a.csv", 7)):
+    for name, n_flows in (("b 10:00.csv", 5), ("a.csv", 7), ("_c.csv", 2)):
         write_flow_export(tmp_path / "landing" / name, flow_lines(n_flows))
         write_flow_export(tmp_path / "landing" / f"{name}.bak", flow_lines(n_flows))
         job.catch_up(job.source())
         forget_last_commit(tmp_path / "out")
-    assert dict(job.table().groupBy("file_name").count().collect()) == {"a.csv": 7, "b.csv": 5}
+    assert dict(job.table().groupBy("file_name").count().collect()) == {"a.csv": 7, "b 10:00.csv": 5, "_c.csv": 2}
 
 
 def test_merged_deliveries_equal_a_single_build(spark, feed, overlapping, state, tmp_path, monkeypatch):
