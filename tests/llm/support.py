@@ -45,10 +45,6 @@ def awkward_texts(n_texts: int) -> list[str]:
     return ["".join(rng.choice(parts) * rng.choice([1, 1, 1, 2, 9]) for _ in range(60)) for _ in range(n_texts)]
 
 
-def plan_of(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def prose(rng: random.Random, n_words: int) -> list[str]:
     return ["".join(rng.choices("abcdeé", k=rng.randint(2, 7))) for _ in range(n_words)]
 

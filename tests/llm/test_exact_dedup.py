@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from flowloom.llm import queries
 from flowloom.llm.definitions import defining_sql
 from flowloom.llm.exact_dedup import drop_exact_duplicates, frequent_winners, mark_exact_duplicates
-from tests.llm.support import corpus, plan_of, with_clashing_columns
-from tests.support import assert_same_table, run_sql, sample_dir
+from tests.llm.support import corpus, with_clashing_columns
+from tests.support import assert_same_table, plan_of, run_sql, sample_dir
 
 
 def test_only_ascii_letters_are_folded_and_the_largest_id_stays(spark):
