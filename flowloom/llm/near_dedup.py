@@ -134,7 +134,7 @@ def _collapse_equal_sets(sketches: DataFrame) -> DataFrame:
 def _shared_postings(postings: DataFrame) -> DataFrame:
     """The postings whose ``value`` has others, each with the ``length`` of that value's list."""
     lengths = postings.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
-    return lookup(postings, lengths, ["value"], ["length"], how="inner", usage="length")
+    return lookup(postings, lengths, ["value"], ["length"], how="inner", usage="length", broadcast=False)
 
 
 def _overlaps(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -161,9 +161,10 @@ def _full_sets(texts: DataFrame, overlaps: DataFrame, similarity: Similarity) ->
             sets = list_column(shingle_sets(chunk["text"], similarity.shingle_words))
             yield pa.record_batch({"node": chunk["doc_id"], "crowded": chunk["crowded"], "shingles": sets})
 
-    wanted = overlaps.select("node", "tag", "crowded")
-    chosen = lookup(texts, wanted, {"doc_id": "node", "tag": "tag"}, ["crowded"], how="inner")
-    sets = chosen.mapInArrow(shingle, "node long, crowded boolean, shingles array<long>").dropDuplicates(["node"])
+    chosen = texts.join(overlaps.selectExpr("node AS doc_id", "tag", "crowded").hint("merge"), ["doc_id", "tag"])
+    first = F.row_number().over(Window.partitionBy("doc_id", "tag").orderBy("doc_id")) == 1
+    once = chosen.withColumn("first", first).where("first")
+    sets = once.mapInArrow(shingle, "node long, crowded boolean, shingles array<long>")
     return sets.withColumn("sketch", F.slice("shingles", 1, similarity.sketch_size))
 
 
@@ -244,7 +245,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     """The pairs that pass the estimate from their union sketch, and then the test on their full sets."""
 
     def with_both(rows: DataFrame, column: str) -> DataFrame:
-        return lookup(lookup(rows, sets, {"left": "node"}, {"a": column}), sets, {"right": "node"}, {"b": column})
+        with_left = lookup(rows, sets, {"left": "node"}, {"a": column}, broadcast=False)
+        return lookup(with_left, sets, {"right": "node"}, {"b": column}, broadcast=False)
 
     both = F.array_intersect("a", "b")
     sample = F.slice(F.sort_array(F.array_union("a", "b")), 1, similarity.sketch_size)
