@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 CHUNK_BYTES = 2 * 1024 * 1024
-MEMO_CHARACTERS = 4_000_000
+MEMO_CHARACTERS = 6_000_000
 
 # Odd multipliers with well-spread bits: the golden ratio, and one from SplitMix64.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)

@@ -10,8 +10,11 @@ Token ids travel as little-endian unsigned 32-bit integers in a binary column, t
 from __future__ import annotations
 
 import json
+import string
+import struct
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -19,19 +22,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from flowloom.errors import InputError
 from flowloom.llm.arrays import Memo, as_binary, byte_view, offsets_of, text_chunks, unroll
 from flowloom.llm.bin_slack import plan_sequences
 from flowloom.llm.corpus import id_and_text
-from flowloom.operators.numbering import number_rows
+from flowloom.operators.numbering import number_large_groups
 from flowloom.runtime.staging import local_table, materialize
 
 CAPACITY = 2048
 ID_TYPE = np.dtype("<u4")
 
-# The bytes with which a white-space character can begin in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"))
+# Classes of bytes: those with which no white space begins in UTF-8, and ASCII letters and punctuation.
+_BEGINS_VISIBLE = ~np.isin(np.arange(256), list(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_SIGN = np.isin(np.arange(256), list(string.punctuation.encode()))
+
+# A byte-level vocabulary spells the bytes that are not printable in Latin-1 by the code points from 256 on.
+_STAND_INS = {byte: 256 + place for place, byte in enumerate([*range(33), *range(127, 161), 173])}
+_SPELLING = [_STAND_INS.get(byte, byte) for byte in range(256)]
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -46,7 +56,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.encode_special_tokens = True
-        encoded = Memo(lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes())
+        encoded = Memo(partial(_encode_segment, tokenizer, tokenizer.model))
         for chunk in text_chunks(batches):
             ids, offsets = _tokenize(chunk["text"], encoded)
             ids, doc_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
@@ -83,8 +93,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         _slots(histogram, capacity),
         "size long, first_number long, n_pieces long, per_sequence long, first_sequence long, first_offset long",
     )
-    order = [F.xxhash64("row")]
-    numbered = number_rows(rows, "number", order, ["length"], largest_group=max(histogram.values(), default=0))
+    numbered = number_large_groups(rows, "number", [F.xxhash64("row")], ["length"])
     in_slot = F.expr("length = size AND number >= first_number AND number < first_number + n_pieces")
     return numbered.join(F.broadcast(slots), in_slot).selectExpr(
         "row.*",
@@ -124,17 +133,35 @@ def _byte_level_definition(path: str) -> str:
     return text
 
 
-def _tokenize(texts: pa.Array, encoded: Mapping[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all ``texts`` and the offset of each text in them.
+def _encode_segment(tokenizer: Tokenizer, model: Model, segment: str) -> bytes:
+    """A plain word is a single pre-token, and going straight to the model with it is four times as quick."""
+    if segment.removeprefix(" ").isalpha():
+        ids = [token.id for token in model.tokenize(segment.encode().decode("latin-1").translate(_SPELLING))]
+    else:
+        ids = tokenizer.encode(segment, add_special_tokens=False).ids
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
-    No token reaches across a space that is followed by a visible character. Texts are cut there into
-    segments, roughly words, and each distinct segment is tokenised once.
+def _sure_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places that no token reaches across.
+
+    These are the ends of texts, the start of a space before a visible character, the gap between a letter and
+    punctuation, and both sides of a lone line break after either.
     """
-    data, offsets = byte_view(texts)
+    letter, sign, visible = _IS_LETTER[data], _IS_SIGN[data], _BEGINS_VISIBLE[data]
+    visible[offsets[offsets < len(data)]] = False
     is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]] = is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & visible[1:]
+    is_cut[1:-1] |= letter[:-1] & sign[1:]
+    breaks = np.flatnonzero((letter | sign)[:-2] & (data[1:-1] == ord("\n")) & visible[2:])
+    is_cut[breaks + 1] = is_cut[breaks + 2] = is_cut[offsets] = True
+    return np.flatnonzero(is_cut)
+
+
+def _tokenize(texts: pa.Array, encoded: Mapping[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all ``texts`` and the offset of each text in them. Each distinct segment is tokenised once."""
+    data, offsets = byte_view(texts)
+    cuts = _sure_boundaries(data, offsets)
     segments = as_binary(data, cuts).dictionary_encode()
     distinct = segments.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
     ids, starts = byte_view(pa.array([encoded[text] for text in distinct], pa.large_binary()).take(segments.indices))
