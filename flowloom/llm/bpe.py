@@ -10,10 +10,8 @@ is not shuffled.
 from __future__ import annotations
 
 import base64
-import heapq
-from array import array
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -26,8 +24,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.llm.arrays import CHUNK_BYTES, Memo, as_lists, chunk_bounds, list_column, list_lengths, text_chunks
+from flowloom.llm.arrays import CHUNK_BYTES, as_lists, chunk_bounds, list_column, list_lengths, offsets_of, text_chunks
 from flowloom.llm.corpus import id_and_text
+from flowloom.llm.merges import Merger
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -95,29 +94,6 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", F.arrow_udf(join_tokens, "binary")("ids"))
 
 
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of one piece: neighbours are merged, lowest rank and then leftmost first, while they form a token.
-
-    The candidates lie in a heap, so that a piece of a million bytes does not take quadratic time.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    end_of, start_of = list(range(1, size + 2)), list(range(-1, size))
-    heap = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-    heapq.heapify(heap)
-    while heap:
-        _, start, middle, end = heapq.heappop(heap)
-        if end_of[start] != middle or end_of[middle] != end:
-            continue
-        end_of[start], end_of[middle], start_of[end] = end, 0, start
-        if start and (rank := rank_of(piece[start_of[start] : end])) is not None:
-            heapq.heappush(heap, (rank, start_of[start], start, end))
-        if end < size and (rank := rank_of(piece[start : end_of[end]])) is not None:
-            heapq.heappush(heap, (rank, start, end, end_of[end]))
-    return [ranks[piece[start:end]] for start, end in enumerate(end_of[:size]) if end]
-
-
 def stitch(text: str, chunks: Iterable[tuple[int, list[int]]], pattern: regex.Pattern) -> list[int]:
     """The pre-token boundaries of ``text``, from the start and the pre-token lengths of each of its chunks.
 
@@ -162,26 +138,29 @@ class _Passes:
             yield batch.append_column("lengths", list_column(lengths))
 
     def encode_single(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces_of, merged = regex.compile(self.pattern).findall, self._merged_pieces()
+        pieces_of, merger = regex.compile(self.pattern).findall, Merger(self.ranks.value)
         for batch in text_chunks(batches):
-            ids = [_ids_of(pieces_of(text), merged) for text in batch["text"].to_pylist()]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": list_column(ids)})
+            ids = _encode_texts(map(pieces_of, batch["text"].to_pylist()), merger)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
     def encode_stitched(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pattern, merged = regex.compile(self.pattern), self._merged_pieces()
-        for batch in batches:
-            for row, (copies, chunks) in enumerate(zip(batch["copies"].to_pylist(), batch["chunks"])):
-                starts, texts, lengths = chunks.values.flatten()
-                text = "".join(part[: self.chunk_chars] for part in texts.to_pylist())
-                scans = zip(starts.to_pylist(), (scan.values.to_numpy().tolist() for scan in lengths))
-                ids = _ids_of([text[start:end] for start, end in pairwise(stitch(text, scans, pattern))], merged)
-                for _ in range(copies):
-                    yield pa.record_batch({"doc_id": batch["doc_id"].slice(row, 1), "ids": list_column([ids])})
-
-    def _merged_pieces(self) -> Memo:
-        ranks = self.ranks.value
-        return Memo(lambda piece: array("i", merge_bytes(piece.encode(), ranks)).tobytes())
-
-
-def _ids_of(pieces: list[str], merged: Mapping[str, bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(map(merged.__getitem__, pieces)), np.int32)
+        merger = Merger(self.ranks.value)
+        for whole in batches:
+            for start, length in chunk_bounds(list_lengths(whole["chunks"]), CHUNK_BYTES // self.chunk_chars):
+                batch = whole.slice(start, length)
+                ids = _encode_texts(map(self._stitched_pieces, batch["chunks"]), merger)
+                encoded, copies = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids}), batch["copies"].to_numpy()
+                for copy in range(copies.max()):
+                    yield encoded.filter(copies > copy)
+
+    def _stitched_pieces(self, chunks: pa.ListScalar) -> list[str]:
+        starts, texts, lengths = chunks.values.flatten()
+        text = "".join(part[: self.chunk_chars] for part in texts.to_pylist())
+        scans = zip(starts.to_pylist(), (scan.values.to_numpy().tolist() for scan in lengths))
+        return [text[start:end] for start, end in pairwise(stitch(text, scans, regex.compile(self.pattern)))]
+
+
+def _encode_texts(pieces_of_texts: Iterable[list[str]], merger: Merger) -> pa.ListArray:
+    pieces = [pa.array(own, pa.string()) for own in pieces_of_texts]
+    ids = merger.encode(pa.concat_arrays(pieces).cast(pa.binary()))
+    return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(np.array(list(map(len, pieces))))), ids.values)

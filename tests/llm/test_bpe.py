@@ -3,20 +3,23 @@
 import hashlib
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flowloom.llm import queries
-from flowloom.llm.bpe import SPLIT_PATTERN, Vocabulary, decode, encode, merge_bytes, stitch
+from flowloom.llm.bpe import SPLIT_PATTERN, Vocabulary, decode, encode, stitch
+from flowloom.llm.merges import Merger
 from flowloom.runtime.staging import local_table
 from tests.llm.support import ODD_TEXTS, awkward_texts, corpus, sample_rows, tokenizer_file, with_clashing_columns
 from tests.support import column_of, sample_dir
 
 VOCABULARY = Vocabulary.load(tokenizer_file("byte_bpe_50k.tiktoken"))
 LIBRARY = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=VOCABULARY.ranks, special_tokens={})
+MERGER = Merger(VOCABULARY.ranks)
 
 # Under the second pattern, chunks that start inside a long number can stay out of step for good.
 patterns = st.sampled_from([SPLIT_PATTERN, SPLIT_PATTERN.replace(r" ?\p{N}+", r"\p{N}{1,3}")]).map(regex.compile)
@@ -29,9 +32,12 @@ def test_stitched_boundaries_are_those_of_the_whole_text(text, size, overlap, pa
     assert stitch(text, chunks, pattern) == list(accumulate(map(len, pattern.findall(text)), initial=0))
 
 
-@given(st.text("aeinstß字", min_size=1, max_size=40))
-def test_merges_follow_the_ranks(word):
-    assert merge_bytes(word.encode(), VOCABULARY.ranks) == LIBRARY.encode_ordinary(word)
+@settings(deadline=None)
+@given(st.lists(st.text("aeinstß字", min_size=1, max_size=12)), st.integers(1, 12))
+def test_short_and_long_pieces_are_merged_by_the_ranks(words, repeats):
+    words = words + [word * repeats for word in words]
+    merged = MERGER.encode(pa.array([word.encode() for word in words], pa.binary()))
+    assert merged.to_pylist() == list(map(LIBRARY.encode_ordinary, words))
 
 
 @pytest.mark.parametrize(("chunk_chars", "overlap"), [(16_384, 256), (20, 8), (7, 0)])
