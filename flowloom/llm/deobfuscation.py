@@ -8,6 +8,7 @@ the lowest sum of these channel costs and its cost under a character model that
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.llm.arrays import Memo, Words, slide, text_chunks
+from flowloom.llm.arrays import Memo, Words, text_chunks
 from flowloom.llm.corpus import id_and_text
 
 # The model predicts a symbol from the three before it. Symbol 0 ends a word, 1 to 26 are a-z, and all
@@ -47,7 +48,10 @@ INSERTED_SIGNS = ".,-_*~/­​‌‍"
 OUTER_PUNCTUATION = ".,;:?\"'«»“”‘’"
 MIN_SPACED_LETTERS = 3
 
-_REPEATED = re.compile(r"(.)\1")
+# A lattice falls apart wherever enough letters with a single reading fix the model's context.
+_UNSURE = rf"[\W\d_{''.join(filter(str.isalpha, LOOKALIKES))}]"
+_DOUBTFUL = re.compile(rf"{_UNSURE}|(.)\1")
+_DOUBTFUL_REGION = re.compile(rf"(?:{_UNSURE}|(?<=(.))\1)(?:.{{0,{ORDER - 2}}}?(?:{_UNSURE}|(?<=(.))\2))*")
 
 
 def fit_character_model(docs: DataFrame) -> np.ndarray:
@@ -83,40 +87,50 @@ def restore_texts(docs: DataFrame, character_costs: np.ndarray) -> DataFrame:
 
 
 class Decoder:
-    """Restores the texts of one task, decoding each distinct stretch once."""
+    """Restores the texts of one task, decoding each distinct piece of lattice once."""
 
     def __init__(self, character_costs: np.ndarray):
         self._costs = memoryview(character_costs)
-        self._readings = Memo(self.best_reading)
+        self._paths = Memo(self._viterbi)
+        self._readings = Memo(self._best_reading)
 
     def restore(self, texts: pa.Array) -> Words:
         return _join_spaced_letters(_tokens(texts)).translated(self._readings.__getitem__)
 
-    def best_reading(self, stretch: str) -> str:
-        """The cheapest path through the lattice of ``stretch``. A state is the context of the character model."""
-        if stretch.isalpha() and not _REPEATED.search(stretch) and LOOKALIKES.keys().isdisjoint(stretch):
+    def _best_reading(self, stretch: str) -> str:
+        stretch = unicodedata.normalize("NFKC", stretch).lower()
+        if not _DOUBTFUL.search(stretch):
             return stretch
         if not any(map(str.isalpha, stretch)):
             return ""
+        return _DOUBTFUL_REGION.sub(self._decode_region, stretch)
+
+    def _decode_region(self, region: re.Match) -> str:
+        before = region.string[max(0, region.start() - ORDER + 1) : region.start()]
+        after = region.string[region.end() : region.end() + ORDER - 1]
+        return self._paths[before + region[0] + after][len(before) : -len(after) - 1]
+
+    def _viterbi(self, stretch: str) -> str:
+        """The cheapest path through the lattice of ``stretch``. A state is the context of the character model."""
         costs, contexts = self._costs, SYMBOLS ** (ORDER - 1)
         best = defaultdict(dict, {0: {0: (0.0, None)}})
         for at, arcs in enumerate(_lattice(stretch)):
-            for context, (cost, trail) in best.pop(at).items():
-                for length, reading, total in arcs:
-                    total, following = total + cost, context
-                    if reading == " ":
-                        total, following = total + (costs[context * SYMBOLS] if context else 0), 0
-                    elif reading:
-                        gram = context * SYMBOLS + _symbol(reading)
-                        total, following = total + costs[gram], gram % contexts
-                    rivals = best[at + length]
-                    if following not in rivals or total < rivals[following][0]:
-                        rivals[following] = total, (trail, reading)
+            states = best.pop(at).items()
+            for length, reading, channel_cost in arcs:
+                rivals, symbol = best[at + length], reading and _symbol(reading)
+                for context, (cost, trail) in states:
+                    cost += channel_cost
+                    if reading:
+                        gram = context * SYMBOLS + symbol
+                        cost += costs[gram] if gram else 0
+                        context = gram % contexts if symbol else 0
+                    if context not in rivals or cost < rivals[context][0]:
+                        rivals[context] = cost, (trail, reading)
         readings, (_, trail) = [], best[len(stretch) + 1][0]
         while trail:
             trail, reading = trail
             readings.append(reading)
-        return "".join(reversed(readings)).strip()
+        return "".join(reversed(readings))
 
 
 def _lattice(stretch: str) -> Iterator[list[tuple[int, str, float]]]:
@@ -125,6 +139,8 @@ def _lattice(stretch: str) -> Iterator[list[tuple[int, str, float]]]:
     for character, run in groupby(stretch):
         if character.isalpha():
             arcs = [(1, character, 0.0)]
+        elif unicodedata.category(character).startswith("M"):
+            arcs = [(1, character, 0.0), (1, "", INSERTED_SIGN_COST)]
         elif character == " ":
             arcs = [(1, " ", 0.0), (1, "", INSERTED_SPACE_COST)]
         else:
@@ -140,13 +156,14 @@ def _lattice(stretch: str) -> Iterator[list[tuple[int, str, float]]]:
 
 
 def _symbol(letter: str) -> int:
-    return ord(letter) - ord("a") + 1 if "a" <= letter <= "z" else 27 + ord(letter) % (SYMBOLS - 27)
+    if "a" <= letter <= "z":
+        return ord(letter) - ord("a") + 1
+    return 0 if letter == " " else 27 + ord(letter) % (SYMBOLS - 27)
 
 
 def _tokens(texts: pa.Array) -> Words:
     words = Words.of(texts)
-    folded = pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKC"))
-    return words.rewritten(Words.of(pc.utf8_trim(folded, OUTER_PUNCTUATION)))
+    return words.rewritten(Words.of(pc.utf8_trim(pc.utf8_lower(words.vocabulary), OUTER_PUNCTUATION)))
 
 
 def _join_spaced_letters(words: Words) -> Words:
@@ -175,7 +192,7 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         points = np.frombuffer(gap.join(["", *words.vocabulary.to_numpy(False), ""]).encode("utf-32-le"), np.int32)
         symbols = np.zeros(points.max() + 1, np.int32)
         used = np.flatnonzero(np.bincount(points))
-        symbols[used] = [_symbol(chr(point)) * (point != ord(" ")) for point in used.tolist()]
+        symbols[used] = [_symbol(chr(point)) for point in used.tolist()]
         grams = np.convolve(symbols[points], SYMBOLS ** np.arange(ORDER))[ORDER - 1 : len(points)]
         weights = np.repeat(uses, pc.utf8_length(words.vocabulary).to_numpy() + ORDER - 1)
         np.add.at(counts, grams, weights * (grams % SYMBOLS**2 > 0))

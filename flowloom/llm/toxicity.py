@@ -1,8 +1,8 @@
 """Toxicity scores of texts whose disguised words have been restored.
 
-The classifier is a noisy-OR over cues, which are words and word stems learned from labelled documents.
-Each cue in a text makes it toxic with a probability of its own, so two insults count as much in a book as
-in a single line.
+The classifier is a noisy-OR over cues, which are words and word stems, used once or more than once, that
+it learns from labelled documents. Each cue in a text makes it toxic with a probability of its own, so two
+insults count as much in a book as in a single line.
 """
 
 from __future__ import annotations
@@ -37,7 +37,10 @@ EM_STEPS = 50
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model, the probability of each cue (stems end in ``*``), and that of a text without one."""
+    """A character model, the probability of each cue, and that of a text without one.
+
+    A stem ends in ``*``, and a cue that needs a second use in ``+``.
+    """
 
     character_costs: np.ndarray
     cues: dict[str, float]
@@ -93,11 +96,19 @@ def _cues_in(words: Words, known: pa.Array | None = None) -> tuple[np.ndarray, n
     proper = [pc.if_else(pc.greater(lengths, length), stem, "") for length, stem in zip(STEM_LENGTHS, stems)]
     of_word = Words.of(pc.binary_join_element_wise(words.vocabulary, *proper, " "))
     if known is not None:
-        codes = pc.index_in(of_word.vocabulary, known).fill_null(-1).to_numpy()[of_word.codes]
-        of_word = Words(codes, known, of_word.counts).where(codes >= 0)
+        of_word = _among(of_word, pc.utf8_rtrim(known, "+").unique())
     found = words.rewritten(of_word)
-    pairs = sorted_distinct(np.repeat(np.arange(len(found.counts)) << 32, found.counts) + found.codes)
-    return pairs >> 32, pairs.astype(np.int32), found.vocabulary
+    uses = np.sort(np.repeat(np.arange(len(found.counts)) << 32, found.counts) + found.codes)
+    pairs = sorted_distinct(uses + len(found.vocabulary) * (np.diff(uses, prepend=-1) == 0))
+    names = pa.concat_arrays([found.vocabulary, pc.binary_join_element_wise(found.vocabulary, "+", "")])
+    cues = Words(pairs.astype(np.int32), names, np.bincount(pairs >> 32, minlength=len(found.counts)))
+    cues = cues if known is None else _among(cues, known)
+    return np.repeat(np.arange(len(cues.counts)), cues.counts), cues.codes, cues.vocabulary
+
+
+def _among(words: Words, vocabulary: pa.Array) -> Words:
+    codes = pc.index_in(words.vocabulary, vocabulary).fill_null(-1).to_numpy()[words.codes]
+    return Words(codes, vocabulary, words.counts).where(codes >= 0)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, costs: np.ndarray, limit: int) -> tuple[DataFrame, int, int]:
@@ -107,7 +118,8 @@ def _examples(docs: DataFrame, labels: DataFrame, costs: np.ndarray, limit: int)
     a much-copied toxic text would look like a cue.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
-    sample = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(limit))
+    by_id = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = materialize(by_id.orderBy(F.xxhash64("doc_id")).limit(limit))
     labelled = id_and_text(docs).join(F.broadcast(sample), "doc_id", "left_semi")
     restored = stage(restore_texts(labelled, costs), "restored-examples")
 

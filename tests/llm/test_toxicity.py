@@ -24,7 +24,7 @@ DISGUISES = {
     "id|()t": "idiot",
     "st*pid lo​ser": "stupid loser",
     "іdiоt ｓｃｕｍ": "idiot scum",
-    "Good letter, all 2024 week.": "good letter all week",
+    "Good letter, all 2024 Été.": "good letter all été",
 }
 
 
