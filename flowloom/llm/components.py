@@ -40,8 +40,9 @@ class Components:
         return merged
 
     def _between_components(self, links: DataFrame) -> DataFrame:
-        ends = self.label(self.label(materialize(links), "left", "left"), "right", "right").where("`left` != `right`")
-        return materialize(ends.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")))
+        ends = self.label(self.label(materialize(links), "left", "left"), "right", "right")
+        ordered = ends.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
+        return materialize(ordered.where(F.col("left") != F.col("right")))
 
     def _followed_by(self, later: Components) -> Components:
         if self.roots is None:
@@ -55,6 +56,7 @@ def _jump_to_roots(parents: DataFrame) -> DataFrame:
     parents = materialize(parents)
     while True:
         found = lookup(parents.select("node", "root"), parents, {"root": "node"}, {"above": "root"})
-        parents, totals = materialize_with(found.withColumn("root", F.coalesce("above", "root")), moved=F.count("above"))
+        jumped = found.withColumn("root", F.coalesce("above", "root"))
+        parents, totals = materialize_with(jumped, moved=F.count("above"))
         if not totals["moved"]:
             return parents

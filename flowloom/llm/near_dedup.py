@@ -149,8 +149,9 @@ def _overlaps(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         F.count_if(~short).alias("n_long"),
         F.collect_list(F.when(short, F.col("value"))).alias("short_lists"),
     )
-    sized = shares.join(nodes.select("node", "tag", "n"), "node").where(similarity.enough(F.col("n_shared"), F.col("n")))
-    return sized.withColumn("crowded", similarity.enough(F.col("n_long"), F.col("n"))).drop("n_shared", "n_long")
+    sized = shares.join(nodes.select("node", "tag", "n"), "node")
+    viable = sized.where(similarity.enough(F.col("n_shared"), F.col("n")))
+    return viable.withColumn("crowded", similarity.enough(F.col("n_long"), F.col("n"))).drop("n_shared", "n_long")
 
 
 def _full_sets(texts: DataFrame, overlaps: DataFrame, similarity: Similarity) -> DataFrame:
@@ -238,7 +239,8 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
         return fits & once & (other["component"] != F.col("component"))
 
     met = lookup(members, pivots, ["value"], ["pivots"], how="inner", usage="length")
-    return met.select(F.explode(F.filter("pivots", may_link)["node"]).alias("left"), F.col("node").alias("right")).distinct()
+    partner = F.explode(F.filter("pivots", may_link)["node"])
+    return met.select(partner.alias("left"), F.col("node").alias("right")).distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -44,9 +44,15 @@ class Format:
     symbol: str
     replace: Callable[[Column, Feistel], Column]
 
-    def pseudonym(self, value: Column, cipher: Feistel) -> Column:
+    def outcome(self, value: Column, cipher: Feistel) -> Column:
+        """The new ``value`` and its ``kind``; an invalid one stays and has no kind. Null for another format."""
+
+        def described(new: Column) -> Column:
+            return F.struct(F.coalesce(new, value).alias("value"), F.when(new.isNotNull(), self.kind).alias("kind"))
+
         symbols = let(_matches(value, self.symbol), lambda found: self.replace(found, cipher))
-        return _weave(F.split(value, self.symbol), symbols)
+        pseudonym = _weave(F.split(value, self.symbol), symbols)
+        return F.when(value.rlike(f"^(?:{self.pattern})$"), let(pseudonym, described))
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
@@ -75,13 +81,7 @@ def _rewrite(text: Column, cipher: Feistel) -> Column:
     pattern = rf"(?<![A-Za-z0-9_])(?:{'|'.join(form.pattern for form in FORMATS)})(?![A-Za-z0-9_])"
 
     def replace(value: Column) -> Column:
-        def outcome(form: Format, new: Column) -> Column:
-            return F.struct(F.coalesce(new, value).alias("value"), F.when(new.isNotNull(), form.kind).alias("kind"))
-
-        def attempt(form: Format) -> Column:
-            return F.when(value.rlike(f"^(?:{form.pattern})$"), let(form.pseudonym(value, cipher), partial(outcome, form)))
-
-        return F.coalesce(*map(attempt, FORMATS))
+        return F.coalesce(*(form.outcome(value, cipher) for form in FORMATS))
 
     def assemble(found: Column) -> Column:
         new = F.when(F.size(found) > 0, _weave(F.split(text, pattern), found["value"])).otherwise(text)
@@ -110,7 +110,7 @@ def _within(symbols: Column, alphabets: Column, cipher: Feistel, domain: str) ->
 
     def permute(own: Column) -> Column:
         digits = F.zip_with(symbols, own, lambda symbol, alphabet: F.position(symbol, alphabet) - 1)
-        moved = let(F.transform(own, lambda alphabet: F.length(alphabet)), lambda sizes: cipher.permute(digits, sizes, domain))
+        moved = let(F.transform(own, F.length), lambda sizes: cipher.permute(digits, sizes, domain))
         return F.zip_with(moved, own, lambda digit, alphabet: F.substr(alphabet, digit.cast("int") + 1, F.lit(1)))
 
     return let(alphabets, permute)
@@ -169,7 +169,8 @@ def _ssn(parts: Column, cipher: Feistel) -> Column:
     ranks = F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1)
 
     def written(new: Column) -> Column:
-        return F.split(F.format_string("%03d %02d %04d", new[0] + 1 + (new[0] >= 665).cast("int"), new[1] + 1, new[2] + 1), " ")
+        new_area = new[0] + 1 + (new[0] + 1 >= 666).cast("int")
+        return F.split(F.format_string("%03d %02d %04d", new_area, new[1] + 1, new[2] + 1), " ")
 
     valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
     return F.when(valid, let(cipher.permute(ranks, F.lit([898, 99, 9999]), "ssn"), written))
@@ -180,11 +181,12 @@ def _date(layout: str, parts: Column, cipher: Feistel) -> Column:
     part = {letter: parts[place] for place, letter in enumerate(layout)}
     month = part["m"] if "m" in part else F.array_position(F.lit(MONTHS), part["M"])
     day = F.datediff(F.concat_ws("-", part["y"], month, part["d"]).try_cast("date"), F.lit(FIRST_DAY))
-    moved = cipher.permute(F.array(F.floor(day / DAY_RADICES[1]), day % DAY_RADICES[1]), F.lit(list(DAY_RADICES)), "date")
+    halves = F.array(F.floor(day / DAY_RADICES[1]), day % DAY_RADICES[1])
+    moved = cipher.permute(halves, F.lit(list(DAY_RADICES)), "date")
 
     def written(digits: Column) -> Column:
         new = F.date_add(F.lit(FIRST_DAY), (digits[0] * DAY_RADICES[1] + digits[1]).cast("int"))
-        padded = F.exists(parts, lambda x: x.startswith("0")) if "M" in part else F.forall(parts, lambda x: F.length(x) > 1)
+        padded = part["d"].startswith("0") if "M" in part else F.forall(parts, lambda old: F.length(old) > 1)
         numbers = {"y": F.year(new), "m": F.month(new), "d": F.day(new)}
         texts = {letter: F.concat_ws("", F.when(padded & (n < 10), "0"), n) for letter, n in numbers.items()}
         texts["M"] = F.element_at(F.lit(MONTHS), F.month(new))

@@ -77,7 +77,7 @@ def equal_neighbours(fragments: pa.Array, triggers: Triggers) -> tuple[np.ndarra
     needed = triggers.depth - ((at[first] - offsets[:-1])[owners] - places)
     suffixes = np.flatnonzero(np.maximum(common, np.r_[common[1:], 0])[parse_rank][owners] >= needed)
 
-    by_phrase = _dictionary_suffix_ranks(dictionary, opening_phrase[owners[suffixes]], places[suffixes], triggers.depth)
+    by_phrase = _phrase_suffix_ranks(dictionary, opening_phrase[owners[suffixes]], places[suffixes], triggers.depth)
     by_parse = parse_rank[owners[suffixes]]
     order = np.argsort(by_phrase * len(fragments) + by_parse)
     suffixes, by_phrase, by_parse = suffixes[order], by_phrase[order], by_parse[order]
@@ -108,7 +108,7 @@ def _dictionary(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tupl
     return list(ranks), np.array([ranks[phrase] for phrase in phrases])
 
 
-def _dictionary_suffix_ranks(dictionary: list[bytes], phrases: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
+def _phrase_suffix_ranks(dictionary: list[bytes], phrases: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
     """Rank suffixes of the dictionary. They are prefix-free, so padding them with zeros confuses none."""
     distinct, uses = np.unique(phrases * 2 * depth + places, return_inverse=True)
     padded = np.array(dictionary, f"S{2 * depth}").view(np.uint8)

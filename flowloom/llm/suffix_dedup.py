@@ -173,7 +173,8 @@ class _Passes:
 
     def _shared_leads(self, chunk: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> _Leads:
         leads = self._leads(data, offsets)
-        return leads.where(~repeats.marked_places(chunk["lone_triggers"], np.bincount(leads.rows, minlength=len(chunk))))
+        n_triggers = np.bincount(leads.rows, minlength=len(chunk))
+        return leads.where(~repeats.marked_places(chunk["lone_triggers"], n_triggers))
 
     def _keys(self, data: np.ndarray, leads: _Leads) -> np.ndarray:
         raw, width, digest = data.tobytes(), self.triggers.width, xxhash.xxh3_64_intdigest
