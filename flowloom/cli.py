@@ -133,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     file_split = builder("file-split", _file_split, "split by day", "a folder of session exports")
     ingest = command("ingest", _ingest, "clean a flow export into a typed table and count what is dropped", **export)
     backtest = command("backtest", _backtest, "test a classifier on five successive periods of flows", **export)
-    apply = command("apply", _apply, "build graphs of a new export with what a dataset has learned", **dataset, **export)
+    apply = command("apply", _apply, "build graphs of a new export with a dataset's state", **dataset, **export)
     pack = command("pack", _pack, "write a dataset's snapshots as records of arrays", **dataset)
     command("verify", _verify, "check a written dataset and show its class counts", **dataset)
     command("compare", _compare, "show what a rebuild changed", old="the old dataset", new="the new dataset", **output)

@@ -46,8 +46,8 @@ class AnomalyDetector:
 
     def judge(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, ``threshold`` and ``is_alarm`` to rows with ``features``; no threshold means no alarm."""
-        squares = (" + ".join(f"pow(features[{i}] - {x!r}D, 2)" for i, x in enumerate(centre)) for centre in self.centres)
-        score = F.sqrt(F.array_min(compiled_in_pieces(double_array(squares), "features")))
+        squares = compiled_in_pieces(double_array(map(_squared_distance, self.centres)), "features")
+        score = F.sqrt(F.array_min(squares))
         scored = rows.withColumns({"score": score, "threshold": F.lit(self.threshold).cast("double")})
         return scored.withColumn("is_alarm", F.expr("coalesce(score > threshold, false)"))
 
@@ -82,6 +82,10 @@ def train_anomaly_detector(
     return judged
 
 
+def _squared_distance(centre: Sequence[float]) -> str:
+    return " + ".join(f"pow(features[{place}] - {value!r}D, 2)" for place, value in enumerate(centre))
+
+
 def _percentile(scores: DataFrame, percent: int) -> float | None:
     """The exact ``score`` at position ceil(n * percent / 100); the other columns break ties, so none is hot."""
     scores = materialize(scores)

@@ -207,5 +207,6 @@ def _named(values: Mapping[str, Column], renames: Mapping[str, str]) -> list[Col
     for name in sorted(values, key=lambda name: name not in roles):
         seen[name.lower()] += 1
         copy = seen[name.lower()]
-        columns[name] = values[name].alias(f"{name}~{copy}", metadata={"header": name}) if copy > 1 else values[name].alias(name)
+        unique, metadata = (f"{name}~{copy}", {"header": name}) if copy > 1 else (name, None)
+        columns[name] = values[name].alias(unique, metadata=metadata)
     return [columns[name] for name in values]

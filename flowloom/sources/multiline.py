@@ -41,7 +41,8 @@ def join_continued_lines(lines: DataFrame) -> DataFrame:
     joined = long.agg(F.min("block").alias("block"), F.min_by("serial", "line_no").alias("serial"), text.alias("line"))
     records = placed.where("first_line IS NULL").select(lines.columns).union(joined.select(lines.columns))
     width = max(lines.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(lines.sparkSession))
-    return materialize(records.repartition(width, "part_id", "block").sortWithinPartitions("part_id", "block", "serial"))
+    by_block = records.repartition(width, "part_id", "block")
+    return materialize(by_block.sortWithinPartitions("part_id", "block", "serial"))
 
 
 def _lines_of_long_records(lines: DataFrame) -> DataFrame:

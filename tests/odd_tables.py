@@ -165,8 +165,8 @@ class _Maker(random.Random):
         return self.mostly(",".join(fields), ["", ",,,", " ", ",".join(fields[:5]), 'x,"left open,1,2'])
 
     def sessions(self) -> dict[str, list[dict]]:
-        names = [".bJun9.csv", "a:Jun10.CSV", "Junk Jun11.csv", "Jun123.csv", "zJun13.csv", "Jun14 {x}.csv", "Jun15.csv"]
-        names += ["jun1.csv", "Jun2.csv.bak"]
+        names = [".bJun9.csv", "a:Jun10.CSV", "Junk Jun11.csv", "Jun123.csv", "zJun13.csv", "Jun14 {x}.csv"]
+        names += ["Jun15.csv", "jun1.csv", "Jun2.csv.bak"]
         rows = []
         for row_id in self.sample(range(10**6), 360):
             file_id = self.choice([0, 0, 0, 1, 3, 3, 4, 4, 5, 5, 6, 7, 8, 99])

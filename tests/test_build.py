@@ -108,7 +108,8 @@ def test_verification_finds_a_lost_row(spark, built, tmp_path, damaged, fault):
 
 def test_verification_finds_a_flat_row_whose_values_differ_from_its_edge(spark, built, tmp_path):
     copy = Dataset(spark, str(tmp_path))
-    copy.write("flat", built.table("flat").withColumn("features", F.expr("IF(row_id = 7, reverse(features), features)")))
+    one_reversed = F.expr("IF(row_id = 7, reverse(features), features)")
+    copy.write("flat", built.table("flat").withColumn("features", one_reversed))
     for name in ("nodes", "edges"):
         copy.write(name, built.table(name))
     with pytest.raises(StorageError, match="'values_differ': True"):

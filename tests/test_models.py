@@ -106,12 +106,13 @@ def test_the_anomaly_detector_ranks_attacks_first_and_is_quiet_on_most_normal_fl
     quiet = sorted(rows.query("split == 'val' and not is_attack").score)
     assert set(rows.threshold) == {quiet[math.ceil(99 * len(quiet) / 100) - 1]}
     assert (rows.is_alarm == (rows.score > rows.threshold)).all()
-    attacks, normal = (rows.query(f"split == 'test' and is_attack == {kind}").score.to_numpy() for kind in (True, False))
+    normal, attacks = (part.score.to_numpy() for _, part in rows.query("split == 'test'").groupby("is_attack"))
     assert (attacks[:, None] > normal).mean() >= 0.7
 
     held_out = recipe.featured_flows().where("split != 'train'")
     columns = ("row_id", "score", "is_alarm")
-    assert_same_table(AnomalyDetector.load(spark, str(tmp_path)).judge(held_out).select(*columns), judged.select(*columns))
+    again = AnomalyDetector.load(spark, str(tmp_path)).judge(held_out)
+    assert_same_table(again.select(*columns), judged.select(*columns))
     assert spark.read.parquet(f"{tmp_path}/v000001/alarms").where("absent_from_train").count() > 0
 
 

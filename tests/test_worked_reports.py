@@ -62,11 +62,12 @@ def run(spark, tmp_path_factory):
     def numbered(name, rows):
         return [{name: number, **row} for number, row in enumerate(rows)]
 
+    listing = [{"file_name": name, "header_bytes": header.encode()} for name, header in HEADERS.items()]
     tables = {
         "net_flows": numbered("row_id", NET_FLOWS),
         "tunnel_flows": numbered("row_id", TUNNEL_FLOWS),
         "flow_feed": [{"record_id": record, "exported_at": minute(at), **row} for record, at, row in FEED],
-        "capture_files": numbered("file_id", ({"file_name": n, "header_bytes": h.encode()} for n, h in HEADERS.items())),
+        "capture_files": numbered("file_id", listing),
         "capture_lines": numbered("line_id", ({"file_id": file, "line_bytes": line.encode()} for file, line in LINES)),
         "session_files": numbered("file_id", ({"file_name": f"Jun{day}.csv"} for day in range(1, 7))),
         "net_sessions": numbered("row_id", (session(*row) for row in SESSION_MINUTES)),
@@ -101,7 +102,8 @@ def test_the_joint_schema(run):
 
 def test_class_counts_are_zero_filled_and_start_again_in_each_block(run):
     first_block = [row for at in range(30) for row in ((at, 0, 0, 1 if at else 51, 51 + at), (at, 1, 0, 0, 0))]
-    second = [(30, 0, 1, 3, 3), (30, 1, 1, 0, 0), (31, 0, 1, 1, 4), (31, 1, 1, 2, 2), (32, 0, 1, 5, 9), (32, 1, 1, 7, 9)]
+    second = [(30, 0, 1, 3, 3), (30, 1, 1, 0, 0), (31, 0, 1, 1, 4), (31, 1, 1, 2, 2)]
+    second += [(32, 0, 1, 5, 9), (32, 1, 1, 7, 9)]
     assert run("window_class_counts") == [(minute(at), *rest) for at, *rest in first_block + second]
 
 
@@ -261,6 +263,6 @@ def test_heavy_hosts(run):
 
 def test_two_rounds_of_averaging(run):
     rows = run("propagate_node_features")
-    assert [(row[1], row[5]) for row in rows[:3]] == list(zip((A, B, C), map(pytest.approx, (-5 / 18, -1 / 6, -5 / 12))))
+    assert {row[1]: row[5] for row in rows[:3]} == pytest.approx({A: -5 / 18, B: -1 / 6, C: -5 / 12})
     assert rows[1][2] == pytest.approx(5 / 12 * math.log(6))
     assert rows[3][2:] == pytest.approx((math.log(2), math.log(2), 0, 1))
