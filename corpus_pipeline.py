@@ -2,10 +2,14 @@
 
 Toxic documents go first, then exact and near copies. What is left gets pseudonyms for its personal data and
 is packed. Each stage reads what the one before it wrote, so a lost executor costs only part of one stage.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from flowloom.llm.exact_dedup import drop_exact_duplicates
 from flowloom.llm.near_dedup import drop_near_duplicates
 from flowloom.llm.pii import pseudonymize
 from flowloom.llm.queries import fit_toxicity, packing_manifest, pseudonym_key
+from flowloom.runtime.session import get_session
 from flowloom.runtime.staging import stage
 from flowloom.sources.tables import load_table
 
@@ -57,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, pseudonymise and pack a corpus.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(get_session(), options.tables).write.parquet(options.output)

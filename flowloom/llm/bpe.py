@@ -55,8 +55,9 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 16_384, overlap: int = 256) -> DataFrame:
     """For each input row, ``doc_id`` and the token ``ids`` of its text; none for a null or empty text.
 
-    There are no special tokens. Ids are only passed on, so they may be null or repeated. ``chunk_chars`` and
-    ``overlap`` do not affect the result.
+    There are no special tokens. Ids are only passed on, so they may be null or repeated.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
+    ``chunk_chars`` and ``overlap`` do not affect the result.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
     passes = _Passes(ranks, vocabulary.pattern, chunk_chars, overlap)

@@ -23,6 +23,7 @@ def mark_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 
     Of equal texts, the largest id stays; null and empty texts are equal. A null id stays only in a group
     with no other id. Repeated rows count in ``group_size``, and share the verdict of their id.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     ``counters`` sizes the summary and bounds the broadcast; it does not affect the result.
     """
     digests = materialize(_digested(docs))
@@ -43,7 +44,8 @@ def mark_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Keep exactly one row of each text, that with the largest id, with all its columns unchanged.
 
-    Copies of a frequent text are removed before the shuffle.
+    Equality and odd rows are as in `mark_exact_duplicates`; of repeated rows one stays. Copies of a frequent
+    text are removed before the shuffle.
     """
     winners = frequent_winners(materialize(_digested(docs)), counters)
     routed = _digested(docs, F.struct("*").alias("row")).join(F.broadcast(winners), "digest", "left")

@@ -56,7 +56,10 @@ def scan_licenses(
     Words are runs of letters and digits in any case, and ``start`` and ``length`` count them. A template
     matches where a window holds the share ``containment`` of its word pairs; the bands overlook that with
     at most ``miss_probability``. Of overlapping matches the most complete is reported, then that of the
-    longest template, then the first. A null or empty text has no match. Rows are independent.
+    longest template, then the first. A null or empty text has no match. Rows are independent, so ids may be
+    null or repeated.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     scanner = LicenseScanner(templates, containment, miss_probability)
     return id_and_text(docs).mapInArrow(scanner.scan, f"doc_id long, matches {MATCHES_TYPE}")

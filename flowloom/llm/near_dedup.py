@@ -32,6 +32,9 @@ from flowloom.llm.corpus import id_and_text, releasing_shuffles
 from flowloom.operators.joins import lookup
 from flowloom.runtime.staging import materialize, measured, size_of, stage
 
+# About so many pivots of one list meet its members in one turn. Further ones wait for the next.
+MAX_PIVOTS = 4096
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -72,6 +75,7 @@ def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Words are separated by ASCII white space, and A-Z are lower-cased. A text shorter than a shingle is one
     shingle; a null or wordless text has none and is linked to nothing. Rows without an id take no part.
     Rows that repeat an id are one document, and if their texts differ a hash picks the one that counts.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = id_and_text(docs).where("doc_id IS NOT NULL").withColumn("tag", F.xxhash64("text"))
     with releasing_shuffles(docs.sparkSession):
@@ -222,7 +226,7 @@ def _open_members(members: DataFrame, turn: int, similarity: Similarity) -> Data
     )
     listed = lookup(members, lists.where("n_strays > 0"), ["value"], lists.columns[1:], how="inner", usage="length")
     in_main = F.col("component") == F.col("main")
-    one_in = F.ceil(F.col("n_strays") / float(similarity.short_list**turn))
+    one_in = F.ceil(F.col("n_strays") / min(similarity.short_list**turn, MAX_PIVOTS))
     is_pivot = ~in_main & (F.pmod(F.xxhash64("node", F.lit(turn)), one_in) == 0) if turn else in_main
     viable = listed.where("reach >= smallest AND n <= farthest")
     return viable.select("value", "node", "n", "reach", "component", "length", is_pivot.alias("is_pivot"))

@@ -58,7 +58,8 @@ class Format:
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in ``text``. Rows are independent, and all other columns stay as they are.
 
-    A text without a valid value, a null or empty one included, is returned unchanged.
+    A text without a valid value, a null or empty one included, is returned unchanged. Texts of any
+    length are searched whole, repeated rows get the same result, and an empty table stays empty.
     """
     return docs.withColumn("text", _rewrite(F.col("text"), Feistel(key))["text"])
 
@@ -78,7 +79,7 @@ def _rewrite(text: Column, cipher: Feistel) -> Column:
     """A struct of the new ``text`` and the ``kinds`` of the values replaced in it, in their order."""
     if not cipher.key:
         raise ValueError("Pseudonyms need a key")
-    pattern = rf"(?<![A-Za-z0-9_])(?:{'|'.join(form.pattern for form in FORMATS)})(?![A-Za-z0-9_])"
+    pattern = rf"(?<![A-Za-z0-9])(?:{'|'.join(form.pattern for form in FORMATS)})(?:(?![A-Za-z0-9])|(?=T\d\d:))"
 
     def replace(value: Column) -> Column:
         return F.coalesce(*(form.outcome(value, cipher) for form in FORMATS))

@@ -25,12 +25,14 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, block_rows:
     never finds its own id, ties go to the smaller id, and it gets all rows if there are fewer than ``k``.
     Rows with a null id or vector, or a null or non-finite component, take no part. A shorter vector counts
     as padded with zeros. Repeated data rows are found once each, and queries that repeat an id share one
-    ranking. ``block_rows`` sizes what a task holds and does not affect the result.
+    ranking. If either table is empty, so is the result. ``block_rows`` bounds what a task holds of each
+    table and does not affect the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, data = materialize(_usable(queries).distinct()), materialize(_usable(data))
     n_query_blocks, n_data_blocks = (max(1, math.ceil(size_of(side).rows / block_rows)) for side in (queries, data))
+    n_data_blocks = max(n_data_blocks, math.ceil(data.sparkSession.sparkContext.defaultParallelism / n_query_blocks))
 
     def own(n_blocks: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")

@@ -36,6 +36,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     row per input row: ``doc_id``, ``n_words``, the ``removed`` spans counted in words, and as ``text`` the
     other words joined by spaces. A null, empty or short text loses nothing. Ids are only passed on, so
     they may be null, and repeated rows are copies like any others.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     anchoring = Anchoring.for_window(window)
     texts = repeats.owned_texts(docs)

@@ -42,7 +42,10 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, shard_fragments
     strings are judged on the input. Returns a row per input row: ``doc_id``, ``n_bytes``, the maximal
     ``removed`` spans, and the ``kept`` bytes, which may begin or end inside a character. A null, empty or
     short text loses nothing. Ids are only passed on, so they may be null, and repeated rows are copies
-    like any others. ``shard_fragments`` sizes what is sorted at once and does not affect the result.
+    like any others.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
+    ``shard_fragments`` sizes what is sorted at once and does not affect the result.
     """
     if min_bytes < 1:
         raise ValueError("A repeat needs at least one byte")

@@ -65,7 +65,11 @@ class ToxicityModel:
         return ToxicityModel(costs, {cue: p for cue, p in zip(names.to_pylist(), chances.tolist()) if p}, background)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and a ``score`` from 0 to 1 for each input row; a null or empty text gets the background."""
+        """``doc_id`` and a ``score`` from 0 to 1 for each input row; a null or empty text gets the background.
+
+        Only the text counts, so ids may be null or repeated.
+        Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
+        """
         return id_and_text(docs).select("doc_id", self._scorer(docs, F.col("text")).alias("score"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
