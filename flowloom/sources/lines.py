@@ -76,7 +76,7 @@ def _scan_lines(spark: SparkSession, exports: Mapping[int, Sequence[str]], encod
     owners = [export_id for export_id, parts in exports.items() for _ in parts]
     paths, options = _readable_paths(spark, [part for parts in exports.values() for part in parts])
     listing = local_table(spark, zip(owners, range(len(owners)), paths), "export_id long, part_id long, file string")
-    scanned = spark.read.options(**options).text([literal_path(path) for path in paths.values()], lineSep="\n").select(
+    scanned = spark.read.options(**options).text(list(paths.values()), lineSep="\n").select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
@@ -90,14 +90,15 @@ def _scan_lines(spark: SparkSession, exports: Mapping[int, Sequence[str]], encod
 def _readable_paths(spark: SparkSession, paths: Sequence[str]) -> tuple[dict[str, str], dict[str, str]]:
     """The paths to give Spark, each under the path of its URI, and the reader options that they need.
 
-    Spark passes over names that start with ``_`` or ``.``, and Hadoop's checksum layer fails on a colon.
-    Such files are mounted under plain names in a view file system, so nothing is copied or renamed.
+    Spark passes over names that start with ``_`` or ``.``, and Hadoop fails on a colon when it looks for
+    checksums or matches a glob. Such files are mounted under plain names in a view file system, so nothing
+    is copied or renamed.
     """
     storage, view = FileSystem(spark, paths[0]), uuid.uuid4().hex
     readable, options = {}, {"recursiveFileLookup": "true"}
     for number, path in enumerate(paths):
         name, uri = base_name(path), storage.uri(path)
-        if name.startswith(("_", ".")) or ":" in name:
+        if name.startswith(("_", ".")) or ":" in name or literal_path(path) != path:
             alias = f"/{view}-{number}" + "".join(re.findall(r"\.[a-z0-9]+\Z", name))
             options[f"fs.viewfs.mounttable.{view}.link.{alias}"] = uri
             options["fs.file.impl"] = "org.apache.hadoop.fs.RawLocalFileSystem"
