@@ -86,7 +86,7 @@ def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         lists = _sketch_lists(overlaps, similarity).unionByName(_prefix_lists(sets.where("crowded"), similarity))
         components = _link_lists(materialize(lists), sets, similarity)
     classes = components.label(nodes.select("fingerprint", "node", "copies"), "node", "component_id")
-    found = lookup(sketches.drop("sketch"), classes, ["fingerprint"], ["component_id"], usage="copies")
+    found = lookup(sketches.drop("sketch"), classes, ["fingerprint"], ["component_id"], usage="copies", broadcast=False)
     component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     kept = F.col("doc_id") == component
     return found.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"), kept.alias("kept"))
@@ -137,8 +137,13 @@ def _collapse_equal_sets(sketches: DataFrame) -> DataFrame:
 
 def _shared_postings(postings: DataFrame) -> DataFrame:
     """The postings whose ``value`` has others, each with the ``length`` of that value's list."""
-    lengths = postings.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
-    return lookup(postings, lengths, ["value"], ["length"], how="inner", usage="length", broadcast=False)
+    return _in_lists(postings, postings.groupBy("value").agg(F.count("*").alias("length")).where("length > 1"))
+
+
+def _in_lists(members: DataFrame, lists: DataFrame) -> DataFrame:
+    """The members of ``lists``, each with the columns of its list. Lists of great ``length`` are salted."""
+    columns = lists.drop("value").columns
+    return lookup(members.drop(*columns), lists, ["value"], columns, how="inner", usage="length", broadcast=False)
 
 
 def _overlaps(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -224,7 +229,7 @@ def _open_members(members: DataFrame, turn: int, similarity: Similarity) -> Data
         F.min("smallest").alias("smallest"),
         F.max("farthest").alias("farthest"),
     )
-    listed = lookup(members, lists.where("n_strays > 0"), ["value"], lists.columns[1:], how="inner", usage="length")
+    listed = _in_lists(members, lists.where("n_strays > 0"))
     in_main = F.col("component") == F.col("main")
     one_in = F.ceil(F.col("n_strays") / min(similarity.short_list**turn, MAX_PIVOTS))
     is_pivot = ~in_main & (F.pmod(F.xxhash64("node", F.lit(turn)), one_in) == 0) if turn else in_main
@@ -242,7 +247,7 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
         once = ~F.col("is_pivot") | (other["node"] < F.col("node"))
         return fits & once & (other["component"] != F.col("component"))
 
-    met = lookup(members, pivots, ["value"], ["pivots"], how="inner", usage="length")
+    met = _in_lists(members, pivots)
     partner = F.explode(F.filter("pivots", may_link)["node"])
     return met.select(partner.alias("left"), F.col("node").alias("right")).distinct()
 
