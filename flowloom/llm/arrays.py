@@ -30,7 +30,9 @@ def chunk_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """The start and length of runs of whole texts with about `CHUNK_BYTES` each."""
-    return chunk_bounds(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
+    yield from chunk_bounds(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
+    # A Python worker outlives its task, and would otherwise keep its peak memory while it idles.
+    pa.default_memory_pool().release_unused()
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,8 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -90,47 +91,50 @@ class Decoder:
     """Restores the texts of one task, decoding each distinct piece of lattice once."""
 
     def __init__(self, character_costs: np.ndarray):
-        self._costs = memoryview(character_costs)
-        self._paths = Memo(self._viterbi)
-        self._readings = Memo(self._best_reading)
+        paths = Memo(partial(_viterbi, memoryview(character_costs)))
+        self._readings = Memo(partial(_best_reading, paths))
 
     def restore(self, texts: pa.Array) -> Words:
         return _join_spaced_letters(_tokens(texts)).translated(self._readings.__getitem__)
 
-    def _best_reading(self, stretch: str) -> str:
+
+def _best_reading(paths: Mapping[str, str], stretch: str) -> str:
+    if not unicodedata.is_normalized("NFKC", stretch):
         stretch = unicodedata.normalize("NFKC", stretch).lower()
-        if not _DOUBTFUL.search(stretch):
-            return stretch
-        if not any(map(str.isalpha, stretch)):
-            return ""
-        return _DOUBTFUL_REGION.sub(self._decode_region, stretch)
-
-    def _decode_region(self, region: re.Match) -> str:
-        before = region.string[max(0, region.start() - ORDER + 1) : region.start()]
-        after = region.string[region.end() : region.end() + ORDER - 1]
-        return self._paths[before + region[0] + after][len(before) : -len(after) - 1]
-
-    def _viterbi(self, stretch: str) -> str:
-        """The cheapest path through the lattice of ``stretch``. A state is the context of the character model."""
-        costs, contexts = self._costs, SYMBOLS ** (ORDER - 1)
-        best = defaultdict(dict, {0: {0: (0.0, None)}})
-        for at, arcs in enumerate(_lattice(stretch)):
-            states = best.pop(at).items()
-            for length, reading, channel_cost in arcs:
-                rivals, symbol = best[at + length], reading and _symbol(reading)
-                for context, (cost, trail) in states:
-                    cost += channel_cost
-                    if reading:
-                        gram = context * SYMBOLS + symbol
-                        cost += costs[gram] if gram else 0
-                        context = gram % contexts if symbol else 0
-                    if context not in rivals or cost < rivals[context][0]:
-                        rivals[context] = cost, (trail, reading)
-        readings, (_, trail) = [], best[len(stretch) + 1][0]
-        while trail:
-            trail, reading = trail
-            readings.append(reading)
-        return "".join(reversed(readings))
+    if not _DOUBTFUL.search(stretch):
+        return stretch
+    if not any(map(str.isalpha, stretch)):
+        return ""
+    return _DOUBTFUL_REGION.sub(partial(_decode_region, paths), stretch)
+
+
+def _decode_region(paths: Mapping[str, str], region: re.Match) -> str:
+    before = region.string[max(0, region.start() - ORDER + 1) : region.start()]
+    after = region.string[region.end() : region.end() + ORDER - 1]
+    return paths[before + region[0] + after][len(before) : -len(after) - 1]
+
+
+def _viterbi(costs: memoryview, stretch: str) -> str:
+    """The cheapest path through the lattice of ``stretch``. A state is the context of the character model."""
+    contexts = SYMBOLS ** (ORDER - 1)
+    best = defaultdict(dict, {0: {0: (0.0, None)}})
+    for at, arcs in enumerate(_lattice(stretch)):
+        states = best.pop(at).items()
+        for length, reading, channel_cost in arcs:
+            rivals, symbol = best[at + length], reading and _symbol(reading)
+            for context, (cost, trail) in states:
+                cost += channel_cost
+                if reading:
+                    gram = context * SYMBOLS + symbol
+                    cost += costs[gram] if gram else 0
+                    context = gram % contexts if symbol else 0
+                if context not in rivals or cost < rivals[context][0]:
+                    rivals[context] = cost, (trail, reading)
+    readings, (_, trail) = [], best[len(stretch) + 1][0]
+    while trail:
+        trail, reading = trail
+        readings.append(reading)
+    return "".join(reversed(readings))
 
 
 def _lattice(stretch: str) -> Iterator[list[tuple[int, str, float]]]:
