@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import base64
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -34,7 +35,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The end of a chunk can cut its last pre-token short, and thereby change the one before it.
 UNSURE_PIECES = 2
 
-ENCODED_SCHEMA = "doc_id long, ids array<int>"
 _CHUNK_KEY = "doc_id long, tag long, start long"
 
 
@@ -52,15 +52,19 @@ class Vocabulary:
         return Vocabulary({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 16_384, overlap: int = 256) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 16_384, overlap: int = 256, *, round_trip: bool = False
+) -> DataFrame:
     """For each input row, ``doc_id`` and the token ``ids`` of its text; none for a null or empty text.
 
     There are no special tokens. Ids are only passed on, so they may be null or repeated.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
-    ``chunk_chars`` and ``overlap`` do not affect the result.
+    ``chunk_chars`` and ``overlap`` do not affect the result. With ``round_trip`` the same tasks also `decode`
+    the ids, which spares a second Python worker.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
-    passes = _Passes(ranks, vocabulary.pattern, chunk_chars, overlap)
+    passes = _Passes(ranks, vocabulary.pattern, chunk_chars, overlap, round_trip)
+    schema = "doc_id long, ids array<int>" + (", decoded binary" if round_trip else "")
     texts = id_and_text(docs)
     is_long = F.octet_length("text") > chunk_chars + overlap
     long = texts.where(is_long).withColumn("tag", F.xxhash64("text"))
@@ -69,8 +73,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 16_384, o
     scanned = spread.mapInArrow(passes.pretokenize, f"{_CHUNK_KEY}, text string, copies long, lengths array<int>")
     in_order = F.sort_array(F.collect_list(F.struct("start", "text", "lengths")))
     stitched = scanned.groupBy("doc_id", "tag", "copies").agg(in_order.alias("chunks"))
-    short = texts.where(~is_long).mapInArrow(passes.encode_single, ENCODED_SCHEMA)
-    return short.union(stitched.mapInArrow(passes.encode_stitched, ENCODED_SCHEMA))
+    short = texts.where(~is_long).mapInArrow(passes.encode_single, schema)
+    return short.union(stitched.mapInArrow(passes.encode_stitched, schema))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -81,20 +85,26 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ranks = encoded.sparkSession.sparkContext.broadcast(vocabulary.ranks)
 
     def join_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        by_id = {rank: token for token, rank in ranks.value.items()}
-        unknown = max(by_id) + 1
-        tokens = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
-        for lists in batches:
-            parts, counts = [], list_lengths(lists)
-            for start, length in chunk_bounds(counts, CHUNK_BYTES):
-                ids = lists.slice(start, length).flatten().fill_null(unknown).to_numpy()
-                known = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-                parts.append(pc.binary_join(as_lists(known, counts[start : start + length]), b""))
-            yield pc.if_else(lists.is_valid(), pa.concat_arrays(parts), None)
+        return map(partial(_join_tokens, _token_table(ranks.value)), batches)
 
     return encoded.withColumn("decoded", F.arrow_udf(join_tokens, "binary")("ids"))
 
 
+def _token_table(ranks: Mapping[bytes, int]) -> pa.Array:
+    """The bytes of each id, and a last entry of null for the unknown ones."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+
+
+def _join_tokens(tokens: pa.Array, lists: pa.Array) -> pa.Array:
+    parts, counts, unknown = [], list_lengths(lists), len(tokens) - 1
+    for start, length in chunk_bounds(counts, CHUNK_BYTES):
+        ids = lists.slice(start, length).flatten().fill_null(unknown).to_numpy()
+        known = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        parts.append(pc.binary_join(as_lists(known, counts[start : start + length]), b""))
+    return pc.if_else(lists.is_valid(), pa.concat_arrays(parts), None)
+
+
 def stitch(text: str, chunks: Iterable[tuple[int, list[int]]], pattern: regex.Pattern) -> list[int]:
     """The pre-token boundaries of ``text``, from the start and the pre-token lengths of each of its chunks.
 
@@ -121,6 +131,7 @@ class _Passes:
     pattern: str
     chunk_chars: int
     overlap: int
+    round_trip: bool
 
     def cut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
@@ -139,18 +150,17 @@ class _Passes:
             yield batch.append_column("lengths", list_column(lengths))
 
     def encode_single(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces_of, merger = regex.compile(self.pattern).findall, Merger(self.ranks.value)
+        pieces_of, encoder = regex.compile(self.pattern).findall, _Encoder(self.ranks.value, self.round_trip)
         for batch in text_chunks(batches):
-            ids = _encode_texts(map(pieces_of, batch["text"].to_pylist()), merger)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            yield encoder.encode(batch["doc_id"], map(pieces_of, batch["text"].to_pylist()))
 
     def encode_stitched(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merger = Merger(self.ranks.value)
+        encoder = _Encoder(self.ranks.value, self.round_trip)
         for whole in batches:
             for start, length in chunk_bounds(list_lengths(whole["chunks"]), CHUNK_BYTES // self.chunk_chars):
                 batch = whole.slice(start, length)
-                ids = _encode_texts(map(self._stitched_pieces, batch["chunks"]), merger)
-                encoded, copies = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids}), batch["copies"].to_numpy()
+                encoded = encoder.encode(batch["doc_id"], map(self._stitched_pieces, batch["chunks"]))
+                copies = batch["copies"].to_numpy()
                 for copy in range(copies.max()):
                     yield encoded.filter(copies > copy)
 
@@ -161,7 +171,15 @@ class _Passes:
         return [text[start:end] for start, end in pairwise(stitch(text, scans, regex.compile(self.pattern)))]
 
 
-def _encode_texts(pieces_of_texts: Iterable[list[str]], merger: Merger) -> pa.ListArray:
-    pieces = [pa.array(own, pa.string()) for own in pieces_of_texts]
-    ids = merger.encode(pa.concat_arrays(pieces).cast(pa.binary()))
-    return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(np.array(list(map(len, pieces))))), ids.values)
+class _Encoder:
+    def __init__(self, ranks: Mapping[bytes, int], round_trip: bool):
+        self._merger = Merger(ranks)
+        self._tokens = _token_table(ranks) if round_trip else None
+
+    def encode(self, doc_ids: pa.Array, pieces_of_texts: Iterable[list[str]]) -> pa.RecordBatch:
+        pieces = [pa.array(own, pa.string()) for own in pieces_of_texts]
+        merged = self._merger.encode(pa.concat_arrays(pieces).cast(pa.binary()))
+        starts = merged.offsets.take(offsets_of(np.array([len(own) for own in pieces])))
+        ids = pa.ListArray.from_arrays(starts, merged.values)
+        decoded = {} if self._tokens is None else {"decoded": _join_tokens(self._tokens, ids)}
+        return pa.record_batch({"doc_id": doc_ids, "ids": ids, **decoded})
