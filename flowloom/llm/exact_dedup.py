@@ -22,16 +22,16 @@ def mark_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
     """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Of equal texts, the largest id stays; null and empty texts are equal. A null id stays only in a group
-    with no other id. Repeated rows count in ``group_size``, and share the verdict of their id.
+    with no other id. Repeated rows count in ``group_size``, and share the outcome of their id.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     ``counters`` sizes the summary and bounds the broadcast; it does not affect the result.
     """
     digests = materialize(_digested(docs))
     routed = digests.join(F.broadcast(frequent_winners(digests, counters)), "digest", "left")
     group = Window.partitionBy("digest")
-    verdict = {"keep_id": F.max("doc_id").over(group), "group_size": F.count("*").over(group)}
+    outcome = {"keep_id": F.max("doc_id").over(group), "group_size": F.count("*").over(group)}
     settled = routed.where("group_size IS NOT NULL")
-    shuffled = routed.where("group_size IS NULL").withColumns(verdict)
+    shuffled = routed.where("group_size IS NULL").withColumns(outcome)
     return settled.unionByName(shuffled).select(
         "doc_id",
         "keep_id",

@@ -32,7 +32,7 @@ from flowloom.runtime.limits import shuffle_partitions
 from flowloom.runtime.staging import materialize, stage
 
 FRAGMENT_SCHEMA = f"{repeats.OWNER_SCHEMA}, place int, key long, fragment binary, copies long"
-VERDICT_SCHEMA = f"{repeats.OWNER_SCHEMA}, word int, bits long, fingerprint binary"
+MARK_SCHEMA = f"{repeats.OWNER_SCHEMA}, word int, bits long, fingerprint binary"
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, shard_fragments: int = 2000) -> DataFrame:
@@ -57,9 +57,9 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, shard_fragments
         lone_triggers = materialize(repeats.lone_marks(buckets, "lone_triggers"))
         fragments = repeats.with_marks(texts, lone_triggers).mapInArrow(passes.cut_fragments, FRAGMENT_SCHEMA)
         shards = _deal(fragments, buckets.where("copies > 1"), shard_fragments).groupBy("shard")
-        verdicts = stage(shards.applyInArrow(lambda shard: passes.sort_shard(shard), VERDICT_SCHEMA), "lone-suffixes")
-        across_shards = repeats.tally(verdicts.where("fingerprint IS NOT NULL"), ["fingerprint"]).where("copies = 1")
-        lone = verdicts.where("fingerprint IS NULL").unionByName(across_shards.drop("copies"))
+        marks = stage(shards.applyInArrow(lambda shard: passes.sort_shard(shard), MARK_SCHEMA), "lone-suffixes")
+        across_shards = repeats.tally(marks.where("fingerprint IS NOT NULL"), ["fingerprint"]).where("copies = 1")
+        lone = marks.where("fingerprint IS NULL").unionByName(across_shards.drop("copies"))
         lone_suffixes = materialize(repeats.gather_marks(lone.repartition(*repeats.OWNER), "lone_suffixes"))
     return repeats.with_marks(texts, lone_triggers, lone_suffixes).mapInArrow(
         passes.cut, f"doc_id long, n_bytes long, removed {repeats.SPANS_TYPE}, kept binary"
