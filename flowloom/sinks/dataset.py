@@ -151,9 +151,10 @@ def _unmatched_rows(flat: DataFrame, edges: DataFrame, edge_only: list[int]) ->
 
 
 def _unmatched_ends(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Set each node's degree off against the ends that name it. Unlike a join, this combines hot nodes early."""
+    """Set each node's degree off against the ends that name it, in one hash sum per snapshot instead of a join."""
     ends = "inline(array(struct(src_idx AS idx, src_id AS id), struct(dst_idx AS idx, dst_id AS id)))"
     declared = nodes.selectExpr(*SNAPSHOT, "node_idx", "node_id", "in_degree + out_degree AS ends")
     signed = declared.union(edges.selectExpr(*SNAPSHOT, ends, "-1L"))
-    balance = signed.groupBy(*SNAPSHOT, "node_idx", "node_id").agg(F.sum("ends").alias("missing_ends"))
-    return balance.where("missing_ends != 0")
+    weighted = F.col("ends").cast("decimal(18,0)") * F.hash("node_idx", "node_id")
+    balances = (F.sum("ends").alias("missing_ends"), (F.sum(weighted) != 0).alias("ends_differ"))
+    return signed.groupBy(*SNAPSHOT).agg(*balances).where("missing_ends != 0 OR ends_differ")
