@@ -28,18 +28,13 @@ def chunk_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """The start and length of runs of whole texts with about `CHUNK_BYTES` each."""
-    yield from chunk_bounds(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
-    # A Python worker outlives its task, and would otherwise keep its peak memory while it idles.
-    pa.default_memory_pool().release_unused()
-
-
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches by the size of their ``text``, which the working arrays are a multiple of."""
+    """Cut batches into runs of whole rows with about `CHUNK_BYTES` of ``text``, which bounds the working arrays."""
     for batch in batches:
-        for start, length in text_slices(batch["text"]):
+        for start, length in chunk_bounds(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
             yield batch.slice(start, length)
+        # A Python worker outlives its task, and would otherwise keep its peak memory while it idles.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.llm.arrays import Words, as_lists, list_lengths, sorted_distinct, text_chunks, text_slices
+from flowloom.llm.arrays import Words, as_lists, list_lengths, sorted_distinct, text_chunks
 from flowloom.llm.corpus import id_and_text, whole_text
 from flowloom.llm.deobfuscation import Decoder, fit_character_model, restore_texts
 from flowloom.llm.near_dedup import shingle_sets
@@ -70,27 +70,26 @@ class ToxicityModel:
         Only the text counts, so ids may be null or repeated.
         Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
         """
-        return id_and_text(docs).select("doc_id", self._scorer(docs, F.col("text")).alias("score"))
+        return self._scored(id_and_text(docs), "doc_id")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Keep the rows that score below ``threshold``, with all their columns unchanged. Nothing is shuffled."""
-        return docs.where(self._scorer(docs, whole_text()) < threshold)
+        """Keep the rows that `score` below ``threshold``, with all their columns unchanged. Nothing is shuffled."""
+        rows = docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
+        return self._scored(rows, "row").where(F.col("score") < threshold).select("row.*")
 
-    def _scorer(self, docs: DataFrame, text: Column) -> Column:
-        model = docs.sparkSession.sparkContext.broadcast((self.character_costs, self.cues, self.background))
+    def _scored(self, rows: DataFrame, carried: str) -> DataFrame:
+        model = rows.sparkSession.sparkContext.broadcast((self.character_costs, self.cues, self.background))
 
-        def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             costs, chances, background = model.value
             decoder, names = Decoder(costs), pa.array(list(chances), pa.string())
             harmless = np.log1p(-np.array(list(chances.values())))
-            for texts in batches:
-                logs = np.full(len(texts), np.log1p(-background))
-                for start, length in text_slices(texts):
-                    rows, cues, _ = _cues_in(decoder.restore(texts.slice(start, length)), names)
-                    np.add.at(logs, start + rows, harmless[cues])
-                yield pa.array(np.abs(np.expm1(logs)))
-
-        return F.arrow_udf(score, "double")(text)
+            for chunk in text_chunks(batches):
+                texts, cues, _ = _cues_in(decoder.restore(chunk["text"]), names)
+                logs = np.log1p(-background) + np.bincount(texts, harmless[cues], len(chunk))
+                yield pa.record_batch({carried: chunk[carried], "score": np.abs(np.expm1(logs))})
+
+        return rows.mapInArrow(score, rows.select(carried, F.lit(0.0).alias("score")).schema)
 
 
 def _cues_in(words: Words, known: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
