@@ -7,8 +7,10 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowloom.llm.arrays import CHUNK_BYTES
 from flowloom.runtime.session import changed_settings
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -18,7 +20,13 @@ def whole_text() -> Column:
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """The two columns that operators read. Without the others, no name can clash with a working column."""
+    """The two columns that operators read. Without the others, no name can clash with a working column.
+
+    Spark's usual Arrow batches of 10,000 texts would be held several times over, in the JVM and in Python.
+    Unless the session says otherwise, it is set to send them in the size that tasks work on.
+    """
+    if docs.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES * 9 // 10)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
