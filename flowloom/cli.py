@@ -55,8 +55,8 @@ def _coverage(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _file_split(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings = {"csv": _csv_format(options), "refit": options.refit, "resume": options.resume}
-    build.build_file_split_dataset(spark, options.source, options.dataset, **settings)
+    settings = {"csv": _csv_format(options), "time_formats": tuple(options.time_format), "refit": options.refit}
+    build.build_file_split_dataset(spark, options.source, options.dataset, resume=options.resume, **settings)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -105,7 +105,7 @@ def _csv_format(options: argparse.Namespace) -> CsvFormat:
 
 
 def _cleaning(options: argparse.Namespace, rules: CleaningRules) -> CleaningRules:
-    return replace(rules, time_formats=tuple(options.time_format or ()))
+    return replace(rules, time_formats=tuple(options.time_format))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -141,8 +141,8 @@ def _parser() -> argparse.ArgumentParser:
     for reader in (chronological, coverage, file_split, ingest, backtest, apply):
         reader.add_argument("--schema", help="the columns to read and their types in DDL; inferred by default")
         reader.add_argument("--missing", nargs="*", metavar="TEXT", help="the texts that mean no value")
-    for reader in (chronological, stratified, coverage, ingest, backtest):
-        reader.add_argument("--time-format", action="append", help="a further Spark datetime pattern; may be repeated")
+    for reader in (chronological, stratified, coverage, file_split, ingest, backtest):
+        reader.add_argument("--time-format", action="append", default=[], help="one more Spark datetime pattern to try")
     pack.add_argument("--edges-per-part", type=int, help="cut snapshots into self-contained parts of this size")
     stratified.add_argument("--seed", type=int, default=SEED, help="decides which windows are drawn")
     file_split.add_argument("--refit", action="store_true", help="learn the features after the start of val has moved")

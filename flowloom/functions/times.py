@@ -20,23 +20,24 @@ HALF_DAY_SECONDS = 12 * HOUR_SECONDS
 EPOCH = datetime(1970, 1, 1)
 
 
-def day_first_time(text: Column) -> Column:
-    """Read ``d/M/yyyy H:mm[:ss]``, ``d/M/yyyy h:mm:ss AM`` or ``yyyy-MM-dd HH:mm:ss``; else null."""
+def day_first_time(text: Column, formats: Sequence[str] = ()) -> Column:
+    """Read ``d/M/yyyy H:mm[:ss]``, ``d/M/yyyy h:mm:ss AM``, ``yyyy-MM-dd HH:mm:ss`` or ``formats``; else null."""
     forms = rf"{_ISO_TIME}|{_SLASH_DATE} (?:({_CLOCK})|({_HALF_DAY_CLOCK}) [AaPp][Mm])"
     as_written = _read_time(text, forms, "$1$7-$2$6-$3$5 $4$8$9")
     # In a text that matched, the only letters are those of AM or PM.
     is_am = text.contains("A") | text.contains("a")
     is_pm = text.contains("P") | text.contains("p")
     half_days = F.when(text.contains(" 12:"), -is_am.cast("int")).otherwise(is_pm.cast("int"))
-    return plus_seconds(as_written, half_days * HALF_DAY_SECONDS)
+    return F.coalesce(plus_seconds(as_written, half_days * HALF_DAY_SECONDS), *_formatted_times(text, formats))
 
 
-def month_first_time(text: Column) -> Column:
-    """Read ``M/d/yyyy H:mm[:ss]`` or ``yyyy-MM-dd HH:mm:ss``; else null."""
-    return _read_time(text, rf"{_ISO_TIME}|{_SLASH_DATE} ({_CLOCK})", "$1$7-$2$5-$3$6 $4$8")
+def month_first_time(text: Column, formats: Sequence[str] = ()) -> Column:
+    """Read ``M/d/yyyy H:mm[:ss]``, ``yyyy-MM-dd HH:mm:ss`` or ``formats``; else null."""
+    usual = _read_time(text, rf"{_ISO_TIME}|{_SLASH_DATE} ({_CLOCK})", "$1$7-$2$5-$3$6 $4$8")
+    return F.coalesce(usual, *_formatted_times(text, formats))
 
 
-def formatted_times(text: Column, formats: Sequence[str]) -> list[Column]:
+def _formatted_times(text: Column, formats: Sequence[str]) -> list[Column]:
     """``text`` read by each of some Spark datetime patterns; null where one does not fit.
 
     It is read as UTC, so that the session's zone cannot move a time that its clocks skip.

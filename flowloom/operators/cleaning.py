@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.addresses import clean_address
 from flowloom.functions.text import stripped
-from flowloom.functions.times import day_first_time, floor_time, formatted_times
+from flowloom.functions.times import day_first_time, floor_time
 from flowloom.names import MISSING_TEXT
 from flowloom.operators.columns import computed_once
 from flowloom.operators.joins import lookup
@@ -51,9 +51,7 @@ def screen_flows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     label = stripped("label")
     if rules.keep_unlabelled:
         label = F.coalesce(label, F.lit(MISSING_TEXT))
-    text = F.col("time_text")
-    time = F.coalesce(day_first_time(text), *formatted_times(text, rules.time_formats))
-    parsed = computed_once(raw, clean_label=label, ts=time)
+    parsed = computed_once(raw, clean_label=label, ts=day_first_time(F.col("time_text"), rules.time_formats))
     return parsed.withColumn("reason", _drop_reason(rules))
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.functions.text import stripped
-from flowloom.functions.times import floor_time, month_first_time, seconds_between
+from flowloom.functions.times import epoch_micros, floor_time, month_first_time
 from flowloom.names import SPLITS
 from flowloom.operators.columns import computed_once, require_columns
 from flowloom.operators.joins import lookup
@@ -37,25 +39,26 @@ def value_columns(raw: DataFrame) -> list[str]:
     return [name for name in raw.columns if name not in BOOKKEEPING_COLUMNS]
 
 
-def screen_sessions(raw: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def screen_sessions(raw: DataFrame, files: DataFrame | None = None, time_formats: Sequence[str] = ()) -> DataFrame:
     """Add both times and ``reason``, which is null for a usable row.
 
     Given the `split_by_file` of their ``files``, rows also get its ``file_rank`` and ``split``, and only
-    those of train, val and test files are usable.
+    those of train, val and test files are usable. ``time_formats`` are tried on times in none of the usual forms.
     """
     require_columns(raw.columns, REQUIRED_SESSION_COLUMNS, "the columns")
     unused_file = F.lit(False)
     if files is not None:
         raw = lookup(raw, files, ["file_id"], ["file_rank", "split"])
         unused_file = F.isnull("split") | ~F.col("split").isin(*SPLITS)
-    timed = computed_once(raw, start=month_first_time(F.col("start_text")), stop=month_first_time(F.col("stop_text")))
+    times = {name: month_first_time(F.col(f"{name}_text"), time_formats) for name in ("start", "stop")}
+    timed = computed_once(raw, **times)
     bad_time = F.isnull("start") | F.isnull("stop")
     return timed.withColumn("reason", F.when(unused_file, "file").when(bad_time, "time"))
 
 
-def clean_sessions(raw: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def clean_sessions(raw: DataFrame, files: DataFrame | None = None, time_formats: Sequence[str] = ()) -> DataFrame:
     """The sessions that pass `screen_sessions`, tidied."""
-    return tidy_sessions(screen_sessions(raw, files)).where("reason IS NULL").drop("reason")
+    return tidy_sessions(screen_sessions(raw, files, time_formats)).where("reason IS NULL").drop("reason")
 
 
 def tidy_sessions(screened: DataFrame) -> DataFrame:
@@ -67,7 +70,7 @@ def tidy_sessions(screened: DataFrame) -> DataFrame:
     start, stop = F.col("start"), F.col("stop")
     derived = {
         "window_start": floor_time(start, SESSION_WINDOW_SECONDS),
-        "duration_minutes": seconds_between(start, stop) / 60,
+        "duration_minutes": (epoch_micros(stop) - epoch_micros(start)) / 1_000_000 / 60,
         "label_id": binary_label("label"),
     }
     return screened.withColumns(derived).drop("created_text", "start_text", "stop_text", "label", "start", "stop")

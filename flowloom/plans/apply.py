@@ -57,7 +57,8 @@ def apply_state(feed: DataFrame, state: FlowState) -> tuple[DataFrame, DataFrame
 def apply_session_state(raw: DataFrame, state: SessionState) -> tuple[DataFrame, DataFrame]:
     """The `build_graph` of new sessions. A text that the state does not know has the code 0."""
     require_columns(raw.columns, state.encoder.kept, "the saved columns")
-    sessions = state.edge_inputs(clean_sessions(raw)).select("row_id", *_GRAPH_INPUTS)
+    cleaned = clean_sessions(raw, time_formats=state.time_formats)
+    sessions = state.edge_inputs(cleaned).select("row_id", *_GRAPH_INPUTS)
     return build_graph(sessions, GraphLayout(WINDOW, edge_order=("row_id",), node_order=("ip",)))
 
 

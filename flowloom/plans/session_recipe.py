@@ -30,6 +30,7 @@ class SessionRecipe(Recipe):
         files: The `split_by_file` of their files.
         fallback: When and how the start of val moves.
         columns: The raw columns to use; by default all that describe a session.
+        time_formats: Further Spark datetime patterns for the start and stop times.
         refit: Learn the features from the final train split. By default they are learned from the train
             files, so sessions that then move into val have shaped them.
         stage: Store the cleaned sessions. Turn it off for a job that reads them only once or twice.
@@ -44,15 +45,17 @@ class SessionRecipe(Recipe):
         fallback: FallbackRules = FallbackRules(),
         *,
         columns: Sequence[str] | None = None,
+        time_formats: Sequence[str] = (),
         refit: bool = False,
         stage: bool = True,
     ):
         super().__init__(raw.sparkSession)
         self.fallback = fallback
         self.refit = refit
+        self.time_formats = time_formats
         self.columns = columns or value_columns(raw)
         unused = set(value_columns(raw)).difference(self.columns)
-        self._tidied = without_payloads(tidy_sessions(screen_sessions(raw, files)).drop(*unused))
+        self._tidied = without_payloads(tidy_sessions(screen_sessions(raw, files, time_formats)).drop(*unused))
         self._stage = stage
 
     @lazy
@@ -107,7 +110,7 @@ class SessionRecipe(Recipe):
         return self.encoder.fit_scaler(self._train_part(self._encoded))
 
     def fit(self) -> SessionState:
-        return SessionState(self.encoder, self.scaler)
+        return SessionState(self.encoder, self.scaler, self.time_formats)
 
     def reuse_state(self, state: SessionState) -> None:
         super().reuse_state(state)

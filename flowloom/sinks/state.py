@@ -50,6 +50,7 @@ def save_state(spark: SparkSession, state: FlowState | SessionState, root: str)
         settings = {"kind": type(state).__name__}
         if isinstance(state, SessionState):
             write_encoder(spark, state.encoder, folder)
+            settings["time_formats"] = state.time_formats
         else:
             run_together(
                 spark,
@@ -71,7 +72,7 @@ def load_state(spark: SparkSession, root: str, kind: type | None = None) -> Flow
     if kind and settings["kind"] != kind.__name__:
         raise InputError(f"{root} holds a {settings['kind']}, not a {kind.__name__}")
     if settings["kind"] == SessionState.__name__:
-        return SessionState(read_encoder(spark, folder), scaler)
+        return SessionState(read_encoder(spark, folder), scaler, settings.get("time_formats", ()))
     classes, subnets = run_together(
         spark,
         lambda: measured(read_parquet(spark, f"{folder}/classes", schema=CLASS_SCHEMA)),

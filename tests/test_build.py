@@ -5,6 +5,7 @@ import logging
 import os
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +14,12 @@ from flowloom.cli import main
 from flowloom.errors import InputError, StorageError
 from flowloom.operators.scaling import Scaler
 from flowloom.plans.build import OUTPUTS, build_chronological_dataset
+from flowloom.queries.datasets import compare_dataset_builds
+from flowloom.queries.definitions import defining_sql
 from flowloom.sinks import dataset as dataset_module
 from flowloom.sinks.dataset import Dataset
 from tests.exports import flow_lines, write_flow_export, write_session_folder
-from tests.support import assert_same_table, column_of, file_listing
+from tests.support import assert_same_table, column_of, file_listing, run_sql
 
 TABLES = [name for name in OUTPUTS if name != "state"]
 
@@ -143,6 +146,26 @@ def test_a_rebuild_takes_further_time_formats_counts_its_drops_and_is_compared(s
     assert [bool(window.max_shift) for window in windows] == [True] * 20 + [False] * 5
 
 
+def test_a_rebuild_with_the_feed_is_a_plain_build_of_both_tables_in_order(spark, odd_dir, tmp_path):
+    both = """
+        SELECT * EXCLUDE (record_id, exported_at) REPLACE (coalesce(row_id, (1::BIGINT << 62) + record_id) AS row_id)
+        FROM (FROM net_flows UNION ALL BY NAME SELECT DISTINCT * FROM flow_feed)"""
+    pq.write_table(run_sql(both, odd_dir), tmp_path / "net_flows.parquet")
+    edges, flat = defining_sql("chronological_dataset"), defining_sql("export_flat_matrix")
+    flows = f"SELECT edges.*, features FROM ({edges}) edges JOIN ({flat}) USING (row_id)"
+    changes = """
+        SELECT b.window_start, max(a.split) AS old_split, max(b.split) AS new_split,
+               count(a.split) AS n_old_edges, count(*) AS n_new_edges,
+               count(*) FILTER (a.label_id != b.label_id) AS n_label_changed,
+               count(*) FILTER (a.src_subnet_id != b.src_subnet_id OR a.dst_subnet_id != b.dst_subnet_id)
+                   AS n_subnet_changed,
+               max(list_max([abs(x - b.features[i]) FOR x, i IN a.features])) AS max_shift
+        FROM b LEFT JOIN a USING (row_id) GROUP BY b.window_start"""
+    with duckdb.connect() as connection:
+        connection.register("a", run_sql(flows, odd_dir)).register("b", run_sql(flows, str(tmp_path)))
+        assert_same_table(compare_dataset_builds(spark, odd_dir), connection.sql(changes).to_arrow_table())
+
+
 def test_a_single_window_leaves_no_train_split(spark, tmp_path):
     export = write_flow_export(tmp_path / "one.csv", flow_lines(3))
     with pytest.raises(InputError, match="train split is empty"):
@@ -179,7 +202,8 @@ def test_the_command_line_builds_from_session_files_and_moves_val(spark, tmp_pat
     assert main(["file-split", write_session_folder(tmp_path / "few", range(9, 14)), output]) == 1
     assert "at least 6 CSV files, found 5" in caplog.text
 
-    assert main(["file-split", write_session_folder(tmp_path / "days"), output, "--refit"]) == 0
+    days = write_session_folder(tmp_path / "days")
+    assert main(["file-split", days, output, "--refit", "--time-format", "d.M.yyyy H:mm"]) == 0
     assert "it now starts at 2010-06-12 09:00:00" in caplog.text
     dataset = Dataset.open(spark, output)
     val_attacks = dataset.table("report").where("split = 'val' AND label = 'Attack'")
@@ -191,7 +215,9 @@ def test_the_command_line_builds_from_session_files_and_moves_val(spark, tmp_pat
     assert dataset.state().scaler.features[0].train_max == 114
     assert dataset.table("edges").first().edge_attr[1] == 2
 
-    assert main(["apply", output, str(tmp_path / "days" / "siteJun15.csv"), str(tmp_path / "later")]) == 0
+    seventh = tmp_path / "days" / "siteJun15.csv"
+    seventh.write_text(seventh.read_text().replace("6/15/2010", "15.6.2010"))
+    assert main(["apply", output, str(seventh), str(tmp_path / "later")]) == 0
     assert Dataset.open(spark, str(tmp_path / "later")).table("edges").count() == 5
 
 
