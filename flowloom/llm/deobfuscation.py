@@ -45,7 +45,7 @@ DOUBLED_COST = 7.0
 STRETCHED_COST = 0.5
 
 # Signs that are pushed into words, the last four of them invisible, and signs that only stand around words.
-INSERTED_SIGNS = ".,-_*~/­​‌‍"
+INSERTED_SIGNS = ".,-_*~/\u00ad\u200b\u200c\u200d"
 OUTER_PUNCTUATION = ".,;:?\"'«»“”‘’"
 MIN_SPACED_LETTERS = 3
 
@@ -60,8 +60,8 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
 
     Orders are interpolated after Witten and Bell. Without any word, all symbols cost the same.
     """
-    partial = id_and_text(docs).select("text").mapInArrow(_count_grams, "gram int, n long")
-    totals = partial.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    per_task = id_and_text(docs).select("text").mapInArrow(_count_grams, "gram int, n long")
+    totals = per_task.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(SYMBOLS**ORDER)
     counts[totals["gram"].to_numpy()] = totals["n"].to_numpy()
     probabilities = np.full(SYMBOLS, 1 / SYMBOLS)

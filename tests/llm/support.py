@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowloom.runtime.staging import local_table
 from tests.support import sample_dir
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "\0", "Ünï çödé 字 🙂", "a" * 700, "ab " * 300]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "\0", "Ünï çödé\u00a0字 🙂", "a" * 700, "ab " * 300]
 LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -41,7 +41,7 @@ def tokenizer_file(name: str) -> str:
 def awkward_texts(n_texts: int) -> list[str]:
     """Texts dense in what tokenizers split at: contractions, runs of white space, digits and other scripts."""
     rng = random.Random(8)
-    parts = [*"  '!1\n\t\xa0\x1c\x85 　é字🙂a", "'ll", "'s", "the", "ing", "2024", "<|endoftext|>"]
+    parts = [*"  '!1\n\t\xa0\x1c\x85\u2003\u3000é字🙂a", "'ll", "'s", "the", "ing", "2024", "<|endoftext|>"]
     return ["".join(rng.choice(parts) * rng.choice([1, 1, 1, 2, 9]) for _ in range(60)) for _ in range(n_texts)]
 
 

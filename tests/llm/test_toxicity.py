@@ -22,7 +22,7 @@ DISGUISES = {
     "stuuuuupid $cum": "stupid scum",
     "1 0 5 e r": "loser",
     "id|()t": "idiot",
-    "st*pid lo​ser": "stupid loser",
+    "st*pid lo\u200bser": "stupid loser",
     "іdiоt ｓｃｕｍ": "idiot scum",
     "Good letter, all 2024 Été.": "good letter all été",
 }
