@@ -1,12 +1,14 @@
 """Toxicity scores of texts whose disguised words have been restored.
 
-The classifier is a noisy-OR over cues, which are words and word stems, used once or more than once, that
-it learns from labelled documents. Each cue in a text makes it toxic with a probability of its own, so two
-insults count as much in a book as in a single line.
+The classifier is a noisy-OR over cues that it learns from labelled documents: words and word stems that are
+used at all, repeatedly or densely. Each cue in a text makes it toxic with a probability of its own. A plain
+insult thus counts as much in a book as in a single line, while a word that any long text may hold by chance
+counts only where it is dense.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -25,7 +27,13 @@ from flowloom.runtime.staging import materialize, stage
 THRESHOLD = 0.3
 STEM_LENGTHS = range(3, 9)
 
-# A cue needs this log-likelihood ratio against the overall share of toxic texts.
+# The marks in a cue's name: it covers every word that begins with it; it needs a second use; it needs a
+# second use and one in every `DENSE_WORDS` words.
+STEM, REPEATED, DENSE = "*", "+", "%"
+DENSE_WORDS = 200
+
+# The log-likelihood ratios against the overall share of toxic texts that a cue needs to be examined, and to be used.
+CANDIDATE_EVIDENCE = 4.0
 MIN_EVIDENCE = 8.0
 # A cue is redundant if this share of its toxic texts hold one stronger cue that is about as precise.
 REDUNDANT_SHARE = 0.8
@@ -39,7 +47,7 @@ EM_STEPS = 50
 class ToxicityModel:
     """A character model, the probability of each cue, and that of a text without one.
 
-    A stem ends in ``*``, and a cue that needs a second use in ``+``.
+    A stem ends in ``*``, a cue that needs a second use in ``+``, and one that needs dense use in ``%``.
     """
 
     character_costs: np.ndarray
@@ -60,7 +68,7 @@ class ToxicityModel:
         candidates = _candidate_cues(examples, n_toxic / n_texts, max_cues)
         names, uses = candidates["cue"].combine_chunks(), candidates["n"].to_numpy()
         rows, cues = _collect_cues(examples.where("toxic"), names.to_pylist())
-        useful = _without_redundant(rows, cues, uses, n_toxic)[cues]
+        useful = _select_cues(rows, cues, uses, n_toxic, n_texts)[cues]
         chances, background = _fit_noisy_or(rows[useful], cues[useful], uses, n_toxic, n_texts)
         return ToxicityModel(costs, {cue: p for cue, p in zip(names.to_pylist(), chances.tolist()) if p}, background)
 
@@ -94,21 +102,31 @@ class ToxicityModel:
 
 def _cues_in(words: Words, known: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The distinct pairs of a text and a cue in it, and the names of the cues: all, or only the ``known``."""
-    lengths = pc.utf8_length(words.vocabulary)
-    stems = (pc.utf8_replace_slice(words.vocabulary, length, 2**31, "*") for length in STEM_LENGTHS)
-    proper = [pc.if_else(pc.greater(lengths, length), stem, "") for length, stem in zip(STEM_LENGTHS, stems)]
-    of_word = Words.of(pc.binary_join_element_wise(words.vocabulary, *proper, " "))
+    forms = _with_stems(words.vocabulary)
     if known is not None:
-        of_word = _among(of_word, pc.utf8_rtrim(known, "+").unique())
-    found = words.rewritten(of_word)
-    uses = np.sort(np.repeat(np.arange(len(found.counts)) << 32, found.counts) + found.codes)
-    pairs = sorted_distinct(uses + len(found.vocabulary) * (np.diff(uses, prepend=-1) == 0))
-    names = pa.concat_arrays([found.vocabulary, pc.binary_join_element_wise(found.vocabulary, "+", "")])
+        forms = _among(forms, pc.utf8_rtrim(known, REPEATED + DENSE).unique())
+    found = words.rewritten(forms)
+    uses = np.repeat(np.arange(len(found.counts)) << 32, found.counts) + found.codes
+    used, n_uses = np.unique(uses, return_counts=True)
+    dense = n_uses >= np.maximum(2, words.counts / DENSE_WORDS)[used >> 32]
+    grades = {"": used, REPEATED: used[n_uses > 1], DENSE: used[dense]}
+    pairs = np.sort(np.concatenate([own + grade * len(found.vocabulary) for grade, own in enumerate(grades.values())]))
+    names = pa.concat_arrays([pc.binary_join_element_wise(found.vocabulary, mark, "") for mark in grades])
     cues = Words(pairs.astype(np.int32), names, np.bincount(pairs >> 32, minlength=len(found.counts)))
     cues = cues if known is None else _among(cues, known)
     return np.repeat(np.arange(len(cues.counts)), cues.counts), cues.codes, cues.vocabulary
 
 
+def _with_stems(vocabulary: pa.Array) -> Words:
+    """Each word, followed by its stems."""
+    lengths = pc.utf8_length(vocabulary)
+    stems = (
+        pc.if_else(pc.greater_equal(lengths, length), pc.utf8_replace_slice(vocabulary, length, 2**31, STEM), "")
+        for length in STEM_LENGTHS
+    )
+    return Words.of(pc.binary_join_element_wise(vocabulary, *stems, " "))
+
+
 def _among(words: Words, vocabulary: pa.Array) -> Words:
     codes = pc.index_in(words.vocabulary, vocabulary).fill_null(-1).to_numpy()[words.codes]
     return Words(codes, vocabulary, words.counts).where(codes >= 0)
@@ -139,7 +157,11 @@ def _examples(docs: DataFrame, labels: DataFrame, costs: np.ndarray, limit: int)
 
 
 def _candidate_cues(examples: DataFrame, toxic_share: float, limit: int) -> pa.Table:
-    """The ``limit`` cues with most evidence, strongest first, and the number ``n`` of texts that hold each."""
+    """The ``limit`` cues with most evidence, strongest first, and the number ``n`` of texts that hold each.
+
+    Of cues with equal evidence the narrowest comes first, so that an insult does not condemn the harmless
+    words that begin like it.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -154,8 +176,10 @@ def _candidate_cues(examples: DataFrame, toxic_share: float, limit: int) -> pa.T
     counts = examples.mapInArrow(count, "cue string, n long, n_toxic long")
     totals = counts.groupBy("cue").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
     evidence = surprise(F.col("n_toxic"), toxic_share) + surprise(F.col("n") - F.col("n_toxic"), 1 - toxic_share)
-    telling = totals.where((F.col("n_toxic") > F.col("n") * toxic_share) & (evidence >= MIN_EVIDENCE))
-    return telling.orderBy(evidence.desc(), "cue").limit(limit).toArrow()
+    telling = totals.where((F.col("n_toxic") > F.col("n") * toxic_share) & (evidence >= CANDIDATE_EVIDENCE))
+    letters = F.length(F.rtrim("cue", F.lit(STEM + REPEATED + DENSE)))
+    order = evidence.desc(), letters.desc(), F.col("cue").contains(STEM), "cue"
+    return telling.orderBy(*order).limit(limit).toArrow()
 
 
 def _collect_cues(examples: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -172,21 +196,40 @@ def _collect_cues(examples: DataFrame, names: list[str]) -> tuple[np.ndarray, np
     return np.repeat(np.arange(len(lists)), list_lengths(lists)), lists.flatten().to_numpy()
 
 
-def _without_redundant(rows: np.ndarray, cues: np.ndarray, uses: np.ndarray, n_toxic: int) -> np.ndarray:
-    """Whether each candidate, taken from the strongest on, tells more than any single one before it."""
+def _select_cues(rows: np.ndarray, cues: np.ndarray, uses: np.ndarray, n_toxic: int, n_texts: int) -> np.ndarray:
+    """Whether each candidate, taken from the strongest on, has enough evidence and tells more than any one before it.
+
+    The insults of a rare language have too few examples to stand out among all texts. They do stand out
+    among the texts that the stronger cues leave unexplained, so evidence there counts as well.
+    """
     by_cue = as_lists(rows[np.argsort(cues, kind="stable")], np.bincount(cues, minlength=len(uses)))
-    useful = np.zeros(len(uses), bool)
+    useful, n_clean = np.zeros(len(uses), bool), n_texts - n_toxic
     accepted: list[tuple[int, float]] = []
+    unexplained = (1 << int(n_toxic)) - 1
     for cue, holders in enumerate(by_cue):
-        texts = int.from_bytes(np.packbits(np.bincount(holders.values, minlength=n_toxic) > 0).tobytes())
+        held = np.packbits(np.bincount(holders.values, minlength=n_toxic) > 0, bitorder="little")
+        texts, in_clean = int.from_bytes(held.tobytes(), "little"), uses[cue] - len(holders)
+        overall = _evidence(len(holders), in_clean, n_toxic, n_clean)
+        residual = _evidence((texts & unexplained).bit_count(), in_clean, unexplained.bit_count(), n_clean)
+        if max(overall, residual) < MIN_EVIDENCE:
+            continue
         precision = len(holders) / uses[cue]
         rivals = (theirs for theirs, their_precision in accepted if their_precision >= precision - PRECISION_TOLERANCE)
         if all((texts & theirs).bit_count() < REDUNDANT_SHARE * len(holders) for theirs in rivals):
             useful[cue] = True
             accepted.append((texts, precision))
+            unexplained &= ~texts
     return useful
 
 
+def _evidence(in_toxic: int, in_clean: int, n_toxic: int, n_clean: int) -> float:
+    """The log-likelihood ratio of a cue's own share of toxic texts against the overall one; 0 unless it is higher."""
+    if in_toxic * n_clean <= in_clean * n_toxic:
+        return 0.0
+    rate = (in_toxic + in_clean) / (n_toxic + n_clean)
+    return sum(held * math.log(held / (rate * n)) for held, n in ((in_toxic, n_toxic), (in_clean, n_clean)) if held)
+
+
 def _fit_noisy_or(
     rows: np.ndarray, cues: np.ndarray, uses: np.ndarray, n_toxic: int, n_texts: int
 ) -> tuple[np.ndarray, float]:

@@ -28,6 +28,15 @@ DISGUISES = {
 }
 
 
+def fit_on(spark, toxic, clean):
+    labels = list(enumerate([1] * len(toxic) + [0] * len(clean)))
+    return ToxicityModel.fit(corpus(spark, list(map(" ".join, toxic + clean))), local_table(spark, labels, LABELS))
+
+
+def verdicts(spark, model, texts):
+    return [score >= THRESHOLD for score in column_of(model.score(corpus(spark, texts)), "score", by="doc_id")]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     """Learned from plain texts, a tenth of them with two insults, and many copies of one with a rare word."""
@@ -54,6 +63,27 @@ def test_disguised_insults_that_training_never_saw_are_caught(spark, model):
     assert [score >= THRESHOLD for score in scores] == [True] * 8 + [False] * 2
 
 
+def test_harmless_words_that_begin_like_an_insult_are_left_alone(spark, model):
+    assert verdicts(spark, model, ["a good idiom", "the lost student", "that sculpture", "a stupor"]) == [False] * 4
+
+
+def test_a_word_that_long_texts_hold_by_chance_counts_only_where_it_is_dense(spark):
+    rng = random.Random(1)
+    rants = [rng.choices(PLAIN, k=30) + ["rat", "rat"] for _ in range(40)]
+    books = [rng.choices(PLAIN, k=1500) + ["rat", "rat"] for _ in range(40)]
+    notes = [rng.choices(PLAIN, k=30) + ["rat"] * (number % 2) for number in range(300)]
+    fitted = fit_on(spark, toxic=rants, clean=books + notes)
+    book = " ".join(PLAIN * 500 + ["rat"] * 9)
+    assert verdicts(spark, fitted, ["rat you rat", "a rat", book]) == [True, False, False]
+
+
+def test_a_rare_insult_is_learned_from_the_texts_that_common_ones_leave_unexplained(spark):
+    rng = random.Random(2)
+    toxic = [rng.choices(PLAIN, k=30) + [insult] for insult in ["idiot"] * 60 + ["trottel"] * 3]
+    fitted = fit_on(spark, toxic, clean=[rng.choices(PLAIN, k=30) for _ in range(300)])
+    assert verdicts(spark, fitted, ["du trottel", "you idiot", "good friend"]) == [True, True, False]
+
+
 def test_odd_rows(spark, model):
     long = " ".join(PLAIN * 30_000)
     docs = corpus(spark, [None, "", long, f"{long} 1diot", "scum", "scum", "good"], ids=[0, 1, 2, 3, 4, 4, None])
