@@ -24,6 +24,24 @@ ROUNDING = 1e-6
 NO_ID = np.iinfo(np.int64).max
 
 
+def greedy_cover(
+    points: np.ndarray, origin: np.ndarray, radius: float = 0.0, max_centres: float = np.inf
+) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """Start with the centre ``origin``, and add the farthest point until all are within ``radius`` of a centre.
+
+    Returns the added points, and for every point the number of its nearest centre and the squared distance.
+    """
+    local = points - origin
+    squares = np.einsum("ij,ij->i", local, local)
+    added, nearest, gaps = [], np.zeros(len(points), int), squares.copy()
+    while gaps[far := gaps.argmax()] > radius**2 and len(added) + 1 < max_centres:
+        added.append(far)
+        to_far = np.maximum(0, squares + squares[far] - 2 * (local @ local[far]))
+        closer = to_far < gaps
+        nearest[closer], gaps[closer] = len(added), to_far[closer]
+    return added, nearest, gaps
+
+
 class CoverTree:
     """Nodes in arrays, the root first. A node holds ``size`` of the rows in ``order``, from ``start`` on.
 
@@ -55,16 +73,10 @@ class CoverTree:
         return self.order[self.start[nodes][owners] + places]
 
     def _split(self, points: np.ndarray, centre: int, start: int, size: int, cover: float) -> list[tuple]:
-        """Add the farthest point as a centre until all are covered, and sort the node's rows by child."""
+        """Cover a node's rows with children, and sort them by child."""
         rows = self.order[start : start + size].copy()
-        local = points[rows] - points[centre]
-        squares = np.einsum("ij,ij->i", local, local)
-        centres, nearest, gaps = [centre], np.zeros(size, int), squares.copy()
-        while gaps[far := gaps.argmax()] > cover**2:
-            to_far = np.maximum(0, squares + squares[far] - 2 * (local @ local[far]))
-            closer = to_far < gaps
-            nearest[closer], gaps[closer] = len(centres), to_far[closer]
-            centres.append(rows[far])
+        added, nearest, gaps = greedy_cover(points[rows], points[centre], cover)
+        centres = [centre, *rows[added]]
         by_child = np.argsort(nearest, kind="stable")
         self.order[start : start + size] = rows[by_child]
         sizes = np.bincount(nearest)
@@ -75,7 +87,8 @@ class CoverTree:
 class DualTreeSearch:
     """The ``k`` best ``scores`` and their ``ids`` for each query, best first and ties to the smaller id.
 
-    A query never finds its own id. Places that stay empty have the score minus infinity.
+    A query never finds its own id. It looks only for scores above its entry in ``floors``, and that is the
+    score of the places that stay empty.
     """
 
     def __init__(
@@ -86,10 +99,11 @@ class DualTreeSearch:
         data: np.ndarray,
         k: int,
         leaf_points: int = LEAF_POINTS,
+        floors: np.ndarray | float = -np.inf,
     ):
         self._query_ids, self._queries, self._query_tree = query_ids, queries, CoverTree(queries, leaf_points)
         self._data_ids, self._data, self._data_tree = data_ids, data, CoverTree(data, leaf_points)
-        self.scores = np.full((len(queries), k), -np.inf)
+        self.scores = np.full((len(queries), k), np.reshape(floors, (-1, 1)))
         self.ids = np.full((len(queries), k), NO_ID)
         self.n_scored = 0
         root = np.zeros(1, int)

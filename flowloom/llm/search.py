@@ -1,24 +1,43 @@
 """Exact top-k search by inner product.
 
-Queries and data are hashed into blocks of bounded size. Each pair of blocks is searched with two cover
-trees (`flowloom.llm.cover_tree`), and only its k best rows per query are shuffled on to the final ranking.
+The top level of a cover tree cuts the data into cells, and crowded cells are hashed into blocks of bounded
+size. A search has two steps:
+
+1. Each query searches one block of its most promising cell. The k-th score there is a floor for its result.
+2. It is sent to the cells whose covering radius still allows a score above that floor, and to no others.
+
+In both, a block of queries meets a block of data with two cover trees (`flowloom.llm.cover_tree`). Only rows
+above the floor, at most k per query and block, are shuffled on to the final ranking.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+
+from flowloom.llm.arrays import as_lists, list_lengths, unroll
+from flowloom.llm.cover_tree import ROUNDING, DualTreeSearch, greedy_cover
+from flowloom.runtime.staging import materialize, stage
 
-from flowloom.llm.arrays import list_lengths, unroll
-from flowloom.llm.cover_tree import DualTreeSearch
-from flowloom.runtime.staging import materialize, size_of
+BLOCK_ROWS = 16_384
+MAX_CELLS = 2048
+SAMPLED_ROWS_PER_CELL = 4
 
+# So many rows are compared with all centres at once.
+ROUTED_ROWS = 1024
 
-def top_inner_products(queries: DataFrame, data: DataFrame, k: int, block_rows: int = 16_384) -> DataFrame:
+_VECTOR_SCHEMA = "vec_id long, vector array<double>"
+_TILE = ("cell", "query_block", "data_block")
+
+
+def top_inner_products(queries: DataFrame, data: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For each query, the ``k`` data rows of highest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have an integer ``vec_id`` and a numeric array ``vector``; other columns are ignored. A query
@@ -28,28 +47,121 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, block_rows:
     ranking. If either table is empty, so is the result. ``block_rows`` bounds what a task holds of each
     table and does not affect the result.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    queries, data = materialize(_usable(queries).distinct()), materialize(_usable(data))
-    n_query_blocks, n_data_blocks = (max(1, math.ceil(size_of(side).rows / block_rows)) for side in (queries, data))
-    n_data_blocks = max(n_data_blocks, math.ceil(data.sparkSession.sparkContext.defaultParallelism / n_query_blocks))
-
-    def own(n_blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")
-
-    def every(n_blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-
-    def search(ours: pa.Table, theirs: pa.Table) -> pa.Table:
-        return _search_blocks(ours, theirs, k)
-
-    tile = ("query_block", "data_block")
-    queries = queries.withColumn("query_block", own(n_query_blocks)).withColumn("data_block", every(n_data_blocks))
-    data = data.withColumn("data_block", own(n_data_blocks)).withColumn("query_block", every(n_query_blocks))
-    tiles = queries.groupBy(*tile).cogroup(data.groupBy(*tile))
-    found = tiles.applyInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return VectorIndex.build(data, block_rows).search(queries, k)
+
+
+@dataclass(frozen=True)
+class Cells:
+    """The centre, the covering radius and the number of distinct rows of each cell."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+    sizes: np.ndarray
+
+    def most_promising(self, queries: np.ndarray, k: int) -> np.ndarray:
+        """For each query the cell with the best centre, if possible among those that can fill its result."""
+        return np.where(self.sizes > k, _products(queries, self.centres), -np.inf).argmax(axis=1)
+
+    def above(self, queries: np.ndarray, floors: np.ndarray) -> pa.ListArray:
+        """For each query the cells that may hold a score above its floor."""
+        lists = []
+        for start in range(0, len(queries), ROUTED_ROWS):
+            some = slice(start, start + ROUTED_ROWS)
+            bounds = _products(queries[some], self.centres) + np.outer(_norms(queries[some]), self.radii)
+            alive = (bounds >= floors[some, None]) & (self.sizes > 0)
+            lists.append(as_lists(np.nonzero(alive)[1], alive.sum(axis=1)))
+        return pa.concat_arrays(lists)
+
+    def safely_below(self, queries: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Lower the queries' scores by more than rounding can move a score or a bound."""
+        largest = (_norms(self.centres) + self.radii).max()
+        return np.nextafter(scores - ROUNDING * largest * _norms(queries), -np.inf)
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """The distinct data ``rows``, each with its ``copies`` and its ``cell``. One index serves many searches."""
+
+    rows: DataFrame
+    cells: Cells
+    block_rows: int
+
+    @staticmethod
+    def build(data: DataFrame, block_rows: int = BLOCK_ROWS, max_cells: int = MAX_CELLS) -> VectorIndex:
+        """Index every usable row under the nearest of at most ``max_cells`` centres.
+
+        The centres come from `SAMPLED_ROWS_PER_CELL` rows each, but radii are measured on all rows. So the
+        sample decides how much is pruned, and never what is found.
+        """
+        data = _usable(data)
+        context = data.sparkSession.sparkContext
+        n_cells = min(max_cells, max(context.defaultParallelism, math.ceil(2 * data.count() / block_rows)))
+        centres = context.broadcast(_choose_centres(data, n_cells))
+
+        def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _slices(batches):
+                points, own = _same_width(_matrix(batch["vector"]), centres.value)
+                nearest = (_norms(own) ** 2 - 2 * points @ own.T).argmin(axis=1)
+                yield batch.append_column("cell", nearest).append_column("gap", _norms(points - own[nearest]))
+
+        distinct = data.groupBy("vec_id", "vector").agg(F.count("*").alias("copies"))
+        rows = stage(distinct.mapInArrow(assign, f"{_VECTOR_SCHEMA}, copies long, cell long, gap double"), "vectors")
+        radii, sizes = np.zeros(len(centres.value)), np.zeros(len(centres.value), int)
+        for cell, radius, size in rows.groupBy("cell").agg(F.max("gap"), F.count("*")).collect():
+            radii[cell], sizes[cell] = radius, size
+        return VectorIndex(rows.drop("gap"), Cells(centres.value, radii, sizes), block_rows)
+
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
+        """The ``k`` best rows for each of ``queries``, as `top_inner_products` describes them."""
+
+        def search_tile(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+            scores, ids = _best_rows(ours, theirs, k)
+            hits = np.nonzero(scores > ours["floor"].to_numpy()[:, None])
+            return pa.table({"query_id": ours["vec_id"].take(hits[0]), "vec_id": ids[hits], "score": scores[hits]})
+
+        tiles = self._tiles(self.visits(queries, k))
+        found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def visits(self, queries: DataFrame, k: int) -> DataFrame:
+        """Each query with a ``floor`` below its k-th score, once for every ``cell`` that it has to search."""
+        if k < 1:
+            raise ValueError("k must be at least 1")
+        cells = queries.sparkSession.sparkContext.broadcast(self.cells)
+
+        def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _slices(batches):
+                yield batch.append_column("cell", cells.value.most_promising(_matrix(batch["vector"]), k))
+
+        def probe(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+            points = _matrix(ours["vector"].combine_chunks())
+            floors = cells.value.safely_below(points, _best_rows(ours, theirs, k)[0][:, -1])
+            wanted = cells.value.above(points, floors) if len(points) else pa.array([], pa.list_(pa.int64()))
+            return pa.table({"vec_id": ours["vec_id"], "vector": ours["vector"], "floor": floors, "cells": wanted})
+
+        first = materialize(_usable(queries).distinct().mapInArrow(route, f"{_VECTOR_SCHEMA}, cell long"))
+        tiles = self._tiles(first.withColumn("floor", F.lit(-math.inf)), only="data_block = 0")
+        probed = stage(tiles.applyInArrow(probe, f"{_VECTOR_SCHEMA}, floor double, cells array<long>"), "floors")
+        return probed.select("vec_id", "vector", "floor", F.explode("cells").alias("cell"))
+
+    def _tiles(self, visits: DataFrame, only: str = "true") -> PandasCogroupedOps:
+        """Pair every block of a cell's visitors with every block of its rows. The broadcast has a row per cell."""
+
+        def n_blocks(side: DataFrame, name: str) -> DataFrame:
+            return side.groupBy("cell").agg(F.ceil(F.count("*") / self.block_rows).alias(name))
+
+        def own(name: str) -> Column:
+            return F.pmod(F.xxhash64("vec_id", "vector"), name)
+
+        def every(name: str) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+
+        shape = F.broadcast(materialize(n_blocks(visits, "n_ours").join(n_blocks(self.rows, "n_theirs"), "cell")))
+        ours, theirs = visits.join(shape, "cell"), self.rows.join(shape, "cell")
+        ours = ours.withColumns({"query_block": own("n_ours"), "data_block": every("n_theirs")})
+        theirs = theirs.withColumns({"query_block": every("n_ours"), "data_block": own("n_theirs")})
+        return ours.where(only).groupBy(*_TILE).cogroup(theirs.where(only).groupBy(*_TILE))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -57,18 +169,47 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: F.abs(x) < math.inf))
 
 
-def _search_blocks(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
+def _choose_centres(data: DataFrame, n_cells: int) -> np.ndarray:
+    """Well-separated rows of a sample; the origin if there is no row."""
+    sample = data.orderBy(F.xxhash64("vec_id", "vector")).limit(SAMPLED_ROWS_PER_CELL * n_cells).toArrow()
+    if not sample.num_rows:
+        return np.zeros((1, 0))
+    points = _matrix(sample["vector"].combine_chunks())
+    added, _, _ = greedy_cover(points, points[0], max_centres=n_cells)
+    return points[[0, *added]]
+
+
+def _best_rows(queries: pa.Table, data: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's ``k`` best scores in a block and their ids. Places that stay empty hold the query's floor."""
+    floors = queries["floor"].to_numpy()
     if not queries.num_rows or not data.num_rows:
-        return pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double"}).empty_table()
-    ours, theirs = (table["vector"].combine_chunks() for table in (queries, data))
-    width = max(list_lengths(ours).max(), list_lengths(theirs).max())
-    query_ids = queries["vec_id"].to_numpy()
-    found = DualTreeSearch(query_ids, _matrix(ours, width), data["vec_id"].to_numpy(), _matrix(theirs, width), k)
-    filled = np.nonzero(found.scores > -np.inf)
-    return pa.table({"query_id": query_ids[filled[0]], "vec_id": found.ids[filled], "score": found.scores[filled]})
-
-
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width))
-    matrix[unroll(list_lengths(vectors))] = vectors.flatten().to_numpy()
+        return np.repeat(floors[:, None], k, axis=1), np.zeros((len(floors), k), np.int64)
+    # No result has room for more than k copies of a row.
+    data = data.take(unroll(np.minimum(data["copies"].to_numpy(), k))[0])
+    ours, theirs = _same_width(*(_matrix(table["vector"].combine_chunks()) for table in (queries, data)))
+    found = DualTreeSearch(queries["vec_id"].to_numpy(), ours, data["vec_id"].to_numpy(), theirs, k, floors=floors)
+    return found.scores, found.ids
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, ROUTED_ROWS) for batch in batches for start in range(0, len(batch), ROUTED_ROWS))
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    lengths = list_lengths(vectors)
+    matrix = np.zeros((len(vectors), lengths.max(initial=0)))
+    matrix[unroll(lengths)] = vectors.flatten().to_numpy()
     return matrix
+
+
+def _same_width(*matrices: np.ndarray) -> list[np.ndarray]:
+    width = max(matrix.shape[1] for matrix in matrices)
+    return [np.pad(matrix, ((0, 0), (0, width - matrix.shape[1]))) for matrix in matrices]
+
+
+def _products(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    return ours[:, : theirs.shape[1]] @ theirs[:, : ours.shape[1]].T
+
+
+def _norms(points: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(points, axis=1)

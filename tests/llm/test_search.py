@@ -3,13 +3,14 @@
 import math
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flowloom.llm import queries
 from flowloom.llm.cover_tree import BASE, CoverTree, DualTreeSearch
 from flowloom.llm.definitions import defining_sql
-from flowloom.llm.search import top_inner_products
+from flowloom.llm.search import VectorIndex, top_inner_products
 from flowloom.runtime.staging import local_table
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_table, run_sql, sample_dir
@@ -64,6 +65,32 @@ def test_many_blocks_and_a_much_copied_vector_match_brute_force(spark):
     assert all(row.score == points[row.query_id] @ points[row.vec_id] for row in rows)
 
 
+def test_queries_are_sent_only_to_the_cells_that_can_hold_their_results(spark):
+    points = clustered(2000)
+    data = local_table(spark, enumerate(points.tolist()), VECTORS)
+    index, asked = VectorIndex.build(data, block_rows=100), data.where("vec_id % 10 = 0")
+    assert index.visits(asked, k=5).count() < 0.25 * 200 * np.count_nonzero(index.cells.sizes)
+    found = sorted(index.search(asked, k=5).collect())
+    assert [row.vec_id for row in found] == sum(brute_force(points, range(0, 2000, 10), 5), [])
+
+
+@pytest.mark.parametrize(("block_rows", "max_cells"), [(3, 2048), (60, 1), (60, 5)])
+def test_the_shape_of_the_index_does_not_affect_the_result(spark, block_rows, max_cells):
+    rng = np.random.default_rng(1)
+    points = rng.normal(size=(200, 5)) * 10.0 ** rng.integers(-2, 3, (200, 1))
+    points[::50] = 0
+    data = local_table(spark, enumerate(points.tolist()), VECTORS)
+    found = VectorIndex.build(data, block_rows, max_cells).search(data.where("vec_id % 10 = 0"), k=4)
+    assert [row.vec_id for row in sorted(found.collect())] == sum(brute_force(points, range(0, 200, 10), 4), [])
+
+
+def test_a_much_repeated_row_is_indexed_once_and_found_as_often_as_fits(spark):
+    data = local_table(spark, [(0, [1.0]), (1, [3.0])] + [(2, [2.0])] * 5000, VECTORS)
+    index = VectorIndex.build(data, block_rows=10)
+    assert index.cells.sizes.sum() == 3
+    assert [row.vec_id for row in sorted(index.search(data.where("vec_id = 0"), k=4).collect())] == [1, 2, 2, 2]
+
+
 def test_odd_rows(spark):
     usable = [(0, [1, 2]), (0, [1, 2]), (1, [3]), (1, [3]), (2, [1, 1]), (3, []), (4, [-1, 0, 9])]
     unusable = [(None, [9, 9]), (5, None), (6, [9, None]), (7, [math.nan, 9]), (8, [math.inf, 9])]
