@@ -102,10 +102,7 @@ class ToxicityModel:
 
 def _cues_in(words: Words, known: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The distinct pairs of a text and a cue in it, and the names of the cues: all, or only the ``known``."""
-    forms = _with_stems(words.vocabulary)
-    if known is not None:
-        forms = _among(forms, pc.utf8_rtrim(known, REPEATED + DENSE).unique())
-    found = words.rewritten(forms)
+    found = words.rewritten(_with_stems(words.vocabulary) if known is None else _known_forms(words.vocabulary, known))
     uses = np.repeat(np.arange(len(found.counts)) << 32, found.counts) + found.codes
     used, n_uses = np.unique(uses, return_counts=True)
     dense = n_uses >= np.maximum(2, words.counts / DENSE_WORDS)[used >> 32]
@@ -127,6 +124,17 @@ def _with_stems(vocabulary: pa.Array) -> Words:
     return Words.of(pc.binary_join_element_wise(vocabulary, *stems, " "))
 
 
+def _known_forms(vocabulary: pa.Array, cues: pa.Array) -> Words:
+    """For each word, the words and stems of ``cues`` that cover it. Only those that begin like a cue are stemmed."""
+    forms = pc.utf8_rtrim(cues, REPEATED + DENSE).unique()
+    beginnings, wanted = (pc.utf8_slice_codeunits(texts, 0, min(STEM_LENGTHS)) for texts in (vocabulary, forms))
+    promising = pc.is_in(beginnings, wanted).to_numpy(zero_copy_only=False)
+    found = _among(_with_stems(vocabulary.filter(promising)), forms)
+    counts = np.zeros(len(vocabulary), np.int64)
+    counts[promising] = found.counts
+    return Words(found.codes, forms, counts)
+
+
 def _among(words: Words, vocabulary: pa.Array) -> Words:
     codes = pc.index_in(words.vocabulary, vocabulary).fill_null(-1).to_numpy()[words.codes]
     return Words(codes, vocabulary, words.counts).where(codes >= 0)
@@ -168,7 +176,7 @@ def _candidate_cues(examples: DataFrame, toxic_share: float, limit: int) -> pa.T
             rows, cues, names = _cues_in(Words.of(chunk["text"]))
             toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[rows]
             n, n_toxic = (np.bincount(held, minlength=len(names)) for held in (cues, cues[toxic]))
-            yield pa.record_batch({"cue": names, "n": n, "n_toxic": n_toxic})
+            yield pa.record_batch({"cue": names, "n": n, "n_toxic": n_toxic}).filter(n > 0)
 
     def surprise(observed: Column, share: float) -> Column:
         return F.when(observed > 0, observed * F.log(observed / (F.col("n") * share))).otherwise(0.0)
