@@ -35,6 +35,9 @@ DENSE_WORDS = 200
 # The log-likelihood ratios against the overall share of toxic texts that a cue needs to be examined, and to be used.
 CANDIDATE_EVIDENCE = 4.0
 MIN_EVIDENCE = 8.0
+# A cue must also be this many times as common in toxic texts as in clean ones. With many labels, even
+# everyday words have the evidence.
+MIN_LIFT = 2.0
 # A cue is redundant if this share of its toxic texts hold one stronger cue that is about as precise.
 REDUNDANT_SHARE = 0.8
 PRECISION_TOLERANCE = 0.02
@@ -184,7 +187,8 @@ def _candidate_cues(examples: DataFrame, toxic_share: float, limit: int) -> pa.T
     counts = examples.mapInArrow(count, "cue string, n long, n_toxic long")
     totals = counts.groupBy("cue").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
     evidence = surprise(F.col("n_toxic"), toxic_share) + surprise(F.col("n") - F.col("n_toxic"), 1 - toxic_share)
-    telling = totals.where((F.col("n_toxic") > F.col("n") * toxic_share) & (evidence >= CANDIDATE_EVIDENCE))
+    lifted = F.col("n_toxic") / toxic_share >= MIN_LIFT * (F.col("n") - F.col("n_toxic")) / (1 - toxic_share)
+    telling = totals.where(lifted & (evidence >= CANDIDATE_EVIDENCE))
     letters = F.length(F.rtrim("cue", F.lit(STEM + REPEATED + DENSE)))
     order = evidence.desc(), letters.desc(), F.col("cue").contains(STEM), "cue"
     return telling.orderBy(*order).limit(limit).toArrow()
