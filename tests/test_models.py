@@ -12,9 +12,11 @@ from flowloom.models.forest import Classifier, train_attack_detector, train_edge
 from flowloom.models.layers import cross_entropy_gradient, initial_weights, softmax
 from flowloom.models.metrics import best_threshold, class_metrics
 from flowloom.models.sequence import FlowSequenceNet, flow_sequences, train_sequence_model
+from flowloom.models.shares import deal
 from flowloom.models.temporal_graph import TemporalGraphNet, node_views, train_temporal_graph_model, with_memories
 from flowloom.models.training import Schedule, load_network, predict, train_epoch
 from flowloom.queries import inputs
+from flowloom.runtime.limits import GROUP_ROWS_SETTING
 from flowloom.runtime.session import changed_settings
 from flowloom.runtime.staging import local_table
 from flowloom.streaming.features import FlowScoring
@@ -82,6 +84,42 @@ def test_no_session_setting_changes_what_a_network_learns(spark):
     assert all(trained[0][name] == pytest.approx(trained[1][name]) for name in first)
 
 
+def test_no_task_trains_on_more_than_the_group_limit_and_the_weights_stay_the_same(spark):
+    class Limited:
+        """Every task gets its own copy, and so its own count."""
+
+        inputs, n_seen = FlowSequenceNet.inputs, 0
+
+        def forward(self, weights, batch):
+            self.n_seen += len(batch["label_id"])
+            if self.n_seen > 50:
+                raise OverflowError("One task got too many examples")
+            return network.forward(weights, batch)
+
+    examples = spark.range(250).selectExpr("id AS row_id", "id % 3 AS label_id", "array(float(sin(id))) AS features")
+    network, schedule = FlowSequenceNet(1, 3), Schedule(passes=1, buffer_size=20, batch_size=8)
+    first = initial_weights(network.shapes(), 0)
+    at_once = train_epoch(network, first, examples, schedule, 0)
+    with changed_settings(spark, {GROUP_ROWS_SETTING: "50"}):
+        in_legs = train_epoch(Limited(), first, examples, schedule, 0)
+    untrained = train_epoch(network, first, examples.where("row_id < 0"), schedule, 0)
+    for name, matrix in first.items():
+        assert np.array_equal(in_legs[name], at_once[name]) and not np.array_equal(in_legs[name], matrix)
+        assert np.array_equal(untrained[name], matrix)
+
+
+def test_legs_hold_every_example_once_and_in_order_even_if_ids_repeat(spark, either_plan):
+    examples = spark.range(90).selectExpr("nullif(id % 7, 0) AS row_id", "id")
+    lots = examples.selectExpr("xxhash64(row_id, 5) AS lot", "id", "pmod(hash(lot), 2) AS replica").collect()
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        batches, legs = deal(examples, examples, ["id"], replicas=2, leg_rows=10, seed=5)
+        found = batches.flatMap(lambda table: table["id"].to_pylist()).glom().collect()
+    for replica in range(2):
+        share = [row.id for row in sorted(lots) if row.replica == replica]
+        assert len(share) <= 10 * len(legs)
+        assert [found[leg[replica]] for leg in legs] == [share[10 * n : 10 * n + 10] for n in range(len(legs))]
+
+
 def test_each_fold_of_a_backtest_learns_from_earlier_windows_only(spark, recipe, tmp_path):
     rows = walk_forward(recipe, str(tmp_path)).toPandas().set_index("row_id")
     flows = recipe.clean.labelled.selectExpr("row_id", "window_start", "label_id", "measures[0] AS protocol").toPandas()
