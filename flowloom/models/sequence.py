@@ -10,7 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.models.layers import Weights, gru, gru_shapes, head, head_shapes, initial_weights
+from flowloom.models.layers import Weights, gru_shapes, head, head_shapes, initial_weights
+from flowloom.models.recurrence import gru_over
 from flowloom.models.training import Batch, Schedule, predict, save_network, train_epoch
 from flowloom.names import TRAIN
 from flowloom.plans.flow_recipes import ChronologicalRecipe
@@ -38,18 +39,13 @@ class FlowSequenceNet:
     def forward(self, weights: Weights, batch: Batch) -> tuple[np.ndarray, Callable]:
         # Scaled features are not clipped, so their far tails are drawn in.
         flows = np.arcsinh(batch["features"]).reshape(len(batch["features"]), -1, self.n_features)
-        state, states, back_steps = np.zeros((len(flows), self.n_state), flows.dtype), [], []
-        for step in range(flows.shape[1]):
-            state, back_step = gru(weights, flows[:, step], state)
-            states.append(state)
-            back_steps.append(back_step)
-        seen = np.concatenate([np.stack(states, axis=1), flows], axis=2)
+        states, back_states = gru_over(weights, flows.swapaxes(0, 1))
+        seen = np.concatenate([states.swapaxes(0, 1), flows], axis=2)
         scores, back_head = head(weights, seen.reshape(-1, seen.shape[2]))
 
         def backward(d_scores: np.ndarray, gradients: Weights) -> None:
-            d_seen, d_state = back_head(d_scores, gradients).reshape(seen.shape), 0
-            for step in reversed(range(flows.shape[1])):
-                _, d_state = back_steps[step](d_seen[:, step, : self.n_state] + d_state, gradients)
+            d_seen = back_head(d_scores, gradients).reshape(seen.shape)
+            back_states(d_seen[..., : self.n_state].swapaxes(0, 1), gradients)
 
         return scores, backward
 

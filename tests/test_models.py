@@ -1,6 +1,7 @@
 """The baseline models: held-out accuracy, saving and loading, and the arithmetic of the networks."""
 
 import math
+import sys
 
 import numpy as np
 import pytest
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from flowloom.models.anomaly import AnomalyDetector, train_anomaly_detector
 from flowloom.models.backtest import walk_forward
 from flowloom.models.forest import Classifier, train_attack_detector, train_edge_classifier, train_flow_classifier
-from flowloom.models.layers import cross_entropy_gradient, initial_weights, softmax
+from flowloom.models.layers import cross_entropy_gradient, gru, gru_shapes, initial_weights, softmax
 from flowloom.models.metrics import best_threshold, class_metrics
+from flowloom.models.recurrence import gru_over
 from flowloom.models.sequence import FlowSequenceNet, flow_sequences, train_sequence_model
 from flowloom.models.shares import deal
 from flowloom.models.temporal_graph import TemporalGraphNet, node_views, train_temporal_graph_model, with_memories
@@ -208,6 +210,44 @@ def test_gradients_equal_finite_differences(network, widths, labels):
             assert gradient[place] == pytest.approx(slope, abs=1e-6)
 
 
+def test_a_gru_over_sequences_equals_its_single_steps_batch_after_batch():
+    chance = np.random.default_rng(0)
+    weights = {name: chance.normal(size=(n_in + 1, n_out)) for name, (n_in, n_out) in gru_shapes(2, 3).items()}
+    for _ in range(2):
+        begun = [(xs, *gru_over(weights, xs)) for xs in chance.normal(size=(2, 5, 4, 2))]
+        for xs, states, backward in begun:
+            found, expected = ({name: np.zeros_like(matrix) for name, matrix in weights.items()} for _ in range(2))
+            d_states = chance.normal(size=states.shape)
+            backward(d_states, found)
+            state, d_state, back_steps = np.zeros((4, 3)), 0, []
+            for x, found_state in zip(xs, states, strict=True):
+                state, back_step = gru(weights, x, state)
+                back_steps.append(back_step)
+                assert found_state == pytest.approx(state, abs=1e-12)
+            for back_step, d_output in zip(back_steps[::-1], d_states[::-1]):
+                _, d_state = back_step(d_output + d_state, expected)
+            assert all(found[name] == pytest.approx(expected[name], abs=1e-12) for name in weights)
+
+
+def test_a_longer_sequence_costs_no_further_python_calls():
+    network = FlowSequenceNet(1, 3)
+    weights = initial_weights(network.shapes(), 0)
+
+    def python_calls(length):
+        events, before = [], sys.getprofile()
+        gradients = {name: np.zeros_like(matrix) for name, matrix in weights.items()}
+        sys.setprofile(lambda frame, event, _: events.append((event, frame.f_globals["__name__"].split(".")[0])))
+        try:
+            scores, backward = network.forward(weights, {"features": np.ones((2, length), np.float32)})
+            backward(scores, gradients)
+        finally:
+            sys.setprofile(before)
+        return events.count(("call", "flowloom")) + events.count(("call", "numpy"))
+
+    short, long = (min(python_calls(length) for _ in range(2)) for length in (4, 32))
+    assert long == short
+
+
 def test_a_node_sees_itself_and_the_mean_of_its_messages(spark):
     rows = [("a", "b", [10.0], [1.0], [2.0]), ("c", "a", [20.0], [4.0], [1.0])]
     schema = "src_ip string, dst_ip string, edge_attr array<float>, src_x array<float>, dst_x array<float>"
